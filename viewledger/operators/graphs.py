@@ -1,0 +1,144 @@
+"""Graph algorithms as repeated joins.
+
+Every pass is written to the shared scratch space. That keeps plans short, and a lost executor
+costs part of one pass at most.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewledger.operators import joins
+from viewledger.sources.scratch import materialize
+
+
+def _look_up(
+    rows: DataFrame, row_count: int, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join, looking for hot keys only where there are enough rows for one."""
+    if row_count <= joins.ROWS_PER_SLICE:
+        return rows.join(lookup, list(on), how)
+    return joins.salted_join(rows, lookup, on, how, spread_by=rows.columns)
+
+
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
+    ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return materialize(ends.where("a <> b").distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each `node` that the edges `a`, `b` link to another with a `component`.
+
+    The label is some node of the component. In each pass, nodes that pick the same neighbour as
+    their leader are merged. Picking by a fresh hash shrinks any graph by a constant factor, so
+    the number of passes is logarithmic even for one long chain (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
+    """
+    passes = []
+    edges = _undirected(edges, "a", "b")
+    while edge_count := edges.count():
+        ballots = (F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("id")) for end in "ab")
+        choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ballots).alias("pick"))
+        leaders = materialize(choices.groupBy("node").agg(F.min("pick")["id"].alias("component")))
+        passes.append((leaders, 2 * edge_count))
+        for end in "ab":
+            edges = _look_up(edges, edge_count, leaders.toDF(end, f"leader_{end}"), [end])
+        edges = _undirected(edges, "leader_a", "leader_b")
+
+    labels = edges.toDF("node", "component")
+    for leaders, node_limit in reversed(passes):
+        later = labels.toDF("component", "merged_into")
+        merged = _look_up(leaders, node_limit, later, ["component"], "left")
+        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+    return labels
+
+
+def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The least `steps` from the start to each `node` that can be reached, within each group.
+
+    A link leads from `parent` to `node`, and a null parent is the start. Each pass replaces a
+    parent that has one way in by that way's own parent, which doubles the distance covered, so a
+    chain of n links takes log n passes. A parent with several ways in only hands on its best
+    known distance from the start; the table thus never outgrows the links plus the nodes.
+    """
+    ways = materialize(links.select(*group, "node", "parent", F.lit(1).cast("long").alias("steps")).distinct())
+    link_count = way_count = ways.count()
+    unfinished = link_count > 0
+    while unfinished:
+        # No shortest way is longer than all links together; this is what ends the cycles.
+        ways = materialize(_shorten(ways, way_count, group).where(F.col("steps") <= link_count))
+        before = way_count
+        way_count, pending, changed = ways.agg(
+            F.count("*"), F.count("parent"), F.count_if("changed")
+        ).first()
+        unfinished = pending > 0 and (changed > 0 or way_count != before)
+    return ways.where(F.col("parent").isNull()).select(*group, "node", "steps")
+
+
+def _shorten(ways: DataFrame, way_count: int, group: Sequence[str]) -> DataFrame:
+    from_start = F.col("parent").isNull()
+    is_only = F.count("*") == 1
+    onward = ways.groupBy(*group, "node").agg(
+        is_only.alias("is_only"),
+        F.when(is_only, F.min("parent")).alias("ancestor"),
+        F.when(is_only, F.min("steps")).otherwise(F.min(F.when(from_start, F.col("steps")))).alias("more"),
+    )
+    onward = onward.withColumnRenamed("node", "parent")
+    pending = _look_up(ways.where(~from_start), way_count, onward, [*group, "parent"])
+    offers = pending.selectExpr(
+        *group,
+        "node",
+        "stack(2, ancestor, steps + more, true, parent, if(is_only, NULL, steps), false)"
+        " AS (parent, steps, is_new)",
+    )
+    settled = ways.where(from_start).select(*group, "node", "parent", "steps", F.lit(False).alias("is_new"))
+    useful = offers.where("steps IS NOT NULL AND NOT parent <=> node").unionByName(settled)
+    known = F.min(F.when(~F.col("is_new"), F.col("steps")))
+    return useful.groupBy(*group, "node", "parent").agg(
+        F.min("steps").alias("steps"), (~F.min("steps").eqNullSafe(known)).alias("changed")
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Each `node` on the distinct edges `source`, `target`, with its `incoming` count and `score`.
+
+    Scores start at 1 and always sum to the number of nodes, because a node without outgoing
+    edges shares its score among all.
+    """
+    edges = materialize(edges.select("source", "target").distinct())
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
+    nodes = materialize(
+        ends.groupBy("node").agg(
+            F.count_if("is_source").alias("outgoing"),
+            F.count_if(~F.col("is_source")).alias("incoming"),
+        )
+    )
+    node_count = nodes.count()
+
+    # The edges are shuffled once. A node with many of them is split into slices by target.
+    slices = F.ceil(F.col("outgoing") / joins.ROWS_PER_SLICE)
+    sources = nodes.where("outgoing > 0").select("node", "outgoing")
+    routes = joins.salted_join(edges.toDF("node", "target"), sources, ["node"], spread_by=["target"])
+    routes = routes.select("node", "target", F.pmod(F.xxhash64("target"), slices).alias("slice"))
+    routes = materialize(routes).repartition("node", "slice").persist()
+
+    scores = nodes.select("node", "outgoing", F.lit(1.0).alias("score"))
+    try:
+        for _ in range(iterations if node_count else 0):
+            shares = scores.where("outgoing > 0").select(
+                "node",
+                F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+                (F.col("score") / F.col("outgoing")).alias("share"),
+            )
+            inflow = routes.join(shares, ["node", "slice"]).selectExpr("target AS node", "share")
+            (stranded,) = scores.where("outgoing = 0").agg(F.sum("score")).first()
+            received = F.coalesce(F.sum("share"), F.lit(0.0)) + (stranded or 0.0) / node_count
+            scores = materialize(
+                joins.union_all([nodes, inflow])
+                .groupBy("node")
+                .agg(F.max("outgoing").alias("outgoing"), (1 - damping + damping * received).alias("score"))
+            )
+    finally:
+        routes.unpersist()
+    return nodes.select("node", "incoming").join(scores.drop("outgoing"), "node")
