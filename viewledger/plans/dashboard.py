@@ -1,0 +1,186 @@
+"""The dashboard's cards and charts.
+
+Facts are reduced to one row per date before anything is compared across dates. The windows
+without a partition in this module run over those rows, whose number the calendar bounds.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewledger.entities import CHANNEL_OVERVIEW, VIDEO_DETAILS
+from viewledger.functions.arithmetic import gain, safe_divide
+from viewledger.functions.casts import counter
+from viewledger.functions.dates import calendar_attributes, stamp_to_date
+from viewledger.operators.joins import join_days, union_all
+from viewledger.plans import measures, models
+from viewledger.plans.measures import CHANNEL_GROWTH, CHANNEL_LATEST, VIDEO_LATEST, sums
+from viewledger.plans.staging import Staging, open_staging
+from viewledger.plans.star import CURRENT_STAR, store_models
+from viewledger.sources.warehouse import Warehouse
+
+_VIDEO_TOTALS = {**VIDEO_LATEST, "views": "video_view_count"}
+_DATE_LEVELS = {"year": "year", "quarter": "quarter_no", "month": "month_no", "day": "day"}
+
+
+def daily_measures(dates: DataFrame, channel_facts: DataFrame, video_facts: DataFrame) -> DataFrame:
+    """The nine measures as they stood on each date, with all dates up to it selected."""
+    growth = measures.with_growth(channel_facts, ["channel_id"], CHANNEL_GROWTH)
+    channels = growth.groupBy("d_date").agg(*sums(CHANNEL_LATEST | {n: n for n in CHANNEL_GROWTH}))
+    selected = join_days(video_facts, dates, "d_date", "left_semi")
+    videos = selected.groupBy("d_date").agg(*sums(_VIDEO_TOTALS))
+    # Counting each video on its first date turns a running distinct count into a running sum.
+    first_dates = selected.groupBy("video_id").agg(F.min("d_date").alias("d_date"))
+    debuts = first_dates.groupBy("d_date").agg(F.count("*").alias("debuts"))
+
+    daily = join_days(join_days(channels, videos, "d_date", "left"), debuts, "d_date", "left")
+    so_far = Window.orderBy("d_date")
+    gained = gain(F.col("views"), F.first("views").over(so_far))
+    per_video = safe_divide(gained, F.sum("debuts").over(so_far))
+    return daily.withColumn("view_per_video", per_video).select("d_date", *measures.MEASURES)
+
+
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the dates and both fact tables, then replace the stored measures of every date."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    names = ("dim_date", "fact_channel_overview", "fact_video_detail")
+    imported = {name: CURRENT_STAR[name] for name in names}
+    star = store_models(open_staging(spark, data_dir), warehouse, imported)
+    return warehouse.replace_model("daily_measures", daily_measures(*(star[name] for name in names)))
+
+
+def _view_per_video(staging: Staging, videos: DataFrame, by: list[str]) -> DataFrame:
+    """Group `videos`, which lists each video with facts once, over all snapshot dates.
+
+    Only the facts of the first and the last date are shuffled.
+    """
+    is_first = F.col("export_date") == staging.first_day(CHANNEL_OVERVIEW)
+    is_last = F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW)
+    ends = models.video_facts(staging, "export_date").where(is_first | is_last)
+    gains = ends.groupBy("video_id").agg(measures.views_gained(is_first, is_last))
+    groups = videos.join(gains, "video_id", "left").groupBy(*by).agg(
+        F.sum("views_gained").alias("views_gained"), F.count("*").alias("video_count")
+    )
+    return measures.with_view_per_video(groups)
+
+
+def view_per_video(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many views a video gained on average, from the first snapshot date to the last."""
+    staging = open_staging(spark, data_dir)
+    return _view_per_video(staging, staging.rows(VIDEO_DETAILS).select("video_id").distinct(), [])
+
+
+def view_per_video_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many views a video gained on average, by length. Unlisted videos form a null group."""
+    staging = open_staging(spark, data_dir)
+    return _view_per_video(staging, models.length_groups(staging), ["duration_group"])
+
+
+def view_per_video_by_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many views a video gained on average, by playlist. Unlisted videos form a null group."""
+    staging = open_staging(spark, data_dir)
+    detailed = staging.rows(VIDEO_DETAILS).select("video_id").distinct()
+    videos = detailed.join(models.uploads(staging), "video_id", "left")
+    return _view_per_video(staging, videos, ["playlist_id", "playlist_title"])
+
+
+def view_per_video_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views gained per video between the first and last snapshot of each week of the month."""
+    staging = open_staging(spark, data_dir)
+    week = ["year", "month", "week"]
+    in_week = Window.partitionBy(*week)
+    dates = models.snapshot_dates(staging).withColumns(
+        {"first_date": F.min("d_date").over(in_week), "last_date": F.max("d_date").over(in_week)}
+    )
+    facts = join_days(models.video_facts(staging), dates, "d_date")
+    weeks = facts.groupBy(*week, "first_date", "last_date").agg(
+        measures.views_gained(F.expr("d_date = first_date"), F.expr("d_date = last_date")),
+        F.countDistinct("video_id").alias("video_count"),
+    )
+    return measures.with_view_per_video(weeks)
+
+
+def latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five headline cards, all as of the last date on which channels were crawled."""
+    staging = open_staging(spark, data_dir)
+    facts = union_all(
+        [models.channel_facts(staging, "export_date"), models.video_facts(staging, "export_date")]
+    )
+    last = facts.where(F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW))
+    return last.agg(F.max("d_date").alias("last_date"), *sums(CHANNEL_LATEST | VIDEO_LATEST))
+
+
+def latest_counters_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's cards as of its own last date, and how far that lags behind the others."""
+    staging = open_staging(spark, data_dir)
+    channels = staging.latest(CHANNEL_OVERVIEW).withColumn("newest", staging.last_day(CHANNEL_OVERVIEW))
+    last_date = stamp_to_date("export_date")
+    return channels.select(
+        "channel_id",
+        "channel_name",
+        "country",
+        last_date.alias("last_date"),
+        F.datediff(stamp_to_date("newest"), last_date).alias("days_behind"),
+        *(counter(source).alias(name) for name, source in CHANNEL_LATEST.items()),
+    )
+
+
+def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total video views, likes and comments by date and length group."""
+    staging = open_staging(spark, data_dir)
+    totals = {
+        "view_total": "video_view_count",
+        "like_total": "video_like_count",
+        "comment_total": "video_comment_count",
+    }
+    facts = models.video_facts(staging).join(models.length_groups(staging), "video_id", "left")
+    return facts.groupBy("d_date", "duration_group").agg(F.count("*").alias("video_count"), *sums(totals))
+
+
+def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total channel views, subscribers and videos by date and the channel's current country."""
+    staging = open_staging(spark, data_dir)
+    totals = {
+        "view_total": "view_count",
+        "subscriber_total": "subscriber_count",
+        "video_total": "video_count",
+    }
+    facts = models.channel_facts(staging).join(models.current_channels(staging), "channel_id")
+    return facts.groupBy("d_date", "country").agg(F.count("*").alias("channel_count"), *sums(totals))
+
+
+def cross_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the video measures show when each channel in turn is picked in a slicer.
+
+    Videos are not related to channels in the star. The slicer narrows the dates to those of the
+    channel's facts, and all channels' videos count on them.
+    """
+    staging = open_staging(spark, data_dir)
+    facts = models.video_facts(staging)
+    daily = facts.groupBy("d_date").agg(F.count("*").alias("fact_rows"), *sums(_VIDEO_TOTALS))
+    crawls = staging.rows(CHANNEL_OVERVIEW).select("channel_id", "export_date").distinct()
+    selected = join_days(crawls.withColumn("d_date", stamp_to_date("export_date")), daily, "d_date", "left")
+    return selected.groupBy("channel_id").agg(
+        F.count("*").alias("date_count"),
+        F.min("d_date").alias("first_date"),
+        F.max("d_date").alias("last_date"),
+        F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("video_fact_rows"),
+        *(F.max_by(name, "d_date").alias(name) for name in VIDEO_LATEST),
+        gain(F.max_by("views", "d_date"), F.min_by("views", "d_date")).alias("views_gained"),
+    )
+
+
+def date_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cards for every year, quarter, month and day, each as of its own last date."""
+    staging = open_staging(spark, data_dir)
+    channels = models.channel_facts(staging).groupBy("d_date").agg(*sums(CHANNEL_LATEST))
+    videos = models.video_facts(staging).groupBy("d_date").agg(*sums(VIDEO_LATEST))
+    daily = join_days(channels, videos, "d_date", "left").withColumns(calendar_attributes("d_date"))
+    periods = daily.rollup(*_DATE_LEVELS.values()).agg(
+        F.count("*").alias("date_count"),
+        F.max("d_date").alias("last_date"),
+        *(F.max_by(name, "d_date").alias(name) for name in CHANNEL_LATEST | VIDEO_LATEST),
+    )
+    filled = [F.when(F.col(column).isNotNull(), level) for level, column in _DATE_LEVELS.items()]
+    return periods.select(F.coalesce(*reversed(filled), F.lit("total")).alias("level_name"), "*")

@@ -1,0 +1,68 @@
+"""Reports from sketches: each task shuffles one summary of bounded size per group."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import VIDEO_COMMENTS
+from viewledger.functions.casts import utc_date
+from viewledger.functions.durations import duration_group
+from viewledger.plans import models
+from viewledger.plans.staging import open_staging
+
+# 2**14 HyperLogLog registers: a standard error of 0.8%.
+_DISTINCT_PRECISION = 14
+# A KLL sketch of this size misplaces a quantile by about 0.15% of the rows.
+_QUANTILE_SKETCH_SIZE = 2_000
+# This many counters misjudge a video's share by less than 0.05%.
+_TRACKED_VIDEOS = 10_000
+# Halfway between a share that must be reported (1%) and one that must not (0.5%).
+_DOMINANT_SHARE = 0.0075
+
+_VIEW_QUANTILES = {"views_p50": 0.5, "views_p90": 0.9, "views_p99": 0.99}
+
+
+def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate distinct commenters per channel and month, per channel, and overall.
+
+    The totals merge the monthly sketches, so an author counts once and the data is read once.
+    """
+    comments = open_staging(spark, data_dir).rows(VIDEO_COMMENTS)
+    month = F.trunc(utc_date("comment_updated_at"), "month").alias("month_start")
+    # The sketch would ignore an empty id; a hash of it counts like any other.
+    authors = F.hll_sketch_agg(F.xxhash64("comment_author_channel_id"), _DISTINCT_PRECISION)
+    signed = comments.dropna(subset="comment_author_channel_id")
+    monthly = signed.groupBy("channel_id", month).agg(F.count("*").alias("rows"), authors.alias("authors"))
+    return monthly.rollup("channel_id", "month_start").agg(
+        F.sum("rows").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
+    )
+
+
+def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and upper percentiles of views per day and length group.
+
+    The sketch keeps 64-bit integers, so each estimate is a count that some video really has.
+    """
+    facts = models.video_facts(open_staging(spark, data_dir), "video_duration")
+    group = duration_group("video_duration").alias("duration_group")
+    sketches = facts.dropna(subset="video_view_count").groupBy("d_date", group).agg(
+        F.count("*").alias("video_count"),
+        F.kll_sketch_agg_bigint("video_view_count", _QUANTILE_SKETCH_SIZE).alias("views"),
+    )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("views", F.lit(rank))
+        for name, rank in _VIEW_QUANTILES.items()
+    }
+    return sketches.withColumns(quantiles).drop("views")
+
+
+def approx_most_commented(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that hold about 1% or more of a day's crawled comments."""
+    most = int(1 / _DOMINANT_SHARE) + 1
+    days = open_staging(spark, data_dir).rows(VIDEO_COMMENTS).groupBy("export_date").agg(
+        F.count("*").alias("day_rows"),
+        F.expr(f"approx_top_k(video_id, {most}, {_TRACKED_VIDEOS})").alias("frequent"),
+    )
+    videos = days.select("export_date", "day_rows", F.inline("frequent"))
+    dominant = videos.where(F.col("count") >= _DOMINANT_SHARE * F.col("day_rows"))
+    return dominant.selectExpr("export_date", "item AS video_id", "day_rows", "count AS approx_rows")

@@ -1,0 +1,56 @@
+"""Turning running totals into growth. Gaps are not averaged out, and drops stay negative."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewledger.plans import models
+from viewledger.plans.measures import CHANNEL_GROWTH, sums, with_growth
+from viewledger.plans.staging import open_staging
+
+
+def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's new views, subscribers and videos since its previous snapshot."""
+    facts = models.channel_facts(open_staging(spark, data_dir))
+    grown = with_growth(facts, ["channel_id"], CHANNEL_GROWTH)
+    return grown.select("channel_id", "d_date", "previous_date", *CHANNEL_GROWTH)
+
+
+def channel_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's growth from one Monday snapshot to the next."""
+    growth = {
+        "view_growth": "view_count",
+        "subscriber_growth": "subscriber_count",
+        "video_growth": "video_count",
+    }
+    mondays = models.channel_facts(open_staging(spark, data_dir)).where(F.weekday("d_date") == 0)
+    grown = with_growth(mondays, ["channel_id"], growth)
+    return grown.select("channel_id", "d_date", "previous_date", *growth)
+
+
+def like_comment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily growth of likes and comments over all videos.
+
+    Daily totals are subtracted, so a video that misses a date lowers that date's growth.
+    """
+    totals = {"like_total": "video_like_count", "comment_total": "video_comment_count"}
+    growth = {"like_per_day": "like_total", "comment_per_day": "comment_total"}
+    daily = models.video_facts(open_staging(spark, data_dir)).groupBy("d_date").agg(*sums(totals))
+    return with_growth(daily, [], growth).drop("previous_date")
+
+
+def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's gains since its previous snapshot, and its views of the last seven days."""
+    growth = {
+        "views_gained": "video_view_count",
+        "likes_gained": "video_like_count",
+        "comments_gained": "video_comment_count",
+    }
+    last_week = Window.partitionBy("video_id").orderBy(F.unix_date("d_date")).rangeBetween(-6, 0)
+    grown = with_growth(models.video_facts(open_staging(spark, data_dir)), ["video_id"], growth)
+    return grown.select(
+        "video_id",
+        "d_date",
+        F.datediff("d_date", "previous_date").alias("days_since_previous"),
+        *growth,
+        F.sum("views_gained").over(last_week).alias("views_gained_7d"),
+    )

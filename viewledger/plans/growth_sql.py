@@ -1,0 +1,43 @@
+"""The growth reports, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import CHANNEL_FACTS, VIDEO_FACTS
+
+
+def _change(column: str) -> str:
+    return f"coalesce({column} - lag({column}) OVER by_date, 0)"
+
+
+CHANNEL_DAILY_GROWTH = f"""
+SELECT channel_id, d_date, lag(d_date) OVER by_date AS previous_date,
+       {_change("view_count")} AS view_per_day,
+       {_change("subscriber_count")} AS subscriber_per_day,
+       {_change("video_count")} AS video_per_day
+FROM {CHANNEL_FACTS} WINDOW by_date AS (PARTITION BY channel_id ORDER BY d_date)
+"""
+
+CHANNEL_WEEKLY_GROWTH = f"""
+SELECT channel_id, d_date, lag(d_date) OVER by_date AS previous_date,
+       {_change("view_count")} AS view_growth,
+       {_change("subscriber_count")} AS subscriber_growth,
+       {_change("video_count")} AS video_growth
+FROM {CHANNEL_FACTS} WHERE dayname(d_date) = 'Monday'
+WINDOW by_date AS (PARTITION BY channel_id ORDER BY d_date)
+"""
+
+LIKE_COMMENT_PER_DAY = f"""
+SELECT *, {_change("like_total")} AS like_per_day, {_change("comment_total")} AS comment_per_day
+FROM (SELECT d_date, sum(video_like_count)::BIGINT AS like_total,
+             sum(video_comment_count)::BIGINT AS comment_total
+      FROM {VIDEO_FACTS} GROUP BY 1)
+WINDOW by_date AS (ORDER BY d_date)
+"""
+
+VIDEO_DAILY_GROWTH = f"""
+SELECT *, (sum(views_gained) OVER last_week)::BIGINT AS views_gained_7d
+FROM (SELECT video_id, d_date, (d_date - lag(d_date) OVER by_date)::INT AS days_since_previous,
+             {_change("video_view_count")} AS views_gained,
+             {_change("video_like_count")} AS likes_gained,
+             {_change("video_comment_count")} AS comments_gained
+      FROM {VIDEO_FACTS} WINDOW by_date AS (PARTITION BY video_id ORDER BY d_date))
+WINDOW last_week AS (PARTITION BY video_id ORDER BY d_date RANGE INTERVAL 6 DAYS PRECEDING)
+"""

@@ -1,0 +1,217 @@
+"""Catching staging up with the lake, and keeping the marks that say how far it got.
+
+Every load mode is idempotent, and marks move only after the tables are written. A run that stops
+anywhere is therefore resumed by running it again.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import ENTITIES, ENTITY_BY_NAME, Entity, LoadMode
+from viewledger.functions.casts import utc_time
+from viewledger.functions.dates import utc_day
+from viewledger.operators import loads
+from viewledger.operators.checks import has_null
+from viewledger.operators.joins import union_all
+from viewledger.plans.quarantine import quarantine_rows
+from viewledger.plans.staging import arrival_order, stage
+from viewledger.session import run_concurrently
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.marks import BEGINNING, instant, is_after
+from viewledger.sources.tables import StoredTable
+from viewledger.sources.warehouse import STAGING, Warehouse
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Lake rows, and what one narrow scan tells about them."""
+
+    rows: DataFrame
+    days: list[str]
+    row_count: int
+    rejected_count: int
+    newest_landing: datetime | None
+    first_edit: str | None
+    last_edit: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, entity: Entity) -> "Batch":
+        edited = F.col(entity.updated_at) if entity.updated_at else F.lit(None)
+        days, row_count, rejected_count, landing, first_edit, last_edit = rows.agg(
+            F.sort_array(F.collect_set("export_date")),
+            F.count("*"),
+            F.count_if(has_null(entity.key)),
+            F.max(F.unix_micros("landed_at")),
+            F.min(edited),
+            F.max(edited),
+        ).first()
+        # Naming the days lets the wide scans that follow skip the lake's other folders.
+        pruned = rows.where(F.col("export_date").isin(days))
+        newest = None if landing is None else instant(landing)
+        return cls(pruned, days, row_count, rejected_count, newest, first_edit, last_edit)
+
+
+def landed_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
+    """The lake rows that a file mark does not cover yet."""
+    return rows.where(is_after(F.col("landed_at"), mark))
+
+
+def split_at_mark(rows: DataFrame, mark: datetime) -> tuple[DataFrame, DataFrame]:
+    """The lake rows that landed up to a mark, and those that landed after it."""
+    return rows.where(F.col("landed_at") <= F.lit(mark)), landed_after(rows, mark)
+
+
+def history_table(warehouse: Warehouse, entity: Entity) -> StoredTable:
+    """Where an entity's type 2 history is kept."""
+    return warehouse.table(STAGING, f"{entity.name}_history")
+
+
+def load_history(
+    table: StoredTable, rows: DataFrame, key: Sequence[str], tracked: Sequence[str]
+) -> None:
+    """Apply lake rows to a history in order of landing, each taking effect on its load day."""
+    arrival = F.array(*arrival_order(rows))
+    changes = rows.withColumns({"arrival": arrival, "start_date": utc_day("landed_at")})
+    loads.merge_history(table, changes, key, tracked, ["landed_at", "arrival"])
+
+
+def load_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Batch:
+    """Load lake rows by the entity's mode, and quarantine those without a key."""
+    batch = Batch.of(rows, entity)
+    if batch.rejected_count:
+        reason = F.when(has_null(entity.key), "null_key")
+        quarantine_rows(warehouse, entity.name, batch.rows, reason)
+
+    is_history = entity.mode is LoadMode.HISTORY
+    table = history_table(warehouse, entity) if is_history else warehouse.staging(entity)
+    if batch.row_count == 0 and table.exists():
+        return batch
+
+    match entity.mode:
+        case LoadMode.APPEND:
+            edits = None
+            if entity.updated_at in entity.key:
+                edits = F.col(entity.updated_at).between(batch.first_edit, batch.last_edit)
+            loads.append_missing(table, stage(batch.rows, entity), entity.key, within=edits)
+        case LoadMode.OVERWRITE:
+            loads.upsert(table, stage(batch.rows, entity), entity.key)
+        case LoadMode.SNAPSHOT:
+            loads.upsert(table, stage(batch.rows, entity), entity.key, partitions=batch.days)
+        case LoadMode.HISTORY:
+            tracked = [name for name in entity.payload if name not in entity.key]
+            load_history(table, batch.rows.dropna(subset=list(entity.key)), entity.key, tracked)
+    return batch
+
+
+def catch_up(crawl: CrawlFolder, warehouse: Warehouse, entities: Sequence[Entity]) -> list[Batch]:
+    """Load what landed after each entity's file mark, then move the marks."""
+    marks = warehouse.marks.current()
+
+    def load(entity: Entity) -> Batch:
+        rows = landed_after(crawl.landed(entity), marks.get(entity.name))
+        return load_batch(warehouse, entity, rows)
+
+    batches = run_concurrently(warehouse.spark, [partial(load, entity) for entity in entities])
+    warehouse.marks.advance(
+        (entity.name, batch.newest_landing) for entity, batch in zip(entities, batches)
+    )
+    return batches
+
+
+def load_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    table: str,
+    key: Sequence[str],
+    mode: str,
+) -> Batch:
+    """Catch up one table under a key and mode of the caller's choice.
+
+    A snapshot's key gains `export_date`. An unknown mode raises before anything is written.
+    """
+    load_mode = LoadMode(mode)
+    if load_mode is LoadMode.SNAPSHOT and "export_date" not in key:
+        key = [*key, "export_date"]
+    entity = replace(ENTITY_BY_NAME[table], key=tuple(key), mode=load_mode)
+    (batch,) = catch_up(CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir), [entity])
+    return batch
+
+
+def load_incremental(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Catch up all seven staging tables, and report per table what the load did.
+
+    A new warehouse first takes over where the crawl folder's checkpoints stand: its tables are
+    created from the rows that those marks cover.
+    """
+    crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    marks = crawl.marks() | warehouse.marks.current()
+
+    def load(entity: Entity) -> tuple[datetime, DataFrame]:
+        old_mark = marks.get(entity.name, BEGINNING)
+        covered, new = split_at_mark(crawl.landed(entity), old_mark)
+        table = warehouse.staging(entity)
+        if not table.exists():
+            load_batch(warehouse, entity, covered)
+        before = table.read()
+        batch = load_batch(warehouse, entity, new)
+        new_mark = batch.newest_landing or old_mark
+        updated = before.join(batch.rows.select(*entity.key).distinct(), list(entity.key))
+        report = {
+            "table_name": F.lit(entity.name),
+            "load_mode": F.lit(entity.mode.value),
+            "old_mark": F.lit(old_mark),
+            "rows_read": F.lit(batch.row_count).cast("long"),
+            "rows_rejected": F.lit(batch.rejected_count).cast("long"),
+            "rows_before": F.lit(before.count()).cast("long"),
+            "rows_after": F.count("*"),
+            "keys_updated": F.lit(0 if entity.mode is LoadMode.APPEND else updated.count()).cast("long"),
+            "new_mark": F.lit(new_mark),
+        }
+        return new_mark, table.read().agg(*(value.alias(name) for name, value in report.items()))
+
+    new_marks, reports = zip(*run_concurrently(spark, [partial(load, e) for e in ENTITIES]))
+    warehouse.marks.advance(zip(ENTITY_BY_NAME, new_marks))
+    return union_all(reports)
+
+
+def checkpoint_advance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Move every file and row mark to the newest time in the lake, and report what it passed.
+
+    Nothing is loaded: this declares staging current, for instance after a restore from backup.
+    Names that no table tracks are kept as they are.
+    """
+    crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if not warehouse.marks.table.exists():
+        warehouse.marks.upsert(crawl.checkpoints())
+    marks = warehouse.marks.current()
+
+    clocks = [(entity, entity.name, F.col("landed_at")) for entity in ENTITIES]
+    clocks += [(e, e.row_mark, utc_time(e.updated_at)) for e in ENTITIES if e.updated_at]
+    progress = union_all(
+        crawl.landed(entity)
+        .where(is_after(time, marks.get(name)))
+        .agg(F.lit(name).alias("table_name"), F.max(time).alias("newest"), F.count("*").alias("new_rows"))
+        for entity, name, time in clocks
+    )
+    moves = warehouse.marks.table.read().join(progress, "table_name", "full")
+    report = warehouse.table("control", "last_advance")
+    report.replace(
+        moves.selectExpr(
+            "table_name",
+            "last_updated AS old_mark",
+            "coalesce(newest, last_updated) AS last_updated",
+            "coalesce(new_rows, 0) AS new_rows",
+        )
+    )
+    warehouse.marks.upsert(report.read())
+    return report.read()

@@ -1,0 +1,48 @@
+"""The reports of the incremental load and of moving the marks, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import PAYLOAD, in_utc, mark, union_all, utc_time, with_batch_flag
+
+# Table, load mode, id and key.
+_LOADS = (
+    ("channel_overview", "snapshot", "channel_id", "channel_id, export_date"),
+    ("all_videos", "overwrite", "video_id", "video_id"),
+    ("video_details", "snapshot", "video_id", "video_id, export_date"),
+    ("playlist", "overwrite", "playlist_id", "playlist_id"),
+    ("video_playlists", "overwrite", "video_id", "video_id"),
+    ("video_comments", "append", "comment_id", "comment_id, comment_updated_at"),
+    ("video_replies", "append", "reply_comment_id", "reply_comment_id, reply_updated_at"),
+)
+
+LOAD_INCREMENTAL = union_all(
+    f"""
+WITH keys AS (
+    SELECT bool_or(NOT in_batch) AS stored, bool_or(in_batch) AS offered
+    FROM {with_batch_flag(table)} WHERE {id_column} IS NOT NULL GROUP BY {key})
+SELECT '{table}' AS table_name, '{mode}' AS load_mode, {mark(table)} AS old_mark,
+       count(*) AS rows_read, count(*) - count({id_column}) AS rows_rejected,
+       (SELECT count(*) FROM keys WHERE stored) AS rows_before,
+       (SELECT count(*) FROM keys) AS rows_after,
+       (SELECT count(*) FROM keys WHERE stored AND offered AND '{mode}' <> 'append') keys_updated,
+       coalesce({in_utc("max(landed_at)")}, {mark(table)}) AS new_mark
+FROM {with_batch_flag(table)} WHERE in_batch"""
+    for table, mode, id_column, key in _LOADS
+)
+
+# Mark, table and the time that the mark is compared with.
+_CLOCKS = (
+    *((table, table, in_utc("landed_at")) for table in PAYLOAD),
+    ("video_comments_rows", "video_comments", utc_time("comment_updated_at")),
+    ("video_replies_rows", "video_replies", utc_time("reply_updated_at")),
+)
+_PROGRESS = union_all(
+    f"""
+SELECT '{name}' AS table_name, max({time}) AS newest, count(*) AS new_rows
+FROM {table} WHERE coalesce({time} > {mark(name, "NULL")}, true)"""
+    for name, table, time in _CLOCKS
+)
+
+CHECKPOINT_ADVANCE = f"""
+SELECT table_name, {in_utc("stored.last_updated")} AS old_mark,
+       coalesce(newest, old_mark) AS last_updated, coalesce(new_rows, 0) AS new_rows
+FROM load_checkpoints stored FULL JOIN ({_PROGRESS}) USING (table_name)
+"""

@@ -1,0 +1,164 @@
+"""From response pages, through the lake, into staging.
+
+Each `ingest_` job returns its staging table. A table starts from the rows of earlier crawls in
+the crawl folder, if there are any, and the pages' rows are loaded after them. All steps skip what
+they have already written, so a stopped run is resumed, and a finished one is not changed, by
+running it again on the same warehouse.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger import entities
+from viewledger.entities import Entity
+from viewledger.functions.casts import utc_time
+from viewledger.plans.incremental import Batch, landed_after, load_batch
+from viewledger.plans.quarantine import quarantine_pages, quarantine_rows
+from viewledger.plans.staging import arrival_order
+from viewledger.session import run_concurrently
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.lake import crawl_days
+from viewledger.sources.marks import is_after
+from viewledger.sources.pages import flatten, parse_for
+from viewledger.sources.warehouse import Warehouse
+
+Screen = Callable[[Entity, DataFrame], DataFrame]
+
+
+def land_pages(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    tables: Sequence[Entity],
+    landed_at: datetime,
+    screen: Screen | None = None,
+) -> None:
+    """Parse pages once, add their rows to the lake and quarantine the pages that failed.
+
+    `screen` picks the rows of each table that are to be landed; without it, all are.
+    """
+    parsed = parse_for(pages, *tables).persist()
+
+    def land(entity: Entity, days: list[str]) -> None:
+        rows = flatten(parsed, entity)
+        rows = screen(entity, rows) if screen else rows
+        rows = rows.withColumnRenamed("page_id", "arrival_no")
+        stamped = rows.withColumn("landed_at", F.lit(landed_at))
+        warehouse.lake(entity).add(stamped, arrival_order(rows), days)
+
+    try:
+        days = crawl_days(parsed)
+        steps = [partial(land, entity, days) for entity in tables]
+        run_concurrently(warehouse.spark, [*steps, partial(quarantine_pages, warehouse, parsed)])
+    finally:
+        parsed.unpersist()
+
+
+def new_rows(rows: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
+    """The crawled rows that have an id and, in a delta table, were edited after its row mark."""
+    keyed = rows.dropna(subset=entity.id)
+    if entity.updated_at is None:
+        return keyed
+    return keyed.where(is_after(utc_time(entity.updated_at), marks.get(entity.row_mark)))
+
+
+def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -> None:
+    """Land the crawl folder's pages, load the tables, and only then advance their marks."""
+    # The crawl folder's file marks describe some other staging area; only its row marks apply.
+    row_marks = {entity.row_mark for entity in tables if entity.updated_at}
+    inherited = crawl.marks() if row_marks else {}
+    marks = {name: inherited[name] for name in row_marks & inherited.keys()}
+    marks |= warehouse.marks.current()
+
+    # New rows must lie after the file marks even if this machine's clock is behind.
+    passed = [marks[e.name] + timedelta(microseconds=1) for e in tables if e.name in marks]
+    landed_at = max([datetime.now(UTC), *passed])
+
+    def screen(entity: Entity, rows: DataFrame) -> DataFrame:
+        reason = F.when(F.col(entity.id).isNull(), "null_key")
+        if entity.updated_at:
+            reason = reason.when(utc_time(entity.updated_at).isNull(), "unreadable_update_time")
+        quarantine_rows(warehouse, entity.name, rows, reason)
+        return new_rows(rows, entity, marks)
+
+    def load(entity: Entity, rows: DataFrame) -> Batch:
+        return load_batch(warehouse, entity, landed_after(rows, marks.get(entity.name)))
+
+    delivered = [entity for entity in tables if crawl.has(entity.name)]
+    *earlier, _ = run_concurrently(
+        warehouse.spark,
+        [
+            *(partial(load, entity, crawl.landed(entity)) for entity in delivered),
+            partial(land_pages, warehouse, crawl.pages(), tables, landed_at, screen),
+        ],
+    )
+    crawled = run_concurrently(
+        warehouse.spark, [partial(load, entity, warehouse.lake(entity).read()) for entity in tables]
+    )
+
+    loaded = [*zip(delivered, earlier), *zip(tables, crawled)]
+    reached = [(entity.name, batch.newest_landing) for entity, batch in loaded]
+    for entity, batch in zip(tables, crawled):
+        if batch.last_edit:
+            reached.append((entity.row_mark, datetime.fromisoformat(batch.last_edit)))
+    warehouse.marks.advance(reached)
+
+
+def _ingest_one(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: Entity
+) -> DataFrame:
+    warehouse = Warehouse(spark, warehouse_dir)
+    ingest(CrawlFolder(spark, data_dir), warehouse, [entity])
+    return warehouse.staging(entity).read()
+
+
+def ingest_channel_overview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage channel statistics, one row per channel and crawl day."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.CHANNEL_OVERVIEW)
+
+
+def ingest_all_videos(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the channels' uploads, one current row per video. Delisted videos stay."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.ALL_VIDEOS)
+
+
+def ingest_video_details(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage video statistics, with durations in seconds, one row per video and crawl day."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.VIDEO_DETAILS)
+
+
+def ingest_video_comments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the comments written or edited since the row mark; an edit adds a row."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.VIDEO_COMMENTS)
+
+
+def ingest_video_replies(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the replies written or edited since their own row mark, however old the thread is."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.VIDEO_REPLIES)
+
+
+def ingest_playlists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the playlists of all pages, one current row per playlist."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.PLAYLIST)
+
+
+def ingest_video_playlists(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Stage the entries of all curated playlists. A video keeps the playlist crawled last."""
+    return _ingest_one(spark, data_dir, warehouse_dir, entities.VIDEO_PLAYLISTS)

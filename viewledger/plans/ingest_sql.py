@@ -1,0 +1,31 @@
+"""The staging tables after an ingest, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import CRAWLED, first_of, is_new_edit, staged_columns
+
+
+def _upserted(table: str, id_column: str, *more_key: str) -> str:
+    rows = f"(FROM {table} UNION ALL BY NAME FROM {CRAWLED[table]}) WHERE {id_column} IS NOT NULL"
+    order = "page_id IS NULL, export_date DESC, arrival_no DESC, page_id DESC, item_no DESC"
+    key = ", ".join([id_column, *more_key])
+    return f"SELECT {staged_columns(table)} FROM {first_of(rows, key, order)}"
+
+
+def _appended(table: str, id_column: str, edited: str, position: str) -> str:
+    rows = f"""(
+FROM {table} UNION ALL BY NAME
+FROM {CRAWLED[table]} WHERE {id_column} IS NOT NULL AND {is_new_edit(edited, f"{table}_rows")})"""
+    versions = first_of(rows, f"{id_column}, {edited}", f"arrival_no NULLS LAST, {position}")
+    return f"SELECT {staged_columns(table)} FROM {versions}"
+
+
+INGEST_CHANNEL_OVERVIEW = _upserted("channel_overview", "channel_id", "export_date")
+INGEST_ALL_VIDEOS = _upserted("all_videos", "video_id")
+INGEST_VIDEO_DETAILS = _upserted("video_details", "video_id", "export_date")
+INGEST_PLAYLISTS = _upserted("playlist", "playlist_id")
+INGEST_VIDEO_PLAYLISTS = _upserted("video_playlists", "video_id")
+INGEST_VIDEO_COMMENTS = _appended(
+    "video_comments", "comment_id", "comment_updated_at", "page_id, item_no"
+)
+INGEST_VIDEO_REPLIES = _appended(
+    "video_replies", "reply_comment_id", "reply_updated_at", "page_id, item_no, reply_no"
+)

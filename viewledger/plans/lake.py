@@ -1,0 +1,91 @@
+"""Looking after the lake: landing full extracts, finding new files and auditing the folders."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import ALL_VIDEOS, ENTITY_BY_NAME
+from viewledger.functions.dates import stamp_parts, stamp_to_date, utc_day
+from viewledger.functions.paths import file_stamp, top_folder
+from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.operators.ordered import number_rows
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.lake import LakeTable, crawl_days
+from viewledger.sources.marks import BEGINNING
+from viewledger.sources.warehouse import Warehouse
+
+
+def land_extracts(lake: LakeTable, rows: DataFrame, owner: str) -> None:
+    """Land full extracts. Of those of one `owner` and day, only the newest stays, whole.
+
+    Owners share a day's files, since a folder for each would mean millions of tiny ones. The days
+    that `rows` touch are therefore rewritten together with their other owners' rows.
+    """
+    days = crawl_days(rows)
+    if not days:
+        return
+    extract = [owner, "export_date", "landed_at"]
+    both = lake.read(days).unionByName(rows)
+    newest = both.groupBy(owner, "export_date").agg(F.max("landed_at").alias("landed_at"))
+    distinct = both.dropDuplicates(["arrival_no"])
+    hot = hot_keys(both, extract)
+    lake.replace_days(salted_join(distinct, newest, extract, spread_by=["arrival_no"], hot=hot))
+
+
+def lake_write_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Land each channel's first uploads extract of a day, then the reruns that replace it.
+
+    Returns the lake as read back.
+    """
+    rows = CrawlFolder(spark, data_dir).landed(ALL_VIDEOS)
+    root = Warehouse(spark, warehouse_dir).root
+    lake = LakeTable(spark, f"{root}/extracts/{ALL_VIDEOS.name}", rows.schema)
+    first = rows.groupBy("playlist_id", "export_date").agg(F.min("landed_at").alias("landed_at"))
+    for how in ("left_semi", "left_anti"):
+        extracts = salted_join(rows, first, first.columns, how, spread_by=["arrival_no"])
+        land_extracts(lake, extracts, "playlist_id")
+    landed = lake.read().withColumns(stamp_parts("export_date"))
+    return landed.drop("export_date", "landed_at")
+
+
+def lake_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the object listing, the Parquet files written after their table's mark.
+
+    `load_order` numbers each bucket's files of a table by key, which is also by date.
+    """
+    crawl = CrawlFolder(spark, data_dir)
+    marks = crawl.marks()
+    table = top_folder("file_key")
+    # The mark is null for any other folder, look-alikes included, so nothing in it passes.
+    mark = F.coalesce(*(F.when(table == name, marks.get(name, BEGINNING)) for name in ENTITY_BY_NAME))
+    is_new = F.col("file_key").endswith(".parquet") & (F.col("last_modified") > mark)
+    files = crawl.listing().where(is_new).withColumn("table_name", table)
+    numbered = number_rows(files.drop("size_bytes"), ["bucket_name", "table_name"], ["file_key"], "load_order")
+    return numbered.select(
+        "bucket_name",
+        "file_key",
+        "table_name",
+        file_stamp("file_key").alias("export_date"),
+        "last_modified",
+        F.col("load_order").cast("int"),
+    )
+
+
+def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each bucket's folders: size, covered and missing days, late files and strays.
+
+    A stray is any object that is not a Parquet file named after a real day.
+    """
+    listing = CrawlFolder(spark, data_dir).listing()
+    objects = listing.withColumn("day", stamp_to_date(file_stamp("file_key")))
+    span = F.datediff(F.max("day"), F.min("day")) + 1
+    return objects.groupBy("bucket_name", top_folder("file_key").alias("folder")).agg(
+        F.count("*").alias("object_count"),
+        F.sum("size_bytes").alias("total_bytes"),
+        (F.count("*") - F.count("day")).alias("stray_objects"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.coalesce(span - F.countDistinct("day"), F.lit(0)).alias("missing_days"),
+        F.count_if(utc_day("last_modified") > F.col("day")).alias("late_files"),
+    )

@@ -1,0 +1,68 @@
+"""The dashboard's nine measures, as parts that the reports combine.
+
+Counters are running totals, so they are summed within a date and never across dates. A measure's
+first and last date come from the selected dates, not from each video's or channel's own facts:
+whatever has no fact on that date adds nothing.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewledger.functions.arithmetic import change, gain, safe_divide
+
+# Each measure's name, and the counter that it is taken from.
+CHANNEL_LATEST = {
+    "count_subscriber_latest": "subscriber_count",
+    "count_video_latest": "video_count",
+    "count_view_latest": "view_count",
+}
+VIDEO_LATEST = {
+    "count_like_latest": "video_like_count",
+    "count_comment_latest": "video_comment_count",
+}
+CHANNEL_GROWTH = {
+    "view_per_day": "view_count",
+    "subscriber_per_day": "subscriber_count",
+    "video_per_day": "video_count",
+}
+MEASURES = (
+    *CHANNEL_LATEST,
+    *VIDEO_LATEST,
+    "subscriber_per_day",
+    "video_per_day",
+    "view_per_day",
+    "view_per_video",
+)
+
+
+def sums(counters: Mapping[str, str]) -> list[Column]:
+    """The sum of each counter, under the name that maps to it."""
+    return [F.sum(counter).alias(name) for name, counter in counters.items()]
+
+
+def with_growth(facts: DataFrame, key: list[str], counters: Mapping[str, str]) -> DataFrame:
+    """Add `previous_date` and each counter's change since the key's previous fact.
+
+    Filter the facts first: previous means previously *selected*, however long ago. A key has one
+    fact per day, so the calendar bounds its window.
+    """
+    by_date = Window.partitionBy(*key).orderBy("d_date")
+    changes = {
+        name: change(F.col(counter), F.lag(counter).over(by_date))
+        for name, counter in counters.items()
+    }
+    return facts.withColumns({"previous_date": F.lag("d_date").over(by_date), **changes})
+
+
+def views_gained(is_first: Column, is_last: Column) -> Column:
+    """The views of the video facts on the last date, less those on the first."""
+    views = F.col("video_view_count")
+    return gain(F.sum(F.when(is_last, views)), F.sum(F.when(is_first, views))).alias("views_gained")
+
+
+def with_view_per_video(groups: DataFrame) -> DataFrame:
+    """Add `views_gained` per `video_count`."""
+    ratio = safe_divide(F.col("views_gained"), F.col("video_count"))
+    return groups.withColumn("view_per_video", ratio)

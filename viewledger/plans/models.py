@@ -1,0 +1,156 @@
+"""The warehouse models: typed dimensions and facts, as functions of the staging tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewledger.entities import (
+    ALL_VIDEOS,
+    CHANNEL_COUNTERS,
+    CHANNEL_OVERVIEW,
+    PLAYLIST,
+    VIDEO_COMMENTS,
+    VIDEO_COUNTERS,
+    VIDEO_DETAILS,
+    VIDEO_PLAYLISTS,
+)
+from viewledger.functions.casts import counter, utc_date, utc_time
+from viewledger.functions.dates import calendar_attributes, stamp_to_date, week_of_month
+from viewledger.functions.durations import duration_group
+from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.plans.staging import Staging
+
+UNLISTED_PLAYLIST_TITLE = "Other"
+
+_VIDEO_COLUMNS = [
+    "video_id",
+    "video_published_at",
+    "video_title",
+    "video_description",
+    "video_duration",
+    "playlist_id",
+    "playlist_title",
+]
+
+
+def _facts(snapshots: DataFrame, key: str, counters: Sequence[str], *carried: str) -> DataFrame:
+    typed = [counter(name).alias(name) for name in counters]
+    return snapshots.select(key, stamp_to_date("export_date").alias("d_date"), *typed, *carried)
+
+
+def channel_facts(staging: Staging, *carried: str) -> DataFrame:
+    """Each channel's running totals per `d_date`, and any staged columns named."""
+    return _facts(staging.table(CHANNEL_OVERVIEW), "channel_id", CHANNEL_COUNTERS, *carried)
+
+
+def video_facts(staging: Staging, *carried: str) -> DataFrame:
+    """Each video's running totals per `d_date`, and any staged columns named."""
+    return _facts(staging.table(VIDEO_DETAILS), "video_id", VIDEO_COUNTERS, *carried)
+
+
+def comment_facts(staging: Staging) -> DataFrame:
+    """Each comment's current state, its number of versions and the day it was first crawled."""
+    lifetimes = staging.rows(VIDEO_COMMENTS).groupBy("comment_id").agg(
+        F.countDistinct("comment_updated_at").alias("version_count"),
+        F.min(stamp_to_date("export_date")).alias("first_seen"),
+    )
+    current = staging.latest(VIDEO_COMMENTS).select(
+        "comment_id",
+        "channel_id",
+        "video_id",
+        "comment_author_channel_id",
+        "comment_text_display",
+        F.col("comment_like_count").cast("long"),
+        F.col("comment_reply_count").cast("long"),
+        utc_time("comment_published_at").alias("published_at"),
+        utc_time("comment_updated_at").alias("updated_at"),
+    )
+    return current.join(lifetimes, "comment_id")
+
+
+def snapshot_dates(staging: Staging) -> DataFrame:
+    """The days on which any channel was crawled, with their week of the month, month and year."""
+    stamps = staging.rows(CHANNEL_OVERVIEW).select("export_date").distinct()
+    return stamps.select(stamp_to_date("export_date").alias("d_date")).withColumns(
+        {"week": week_of_month("d_date"), "month": F.month("d_date"), "year": F.year("d_date")}
+    )
+
+
+def whole_years(dates: DataFrame, step: str = "1 day") -> DataFrame:
+    """A dense calendar, with `position` from 0, over the years that `d_date` spans."""
+    bounds = dates.agg(F.year(F.min("d_date")).alias("first"), F.year(F.max("d_date")).alias("last"))
+    days = f"sequence(make_date(first, 1, 1), make_date(last, 12, 31), INTERVAL {step})"
+    dense = bounds.selectExpr(f"posexplode({days}) AS (position, d_date)")
+    return dense.withColumns(calendar_attributes("d_date"))
+
+
+def _channel_attributes(snapshots: DataFrame) -> DataFrame:
+    published = utc_date("published_at").alias("published_at")
+    return snapshots.select("channel_id", "channel_name", "description", published, "country")
+
+
+def channel_variants(staging: Staging) -> DataFrame:
+    """Every combination of attributes that a channel has had."""
+    return _channel_attributes(staging.table(CHANNEL_OVERVIEW)).distinct()
+
+
+def current_channels(staging: Staging) -> DataFrame:
+    """Each channel's attributes in its last snapshot."""
+    return _channel_attributes(staging.latest(CHANNEL_OVERVIEW))
+
+
+def uploads(staging: Staging) -> DataFrame:
+    """Each upload's date and text, under its curated playlist or else its uploads playlist."""
+    curated = staging.table(VIDEO_PLAYLISTS).selectExpr("video_id", "playlist_id AS curated_id")
+    videos = staging.table(ALL_VIDEOS).join(curated, "video_id", "left").select(
+        "video_id",
+        utc_date("video_published_at").alias("video_published_at"),
+        "video_title",
+        "video_description",
+        F.coalesce("curated_id", "playlist_id").alias("playlist_id"),
+    )
+    titles = staging.table(PLAYLIST).selectExpr("playlist_id", "playlist_title", "true AS listed")
+    entries = staging.rows(ALL_VIDEOS).unionByName(staging.rows(VIDEO_PLAYLISTS))
+    hot = hot_keys(entries, ["playlist_id"])
+    titled = salted_join(videos, titles, ["playlist_id"], "left", spread_by=["video_id"], hot=hot)
+    # A listed playlist keeps its title even if that is null.
+    title = F.when(F.col("listed"), F.col("playlist_title")).otherwise(UNLISTED_PLAYLIST_TITLE)
+    return titled.withColumn("playlist_title", title).drop("listed")
+
+
+def _durations(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("video_id", F.col("video_duration").cast("long"))
+
+
+def all_durations(staging: Staging) -> DataFrame:
+    """Every duration that a video has had."""
+    return _durations(staging.table(VIDEO_DETAILS)).distinct()
+
+
+def current_durations(staging: Staging) -> DataFrame:
+    """The duration in the last snapshot of each video that has one."""
+    return _durations(staging.latest(VIDEO_DETAILS))
+
+
+def upload_ids(staging: Staging) -> DataFrame:
+    """The `video_id` of every row of the video dimension."""
+    return staging.rows(ALL_VIDEOS).select("video_id").dropna().distinct()
+
+
+def video_variants(staging: Staging) -> DataFrame:
+    """Each upload once for every duration that it has had."""
+    return uploads(staging).join(all_durations(staging), "video_id", "left").select(_VIDEO_COLUMNS)
+
+
+def current_videos(staging: Staging) -> DataFrame:
+    """Each upload once, with its last duration and its `duration_group`."""
+    videos = uploads(staging).join(current_durations(staging), "video_id", "left")
+    return videos.select(*_VIDEO_COLUMNS, duration_group("video_duration").alias("duration_group"))
+
+
+def length_groups(staging: Staging) -> DataFrame:
+    """The `duration_group` of each video with facts; null for those that the dimension lacks."""
+    listed = upload_ids(staging).withColumn("listed", F.lit(True))
+    group = F.when(F.col("listed"), duration_group("video_duration")).alias("duration_group")
+    return current_durations(staging).join(listed, "video_id", "left").select("video_id", group)

@@ -1,0 +1,218 @@
+"""Data-quality reports: which rows break a test, and where tables disagree with each other."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewledger.entities import (
+    ALL_VIDEOS,
+    CHANNEL_COUNTERS,
+    CHANNEL_OVERVIEW,
+    ENTITIES,
+    NOT_AVAILABLE,
+    PLAYLIST,
+    VIDEO_COMMENTS,
+    VIDEO_COUNTERS,
+    VIDEO_DETAILS,
+    VIDEO_PLAYLISTS,
+    VIDEO_REPLIES,
+)
+from viewledger.functions.casts import counter, utc_time
+from viewledger.functions.dates import stamp_to_date
+from viewledger.operators import checks
+from viewledger.operators.joins import hot_keys, salted_join, union_all
+from viewledger.plans import models
+from viewledger.plans.staging import LakeStaging, open_staging
+from viewledger.sources.crawl import CrawlFolder
+
+# The staged text that the models cast: table, target type, cast and columns.
+_CASTS = (
+    (CHANNEL_OVERVIEW, "integer", counter, CHANNEL_COUNTERS),
+    (VIDEO_DETAILS, "integer", counter, VIDEO_COUNTERS),
+    (CHANNEL_OVERVIEW, "date", utc_time, ["published_at"]),
+    (ALL_VIDEOS, "date", utc_time, ["video_published_at"]),
+)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension keys that have several rows, and so would multiply facts in a join."""
+    staging = open_staging(spark, data_dir)
+    durations = models.all_durations(staging).join(models.upload_ids(staging), "video_id")
+    repeated = {
+        "dim_channel": checks.repeated_values(models.channel_variants(staging), "channel_id"),
+        "dim_video": checks.repeated_values(durations, "video_id"),
+    }
+    return union_all(
+        keys.selectExpr(f"'{model}' AS model", "value AS key_value", "row_count")
+        for model, keys in repeated.items()
+    )
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the null, empty and `N/A` values of every payload column."""
+    staging = open_staging(spark, data_dir)
+    profiles = []
+    for entity in ENTITIES:
+        payload = staging.rows(entity).select(entity.payload)
+        profile = checks.missing_value_profile(payload, NOT_AVAILABLE)
+        profiles.append(profile.select(F.lit(entity.name).alias("table_name"), "*"))
+    return union_all(profiles).withColumn("passed", F.col("null_rows") == 0)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates, videos, playlists and comments that rows refer to but that are not stored."""
+    staging = open_staging(spark, data_dir)
+    facts = staging.rows(VIDEO_DETAILS).select(*VIDEO_DETAILS.key).distinct()
+    entries = staging.table(VIDEO_PLAYLISTS)
+    comments, replies = staging.latest(VIDEO_COMMENTS), staging.latest(VIDEO_REPLIES)
+    relationships = {
+        "fact_date": (facts, "export_date", CHANNEL_OVERVIEW, "export_date"),
+        "fact_video": (facts, "video_id", ALL_VIDEOS, "video_id"),
+        "entry_playlist": (entries, "playlist_id", PLAYLIST, "playlist_id"),
+        "comment_video": (comments, "video_id", ALL_VIDEOS, "video_id"),
+        "reply_parent": (replies, "comment_id_parrent", VIDEO_COMMENTS, "comment_id"),
+    }
+    return union_all(
+        checks.orphan_values(rows, column, staging.rows(parent), parent_key).selectExpr(
+            f"'{name}' AS check_name", "value AS missing_value", "row_count AS orphan_rows"
+        )
+        for name, (rows, column, parent, parent_key) in relationships.items()
+    )
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that are null or repeat within one day's extract of a table."""
+    staging = open_staging(spark, data_dir)
+    return union_all(
+        checks.key_violations(staging.rows(entity), ["export_date", entity.id], entity.payload[1:])
+        .selectExpr(
+            f"'{entity.name}' AS table_name",
+            "export_date",
+            f"{entity.id} AS key_value",
+            "problem",
+            "row_count",
+            "distinct_payloads",
+        )
+        for entity in ENTITIES
+    )
+
+
+def check_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates with several channel facts, which a dashboard made for one channel rejects."""
+    facts = open_staging(spark, data_dir).rows(CHANNEL_OVERVIEW).select(*CHANNEL_OVERVIEW.key)
+    dates = facts.distinct().groupBy(stamp_to_date("export_date").alias("d_date")).agg(
+        F.count("*").alias("fact_rows"),
+        F.min("channel_id").alias("first_channel_id"),
+        F.max("channel_id").alias("last_channel_id"),
+    )
+    return dates.where(F.col("fact_rows") > 1)
+
+
+def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text that the models turn into null, and on which days it was crawled."""
+    staging = open_staging(spark, data_dir)
+    failures = union_all(
+        checks.failed_casts(staging.rows(entity), {name: cast(name) for name in names}, "export_date")
+        .withColumns({"table_name": F.lit(entity.name), "target_type": F.lit(target)})
+        for entity, target, cast, names in _CASTS
+    )
+    return failures.groupBy("table_name", "column_name", "bad_value", "target_type").agg(
+        F.count("*").alias("row_count"),
+        F.min("export_date").alias("first_export_date"),
+        F.max("export_date").alias("last_export_date"),
+    )
+
+
+def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days missing between two snapshots of a video.
+
+    `crawled_days` counts those on which other videos were crawled; 0 means the crawl was down.
+    """
+    rows = open_staging(spark, data_dir).rows(VIDEO_DETAILS)
+    day = stamp_to_date("export_date")
+    all_days = rows.select("export_date").distinct().agg(F.collect_list(day)).scalar()
+    snapshots = rows.select("video_id", day.alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("video_id").orderBy("day"))
+    gaps = snapshots.select(
+        "video_id", F.date_add(before, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end")
+    )
+    missing = F.sequence("gap_start", "gap_end")
+    return gaps.where("gap_start <= gap_end").withColumns(
+        {"missing_days": F.size(missing), "crawled_days": F.size(F.array_intersect(missing, all_days))}
+    )
+
+
+def vanished_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged videos that later crawls of their channel no longer list.
+
+    This needs the lake's rows, since staging does not keep the days on which a channel was crawled.
+    """
+    lake = LakeStaging(CrawlFolder(spark, data_dir))
+    listing = ["playlist_id", "export_date"]
+    newest_first = Window.partitionBy("playlist_id").orderBy(F.desc("export_date"))
+    crawls = lake.rows(ALL_VIDEOS).select(listing).distinct().withColumns(
+        {
+            "first_missed": stamp_to_date(F.lag("export_date").over(newest_first)),
+            "crawls_missed": F.row_number().over(newest_first).cast("long") - 1,
+        }
+    )
+    vanished = salted_join(
+        lake.table(ALL_VIDEOS),
+        crawls.where("crawls_missed > 0"),
+        listing,
+        spread_by=["video_id"],
+        hot=hot_keys(lake.rows(ALL_VIDEOS), listing),
+    )
+    last_seen = stamp_to_date("export_date").alias("last_seen")
+    return vanished.select(
+        "video_id", "playlist_id", "video_title", last_seen, "first_missed", "crawls_missed"
+    )
+
+
+def reconcile_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each channel's reported videos and views with what its listed videos add up to.
+
+    This needs the lake's rows, since staging keeps only the last listing of each video.
+    """
+    lake = LakeStaging(CrawlFolder(spark, data_dir))
+    listing = ["playlist_id", "export_date"]
+    entries = lake.rows(ALL_VIDEOS).select(*listing, "video_id").dropna().distinct()
+    detailed = entries.join(models.video_facts(lake, "export_date"), list(VIDEO_DETAILS.key), "left")
+    totals = detailed.groupBy(listing).agg(
+        F.count("*").alias("listed_videos"),
+        F.count("d_date").alias("detailed_videos"),
+        F.sum("video_view_count").alias("summed_views"),
+    )
+    compared = models.channel_facts(lake, *listing).join(totals, listing, "left")
+    return compared.fillna(0, ["listed_videos", "detailed_videos", "summed_views"]).selectExpr(
+        "channel_id",
+        "d_date",
+        "video_count AS reported_videos",
+        "listed_videos",
+        "detailed_videos",
+        "video_count - listed_videos AS video_difference",
+        "view_count AS reported_views",
+        "summed_views",
+        "view_count - summed_views AS view_difference",
+    )
+
+
+def reconcile_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, per video, the replies that its threads report with those that are stored.
+
+    Pages embed only a few replies per thread, which makes long threads *short*. A thread is
+    *stale* if more replies are stored than its last crawled count admits.
+    """
+    staging = open_staging(spark, data_dir)
+    replies = staging.rows(VIDEO_REPLIES).groupBy(F.col("comment_id_parrent").alias("comment_id"))
+    stored = replies.agg(F.countDistinct("reply_comment_id").alias("stored"))
+    threads = staging.latest(VIDEO_COMMENTS).join(stored, "comment_id", "left")
+    counts = threads.selectExpr("video_id", "bigint(comment_reply_count) AS reported", "stored")
+    shortfall = F.col("reported") - F.col("stored")
+    return counts.fillna(0).groupBy("video_id").agg(
+        F.count("*").alias("thread_count"),
+        F.sum("reported").alias("reported_replies"),
+        F.sum("stored").alias("stored_replies"),
+        F.sum(F.greatest(shortfall, F.lit(0))).alias("missing_replies"),
+        F.count_if(shortfall > 0).alias("short_threads"),
+        F.count_if(shortfall < 0).alias("stale_threads"),
+    )

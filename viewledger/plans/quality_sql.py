@@ -1,0 +1,124 @@
+"""The data-quality reports, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import (
+    CHANNEL_FACTS,
+    COMMENTS,
+    EXPORT_DAY,
+    LAST_ENTRIES,
+    LAST_UPLOADS,
+    PAYLOAD,
+    REPLIES,
+    VIDEO_FACTS,
+    counter,
+    union_all,
+    utc_time,
+)
+from viewledger.plans.star_sql import DIM_CHANNEL, DIM_VIDEO
+
+CHECK_UNIQUE = f"""
+SELECT model, key_value, count(*) AS row_count
+FROM (SELECT 'dim_channel' AS model, channel_id AS key_value FROM ({DIM_CHANNEL})
+      UNION ALL SELECT 'dim_video', video_id FROM ({DIM_VIDEO}))
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL = union_all(
+    f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count({column}) AS null_rows,
+       count(*) FILTER ({column}::VARCHAR = '') AS empty_rows,
+       count(*) FILTER ({column}::VARCHAR = 'N/A') AS placeholder_rows, null_rows = 0 AS passed
+FROM {table}"""
+    for table, columns in PAYLOAD.items()
+    for column in columns.split(", ")
+)
+
+CHECK_RELATIONSHIPS = union_all(
+    f"""
+SELECT '{name}' AS check_name, child.{column} AS missing_value, count(*) AS orphan_rows
+FROM {rows} child ANTI JOIN {parent} parent ON parent.{parent_key} = child.{column} GROUP BY 2"""
+    for name, rows, column, parent, parent_key in (
+        ("fact_date", VIDEO_FACTS, "export_date", "channel_overview", "export_date"),
+        ("fact_video", VIDEO_FACTS, "video_id", "all_videos", "video_id"),
+        ("entry_playlist", LAST_ENTRIES, "playlist_id", "playlist", "playlist_id"),
+        ("comment_video", COMMENTS, "video_id", "all_videos", "video_id"),
+        ("reply_parent", REPLIES, "comment_id_parrent", "video_comments", "comment_id"),
+    )
+)
+
+CHECK_PRIMARY_KEY = union_all(
+    f"""
+SELECT '{table}' AS table_name, export_date, {columns.partition(",")[0]} AS key_value,
+       if(key_value IS NULL, 'null_key', 'duplicate_key') AS problem, count(*) AS row_count,
+       count(DISTINCT row({columns})) AS distinct_payloads
+FROM {table} GROUP BY 2, 3 HAVING key_value IS NULL OR row_count > 1"""
+    for table, columns in PAYLOAD.items()
+)
+
+CHECK_ONE_TO_ONE = f"""
+SELECT d_date, count(*) AS fact_rows, min(channel_id) AS first_channel_id,
+       max(channel_id) AS last_channel_id
+FROM {CHANNEL_FACTS} GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_CASTS = union_all(
+    f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS bad_value,
+       '{target}' AS target_type, count(*) AS row_count,
+       min(export_date) AS first_export_date, max(export_date) AS last_export_date
+FROM {table} WHERE {column} IS NOT NULL AND {cast(column)} IS NULL GROUP BY {column}"""
+    for table, column, target, cast in (
+        ("channel_overview", "view_count", "integer", counter),
+        ("channel_overview", "subscriber_count", "integer", counter),
+        ("channel_overview", "video_count", "integer", counter),
+        ("video_details", "video_view_count", "integer", counter),
+        ("video_details", "video_like_count", "integer", counter),
+        ("video_details", "video_comment_count", "integer", counter),
+        ("channel_overview", "published_at", "date", utc_time),
+        ("all_videos", "video_published_at", "date", utc_time),
+    )
+)
+
+SNAPSHOT_GAPS = f"""
+WITH gaps AS (
+    SELECT video_id, d_date + 1 AS gap_start,
+           lead(d_date) OVER (PARTITION BY video_id ORDER BY d_date) - 1 AS gap_end
+    FROM {VIDEO_FACTS} QUALIFY gap_start <= gap_end)
+SELECT *, (gap_end - gap_start + 1)::INT AS missing_days,
+       (SELECT count(DISTINCT export_date)::INT FROM video_details
+        WHERE {EXPORT_DAY} BETWEEN gap_start AND gap_end) AS crawled_days
+FROM gaps
+"""
+
+VANISHED_VIDEOS = f"""
+SELECT video_id, playlist_id, video_title, {EXPORT_DAY} AS last_seen,
+       min(crawled) AS first_missed, count(*) AS crawls_missed
+FROM {LAST_UPLOADS}
+JOIN (SELECT DISTINCT playlist_id, {EXPORT_DAY} AS crawled FROM all_videos) USING (playlist_id)
+WHERE crawled > last_seen GROUP BY ALL
+"""
+
+RECONCILE_CHANNEL_TOTALS = f"""
+SELECT channel_id, c.d_date, video_count AS reported_videos, count(v.video_id) AS listed_videos,
+       count(f.video_id) AS detailed_videos, video_count - listed_videos AS video_difference,
+       view_count AS reported_views, sum(coalesce(video_view_count, 0))::BIGINT AS summed_views,
+       view_count - summed_views AS view_difference
+FROM {CHANNEL_FACTS} c
+LEFT JOIN (SELECT DISTINCT playlist_id, export_date, video_id FROM all_videos) v
+    USING (playlist_id, export_date)
+LEFT JOIN {VIDEO_FACTS} f ON f.video_id = v.video_id AND f.d_date = c.d_date
+GROUP BY channel_id, c.d_date, video_count, view_count
+"""
+
+RECONCILE_REPLY_COUNTS = f"""
+SELECT video_id, count(*) AS thread_count, sum(reported)::BIGINT AS reported_replies,
+       sum(kept)::BIGINT AS stored_replies,
+       sum(greatest(reported - kept, 0))::BIGINT AS missing_replies,
+       count(*) FILTER (reported > kept) AS short_threads,
+       count(*) FILTER (reported < kept) AS stale_threads
+FROM (SELECT video_id, coalesce(comment_reply_count, 0) AS reported,
+             (SELECT count(DISTINCT reply_comment_id) FROM video_replies
+              WHERE comment_id_parrent = comment_id) AS kept
+      FROM {COMMENTS})
+GROUP BY 1
+"""

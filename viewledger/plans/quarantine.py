@@ -1,0 +1,37 @@
+"""Setting aside the input that cannot be loaded, once, however often a job meets it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType
+
+from viewledger.operators.loads import append_missing
+from viewledger.sources.crawl import PAGE_SCHEMA
+from viewledger.sources.pages import failed_pages
+from viewledger.sources.tables import StoredTable
+from viewledger.sources.warehouse import Warehouse
+
+
+def page_quarantine(warehouse: Warehouse) -> StoredTable:
+    """The failed pages as they were fetched, with the reason for each."""
+    schema = (
+        StructType(list(PAGE_SCHEMA))
+        .add("export_date", StringType())
+        .add("reason", StringType())
+        .add("error_code", IntegerType())
+        .add("error_reason", StringType())
+    )
+    return warehouse.quarantine("pages", schema)
+
+
+def quarantine_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Store the parsed pages that failed."""
+    failed = failed_pages(parsed).dropDuplicates(["page_id"])
+    append_missing(page_quarantine(warehouse), failed, ["page_id"])
+
+
+def quarantine_rows(warehouse: Warehouse, name: str, rows: DataFrame, reason: Column) -> None:
+    """Store, as JSON, the rows of a table for which `reason` is not null."""
+    content = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+    rejected = rows.where(reason.isNotNull())
+    rejected = rejected.select("export_date", reason.alias("reason"), content.alias("row"))
+    append_missing(warehouse.quarantine(name, rejected.schema), rejected.distinct(), ["row"])

@@ -1,0 +1,79 @@
+"""What the crawler asks for: which ids each request covers, and what it leaves out."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import (
+    ALL_VIDEOS,
+    CHANNEL_OVERVIEW,
+    PLAYLIST,
+    VIDEO_COMMENTS,
+    VIDEO_DETAILS,
+    VIDEO_REPLIES,
+)
+from viewledger.operators.joins import salted_join
+from viewledger.operators.ordered import number_rows
+from viewledger.operators.ranking import top_n
+from viewledger.plans.staging import open_staging
+from viewledger.sources.crawl import CrawlFolder
+
+PLAYLISTS_PER_PAGE = 25
+VIDEOS_PER_REQUEST = 50
+
+
+def select_by_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what is stored about each upload of the channels that the last crawl tracked."""
+    staging = open_staging(spark, data_dir)
+    channels = staging.table(CHANNEL_OVERVIEW)
+    tracked = channels.where(F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW))
+    uploads = staging.rows(ALL_VIDEOS).select("playlist_id", "video_id").dropna().distinct()
+    videos = salted_join(
+        uploads, tracked.select("playlist_id", "channel_id"), ["playlist_id"], spread_by=["video_id"]
+    )
+
+    threads = staging.rows(VIDEO_COMMENTS).select("comment_id", "video_id").distinct()
+    replies = staging.rows(VIDEO_REPLIES).selectExpr("comment_id_parrent comment_id", "reply_comment_id")
+    answered = salted_join(replies, threads, ["comment_id"], spread_by=["reply_comment_id"])
+    for rows, total in (
+        (staging.rows(VIDEO_DETAILS), F.countDistinct("export_date").alias("snapshot_days")),
+        (threads, F.count("*").alias("comment_total")),
+        (answered, F.countDistinct("reply_comment_id").alias("reply_total")),
+    ):
+        videos = videos.join(rows.groupBy("video_id").agg(total), "video_id", "left")
+    totals = ["snapshot_days", "comment_total", "reply_total"]
+    return videos.select("channel_id", "video_id", *totals).fillna(0, totals)
+
+
+def first_n_per_channel(
+    spark: SparkSession, data_dir: str, n: int = PLAYLISTS_PER_PAGE
+) -> DataFrame:
+    """Each channel's first `n` playlists per crawl day, and how many an unpaged request loses."""
+    crawl_of_channel = ["channel_id", "export_date"]
+    rows = CrawlFolder(spark, data_dir).landed(PLAYLIST)
+    seen = rows.groupBy(*crawl_of_channel, "playlist_id").agg(F.min("arrival_no").alias("arrival"))
+    first = top_n(seen, crawl_of_channel, ["arrival"], n, "position_no").drop("arrival")
+    cut = F.greatest(F.count("*") - n, F.lit(0)).alias("playlists_cut")
+    return first.join(seen.groupBy(*crawl_of_channel).agg(cut), crawl_of_channel)
+
+
+def video_request_batches(
+    spark: SparkSession, data_dir: str, size: int = VIDEOS_PER_REQUEST
+) -> DataFrame:
+    """Cut each channel's current uploads, in listing order, into requests of `size` ids."""
+    listing = ["playlist_id", "export_date"]
+    rows = CrawlFolder(spark, data_dir).landed(ALL_VIDEOS)
+    newest = rows.groupBy("playlist_id").agg(F.max("export_date").alias("export_date"))
+
+    # Reducing each entry to its last day first keeps the earlier days out of the join.
+    sighting = F.max(F.struct("export_date", (-F.col("arrival_no")).alias("negated"))).alias("last")
+    entries = rows.dropna(subset="video_id").groupBy("playlist_id", "video_id").agg(sighting)
+    entries = entries.selectExpr("playlist_id", "video_id", "last.export_date", "-last.negated arrival")
+    current = salted_join(entries, newest, listing, spread_by=["video_id"])
+
+    numbered = number_rows(current, ["playlist_id"], ["arrival"], "position")
+    batch_no = F.ceil(F.col("position") / size).cast("int").alias("batch_no")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "video_id")))
+    return numbered.groupBy("playlist_id", batch_no).agg(
+        F.count("*").cast("int").alias("video_count"),
+        F.array_join(in_order["video_id"], ",").alias("video_ids"),
+    )

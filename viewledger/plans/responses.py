@@ -1,0 +1,191 @@
+"""Reading the crawler's response pages: what they hold, which failed and how they chain."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from viewledger import entities
+from viewledger.entities import VIDEO_COMMENTS, VIDEO_REPLIES, Entity
+from viewledger.functions.casts import utc_time
+from viewledger.operators.graphs import fewest_steps
+from viewledger.operators.joins import salted_join, union_all
+from viewledger.operators.ranking import keep_first, keep_last
+from viewledger.plans.ingest import new_rows
+from viewledger.plans.quarantine import page_quarantine, quarantine_pages
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.marks import is_after
+from viewledger.sources.pages import POSITION, flatten, good_pages, item_paths, parse_for, parse_pages
+from viewledger.sources.scratch import materialize
+from viewledger.sources.warehouse import Warehouse
+
+_REQUEST = ["endpoint", "request_key"]
+
+
+def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every item of every good page, with its id and its number of embedded replies."""
+    paths = {"id": StringType(), "replies.comments[].id": StringType()}
+    pages = good_pages(parse_pages(CrawlFolder(spark, data_dir).pages(), paths))
+    # Copies are dropped after parsing, when only the ids are left to shuffle.
+    distinct = pages.select("page_id", *_REQUEST, "export_date", "items").distinct()
+    return distinct.select("*", F.posexplode("items").alias("item_no", "item")).select(
+        "page_id",
+        "item_no",
+        *_REQUEST,
+        "export_date",
+        F.col("item.id").alias("item_id"),
+        F.coalesce(F.array_size("item.replies.comments"), F.lit(0)).alias("reply_items"),
+    )
+
+
+def quarantine_failed_pages(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Set the failed pages aside and explain each one.
+
+    `items_kept` counts the items that the same request did deliver that day, which tells a
+    request that failed outright from one that lost a page.
+    """
+    request_day = [*_REQUEST, "export_date"]
+    parsed = parse_pages(CrawlFolder(spark, data_dir).pages())
+    warehouse = Warehouse(spark, warehouse_dir)
+    quarantine_pages(warehouse, parsed)
+    failed = page_quarantine(warehouse).read()
+    sizes = good_pages(parsed).select("page_id", *request_day, F.size("items").alias("size"))
+    kept = sizes.distinct().groupBy(*request_day).agg(F.sum("size").alias("items_kept"))
+    explained = salted_join(failed, kept, request_day, "left", spread_by=["page_id"])
+    return explained.fillna({"items_kept": 0}).select(
+        "page_id", *_REQUEST, "reason", "error_code", "error_reason", "items_kept"
+    )
+
+
+def _flat(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return flatten(parse_for(CrawlFolder(spark, data_dir).pages(), entity), entity)
+
+
+def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled channel item as a flat row, before any load."""
+    return _flat(spark, data_dir, entities.CHANNEL_OVERVIEW).drop("reply_no")
+
+
+def flatten_video_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled video item as a flat row, with its duration in seconds."""
+    return _flat(spark, data_dir, entities.VIDEO_DETAILS).drop("reply_no")
+
+
+def flatten_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crawled playlist as a flat row."""
+    return _flat(spark, data_dir, entities.PLAYLIST).drop("reply_no")
+
+
+def flatten_playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of all uploads playlists and curated playlists in one table."""
+    return union_all(
+        _flat(spark, data_dir, entity).drop("reply_no").withColumn("is_upload", F.lit(is_upload))
+        for entity, is_upload in ((entities.ALL_VIDEOS, True), (entities.VIDEO_PLAYLISTS, False))
+    )
+
+
+def flatten_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of a top-level comment as a flat row."""
+    return _flat(spark, data_dir, VIDEO_COMMENTS).drop("reply_no")
+
+
+def flatten_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of an embedded reply as a flat row."""
+    return _flat(spark, data_dir, VIDEO_REPLIES)
+
+
+def flatten_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All crawled comments and replies as one typed table, each as it was last seen."""
+    threads = CrawlFolder(spark, data_dir).pages().where(F.col("endpoint") == VIDEO_COMMENTS.endpoint)
+    pages = good_pages(parse_pages(threads, item_paths([VIDEO_COMMENTS, VIDEO_REPLIES])))
+    items = pages.select("page_id", F.posexplode("items").alias("item_no", "item"))
+
+    # Place 0 is the thread's own comment, so that one pass over the pages yields both kinds.
+    places = F.sequence(F.lit(0), F.coalesce(F.array_size("item.replies.comments"), F.lit(0)))
+    is_reply = F.col("reply_no") > 0
+    reply = F.get("item.replies.comments", F.col("reply_no") - 1)
+    spread = items.withColumn("reply_no", F.explode(places)).withColumn("reply", reply)
+
+    values = {
+        "author_channel_id": "authorChannelId.value",
+        "text_display": "textDisplay",
+        "like_count": "likeCount",
+        "published_at": "publishedAt",
+        "updated_at": "updatedAt",
+    }
+    posts = spread.select(
+        F.when(is_reply, "reply").otherwise("comment").alias("kind"),
+        F.when(is_reply, F.col("reply.id")).otherwise(F.col("item.id")).alias("post_id"),
+        F.col("reply.snippet.parentId").alias("parent_id"),
+        F.col("item.snippet.videoId").alias("video_id"),
+        *(
+            F.when(is_reply, F.col(f"reply.snippet.{path}"))
+            .otherwise(F.col(f"item.snippet.topLevelComment.snippet.{path}"))
+            .alias(name)
+            for name, path in values.items()
+        ),
+        *POSITION,
+    )
+    last_seen = keep_last(posts.dropna(subset="post_id"), ["kind", "post_id"], POSITION)
+    times = {name: utc_time(name) for name in ("published_at", "updated_at")}
+    return last_seen.withColumns(times).drop(*POSITION)
+
+
+def comments_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment versions that are newer than the row mark, each as it was first seen."""
+    marks = CrawlFolder(spark, data_dir).marks()
+    new = new_rows(_flat(spark, data_dir, VIDEO_COMMENTS), VIDEO_COMMENTS, marks)
+    return keep_first(new, VIDEO_COMMENTS.key, POSITION).drop(*POSITION)
+
+
+def replies_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply versions that are newer than their row mark.
+
+    Where `parent_is_new` is false, a crawl that only opens new or edited threads misses the reply.
+    """
+    crawl = CrawlFolder(spark, data_dir)
+    marks = crawl.marks()
+    parsed = parse_for(crawl.pages(), VIDEO_COMMENTS, VIDEO_REPLIES)
+    replies = flatten(parsed, VIDEO_REPLIES, thread_edit="snippet.topLevelComment.snippet.updatedAt")
+    in_new_thread = is_after(utc_time("thread_edit"), marks.get(VIDEO_COMMENTS.row_mark))
+    return (
+        new_rows(replies, VIDEO_REPLIES, marks)
+        .groupBy("reply_comment_id", utc_time("reply_updated_at").alias("reply_updated_at"))
+        .agg(
+            F.min("comment_id_parrent").alias("comment_id_parrent"),
+            F.count("*").alias("sightings"),
+            (F.count_if(in_new_thread) > 0).alias("parent_is_new"),
+        )
+    )
+
+
+def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each request's good pages by following their tokens.
+
+    `page_no` is null for a page that comes after a lost one, and `reaches_end` is false for a
+    page that comes before one.
+    """
+    parsed = good_pages(parse_pages(CrawlFolder(spark, data_dir).pages()))
+    pages = materialize(parsed.select("page_id", *_REQUEST, "page_token", "next_token").distinct())
+
+    # A page links its own token to the next. No token is the start, and, read backwards, the end.
+    links = pages.selectExpr(
+        *_REQUEST,
+        "stack(2, true, next_token, page_token, false, page_token, next_token)"
+        " AS (forward, node, parent)",
+    )
+    reached = fewest_steps(links.dropna(subset="node"), [*_REQUEST, "forward"])
+    from_start = reached.where("forward").selectExpr(*_REQUEST, "node AS page_token", "steps")
+    to_end = reached.where("NOT forward").selectExpr(*_REQUEST, "node AS next_token", "true AS ends")
+
+    single = F.col("page_token").isNull() & F.col("next_token").isNull()
+    chained = pages.where(~single)
+    for lookup, token in ((from_start, "page_token"), (to_end, "next_token")):
+        chained = salted_join(chained, lookup, [*_REQUEST, token], "left", spread_by=["page_id"])
+    return union_all([chained, pages.where(single)]).selectExpr(
+        "page_id",
+        *_REQUEST,
+        "int(if(page_token IS NULL, 0, steps) + 1) AS page_no",
+        "next_token IS NULL OR ends IS NOT NULL AS reaches_end",
+    )

@@ -1,0 +1,59 @@
+"""Segmenting videos by reach and engagement."""
+
+import math
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import VIDEO_COUNTERS, VIDEO_DETAILS
+from viewledger.functions.casts import counter
+from viewledger.plans.staging import open_staging
+from viewledger.session import run_concurrently
+from viewledger.sources.scratch import materialize
+
+_FEATURES = ("log_views", "log_like_rate", "log_comment_rate")
+_SEEDS = (1, 2, 3)
+_POINTS_PER_TASK = 20_000
+
+
+def segment_videos(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """Sort the videos whose last snapshot shows all three counters into k-means segments.
+
+    Segments are numbered from 0 by rising views.
+    """
+    views, likes, comments = map(counter, VIDEO_COUNTERS)
+    features = (F.log(views), F.log((likes + 1) / views), F.log((comments + 1) / views))
+    latest = open_staging(spark, data_dir).latest(VIDEO_DETAILS)
+    complete = latest.where((views > 0) & likes.isNotNull() & comments.isNotNull())
+    videos = materialize(complete.select("video_id", *features).toDF("video_id", *_FEATURES))
+    return _cluster(videos, segments)
+
+
+def _cluster(videos: DataFrame, segments: int) -> DataFrame:
+    spreads = [
+        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
+        for name in _FEATURES
+    ]
+    count, *moments = videos.agg(F.count("*"), *spreads).first()
+    if count == 0:
+        return videos.withColumn("segment_no", F.lit(0))
+    scaled = [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_FEATURES, moments)
+    ]
+    points = videos.withColumn("features", array_to_vector(F.array(*scaled)))
+
+    # Seeding draws by position, so the layout is made to depend on the data and not the cluster.
+    laid_out = points.repartition(math.ceil(count / _POINTS_PER_TASK), "video_id")
+    training = laid_out.sortWithinPartitions("video_id").select("features")
+    attempts = [partial(KMeans(k=segments, seed=seed, tol=0.01).fit, training) for seed in _SEEDS]
+    fits = run_concurrently(videos.sparkSession, attempts)
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = F.get(numbers, F.col("prediction")).alias("segment_no")
+    return best.transform(points).select("video_id", *_FEATURES, segment)

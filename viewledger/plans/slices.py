@@ -1,0 +1,161 @@
+"""All nine measures under any slicers and chart axes.
+
+The star's relationships decide what a choice reaches. Dates narrow both fact tables. Channels
+narrow the channel facts and, through them, the dates, but never which videos count. Videos narrow
+the video facts only.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from viewledger.functions.arithmetic import gain, safe_divide
+from viewledger.operators.joins import join_days, salted_join, union_all
+from viewledger.plans.measures import (
+    CHANNEL_GROWTH,
+    CHANNEL_LATEST,
+    MEASURES,
+    VIDEO_LATEST,
+    sums,
+    with_growth,
+)
+from viewledger.plans.staging import open_staging
+from viewledger.plans.star import CURRENT_STAR, store_models
+from viewledger.session import run_concurrently
+from viewledger.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Page:
+    """A chart: the dimension columns on its axes, and a SQL condition on each sliced dimension."""
+
+    axes: Sequence[str] = ()
+    channels: str | None = None
+    dates: str | None = None
+    videos: str | None = None
+
+
+REPORT = {
+    "cards": Page(),
+    "daily_trend": Page(["d_date"]),
+    "monday_trend": Page(["d_date"], dates="weekday(d_date) = 0"),
+    "by_length": Page(["duration_group"]),
+    "curated_by_length": Page(["duration_group"], videos="NOT playlist_title <=> 'Other'"),
+    "by_country_and_month": Page(["country", "year", "month"]),
+}
+
+
+def evaluate(star: Mapping[str, DataFrame], page: Page) -> DataFrame:
+    """One row per cell of a chart: its axes, its first and last date, and the nine measures.
+
+    The star's dimensions must have one row per key.
+    """
+    channel_axes, date_axes, video_axes = (
+        [axis for axis in page.axes if axis in star[dimension].columns]
+        for dimension in ("dim_channel", "dim_date", "dim_video")
+    )
+    if unknown := set(page.axes).difference(channel_axes, date_axes, video_axes):
+        raise ValueError(f"No dimension has the columns {sorted(unknown)}.")
+
+    # A period is a cell of the date axes, known by its first date.
+    in_period = Window.partitionBy(*date_axes)
+    dates = star["dim_date"].where(page.dates or "true")
+    dates = dates.withColumn("period", F.min("d_date").over(in_period))
+    channel_facts = join_days(star["fact_channel_overview"], dates, "d_date")
+    if page.channels or channel_axes:
+        channels = star["dim_channel"].where(page.channels or "true")
+        channel_facts = channel_facts.join(channels, "channel_id")
+    selected = channel_facts.select("d_date", "period").distinct()
+
+    video_facts = join_days(star["fact_video_detail"], selected, "d_date")
+    if page.videos or video_axes:
+        described = video_facts.join(star["dim_video"], "video_id", "left")
+        video_facts = described.where(page.videos or "true")
+    video_facts = video_facts.withColumn("video_group", F.struct("period", *video_axes))
+
+    cells = _channel_cells(channel_facts, [*channel_axes, *date_axes])
+    cells = cells.join(_video_groups(video_facts), "period", "inner" if video_axes else "left")
+    videos = F.col("videos")
+    if channel_axes:
+        unseen = _unseen_videos(cells, video_facts, selected)
+        cells = salted_join(cells, unseen, ["dates", "video_group"], "left", spread_by=channel_axes)
+        videos -= F.coalesce("unseen", F.lit(0))
+
+    first, last = (F.col("totals")[F.col(end)] for end in ("first_date", "last_date"))
+    shown = {axis: F.col("video_group")[axis] for axis in video_axes}
+    shown |= {name: last[name] for name in VIDEO_LATEST}
+    shown["view_per_video"] = safe_divide(gain(last["views"], first["views"]), videos)
+    cells = cells.where(videos > 0) if video_axes else cells
+    return cells.withColumns(shown).select(*page.axes, "first_date", "last_date", *MEASURES)
+
+
+def _channel_cells(facts: DataFrame, axes: list[str]) -> DataFrame:
+    """The six channel measures of each cell, and its `dates`, of which there is one per day."""
+    growth = sums({name: name for name in CHANNEL_GROWTH})
+    grown = with_growth(facts, ["channel_id"], CHANNEL_GROWTH).withColumn("day", F.col("d_date"))
+    daily = grown.groupBy(*axes, "period", "day").agg(*sums(CHANNEL_LATEST), *growth)
+    return daily.groupBy(*axes, "period").agg(
+        F.sort_array(F.collect_list("day")).alias("dates"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        *(F.max_by(name, "day").alias(name) for name in CHANNEL_LATEST),
+        *growth,
+    )
+
+
+def _video_groups(facts: DataFrame) -> DataFrame:
+    """Each video group's number of `videos` in a period, and its `totals` as a map by date."""
+    group = ["period", "video_group"]
+    counters = F.struct(*sums({**VIDEO_LATEST, "views": "video_view_count"})).alias("counters")
+    daily = facts.groupBy(*group, "d_date").agg(counters)
+    by_date = F.map_from_entries(F.collect_list(F.struct("d_date", "counters"))).alias("totals")
+    videos = facts.groupBy(*group).agg(F.countDistinct("video_id").alias("videos"))
+    return daily.groupBy(*group).agg(by_date).join(videos, group)
+
+
+def _unseen_videos(cells: DataFrame, facts: DataFrame, selected: DataFrame) -> DataFrame:
+    """For each set of `dates`, how many of a group's videos have a fact on none of them.
+
+    Channels are never joined to videos. Both are reduced to their distinct sets of dates, and
+    only the sets that lack both ends of a cell's dates need to be compared with it.
+    """
+    seen = facts.groupBy("period", "video_group", "video_id").agg(
+        F.sort_array(F.collect_list("d_date")).alias("seen")
+    )
+    patterns = seen.groupBy("period", "video_group", "seen").count()
+    periods = selected.groupBy("period").agg(F.collect_list("d_date").alias("all_dates"))
+    missed = F.explode(F.array_except("all_dates", "seen"))
+    absences = join_days(patterns, periods, "period").withColumn("last_date", missed)
+
+    ends = ["first_date", "last_date"]
+    date_sets = cells.select("dates", *ends).distinct()
+    starts = date_sets.groupBy("last_date").agg(F.collect_set("first_date").alias("starts"))
+    also_missed = F.explode(F.array_except("starts", "seen"))
+    candidates = join_days(absences, starts, "last_date").withColumn("first_date", also_missed)
+    disjoint = date_sets.join(candidates, ends).where(~F.arrays_overlap("dates", "seen"))
+    return disjoint.groupBy("dates", "video_group").agg(F.sum("count").alias("unseen"))
+
+
+def dashboard_slices(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    report: Mapping[str, Page] = REPORT,
+) -> DataFrame:
+    """Store the star and every page of a report, and return all cells under their `page` name.
+
+    An axis column is null on the pages that do not use it.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    star = store_models(open_staging(spark, data_dir), warehouse, CURRENT_STAR)
+
+    def serve(name: str) -> DataFrame:
+        cells = warehouse.replace_model(f"page_{name}", evaluate(star, report[name]))
+        return cells.withColumn("page", F.lit(name))
+
+    pages = run_concurrently(spark, [partial(serve, name) for name in report])
+    axes = dict.fromkeys(axis for page in report.values() for axis in page.axes)
+    return union_all(pages).select("page", *axes, "first_date", "last_date", *MEASURES)

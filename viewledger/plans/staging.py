@@ -1,0 +1,90 @@
+"""The staging tables as models and reports read them: stored, or worked out from the lake."""
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import Entity, LoadMode
+from viewledger.operators.loads import as_staged
+from viewledger.operators.ranking import keep_first, keep_last
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.files import exists
+from viewledger.sources.warehouse import STAGING, Warehouse
+
+
+def arrival_order(rows: DataFrame) -> list[str]:
+    """The columns that order lake rows by arrival. Rows of one page share an `arrival_no`."""
+    return [name for name in ("arrival_no", "item_no", "reply_no") if name in rows.columns]
+
+
+def stage(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
+    """Reduce lake rows to one per key, in the staging shape. Rows without a key are left out.
+
+    Appends keep the first row to arrive; all other modes the last of the newest crawl.
+    """
+    keyed = rows.dropna(subset=list(entity.key))
+    if entity.mode is LoadMode.APPEND:
+        winners = keep_first(keyed, entity.key, arrival_order(rows))
+    else:
+        winners = keep_last(keyed, entity.key, ["export_date", *arrival_order(rows)])
+    return as_staged(winners, [*entity.payload, "export_date"], *carried)
+
+
+class Staging(ABC):
+    """Answers each question from the least processed rows that can answer it."""
+
+    @abstractmethod
+    def rows(self, entity: Entity) -> DataFrame:
+        """All known rows, among which a key may repeat."""
+
+    @abstractmethod
+    def table(self, entity: Entity) -> DataFrame:
+        """One row per key."""
+
+    def latest(self, entity: Entity) -> DataFrame:
+        """One row per id: its newest edit or, for the fully crawled tables, its newest crawl."""
+        rows = self.rows(entity).dropna(subset=entity.id)
+        order = [entity.updated_at or "export_date", *arrival_order(rows)]
+        return keep_last(rows, [entity.id], order)
+
+    def last_day(self, entity: Entity) -> Column:
+        """The greatest `export_date`, as a subquery that is pushed into the scans it filters."""
+        return self.rows(entity).agg(F.max("export_date")).scalar()
+
+    def first_day(self, entity: Entity) -> Column:
+        """The least `export_date`, likewise."""
+        return self.rows(entity).agg(F.min("export_date")).scalar()
+
+
+class StoredStaging(Staging):
+    """The tables that the loads maintain in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+
+    def rows(self, entity: Entity) -> DataFrame:
+        return self.table(entity)
+
+    def table(self, entity: Entity) -> DataFrame:
+        return self.warehouse.staging(entity).read()
+
+
+class LakeStaging(Staging):
+    """What loading all of a crawl folder's rows would give, without storing anything."""
+
+    def __init__(self, crawl: CrawlFolder) -> None:
+        self.crawl = crawl
+
+    def rows(self, entity: Entity) -> DataFrame:
+        return self.crawl.landed(entity)
+
+    def table(self, entity: Entity) -> DataFrame:
+        return stage(self.rows(entity), entity)
+
+
+def open_staging(spark: SparkSession, folder: str) -> Staging:
+    """The staging tables of a folder, which is either a warehouse or a crawl folder."""
+    if exists(spark, f"{folder}/{STAGING}"):
+        return StoredStaging(Warehouse(spark, folder))
+    return LakeStaging(CrawlFolder(spark, folder))

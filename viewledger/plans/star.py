@@ -1,0 +1,189 @@
+"""The star schema: storing its tables, testing them, and the joins between them."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import ALL_VIDEOS, ENTITIES, VIDEO_COUNTERS
+from viewledger.functions.casts import utc_date
+from viewledger.operators import checks
+from viewledger.operators.joins import join_days, union_all
+from viewledger.plans import models
+from viewledger.plans.incremental import catch_up
+from viewledger.plans.staging import Staging, StoredStaging, open_staging
+from viewledger.session import run_concurrently
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.warehouse import Warehouse
+
+Model = Callable[[Staging], DataFrame]
+
+# Dimensions keep every variant of a key, so that the uniqueness tests report what has changed.
+STAR_OF_VARIANTS: dict[str, Model] = {
+    "dim_channel": models.channel_variants,
+    "dim_date": models.snapshot_dates,
+    "dim_video": models.video_variants,
+    "fact_channel_overview": models.channel_facts,
+    "fact_video_detail": models.video_facts,
+}
+# Dimensions have one row per key, so that no join multiplies facts.
+CURRENT_STAR = STAR_OF_VARIANTS | {
+    "dim_channel": models.current_channels,
+    "dim_video": models.current_videos,
+}
+
+DIMENSION_OF_KEY = {"channel_id": "dim_channel", "d_date": "dim_date", "video_id": "dim_video"}
+FOREIGN_KEYS = {
+    "fact_channel_overview": ("d_date", "channel_id"),
+    "fact_video_detail": ("d_date", "video_id"),
+}
+
+
+def store_models(
+    staging: Staging, warehouse: Warehouse, definitions: Mapping[str, Model]
+) -> dict[str, DataFrame]:
+    """Replace each named model in full, and return the stored tables by name."""
+
+    def store(name: str) -> DataFrame:
+        return warehouse.replace_model(name, definitions[name](staging))
+
+    warehouse.create_namespace()
+    stored = run_concurrently(warehouse.spark, [partial(store, name) for name in definitions])
+    return dict(zip(definitions, stored))
+
+
+def run_data_tests(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Test that dimension keys are unique and not null, and that facts find their dimensions."""
+    tests = []
+    for key, model in DIMENSION_OF_KEY.items():
+        tests.append((model, key, "unique", checks.repeated_values(star[model], key), "1"))
+        tests.append((model, key, "not_null", checks.null_rows(star[model], key), "1"))
+    for model, keys in FOREIGN_KEYS.items():
+        for key in keys:
+            orphans = checks.orphan_values(star[model], key, star[DIMENSION_OF_KEY[key]], key)
+            tests.append((model, key, "relationships", orphans, "row_count"))
+
+    counts = []
+    for model, key, test, offenders, weight in tests:
+        labels = [f"'{model}' AS model", f"'{key}' AS column_name", f"'{test}' AS test_name"]
+        counts.append(offenders.selectExpr(*labels, f"{weight} AS failures"))
+        counts.append(star[model].selectExpr(*labels, "0 AS failures", "count(*) AS model_rows"))
+    return union_all(counts).groupBy("model", "column_name", "test_name").agg(
+        F.sum("failures").alias("failures"),
+        (F.sum("failures") == 0).alias("passed"),
+        F.sum("model_rows").alias("model_rows"),
+    )
+
+
+def rebuild_star(
+    warehouse: Warehouse, definitions: Mapping[str, Model]
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Rebuild the star from stored staging, then test it. A failed test holds no table back.
+
+    Returns the tables by name and the stored test results.
+    """
+    star = store_models(StoredStaging(warehouse), warehouse, definitions)
+    return star, warehouse.replace_model("test_results", run_data_tests(star))
+
+
+def build_star_schema(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Catch staging up, rebuild the five tables with all variants, and report the ten tests."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    modelled = [entity for entity in ENTITIES if entity.updated_at is None]
+    catch_up(CrawlFolder(spark, data_dir), warehouse, modelled)
+    _, results = rebuild_star(warehouse, STAR_OF_VARIANTS)
+    return results
+
+
+def _rebuild(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, model: Model
+) -> DataFrame:
+    staging = open_staging(spark, data_dir)
+    return store_models(staging, Warehouse(spark, warehouse_dir), {name: model})[name]
+
+
+def dim_channel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the channel dimension. A channel whose attributes changed has several rows."""
+    return _rebuild(spark, data_dir, warehouse_dir, "dim_channel", models.channel_variants)
+
+
+def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the date dimension from the days on which channels were crawled."""
+    return _rebuild(spark, data_dir, warehouse_dir, "dim_date", models.snapshot_dates)
+
+
+def dim_video(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the video dimension. A video whose duration changed has several rows."""
+    return _rebuild(spark, data_dir, warehouse_dir, "dim_video", models.video_variants)
+
+
+def dim_video_latest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the video dimension with exactly one row per video, and its duration group."""
+    return _rebuild(spark, data_dir, warehouse_dir, "dim_video", models.current_videos)
+
+
+def fact_channel_overview(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the channel facts. A counter that is not plain digits becomes null."""
+    return _rebuild(spark, data_dir, warehouse_dir, "fact_channel_overview", models.channel_facts)
+
+
+def fact_video_detail(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the video facts, including those whose video or date the dimensions lack."""
+    return _rebuild(spark, data_dir, warehouse_dir, "fact_video_detail", models.video_facts)
+
+
+def fact_comment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the typed table of current comments from their append-only versions."""
+    return _rebuild(spark, data_dir, warehouse_dir, "fact_comment", models.comment_facts)
+
+
+def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three dense calendars: of snapshots, channel launches and uploads."""
+    staging = open_staging(spark, data_dir)
+    spans = {
+        "snapshot": models.snapshot_dates(staging).select("d_date"),
+        "channel_published": models.channel_variants(staging).select("published_at"),
+        "video_published": staging.table(ALL_VIDEOS).select(utc_date("video_published_at")),
+    }
+    return union_all(
+        models.whole_years(dates.toDF("d_date")).select(F.lit(name).alias("calendar_name"), "*")
+        for name, dates in spans.items()
+    ).drop("position")
+
+
+def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen the video facts with video and date attributes, null where a dimension lacks them."""
+    staging = open_staging(spark, data_dir)
+    attributes = ["video_title", "video_duration", "playlist_id", "playlist_title"]
+    described = models.video_facts(staging).join(models.current_videos(staging), "video_id", "left")
+    dated = join_days(described, models.snapshot_dates(staging), "d_date", "left")
+    return dated.select("video_id", "d_date", *VIDEO_COUNTERS, *attributes, "week", "month", "year")
+
+
+def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count uploads and their running time per calendar month, empty months included."""
+    staging = open_staging(spark, data_dir)
+    month = F.trunc(utc_date("video_published_at"), "month").alias("d_date")
+    videos = staging.table(ALL_VIDEOS).select("video_id", month).dropna()
+    monthly = videos.join(models.current_durations(staging), "video_id", "left").groupBy("d_date").agg(
+        F.count("*").alias("video_count"), F.sum("video_duration").alias("total_duration")
+    )
+    months = join_days(models.whole_years(videos, "1 month"), monthly, "d_date", "left")
+    return months.fillna({"video_count": 0}).select(
+        "year",
+        "month_no",
+        "month_name",
+        "quarter_label",
+        (F.col("position") + 1).alias("sort_position"),
+        "video_count",
+        "total_duration",
+    )

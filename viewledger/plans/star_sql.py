@@ -1,0 +1,123 @@
+"""The star's tables, tests and joins, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import (
+    CHANNEL_FACTS,
+    COMMENTS,
+    DATES,
+    DURATION_GROUP,
+    EXPORT_DAY,
+    LAST_UPLOADS,
+    LAST_VIDEO_FACTS,
+    UPLOADS,
+    VIDEO_FACTS,
+    union_all,
+    utc_time,
+)
+
+DIM_CHANNEL = f"""
+SELECT channel_id, channel_name, description, {utc_time("published_at")}::DATE AS published_at,
+       country
+FROM {CHANNEL_FACTS} GROUP BY ALL
+"""
+
+DIM_DATE = f"SELECT * FROM {DATES}"
+
+DIM_VIDEO = f"""
+SELECT DISTINCT video_id, video_published_at, v.video_title, v.video_description, video_duration,
+       playlist_id, playlist_title
+FROM {UPLOADS} v LEFT JOIN {VIDEO_FACTS} USING (video_id)
+"""
+
+DIM_VIDEO_LATEST = f"""
+SELECT video_id, video_published_at, v.video_title, v.video_description, video_duration,
+       playlist_id, playlist_title, {DURATION_GROUP} AS duration_group
+FROM {UPLOADS} v LEFT JOIN {LAST_VIDEO_FACTS} USING (video_id)
+"""
+
+FACT_CHANNEL_OVERVIEW = f"""
+SELECT channel_id, d_date, view_count, subscriber_count, video_count FROM {CHANNEL_FACTS}
+"""
+
+FACT_VIDEO_DETAIL = f"""
+SELECT video_id, d_date, video_view_count, video_like_count, video_comment_count FROM {VIDEO_FACTS}
+"""
+
+FACT_COMMENT = f"""
+SELECT comment_id, channel_id, video_id, comment_author_channel_id, comment_text_display,
+       comment_like_count, comment_reply_count, {utc_time("comment_published_at")} AS published_at,
+       {utc_time("comment_updated_at")} AS updated_at, version_count, first_seen
+FROM {COMMENTS}
+JOIN (SELECT comment_id, count(DISTINCT comment_updated_at) AS version_count,
+             min({EXPORT_DAY}) AS first_seen
+      FROM video_comments GROUP BY 1) USING (comment_id)
+"""
+
+_KEY_TESTS = union_all(
+    f"""
+SELECT '{model}', '{key}', unnest(['unique', 'not_null']),
+       unnest([count({key}) FILTER (n > 1), coalesce(sum(n) FILTER ({key} IS NULL), 0)]),
+       coalesce(sum(n), 0)
+FROM (SELECT {key}, count(*) AS n FROM {model} GROUP BY 1)"""
+    for model, key in (
+        ("dim_channel", "channel_id"),
+        ("dim_date", "d_date"),
+        ("dim_video", "video_id"),
+    )
+)
+_RELATIONSHIP_TESTS = union_all(
+    f"""
+SELECT '{model}', '{key}', 'relationships',
+       count(*) FILTER ({key} NOT IN (SELECT {key} FROM {dimension})), count(*)
+FROM {model}"""
+    for model, key, dimension in (
+        ("fact_channel_overview", "d_date", "dim_date"),
+        ("fact_channel_overview", "channel_id", "dim_channel"),
+        ("fact_video_detail", "d_date", "dim_date"),
+        ("fact_video_detail", "video_id", "dim_video"),
+    )
+)
+
+BUILD_STAR_SCHEMA = f"""
+WITH dim_channel AS ({DIM_CHANNEL}), dim_date AS ({DIM_DATE}), dim_video AS ({DIM_VIDEO}),
+     fact_channel_overview AS ({FACT_CHANNEL_OVERVIEW}), fact_video_detail AS ({FACT_VIDEO_DETAIL}),
+     tests (model, column_name, test_name, failures, model_rows) AS (
+         {_KEY_TESTS} UNION ALL {_RELATIONSHIP_TESTS})
+SELECT model, column_name, test_name, failures::BIGINT AS failures, failures = 0 AS passed,
+       model_rows::BIGINT AS model_rows
+FROM tests
+"""
+
+CALENDAR = f"""
+WITH spans (calendar_name, known) AS (
+         SELECT 'snapshot', d_date FROM {DATES}
+         UNION ALL SELECT 'channel_published', {utc_time("published_at")} FROM {CHANNEL_FACTS}
+         UNION ALL SELECT 'video_published', {utc_time("video_published_at")} FROM {LAST_UPLOADS}),
+     dense AS (
+         SELECT calendar_name,
+                unnest(generate_series(make_date(year(min(known)), 1, 1),
+                                       make_date(year(max(known)), 12, 31),
+                                       INTERVAL 1 DAY))::DATE AS d_date
+         FROM spans GROUP BY 1)
+SELECT calendar_name, d_date, year(d_date)::INT AS year, quarter(d_date)::INT AS quarter_no,
+       'Qtr ' || quarter(d_date) AS quarter_label, month(d_date)::INT AS month_no,
+       monthname(d_date) AS month_name, day(d_date)::INT AS day
+FROM dense
+"""
+
+JOIN_STAR = f"""
+SELECT f.*, video_title, video_duration, playlist_id, playlist_title, week, month, year
+FROM ({FACT_VIDEO_DETAIL}) f
+LEFT JOIN ({DIM_VIDEO_LATEST}) USING (video_id)
+LEFT JOIN {DATES} USING (d_date)
+"""
+
+JOIN_CALENDAR = f"""
+SELECT year, month_no, month_name, quarter_label,
+       (row_number() OVER (ORDER BY year, month_no))::INT AS sort_position,
+       count(v.video_id) AS video_count, sum(video_duration)::BIGINT AS total_duration
+FROM ({CALENDAR}) c
+LEFT JOIN {LAST_UPLOADS} v ON {utc_time("video_published_at")}::DATE = c.d_date
+LEFT JOIN {LAST_VIDEO_FACTS} f ON f.video_id = v.video_id
+WHERE calendar_name = 'video_published'
+GROUP BY year, month_no, month_name, quarter_label
+"""

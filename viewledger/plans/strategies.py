@@ -1,0 +1,218 @@
+"""One job for each load strategy, on the table that calls for it.
+
+Most of them split a lake table at its mark in the crawl folder's checkpoints. If the staging table
+is absent, it is created from the rows up to the mark; the later rows are then loaded into it.
+"""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import (
+    ALL_VIDEOS,
+    CHANNEL_OVERVIEW,
+    PLAYLIST,
+    VIDEO_COMMENTS,
+    VIDEO_DETAILS,
+    VIDEO_PLAYLISTS,
+    VIDEO_REPLIES,
+    Entity,
+)
+from viewledger.functions.dates import stamp_to_date, utc_day
+from viewledger.functions.hashing import row_hash
+from viewledger.operators import loads
+from viewledger.operators.history import versions_of_snapshots
+from viewledger.operators.ranking import keep_last
+from viewledger.plans.incremental import load_batch, load_history, split_at_mark
+from viewledger.plans.staging import stage
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.database import Database
+from viewledger.sources.marks import BEGINNING, is_after
+from viewledger.sources.warehouse import STAGING, Warehouse
+
+
+def _target_and_batch(
+    spark: SparkSession, data_dir: str, entity: Entity
+) -> tuple[DataFrame, DataFrame]:
+    crawl = CrawlFolder(spark, data_dir)
+    return split_at_mark(crawl.landed(entity), crawl.marks().get(entity.name, BEGINNING))
+
+
+def _earlier_and_last_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    (last_day,) = rows.agg(F.max("export_date")).first()
+    return rows.where(F.col("export_date") < last_day), rows.where(F.col("export_date") == last_day)
+
+
+def _as_text(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
+    return loads.as_staged(rows, [*entity.payload, "export_date"], *carried)
+
+
+def load_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append replies without enforcing a key, so copies and edits all stay.
+
+    With no key to recognise a row by, the table keeps landing times, and a rerun skips what they
+    cover. `load_action` tells the rows after the mark (`inserted`) from the others (`kept`).
+    """
+    crawl = CrawlFolder(spark, data_dir)
+    mark = crawl.marks().get(VIDEO_REPLIES.name, BEGINNING)
+    rows = _as_text(crawl.landed(VIDEO_REPLIES), VIDEO_REPLIES, "landed_at")
+    target, batch = split_at_mark(rows, mark)
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "video_replies_log", rows.schema)
+    if not table.exists():
+        table.replace(target)
+    stored_until = table.read().agg(F.coalesce(F.max("landed_at"), F.lit(mark))).scalar()
+    table.append(batch.where(F.col("landed_at") > stored_until))
+    action = F.when(is_after(F.col("landed_at"), mark), "inserted").otherwise("kept")
+    return table.read().withColumn("load_action", action).drop("landed_at")
+
+
+def load_append_keyed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Append comment files under the primary key `comment_id`, and report on each file.
+
+    One clash refuses a whole file, and an edit of a stored comment is a clash. That is why the
+    daily run keys comments by id and edit time instead.
+    """
+    file = ["channel_id", "landed_at"]
+    target, batch = _target_and_batch(spark, data_dir, VIDEO_COMMENTS)
+    stored = stage(target, replace(VIDEO_COMMENTS, key=("comment_id",)), "landed_at")
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "video_comments_keyed", stored.schema)
+    if not table.exists():
+        table.replace(stored)
+
+    offered = _as_text(batch.dropDuplicates(["arrival_no"]), VIDEO_COMMENTS, "landed_at", "arrival_no")
+    files = loads.append_whole_files(table, offered, "comment_id", file, "arrival_no")
+    present = table.read().groupBy(*file).count()
+    return files.join(present, file, "left").select(
+        *file,
+        "file_rows",
+        "clashing_rows",
+        F.when(F.col("clashing_rows") > 0, "refused").otherwise("loaded").alias("load_status"),
+        F.coalesce("count", F.lit(0)).alias("rows_stored"),
+        "first_clash",
+    )
+
+
+def _upsert_with_actions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, entity: Entity
+) -> DataFrame:
+    key = list(entity.key)
+    warehouse = Warehouse(spark, warehouse_dir)
+    target, batch = _target_and_batch(spark, data_dir, entity)
+    table = warehouse.staging(entity)
+    if not table.exists():
+        load_batch(warehouse, entity, target)
+    before = table.read()
+    days = load_batch(warehouse, entity, batch).days
+    if table.partition_by:
+        before = before.where(F.col(table.partition_by).isin(days))
+
+    known = before.select(*key, F.lit("updated").alias("load_action"))
+    actions = batch.select(key).distinct().join(known, key, "left")
+    loaded = table.read().join(actions.fillna({"load_action": "inserted"}), key, "left")
+    return loaded.fillna({"load_action": "kept"}).select(*table.schema.names, "load_action")
+
+
+def load_scd1(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Upsert uploads by video, keeping no history. Returns the table with each `load_action`."""
+    return _upsert_with_actions(spark, data_dir, warehouse_dir, ALL_VIDEOS)
+
+
+def load_snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Upsert video details by video and day, so that a late file corrects only its own rows."""
+    return _upsert_with_actions(spark, data_dir, warehouse_dir, VIDEO_DETAILS)
+
+
+def load_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Merge the last day's playlist entries, as a set without order, into the earlier days'.
+
+    A stored video that several entries match is a conflict; with `strict`, it fails the load.
+    """
+    earlier, last_day = _earlier_and_last_day(CrawlFolder(spark, data_dir).landed(VIDEO_PLAYLISTS))
+    target = stage(earlier, VIDEO_PLAYLISTS, "arrival_no")
+    target = target.selectExpr("*", "'inserted' AS load_action", "0L AS match_count")
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "video_playlists_merged", target.schema)
+    if not table.exists():
+        table.replace(target)
+    batch = _as_text(last_day.dropDuplicates(["arrival_no"]), VIDEO_PLAYLISTS, "arrival_no")
+    loads.merge(table, batch, VIDEO_PLAYLISTS.key, strict)
+    return table.read().select(
+        "arrival_no", *VIDEO_PLAYLISTS.payload, "export_date", "load_action", "match_count"
+    )
+
+
+def load_snapshot_latest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Keep only each channel's last loaded state, stamped with the day of its load.
+
+    That day, as `yyyy-MM-dd`, is the one on which the load's newest row landed. It replaces
+    `export_date` after hashing, so `row_hash` still identifies the crawled row.
+    """
+    by_channel = replace(CHANNEL_OVERVIEW, key=("channel_id",))
+
+    def restamped(rows: DataFrame) -> DataFrame:
+        load_day = rows.agg(utc_day(F.max("landed_at")).cast("string")).scalar()
+        return stage(rows, by_channel).withColumn("export_date", load_day)
+
+    target, batch = map(restamped, _target_and_batch(spark, data_dir, CHANNEL_OVERVIEW))
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "channel_overview_latest", target.schema)
+    if not table.exists():
+        table.replace(target)
+    loads.upsert(table, batch, by_channel.key)
+    return table.read()
+
+
+def scd2_backfill(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Build the history of video titles, categories and durations from all daily snapshots."""
+    tracked = ["video_title", "category_id", "video_duration"]
+    rows = CrawlFolder(spark, data_dir).landed(VIDEO_DETAILS)
+    snapshots = keep_last(rows, VIDEO_DETAILS.key, ["arrival_no"]).select(
+        "video_id", stamp_to_date("export_date").alias("start_date"), *tracked
+    )
+    versions = versions_of_snapshots(snapshots, ["video_id"], tracked)
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "video_versions")
+    table.replace(versions.withColumn("row_hash", row_hash(["video_id", *tracked])))
+    return table.read().select(
+        "video_id", "start_date", "version_no", *tracked, "end_date", "is_active"
+    )
+
+
+def scd2_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge newly landed rows into the history of channel names, descriptions and countries.
+
+    Every row counts, so a change that is undone within a day still leaves a version.
+    """
+    tracked = ["channel_name", "description", "country"]
+    target, batch = _target_and_batch(spark, data_dir, CHANNEL_OVERVIEW)
+    table = Warehouse(spark, warehouse_dir).table(STAGING, "channel_versions")
+    if not table.exists():
+        load_history(table, target, ["channel_id"], tracked)
+    load_history(table, batch, ["channel_id"], tracked)
+    return table.read().select(
+        "channel_id", "version_no", *tracked, "start_date", "end_date", "is_active"
+    )
+
+
+def warehouse_sink(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "playlist"
+) -> DataFrame:
+    """Send the daily playlist snapshots to a SQL database, and read the table back.
+
+    The earlier days replace the table and the last day is appended, so a rerun, or a run after
+    a failed one, leaves the same rows. Without a `database`, an embedded one stands in.
+    """
+    database = database or Database.embedded()
+    by_day = replace(PLAYLIST, key=("playlist_id", "export_date"))
+    earlier, last_day = _earlier_and_last_day(CrawlFolder(spark, data_dir).landed(PLAYLIST))
+    database.replace(table, stage(earlier, by_day))
+    database.append(table, stage(last_day, by_day))
+    return database.read(spark, table)

@@ -1,0 +1,101 @@
+"""The tables that the load strategies leave, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import (
+    NEWEST_FIRST,
+    PAYLOAD,
+    VIDEO_FACTS,
+    first_of,
+    in_utc,
+    staged_columns,
+    with_batch_flag,
+)
+
+LOAD_APPEND = f"""
+SELECT {staged_columns("video_replies")}, if(in_batch, 'inserted', 'kept') AS load_action
+FROM {with_batch_flag("video_replies")}
+"""
+
+LOAD_APPEND_KEYED = f"""
+WITH judged AS (
+    SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY in_batch, arrival_no) > 1 clashes
+    FROM (SELECT DISTINCT * FROM {with_batch_flag("video_comments")}))
+SELECT channel_id, {in_utc("judged.landed_at")} AS landed_at, count(*) AS file_rows,
+       count(*) FILTER (clashes) AS clashing_rows,
+       if(bool_or(clashes), 'refused', 'loaded') AS load_status,
+       if(bool_or(clashes), 0, count(*)) AS rows_stored,
+       arg_min(comment_id, arrival_no) FILTER (clashes) AS first_clash
+FROM judged WHERE in_batch GROUP BY 1, 2
+"""
+
+
+def _upserted(table: str, key: str) -> str:
+    return f"""
+SELECT {staged_columns(table)},
+       CASE WHEN NOT in_batch THEN 'kept'
+            WHEN bool_and(in_batch) OVER (PARTITION BY {key}) THEN 'inserted'
+            ELSE 'updated' END AS load_action
+FROM {with_batch_flag(table)}
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY in_batch DESC, {NEWEST_FIRST}) = 1
+"""
+
+
+LOAD_SCD1 = _upserted("all_videos", "video_id") + "AND video_id IS NOT NULL"
+LOAD_SNAPSHOT = _upserted("video_details", "video_id, export_date")
+
+_MERGED = f"arrival_no, {PAYLOAD['video_playlists']}, export_date"
+LOAD_MERGE = f"""
+WITH entries AS (
+         SELECT DISTINCT *, export_date = max(export_date) OVER () AS in_batch
+         FROM video_playlists),
+     offers AS (SELECT video_id, count(*) AS n FROM entries WHERE in_batch GROUP BY 1),
+     target AS (
+         SELECT *, coalesce(n, 0) AS match_count
+         FROM {first_of("entries WHERE NOT in_batch AND video_id IS NOT NULL", "video_id")}
+         LEFT JOIN offers USING (video_id))
+SELECT {_MERGED}, if(match_count = 0, 'kept', 'conflict') AS load_action, match_count
+FROM target WHERE match_count <> 1
+UNION ALL
+SELECT {_MERGED}, if(match_count IS NULL, 'inserted', 'updated'), coalesce(match_count, 0)
+FROM entries LEFT JOIN (SELECT video_id, match_count FROM target) USING (video_id)
+WHERE in_batch AND coalesce(match_count, 1) = 1
+"""
+
+LOAD_SNAPSHOT_LATEST = f"""
+SELECT {PAYLOAD["channel_overview"]}, strftime(load_time, '%Y-%m-%d') AS export_date, row_hash
+FROM (SELECT {staged_columns("channel_overview")},
+             max({in_utc("landed_at")}) OVER (PARTITION BY in_batch) AS load_time
+      FROM {with_batch_flag("channel_overview")}
+      QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY in_batch DESC, {NEWEST_FIRST}) = 1)
+"""
+
+SCD2_BACKFILL = f"""
+WITH opening AS (
+    FROM {VIDEO_FACTS} WINDOW w AS (PARTITION BY video_id ORDER BY d_date)
+    QUALIFY row_number() OVER w = 1
+         OR video_title IS DISTINCT FROM lag(video_title) OVER w
+         OR category_id IS DISTINCT FROM lag(category_id) OVER w
+         OR video_duration IS DISTINCT FROM lag(video_duration) OVER w)
+SELECT video_id, d_date AS start_date, (row_number() OVER v)::INT AS version_no, video_title,
+       category_id, video_duration, lead(d_date) OVER v - 1 AS end_date,
+       lead(d_date) OVER v IS NULL AS is_active
+FROM opening WINDOW v AS (PARTITION BY video_id ORDER BY d_date)
+"""
+
+SCD2_MERGE = f"""
+WITH opening AS (
+    SELECT *, {in_utc("landed_at")}::DATE AS start_date
+    FROM channel_overview WINDOW w AS (PARTITION BY channel_id ORDER BY landed_at, arrival_no)
+    QUALIFY row_number() OVER w = 1
+         OR channel_name IS DISTINCT FROM lag(channel_name) OVER w
+         OR description IS DISTINCT FROM lag(description) OVER w
+         OR country IS DISTINCT FROM lag(country) OVER w)
+SELECT channel_id, (row_number() OVER v)::INT AS version_no, channel_name, description, country,
+       start_date,
+       if(lead(start_date) OVER v = start_date, start_date, lead(start_date) OVER v - 1) end_date,
+       lead(start_date) OVER v IS NULL AS is_active
+FROM opening WINDOW v AS (PARTITION BY channel_id ORDER BY landed_at, arrival_no)
+"""
+
+WAREHOUSE_SINK = f"""
+SELECT {staged_columns("playlist")} FROM {first_of("playlist", "playlist_id, export_date")}
+"""

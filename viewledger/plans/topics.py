@@ -1,0 +1,74 @@
+"""What each channel's audience talks about, by latent Dirichlet allocation.
+
+A single comment is too short to show a topic, so the comments of a video form one document.
+"""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewledger.entities import VIDEO_COMMENTS
+from viewledger.functions.text import words
+from viewledger.operators.ranking import top_n
+from viewledger.plans.staging import open_staging
+from viewledger.sources.files import no_rows
+from viewledger.sources.scratch import materialize
+
+VOCABULARY_SIZE = 20_000
+# A word used under more than this share of the videos is filler, in whatever language.
+FILLER_SHARE = 0.5
+_TERMS_PER_TOPIC = 8
+_DOCUMENT = ["channel_id", "video_id"]
+_RESULT = "channel_id string, rank_no int, topic_no int, topic_share double, top_terms string"
+
+
+def comment_topics(
+    spark: SparkSession, data_dir: str, topics: int = 10, per_channel: int = 3
+) -> DataFrame:
+    """Each channel's leading topics, with their share of its comments' words and their terms."""
+    comments = open_staging(spark, data_dir).latest(VIDEO_COMMENTS)
+    used = comments.select(*_DOCUMENT, F.explode(words("comment_text_display")).alias("word"))
+    counts = materialize(used.groupBy(*_DOCUMENT, "word").count())
+    document_count = counts.select(_DOCUMENT).distinct().count()
+    vocabulary = materialize(_vocabulary(counts, document_count))
+    terms = sorted(word for (word,) in vocabulary.collect())
+    if not terms:
+        return no_rows(spark, StructType.fromDDL(_RESULT))
+
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, "words", "features")
+    documents = materialize(vectorizer.transform(_documents(counts, vocabulary)).drop("words"))
+    # Online training takes a mini-batch per step; a small collection is one batch.
+    batch_share = min(1.0, max(0.05, 1_000 / document_count))
+    model = LDA(k=topics, seed=1, subsamplingRate=batch_share, learningOffset=1.0).fit(documents)
+    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
+    labels = F.lit([", ".join(terms[term] for term in topic.termIndices) for topic in described])
+
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
+    mixtures = model.transform(documents).select("channel_id", "word_count", mixture)
+    share = F.sum(F.col("share") * F.col("word_count")) / F.sum("word_count")
+    shares = mixtures.groupBy("channel_id", "topic_no").agg(share.alias("topic_share"))
+    leading = top_n(shares, ["channel_id"], [F.desc("topic_share"), "topic_no"], per_channel)
+    top_terms = F.get(labels, F.col("topic_no")).alias("top_terms")
+    return leading.select("channel_id", "rank_no", "topic_no", "topic_share", top_terms)
+
+
+def _vocabulary(counts: DataFrame, document_count: int) -> DataFrame:
+    """The most widely used words that occur under several videos and are not filler."""
+    spread = counts.groupBy("word").agg(F.count("*").alias("videos"))
+    telling = spread.where(F.col("videos").between(2, max(2, FILLER_SHARE * document_count)))
+    return telling.orderBy(F.desc("videos"), "word").limit(VOCABULARY_SIZE).select("word")
+
+
+def _documents(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each video's bag of `words`, and the `word_count` that it stands for.
+
+    A word enters by the logarithm of its count. Spam therefore cannot take a topic over, and the
+    vocabulary bounds the bag of even the most commented video, as it bounds the broadcast.
+    """
+    repeats = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    return counts.join(F.broadcast(vocabulary), "word").groupBy(_DOCUMENT).agg(
+        F.flatten(F.collect_list(repeats)).alias("words"), F.sum("count").alias("word_count")
+    )

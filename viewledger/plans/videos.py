@@ -1,0 +1,123 @@
+"""Reports on how videos perform, and on how playlists overlap."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.entities import ALL_VIDEOS, CHANNEL_OVERVIEW, VIDEO_DETAILS, VIDEO_PLAYLISTS
+from viewledger.functions.arithmetic import safe_divide
+from viewledger.functions.casts import counter, utc_date
+from viewledger.functions.dates import stamp_to_date
+from viewledger.functions.durations import duration_group
+from viewledger.operators.graphs import connected_components
+from viewledger.operators.joins import salted_join
+from viewledger.operators.ordered import summarize
+from viewledger.operators.ranking import top_n
+from viewledger.plans import models
+from viewledger.plans.staging import open_staging
+from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.scratch import materialize
+
+LAUNCH_DAYS = 30
+
+
+def top_videos_per_channel(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each channel's `n` videos that gained most views from their first count to their last."""
+    staging = open_staging(spark, data_dir)
+    counted = models.video_facts(staging).dropna(subset="video_view_count")
+    gained = F.max_by("video_view_count", "d_date") - F.min_by("video_view_count", "d_date")
+    gains = counted.groupBy("video_id").agg(gained.alias("views_gained"))
+    # Ranking within the uploads playlist first leaves only `n` rows each for the join to channels.
+    videos = staging.table(ALL_VIDEOS).join(gains, "video_id")
+    best = top_n(videos, ["playlist_id"], [F.desc("views_gained"), "video_id"], n)
+    owners = staging.latest(CHANNEL_OVERVIEW).select("channel_id", "playlist_id")
+    ranked = owners.join(best, "playlist_id")
+    return ranked.select("channel_id", "rank_no", "video_id", "video_title", "views_gained")
+
+
+def video_launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact median views on each of a video's first 30 days, by length group."""
+    staging = open_staging(spark, data_dir)
+    videos = staging.latest(VIDEO_DETAILS).select(
+        "video_id",
+        utc_date("published_at").alias("published"),
+        duration_group("video_duration").alias("duration_group"),
+    )
+    aged = models.video_facts(staging).join(videos, "video_id")
+    aged = aged.withColumn("age_days", F.datediff("d_date", "published"))
+    young = aged.where(F.col("age_days").between(0, LAUNCH_DAYS))
+    curve = summarize(young, ["duration_group", "age_days"], "video_view_count")
+    return curve.toDF("duration_group", "age_days", "video_count", "mean_views", "median_views")
+
+
+def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes and comments per view of each category on the last crawl day.
+
+    Each ratio covers the videos that show both of its counters, so hidden likes don't lower it.
+    """
+    staging = open_staging(spark, data_dir)
+    facts = models.video_facts(staging, "category_id", "export_date")
+    last = facts.where(F.col("export_date") == staging.last_day(VIDEO_DETAILS))
+    views = F.col("video_view_count")
+    ratios = [
+        safe_divide(
+            F.sum(F.when(views.isNotNull(), F.col(reactions))),
+            F.sum(F.when(F.col(reactions).isNotNull(), views)),
+        ).alias(name)
+        for name, reactions in (
+            ("likes_per_view", "video_like_count"),
+            ("comments_per_view", "video_comment_count"),
+        )
+    ]
+    return last.groupBy("category_id").agg(
+        F.count("*").alias("video_count"), F.sum(views).alias("view_total"), *ratios
+    )
+
+
+def duration_effect_on_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit log views on log age in each length group, so that lengths compare at equal age."""
+    age = F.datediff(stamp_to_date("export_date"), utc_date("published_at"))
+    videos = open_staging(spark, data_dir).latest(VIDEO_DETAILS).where(age >= 0).select(
+        duration_group("video_duration").alias("duration_group"),
+        F.log1p(age).alias("log_age"),
+        F.log1p(counter("video_view_count")).alias("log_views"),
+    )
+    ages_differ = F.min("log_age") < F.max("log_age")
+    fits = videos.dropna().groupBy("duration_group").agg(
+        F.count("*").alias("video_count"),
+        F.when(ages_differ, F.regr_intercept("log_views", "log_age")).alias("intercept"),
+        F.when(ages_differ, F.regr_slope("log_views", "log_age")).alias("slope"),
+    )
+    at_launch_end = F.col("intercept") + F.col("slope") * math.log1p(LAUNCH_DAYS)
+    return fits.withColumn("views_at_30_days", F.expm1(at_launch_end))
+
+
+def playlist_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the playlists that are linked, over any number of steps, by videos they share.
+
+    This needs the lake's rows: staging keeps one playlist per video, which hides every link.
+    """
+    rows = CrawlFolder(spark, data_dir).landed(VIDEO_PLAYLISTS)
+    entries = materialize(rows.select("playlist_id", "video_id").distinct())
+    # Linking a video's playlists to the least of them connects them as all their pairs would.
+    anchors = entries.dropna().groupBy("video_id").agg(F.min("playlist_id").alias("anchor"))
+    links = salted_join(entries, anchors, ["video_id"], spread_by=["playlist_id"])
+    labels = connected_components(links.selectExpr("playlist_id AS a", "anchor AS b"))
+
+    # Each video is counted at its anchor, and so once in its cluster.
+    anchored = anchors.groupBy(F.col("anchor").alias("playlist_id")).count()
+    playlists = materialize(
+        entries.select("playlist_id")
+        .distinct()
+        .join(labels.withColumnRenamed("node", "playlist_id"), "playlist_id", "left")
+        .join(anchored, "playlist_id", "left")
+        .withColumn("component", F.coalesce("component", "playlist_id"))
+    )
+    clusters = playlists.groupBy("component").agg(
+        F.min("playlist_id").alias("cluster_id"),
+        F.count("*").alias("cluster_playlists"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("cluster_videos"),
+    )
+    described = salted_join(playlists, clusters, ["component"], spread_by=["playlist_id"])
+    return described.drop("component", "count")

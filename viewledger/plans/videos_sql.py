@@ -1,0 +1,73 @@
+"""The reports on videos and playlists, in DuckDB SQL."""
+
+from viewledger.plans.shared_sql import (
+    DURATION_GROUP,
+    LAST_CHANNEL_FACTS,
+    LAST_UPLOADS,
+    LAST_VIDEO_FACTS,
+    VIDEO_FACTS,
+    utc_time,
+)
+
+_VIDEOS = f"""(
+SELECT *, {DURATION_GROUP} AS duration_group, {utc_time("published_at")}::DATE AS published
+FROM {LAST_VIDEO_FACTS})"""
+
+TOP_VIDEOS_PER_CHANNEL = f"""
+SELECT channel_id,
+       (row_number() OVER (PARTITION BY channel_id ORDER BY views_gained DESC, video_id))::INT
+           AS rank_no,
+       video_id, video_title, views_gained
+FROM {LAST_CHANNEL_FACTS} JOIN {LAST_UPLOADS} USING (playlist_id)
+JOIN (SELECT video_id,
+             arg_max(video_view_count, d_date) - arg_min(video_view_count, d_date) AS views_gained
+      FROM {VIDEO_FACTS} WHERE video_view_count IS NOT NULL GROUP BY 1) USING (video_id)
+QUALIFY rank_no <= 10
+"""
+
+VIDEO_LAUNCH_CURVE = f"""
+SELECT duration_group, (f.d_date - published)::INT AS age_days, count(*) AS video_count,
+       avg(f.video_view_count) AS mean_views, median(f.video_view_count) AS median_views
+FROM {VIDEO_FACTS} f JOIN {_VIDEOS} USING (video_id)
+WHERE age_days BETWEEN 0 AND 30 AND f.video_view_count IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _per_view(reactions: str) -> str:
+    both = f"FILTER ({reactions} IS NOT NULL AND video_view_count IS NOT NULL)"
+    return f"coalesce(sum({reactions}) {both} / nullif(sum(video_view_count) {both}, 0), 0)"
+
+
+ENGAGEMENT_BY_CATEGORY = f"""
+SELECT category_id, count(*) AS video_count, sum(video_view_count)::BIGINT AS view_total,
+       {_per_view("video_like_count")} AS likes_per_view,
+       {_per_view("video_comment_count")} AS comments_per_view
+FROM {VIDEO_FACTS} WHERE export_date = (SELECT max(export_date) FROM video_details) GROUP BY 1
+"""
+
+DURATION_EFFECT_ON_VIEWS = f"""
+SELECT duration_group, count(*) AS video_count,
+       if(count(DISTINCT age) > 1, regr_intercept(y, ln(1 + age)), NULL) AS intercept,
+       if(count(DISTINCT age) > 1, regr_slope(y, ln(1 + age)), NULL) AS slope,
+       exp(intercept + slope * ln(31)) - 1 AS views_at_30_days
+FROM (SELECT duration_group, d_date - published AS age, ln(1 + video_view_count) AS y
+      FROM {_VIDEOS})
+WHERE age >= 0 AND y IS NOT NULL GROUP BY 1
+"""
+
+PLAYLIST_CLUSTERS = """
+WITH RECURSIVE
+    entries AS (SELECT DISTINCT playlist_id, video_id FROM video_playlists),
+    links AS (
+        SELECT DISTINCT a.playlist_id AS one, b.playlist_id AS other
+        FROM entries a JOIN entries b USING (video_id)),
+    reach (playlist_id, origin) AS (
+        SELECT playlist_id, playlist_id FROM entries
+        UNION
+        SELECT other, origin FROM reach JOIN links ON playlist_id = one WHERE origin < other),
+    labels AS (SELECT playlist_id, min(origin) AS cluster_id FROM reach GROUP BY 1)
+SELECT * FROM labels
+JOIN (SELECT cluster_id, count(DISTINCT playlist_id) AS cluster_playlists,
+             count(DISTINCT video_id) AS cluster_videos
+      FROM labels JOIN entries USING (playlist_id) GROUP BY 1) USING (cluster_id)
+"""
