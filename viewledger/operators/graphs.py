@@ -1,30 +1,33 @@
 """Graph algorithms as repeated joins.
 
 Every pass is written to the shared scratch space. That keeps plans short, and a lost executor
-costs part of one pass at most.
+costs part of one pass at most. Each pass also knows its size: a large one salts its joins, and one
+that has shrunk to a few thousand rows runs without any shuffle.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators import joins
-from viewledger.sources.scratch import materialize
+from viewledger.operators.joins import salted_join, union_all
+from viewledger.sources.scratch import checkpoint, materialize
 
+ROWS_PER_TASK = 25_000
+_ROUTE = ["node", "slice"]
 
-def _look_up(
-    rows: DataFrame, row_count: int, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join, looking for hot keys only where there are enough rows for one."""
-    if row_count <= joins.ROWS_PER_SLICE:
-        return rows.join(lookup, list(on), how)
-    return joins.salted_join(rows, lookup, on, how, spread_by=rows.columns)
 
+def _tasks(row_count: int) -> int:
+    return max(math.ceil(row_count / ROWS_PER_TASK), 1)
 
-def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
-    ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(ends.where("a <> b").distinct())
+
+def _look_up(
+    rows: DataFrame, row_count: int, lookup: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    if _tasks(row_count) == 1:
+        return rows.join(lookup.hint("merge"), on, how)
+    return salted_join(rows, lookup, on, how, spread_by=rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,22 +41,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _undirected(edges, "a", "b")
     while edge_count := edges.count():
-        ballots = (F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("id")) for end in "ab")
-        choices = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ballots).alias("pick"))
-        leaders = materialize(choices.groupBy("node").agg(F.min("pick")["id"].alias("component")))
+        edges = edges.coalesce(_tasks(edge_count))
+        leaders = materialize(_pick_leaders(edges, len(passes))).coalesce(_tasks(edge_count))
         passes.append((leaders, 2 * edge_count))
-        for end in "ab":
+        for end in ("a", "b"):
             edges = _look_up(edges, edge_count, leaders.toDF(end, f"leader_{end}"), [end])
         edges = _undirected(edges, "leader_a", "leader_b")
 
-    labels = edges.toDF("node", "component")
-    for leaders, node_limit in reversed(passes):
+    labels = edges.toDF("node", "component").limit(0)
+    for leaders, most_nodes in reversed(passes):
         later = labels.toDF("component", "merged_into")
-        merged = _look_up(leaders, node_limit, later, ["component"], "left")
+        merged = _look_up(leaders, most_nodes, later, ["component"], "left")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
 
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
+    ends = edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return materialize(ends.where("a <> b").distinct())
+
+
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the least hash."""
+    a, b = (f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in ("a", "b"))
+    picks = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS pick")
+    return picks.groupBy("node").agg(F.min("pick")["id"].alias("component"))
+
+
 def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """The least `steps` from the start to each `node` that can be reached, within each group.
 
@@ -62,41 +76,40 @@ def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
     chain of n links takes log n passes. A parent with several ways in only hands on its best
     known distance from the start; the table thus never outgrows the links plus the nodes.
     """
-    ways = materialize(links.select(*group, "node", "parent", F.lit(1).cast("long").alias("steps")).distinct())
+    ways = materialize(links.selectExpr(*group, "node", "parent", "1L AS steps").distinct())
     link_count = way_count = ways.count()
     unfinished = link_count > 0
     while unfinished:
-        # No shortest way is longer than all links together; this is what ends the cycles.
-        ways = materialize(_shorten(ways, way_count, group).where(F.col("steps") <= link_count))
         before = way_count
-        way_count, pending, changed = ways.agg(
-            F.count("*"), F.count("parent"), F.count_if("changed")
-        ).first()
+        shorter = _shorten(ways.coalesce(_tasks(before)), before, group)
+        # No shortest way is longer than all links together; this is what ends the cycles.
+        ways = materialize(shorter.where(F.col("steps") <= link_count)).coalesce(_tasks(before))
+        progress = ways.selectExpr("count(*)", "count(parent)", "count_if(changed)")
+        way_count, pending, changed = progress.first()
         unfinished = pending > 0 and (changed > 0 or way_count != before)
-    return ways.where(F.col("parent").isNull()).select(*group, "node", "steps")
+    return ways.where("parent IS NULL").select(*group, "node", "steps")
 
 
 def _shorten(ways: DataFrame, way_count: int, group: Sequence[str]) -> DataFrame:
-    from_start = F.col("parent").isNull()
-    is_only = F.count("*") == 1
-    onward = ways.groupBy(*group, "node").agg(
-        is_only.alias("is_only"),
-        F.when(is_only, F.min("parent")).alias("ancestor"),
-        F.when(is_only, F.min("steps")).otherwise(F.min(F.when(from_start, F.col("steps")))).alias("more"),
+    """One pass. A way whose parent has no way in finds no match, and so drops out."""
+    onward = ways.groupBy(*group, F.col("node").alias("parent")).agg(
+        F.expr("count(*) = 1 AS is_only"),
+        F.expr("if(count(*) = 1, min(parent), NULL) AS ancestor"),
+        F.expr("if(count(*) = 1, min(steps), min(if(parent IS NULL, steps, NULL))) AS more"),
     )
-    onward = onward.withColumnRenamed("node", "parent")
-    pending = _look_up(ways.where(~from_start), way_count, onward, [*group, "parent"])
+    pending = _look_up(ways.where("parent IS NOT NULL"), way_count, onward, [*group, "parent"])
+    extended, kept = "ancestor, steps + more, true", "parent, if(is_only, NULL, steps), false"
     offers = pending.selectExpr(
-        *group,
-        "node",
-        "stack(2, ancestor, steps + more, true, parent, if(is_only, NULL, steps), false)"
-        " AS (parent, steps, is_new)",
-    )
-    settled = ways.where(from_start).select(*group, "node", "parent", "steps", F.lit(False).alias("is_new"))
-    useful = offers.where("steps IS NOT NULL AND NOT parent <=> node").unionByName(settled)
-    known = F.min(F.when(~F.col("is_new"), F.col("steps")))
-    return useful.groupBy(*group, "node", "parent").agg(
-        F.min("steps").alias("steps"), (~F.min("steps").eqNullSafe(known)).alias("changed")
+        *group, "node", f"stack(2, {extended}, {kept}) AS (parent, steps, is_new)"
+    ).where("steps IS NOT NULL AND NOT parent <=> node")
+    settled = ways.where("parent IS NULL").withColumn("is_new", F.lit(False))
+    return (
+        offers.unionByName(settled.select(offers.columns))
+        .groupBy(*group, "node", "parent")
+        .agg(
+            F.expr("min(steps) AS steps"),
+            F.expr("NOT min(steps) <=> min(if(is_new, NULL, steps)) AS changed"),
+        )
     )
 
 
@@ -105,40 +118,65 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Scores start at 1 and always sum to the number of nodes, because a node without outgoing
     edges shares its score among all.
+
+    Each iteration gives every node the same base amount, and every such amount then travels the
+    edges in the same way. So one unit per node is sent through the graph, wave by wave, and the
+    waves are scaled afterwards. No pass has to wait for a total, or to touch unreached nodes.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
-    nodes = materialize(
-        ends.groupBy("node").agg(
-            F.count_if("is_source").alias("outgoing"),
-            F.count_if(~F.col("is_source")).alias("incoming"),
-        )
-    )
-    node_count = nodes.count()
-
-    # The edges are shuffled once. A node with many of them is split into slices by target.
-    slices = F.ceil(F.col("outgoing") / joins.ROWS_PER_SLICE)
-    sources = nodes.where("outgoing > 0").select("node", "outgoing")
-    routes = joins.salted_join(edges.toDF("node", "target"), sources, ["node"], spread_by=["target"])
-    routes = routes.select("node", "target", F.pmod(F.xxhash64("target"), slices).alias("slice"))
-    routes = materialize(routes).repartition("node", "slice").persist()
-
-    scores = nodes.select("node", "outgoing", F.lit(1.0).alias("score"))
+    edge_count = edges.count()
+    tasks = _tasks(edge_count)
+    ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, outgoing, incoming)")
+    degrees = [F.sum(name).alias(name) for name in ("outgoing", "incoming")]
+    nodes = materialize(ends.groupBy("node").agg(*degrees)).coalesce(tasks)
+    routes = materialize(_routes(edges.coalesce(tasks), edge_count, nodes)).coalesce(tasks)
+    if tasks > 1:
+        # Shuffled and sorted once, so that each pass moves only its wave.
+        routes = routes.repartition(*_ROUTE).sortWithinPartitions(*_ROUTE).persist()
+
+    waves = [nodes.selectExpr("node", "outgoing", "0 AS step", "1D AS amount")]
     try:
-        for _ in range(iterations if node_count else 0):
-            shares = scores.where("outgoing > 0").select(
-                "node",
-                F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                (F.col("score") / F.col("outgoing")).alias("share"),
-            )
-            inflow = routes.join(shares, ["node", "slice"]).selectExpr("target AS node", "share")
-            (stranded,) = scores.where("outgoing = 0").agg(F.sum("score")).first()
-            received = F.coalesce(F.sum("share"), F.lit(0.0)) + (stranded or 0.0) / node_count
-            scores = materialize(
-                joins.union_all([nodes, inflow])
-                .groupBy("node")
-                .agg(F.max("outgoing").alias("outgoing"), (1 - damping + damping * received).alias("score"))
-            )
+        for _ in range(iterations):
+            waves.append(checkpoint(_next_wave(waves[-1], routes, damping)))
     finally:
         routes.unpersist()
-    return nodes.select("node", "incoming").join(scores.drop("outgoing"), "node")
+
+    flows = union_all(waves)
+    stranded = dict(flows.where("outgoing = 0").groupBy("step").sum("amount").collect())
+    bases = _base_amounts(stranded, max(nodes.count(), 1), iterations, damping)
+    score = F.sum(F.col("amount") * F.get(F.lit(bases[::-1]), F.col("step"))).alias("score")
+    return nodes.select("node", "incoming").join(flows.groupBy("node").agg(score), "node")
+
+
+def _routes(edges: DataFrame, edge_count: int, nodes: DataFrame) -> DataFrame:
+    """The edges with their target's degree. A node with many edges is cut into slices."""
+    for end in ("source", "target"):
+        degrees = nodes.selectExpr(f"node AS {end}", f"outgoing AS {end}_outgoing")
+        edges = _look_up(edges, edge_count, degrees, [end])
+    own_slice = f"pmod(xxhash64(target), source_outgoing DIV {ROWS_PER_TASK} + 1) AS slice"
+    return edges.selectExpr("source AS node", own_slice, "target", "target_outgoing")
+
+
+def _next_wave(wave: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    senders = wave.where("outgoing > 0").selectExpr(
+        "node",
+        "step + 1 AS step",
+        f"explode(sequence(0, outgoing DIV {ROWS_PER_TASK})) AS slice",
+        f"{damping}D * amount / outgoing AS share",
+    )
+    arrivals = routes.join(senders.hint("merge"), _ROUTE)
+    return arrivals.groupBy("target", "target_outgoing", "step").sum("share").toDF(*wave.columns)
+
+
+def _base_amounts(
+    stranded: Mapping[int, float], node_count: int, iterations: int, damping: float
+) -> list[float]:
+    """What every node is given at the start and in each iteration.
+
+    `stranded` tells, by step, how much of a wave lies on nodes without outgoing edges.
+    """
+    bases = [1.0]
+    for _ in range(iterations):
+        shared = sum(base * stranded.get(step, 0.0) for step, base in enumerate(reversed(bases)))
+        bases.append(1 - damping + damping * shared / node_count)
+    return bases

@@ -40,9 +40,8 @@ def over_groups(
     over the group, its value in the row before, and its value in the row after. Summed values
     must not be null.
     """
-    block = [*group, "_block"]
-    in_block = Window.partitionBy(*block).orderBy("_place")
-    over_blocks = Window.partitionBy(*group).orderBy("_block")
+    in_block = Window.partitionBy("_block").orderBy("_place")
+    over_blocks = Window.partitionBy("_block.group").orderBy("_block.number")
 
     summary, carried, result = {}, {}, {}
     for name, value in (running or {}).items():
@@ -59,15 +58,17 @@ def over_groups(
             at_cut = shift("_place").over(in_block).isNull()
             result[name] = F.when(at_cut, F.col(name)).otherwise(shift(value).over(in_block))
 
-    blocked = ordered.withColumn("_block", F.expr(f"_place DIV {BLOCK_ROWS}"))
-    blocks = blocked.groupBy(*block).agg(*(value.alias(name) for name, value in summary.items()))
-    return blocked.join(blocks.withColumns(carried), block).withColumns(result).drop("_block")
+    # Structs that hold nulls compare equal, so the join keeps a null group.
+    number = F.expr(f"_place DIV {BLOCK_ROWS} AS number")
+    blocked = ordered.withColumn("_block", F.struct(F.struct(*group).alias("group"), number))
+    blocks = blocked.groupBy("_block").agg(*(value.alias(name) for name, value in summary.items()))
+    return blocked.join(blocks.withColumns(carried), "_block").withColumns(result).drop("_block")
 
 
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1. The group columns must not be null."""
+    """Number each group's rows from 1."""
     ordered = sort_groups(rows, group, order)
     return over_groups(ordered, group, running={name: F.lit(1)}).drop("_place")
 

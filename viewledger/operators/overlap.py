@@ -28,8 +28,9 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
     hubs = [row.member for row in wide.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
 
     bit = _hub_bit(hubs)
-    profiles = memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
-    profiles = materialize(profiles)
+    profiles = materialize(
+        memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
+    )
     ordinary = memberships.where(bit == 0)
     profiled = salted_join(ordinary, profiles, ["group"], spread_by=["member"])
     links = salted_join(
@@ -53,8 +54,10 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
 
 def _hub_bit(hubs: list[str]) -> Column:
     """A hub's bit, the lowest being that of the widest hub; 0 for an ordinary member."""
-    bits = [F.when(F.col("member") == hub, 1 << place) for place, hub in enumerate(hubs)]
-    return F.coalesce(*bits, F.lit(0)).cast("long")
+    member = F.col("member")
+    place = F.array_position(F.lit(hubs).cast("array<string>"), member).cast("int") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.when(member.isin(hubs), bit).otherwise(0)
 
 
 def _as_other(rows: DataFrame, shared: str) -> DataFrame:

@@ -41,8 +41,9 @@ def _replies(staging: Staging, threads: DataFrame, how: str = "inner") -> DataFr
         F.col("reply_like_count").cast("long").alias("likes"),
         utc_time("reply_published_at").alias("published"),
     )
-    hot = hot_keys(staging.rows(VIDEO_REPLIES).select(parent), ["comment_id"])
-    return salted_join(replies, threads, ["comment_id"], how, spread_by=["reply_comment_id"], hot=hot)
+    thread = ["comment_id"]
+    hot = hot_keys(staging.rows(VIDEO_REPLIES).select(parent), thread)
+    return salted_join(replies, threads, thread, how, spread_by=["reply_comment_id"], hot=hot)
 
 
 def join_title_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def comment_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = _comments(staging).dropna(subset="published")
     threads = comments.selectExpr("comment_id", "channel_id", "published AS asked")
     wait = F.unix_seconds("published") - F.unix_seconds("asked")
-    answers = _replies(staging, threads).where((F.col("author") == F.col("channel_id")) & (wait >= 0))
+    answers = _replies(staging, threads).where("author = channel_id").where(wait >= 0)
     waits = answers.groupBy("channel_id", "comment_id").agg(F.min(wait).alias("wait"))
 
     asked = comments.groupBy("channel_id").agg(F.count("*").alias("comment_total"))

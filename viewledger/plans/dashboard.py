@@ -4,6 +4,8 @@ Facts are reduced to one row per date before anything is compared across dates.
 without a partition in this module run over those rows, whose number the calendar bounds.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ _VIDEO_TOTALS = {**VIDEO_LATEST, "views": "video_view_count"}
 _DATE_LEVELS = {"year": "year", "quarter": "quarter_no", "month": "month_no", "day": "day"}
 
 
-def daily_measures(dates: DataFrame, channel_facts: DataFrame, video_facts: DataFrame) -> DataFrame:
+def daily_measures(star: Mapping[str, DataFrame]) -> DataFrame:
     """The nine measures as they stood on each date, with all dates up to it selected."""
-    growth = measures.with_growth(channel_facts, ["channel_id"], CHANNEL_GROWTH)
+    growth = measures.with_growth(star["fact_channel_overview"], ["channel_id"], CHANNEL_GROWTH)
     channels = growth.groupBy("d_date").agg(*sums(CHANNEL_LATEST | {n: n for n in CHANNEL_GROWTH}))
-    selected = join_days(video_facts, dates, "d_date", "left_semi")
+    selected = join_days(star["fact_video_detail"], star["dim_date"], "d_date", "left_semi")
     videos = selected.groupBy("d_date").agg(*sums(_VIDEO_TOTALS))
     # Counting each video on its first date turns a running distinct count into a running sum.
     first_dates = selected.groupBy("video_id").agg(F.min("d_date").alias("d_date"))
@@ -47,7 +49,7 @@ def refresh_dashboard(
     names = ("dim_date", "fact_channel_overview", "fact_video_detail")
     imported = {name: CURRENT_STAR[name] for name in names}
     star = store_models(open_staging(spark, data_dir), warehouse, imported)
-    return warehouse.replace_model("daily_measures", daily_measures(*(star[name] for name in names)))
+    return warehouse.replace_model("daily_measures", daily_measures(star))
 
 
 def _view_per_video(staging: Staging, videos: DataFrame, by: list[str]) -> DataFrame:
@@ -114,7 +116,8 @@ def latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_counters_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's cards as of its own last date, and how far that lags behind the others."""
     staging = open_staging(spark, data_dir)
-    channels = staging.latest(CHANNEL_OVERVIEW).withColumn("newest", staging.last_day(CHANNEL_OVERVIEW))
+    newest = staging.last_day(CHANNEL_OVERVIEW)
+    channels = staging.latest(CHANNEL_OVERVIEW).withColumn("newest", newest)
     last_date = stamp_to_date("export_date")
     return channels.select(
         "channel_id",
@@ -135,7 +138,8 @@ def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "comment_total": "video_comment_count",
     }
     facts = models.video_facts(staging).join(models.length_groups(staging), "video_id", "left")
-    return facts.groupBy("d_date", "duration_group").agg(F.count("*").alias("video_count"), *sums(totals))
+    groups = facts.groupBy("d_date", "duration_group")
+    return groups.agg(F.count("*").alias("video_count"), *sums(totals))
 
 
 def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +151,8 @@ def channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "video_total": "video_count",
     }
     facts = models.channel_facts(staging).join(models.current_channels(staging), "channel_id")
-    return facts.groupBy("d_date", "country").agg(F.count("*").alias("channel_count"), *sums(totals))
+    groups = facts.groupBy("d_date", "country")
+    return groups.agg(F.count("*").alias("channel_count"), *sums(totals))
 
 
 def cross_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +164,9 @@ def cross_filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = open_staging(spark, data_dir)
     facts = models.video_facts(staging)
     daily = facts.groupBy("d_date").agg(F.count("*").alias("fact_rows"), *sums(_VIDEO_TOTALS))
-    crawls = staging.rows(CHANNEL_OVERVIEW).select("channel_id", "export_date").distinct()
-    selected = join_days(crawls.withColumn("d_date", stamp_to_date("export_date")), daily, "d_date", "left")
+    day = stamp_to_date("export_date").alias("d_date")
+    crawls = staging.rows(CHANNEL_OVERVIEW).select("channel_id", day).distinct()
+    selected = join_days(crawls, daily, "d_date", "left")
     return selected.groupBy("channel_id").agg(
         F.count("*").alias("date_count"),
         F.min("d_date").alias("first_date"),

@@ -31,7 +31,9 @@ def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     # The sketch would ignore an empty id; a hash of it counts like any other.
     authors = F.hll_sketch_agg(F.xxhash64("comment_author_channel_id"), _DISTINCT_PRECISION)
     signed = comments.dropna(subset="comment_author_channel_id")
-    monthly = signed.groupBy("channel_id", month).agg(F.count("*").alias("rows"), authors.alias("authors"))
+    monthly = signed.groupBy("channel_id", month).agg(
+        F.count("*").alias("rows"), authors.alias("authors")
+    )
     return monthly.rollup("channel_id", "month_start").agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("approx_authors"),
@@ -65,4 +67,6 @@ def approx_most_commented(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     videos = days.select("export_date", "day_rows", F.inline("frequent"))
     dominant = videos.where(F.col("count") >= _DOMINANT_SHARE * F.col("day_rows"))
-    return dominant.selectExpr("export_date", "item AS video_id", "day_rows", "count AS approx_rows")
+    return dominant.selectExpr(
+        "export_date", "item AS video_id", "day_rows", "count AS approx_rows"
+    )

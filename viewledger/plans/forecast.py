@@ -62,9 +62,8 @@ def _examples(facts: DataFrame) -> DataFrame:
         F.coalesce(_log_gain(views / age * HORIZON_DAYS) - baseline, F.lit(0.0)),
         F.coalesce(F.log1p(HORIZON_DAYS / age), F.lit(0.0)),
     )
-    return past.dropna(subset="previous").select(
-        "video_id", "day", "views", "next_gain", baseline.alias("baseline"), features.alias("features")
-    )
+    described = past.withColumns({"baseline": baseline, "features": features})
+    return described.dropna(subset="previous").drop("published", "previous", "week_ago", "age")
 
 
 def _fit(examples: DataFrame) -> tuple[float, Sequence[float]]:

@@ -22,6 +22,7 @@ from viewledger.plans.quarantine import quarantine_rows
 from viewledger.plans.staging import arrival_order, stage
 from viewledger.session import run_concurrently
 from viewledger.sources.crawl import CrawlFolder
+from viewledger.sources.legacy_lake import LegacyLake
 from viewledger.sources.marks import BEGINNING, instant, is_after
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import STAGING, Warehouse
@@ -85,7 +86,7 @@ def load_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Batch:
     batch = Batch.of(rows, entity)
     if batch.rejected_count:
         reason = F.when(has_null(entity.key), "null_key")
-        quarantine_rows(warehouse, entity.name, batch.rows, reason)
+        quarantine_rows(warehouse, entity, batch.rows, reason)
 
     is_history = entity.mode is LoadMode.HISTORY
     table = history_table(warehouse, entity) if is_history else warehouse.staging(entity)
@@ -108,12 +109,14 @@ def load_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Batch:
     return batch
 
 
-def catch_up(crawl: CrawlFolder, warehouse: Warehouse, entities: Sequence[Entity]) -> list[Batch]:
+def catch_up(
+    lake: CrawlFolder | LegacyLake, warehouse: Warehouse, entities: Sequence[Entity]
+) -> list[Batch]:
     """Load what landed after each entity's file mark, then move the marks."""
     marks = warehouse.marks.current()
 
     def load(entity: Entity) -> Batch:
-        rows = landed_after(crawl.landed(entity), marks.get(entity.name))
+        rows = landed_after(lake.landed(entity), marks.get(entity.name))
         return load_batch(warehouse, entity, rows)
 
     batches = run_concurrently(warehouse.spark, [partial(load, entity) for entity in entities])
@@ -124,12 +127,7 @@ def catch_up(crawl: CrawlFolder, warehouse: Warehouse, entities: Sequence[Entity
 
 
 def load_table(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str,
-    table: str,
-    key: Sequence[str],
-    mode: str,
+    lake: CrawlFolder | LegacyLake, warehouse: Warehouse, table: str, key: Sequence[str], mode: str
 ) -> Batch:
     """Catch up one table under a key and mode of the caller's choice.
 
@@ -139,10 +137,30 @@ def load_table(
     if load_mode is LoadMode.SNAPSHOT and "export_date" not in key:
         key = [*key, "export_date"]
     entity = replace(ENTITY_BY_NAME[table], key=tuple(key), mode=load_mode)
-    (batch,) = catch_up(CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir), [entity])
+    (batch,) = catch_up(lake, warehouse, [entity])
     return batch
 
 
+def _load_report(
+    entity: Entity, old_mark: datetime, batch: Batch, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    key = list(entity.key)
+    updated = before.join(batch.rows.select(key).distinct(), key)
+    if entity.mode is LoadMode.APPEND:
+        updated = updated.limit(0)
+    return after.agg(
+        F.lit(entity.name).alias("table_name"),
+        F.lit(entity.mode.value).alias("load_mode"),
+        F.lit(old_mark).alias("old_mark"),
+        F.lit(batch.row_count).cast("long").alias("rows_read"),
+        F.lit(batch.rejected_count).cast("long").alias("rows_rejected"),
+        F.lit(before.count()).cast("long").alias("rows_before"),
+        F.count("*").alias("rows_after"),
+        F.lit(updated.count()).cast("long").alias("keys_updated"),
+        F.lit(batch.newest_landing or old_mark).alias("new_mark"),
+    )
+
+
 def load_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -162,20 +180,8 @@ def load_incremental(
             load_batch(warehouse, entity, covered)
         before = table.read()
         batch = load_batch(warehouse, entity, new)
-        new_mark = batch.newest_landing or old_mark
-        updated = before.join(batch.rows.select(*entity.key).distinct(), list(entity.key))
-        report = {
-            "table_name": F.lit(entity.name),
-            "load_mode": F.lit(entity.mode.value),
-            "old_mark": F.lit(old_mark),
-            "rows_read": F.lit(batch.row_count).cast("long"),
-            "rows_rejected": F.lit(batch.rejected_count).cast("long"),
-            "rows_before": F.lit(before.count()).cast("long"),
-            "rows_after": F.count("*"),
-            "keys_updated": F.lit(0 if entity.mode is LoadMode.APPEND else updated.count()).cast("long"),
-            "new_mark": F.lit(new_mark),
-        }
-        return new_mark, table.read().agg(*(value.alias(name) for name, value in report.items()))
+        report = _load_report(entity, old_mark, batch, before, table.read())
+        return batch.newest_landing or old_mark, report
 
     new_marks, reports = zip(*run_concurrently(spark, [partial(load, e) for e in ENTITIES]))
     warehouse.marks.advance(zip(ENTITY_BY_NAME, new_marks))
@@ -200,7 +206,8 @@ def checkpoint_advance(
     progress = union_all(
         crawl.landed(entity)
         .where(is_after(time, marks.get(name)))
-        .agg(F.lit(name).alias("table_name"), F.max(time).alias("newest"), F.count("*").alias("new_rows"))
+        .agg(F.max(time).alias("newest"), F.count("*").alias("new_rows"))
+        .withColumn("table_name", F.lit(name))
         for entity, name, time in clocks
     )
     moves = warehouse.marks.table.read().join(progress, "table_name", "full")

@@ -6,11 +6,11 @@ they have already written, so a stopped run is resumed, and a finished one is no
 running it again on the same warehouse.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger import entities
@@ -21,12 +21,26 @@ from viewledger.plans.quarantine import quarantine_pages, quarantine_rows
 from viewledger.plans.staging import arrival_order
 from viewledger.session import run_concurrently
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.lake import crawl_days
+from viewledger.sources.lake import days_of
 from viewledger.sources.marks import is_after
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import Warehouse
 
-Screen = Callable[[Entity, DataFrame], DataFrame]
+
+def new_rows(rows: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
+    """The crawled rows that have an id and, in a delta table, were edited after its row mark."""
+    keyed = rows.dropna(subset=entity.id)
+    if entity.updated_at is None:
+        return keyed
+    return keyed.where(is_after(utc_time(entity.updated_at), marks.get(entity.row_mark)))
+
+
+def _defect(entity: Entity) -> Column:
+    """Why a crawled row cannot be loaded; null if it can."""
+    reason = F.when(F.col(entity.id).isNull(), "null_key")
+    if entity.updated_at is None:
+        return reason
+    return reason.when(utc_time(entity.updated_at).isNull(), "unreadable_update_time")
 
 
 def land_pages(
@@ -34,37 +48,28 @@ def land_pages(
     pages: DataFrame,
     tables: Sequence[Entity],
     landed_at: datetime,
-    screen: Screen | None = None,
+    screen_by: Mapping[str, datetime] | None = None,
 ) -> None:
     """Parse pages once, add their rows to the lake and quarantine the pages that failed.
 
-    `screen` picks the rows of each table that are to be landed; without it, all are.
+    Given marks to `screen_by`, only `new_rows` are landed, and defective rows are quarantined.
     """
     parsed = parse_for(pages, *tables).persist()
-
-    def land(entity: Entity, days: list[str]) -> None:
-        rows = flatten(parsed, entity)
-        rows = screen(entity, rows) if screen else rows
-        rows = rows.withColumnRenamed("page_id", "arrival_no")
-        stamped = rows.withColumn("landed_at", F.lit(landed_at))
-        warehouse.lake(entity).add(stamped, arrival_order(rows), days)
-
     try:
-        days = crawl_days(parsed)
-        steps = [partial(land, entity, days) for entity in tables]
-        run_concurrently(warehouse.spark, [*steps, partial(quarantine_pages, warehouse, parsed)])
+        days = days_of(parsed)
+        steps = [partial(quarantine_pages, warehouse, parsed)]
+        for entity in tables:
+            rows = flatten(parsed, entity).withColumnRenamed("page_id", "arrival_no")
+            if screen_by is not None:
+                steps.append(partial(quarantine_rows, warehouse, entity, rows, _defect(entity)))
+                rows = new_rows(rows, entity, screen_by)
+            stamped = rows.withColumn("landed_at", F.lit(landed_at))
+            steps.append(partial(warehouse.lake(entity).add, stamped, arrival_order(rows), days))
+        run_concurrently(warehouse.spark, steps)
     finally:
         parsed.unpersist()
 
 
-def new_rows(rows: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
-    """The crawled rows that have an id and, in a delta table, were edited after its row mark."""
-    keyed = rows.dropna(subset=entity.id)
-    if entity.updated_at is None:
-        return keyed
-    return keyed.where(is_after(utc_time(entity.updated_at), marks.get(entity.row_mark)))
-
-
 def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -> None:
     """Land the crawl folder's pages, load the tables, and only then advance their marks."""
     # The crawl folder's file marks describe some other staging area; only its row marks apply.
@@ -77,13 +82,6 @@ def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -
     passed = [marks[e.name] + timedelta(microseconds=1) for e in tables if e.name in marks]
     landed_at = max([datetime.now(UTC), *passed])
 
-    def screen(entity: Entity, rows: DataFrame) -> DataFrame:
-        reason = F.when(F.col(entity.id).isNull(), "null_key")
-        if entity.updated_at:
-            reason = reason.when(utc_time(entity.updated_at).isNull(), "unreadable_update_time")
-        quarantine_rows(warehouse, entity.name, rows, reason)
-        return new_rows(rows, entity, marks)
-
     def load(entity: Entity, rows: DataFrame) -> Batch:
         return load_batch(warehouse, entity, landed_after(rows, marks.get(entity.name)))
 
@@ -92,7 +90,7 @@ def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -
         warehouse.spark,
         [
             *(partial(load, entity, crawl.landed(entity)) for entity in delivered),
-            partial(land_pages, warehouse, crawl.pages(), tables, landed_at, screen),
+            partial(land_pages, warehouse, crawl.pages(), tables, landed_at, screen_by=marks),
         ],
     )
     crawled = run_concurrently(

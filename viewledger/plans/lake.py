@@ -1,34 +1,45 @@
 """Looking after the lake: landing full extracts, finding new files and auditing the folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.entities import ALL_VIDEOS, ENTITY_BY_NAME
 from viewledger.functions.dates import stamp_parts, stamp_to_date, utc_day
 from viewledger.functions.paths import file_stamp, top_folder
-from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.operators.joins import salted_join
 from viewledger.operators.ordered import number_rows
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.lake import LakeTable, crawl_days
+from viewledger.sources.lake import LakeTable, days_of
 from viewledger.sources.marks import BEGINNING
+from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import Warehouse
 
 
+def _later_extracts(rows: DataFrame, owner: str, order: Column) -> DataFrame:
+    """The extracts that do not come first for their owner and day; there are few per day."""
+    extracts = rows.select(owner, "export_date", "landed_at").distinct()
+    place = F.row_number().over(Window.partitionBy(owner, "export_date").orderBy(order))
+    return materialize(extracts.withColumn("place", place).where("place > 1").drop("place"))
+
+
+def _match_extracts(rows: DataFrame, extracts: DataFrame, how: str) -> DataFrame:
+    return salted_join(rows, extracts, extracts.columns, how, spread_by=["arrival_no"])
+
+
 def land_extracts(lake: LakeTable, rows: DataFrame, owner: str) -> None:
     """Land full extracts. Of those of one `owner` and day, only the newest stays, whole.
 
     Owners share a day's files, since a folder for each would mean millions of tiny ones. The days
     that `rows` touch are therefore rewritten together with their other owners' rows.
     """
-    days = crawl_days(rows)
+    days = days_of(rows)
     if not days:
         return
-    extract = [owner, "export_date", "landed_at"]
-    both = lake.read(days).unionByName(rows)
-    newest = both.groupBy(owner, "export_date").agg(F.max("landed_at").alias("landed_at"))
-    distinct = both.dropDuplicates(["arrival_no"])
-    hot = hot_keys(both, extract)
-    lake.replace_days(salted_join(distinct, newest, extract, spread_by=["arrival_no"], hot=hot))
+    kept = lake.read(days).unionByName(rows)
+    replaced = _later_extracts(kept, owner, F.desc("landed_at"))
+    if not replaced.isEmpty():
+        kept = _match_extracts(kept, replaced, "left_anti")
+    lake.replace_days(kept.dropDuplicates(["arrival_no"]))
 
 
 def lake_write_daily(
@@ -41,12 +52,10 @@ def lake_write_daily(
     rows = CrawlFolder(spark, data_dir).landed(ALL_VIDEOS)
     root = Warehouse(spark, warehouse_dir).root
     lake = LakeTable(spark, f"{root}/extracts/{ALL_VIDEOS.name}", rows.schema)
-    first = rows.groupBy("playlist_id", "export_date").agg(F.min("landed_at").alias("landed_at"))
-    for how in ("left_semi", "left_anti"):
-        extracts = salted_join(rows, first, first.columns, how, spread_by=["arrival_no"])
-        land_extracts(lake, extracts, "playlist_id")
-    landed = lake.read().withColumns(stamp_parts("export_date"))
-    return landed.drop("export_date", "landed_at")
+    reruns = _later_extracts(rows, "playlist_id", F.asc("landed_at"))
+    land_extracts(lake, _match_extracts(rows, reruns, "left_anti"), "playlist_id")
+    land_extracts(lake, _match_extracts(rows, reruns, "left_semi"), "playlist_id")
+    return lake.read().withColumns(stamp_parts("export_date")).drop("export_date", "landed_at")
 
 
 def lake_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +64,13 @@ def lake_scan_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     `load_order` numbers each bucket's files of a table by key, which is also by date.
     """
     crawl = CrawlFolder(spark, data_dir)
-    marks = crawl.marks()
+    marks = dict.fromkeys(ENTITY_BY_NAME, BEGINNING) | crawl.marks()
     table = top_folder("file_key")
     # The mark is null for any other folder, look-alikes included, so nothing in it passes.
-    mark = F.coalesce(*(F.when(table == name, marks.get(name, BEGINNING)) for name in ENTITY_BY_NAME))
+    mark = F.coalesce(*(F.when(table == name, marks[name]) for name in ENTITY_BY_NAME))
     is_new = F.col("file_key").endswith(".parquet") & (F.col("last_modified") > mark)
-    files = crawl.listing().where(is_new).withColumn("table_name", table)
-    numbered = number_rows(files.drop("size_bytes"), ["bucket_name", "table_name"], ["file_key"], "load_order")
+    files = crawl.listing().where(is_new).withColumn("table_name", table).drop("size_bytes")
+    numbered = number_rows(files, ["bucket_name", "table_name"], ["file_key"], "load_order")
     return numbered.select(
         "bucket_name",
         "file_key",

@@ -79,7 +79,7 @@ def snapshot_dates(staging: Staging) -> DataFrame:
 
 def whole_years(dates: DataFrame, step: str = "1 day") -> DataFrame:
     """A dense calendar, with `position` from 0, over the years that `d_date` spans."""
-    bounds = dates.agg(F.year(F.min("d_date")).alias("first"), F.year(F.max("d_date")).alias("last"))
+    bounds = dates.selectExpr("year(min(d_date)) AS first", "year(max(d_date)) AS last")
     days = f"sequence(make_date(first, 1, 1), make_date(last, 12, 31), INTERVAL {step})"
     dense = bounds.selectExpr(f"posexplode({days}) AS (position, d_date)")
     return dense.withColumns(calendar_attributes("d_date"))

@@ -110,12 +110,13 @@ def check_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the models turn into null, and on which days it was crawled."""
     staging = open_staging(spark, data_dir)
-    failures = union_all(
-        checks.failed_casts(staging.rows(entity), {name: cast(name) for name in names}, "export_date")
-        .withColumns({"table_name": F.lit(entity.name), "target_type": F.lit(target)})
-        for entity, target, cast, names in _CASTS
-    )
-    return failures.groupBy("table_name", "column_name", "bad_value", "target_type").agg(
+    failures = []
+    for entity, target, cast, names in _CASTS:
+        casts = {name: cast(name) for name in names}
+        labels = {"table_name": F.lit(entity.name), "target_type": F.lit(target)}
+        failed = checks.failed_casts(staging.rows(entity), casts, "export_date")
+        failures.append(failed.withColumns(labels))
+    return union_all(failures).groupBy("table_name", "column_name", "bad_value", "target_type").agg(
         F.count("*").alias("row_count"),
         F.min("export_date").alias("first_export_date"),
         F.max("export_date").alias("last_export_date"),
@@ -136,8 +137,9 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "video_id", F.date_add(before, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end")
     )
     missing = F.sequence("gap_start", "gap_end")
+    crawled = F.array_intersect(missing, all_days)
     return gaps.where("gap_start <= gap_end").withColumns(
-        {"missing_days": F.size(missing), "crawled_days": F.size(F.array_intersect(missing, all_days))}
+        {"missing_days": F.size(missing), "crawled_days": F.size(crawled)}
     )
 
 
@@ -176,7 +178,8 @@ def reconcile_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = LakeStaging(CrawlFolder(spark, data_dir))
     listing = ["playlist_id", "export_date"]
     entries = lake.rows(ALL_VIDEOS).select(*listing, "video_id").dropna().distinct()
-    detailed = entries.join(models.video_facts(lake, "export_date"), list(VIDEO_DETAILS.key), "left")
+    facts = models.video_facts(lake, "export_date")
+    detailed = entries.join(facts, ["video_id", "export_date"], "left")
     totals = detailed.groupBy(listing).agg(
         F.count("*").alias("listed_videos"),
         F.count("d_date").alias("detailed_videos"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from viewledger.operators.loads import append_missing
+from viewledger.entities import Entity
 from viewledger.sources.crawl import PAGE_SCHEMA
 from viewledger.sources.pages import failed_pages
 from viewledger.sources.tables import StoredTable
@@ -23,15 +23,21 @@ def page_quarantine(warehouse: Warehouse) -> StoredTable:
     return warehouse.quarantine("pages", schema)
 
 
+def _set_aside(table: StoredTable, rejected: DataFrame, identity: str) -> None:
+    # Most runs reject nothing new, and then should not leave an empty write behind.
+    new = rejected.join(table.read(), identity, "left_anti")
+    if not new.isEmpty():
+        table.append(new.dropDuplicates([identity]))
+
+
 def quarantine_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Store the parsed pages that failed."""
-    failed = failed_pages(parsed).dropDuplicates(["page_id"])
-    append_missing(page_quarantine(warehouse), failed, ["page_id"])
+    _set_aside(page_quarantine(warehouse), failed_pages(parsed), "page_id")
 
 
-def quarantine_rows(warehouse: Warehouse, name: str, rows: DataFrame, reason: Column) -> None:
-    """Store, as JSON, the rows of a table for which `reason` is not null."""
+def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, reason: Column) -> None:
+    """Store, as JSON, those of an entity's rows for which `reason` is not null."""
     content = F.to_json(F.struct("*"), {"timeZone": "UTC"})
     rejected = rows.where(reason.isNotNull())
     rejected = rejected.select("export_date", reason.alias("reason"), content.alias("row"))
-    append_missing(warehouse.quarantine(name, rejected.schema), rejected.distinct(), ["row"])
+    _set_aside(warehouse.quarantine(entity.name, rejected.schema), rejected, "row")

@@ -27,12 +27,10 @@ def select_by_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = staging.table(CHANNEL_OVERVIEW)
     tracked = channels.where(F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW))
     uploads = staging.rows(ALL_VIDEOS).select("playlist_id", "video_id").dropna().distinct()
-    videos = salted_join(
-        uploads, tracked.select("playlist_id", "channel_id"), ["playlist_id"], spread_by=["video_id"]
-    )
+    videos = salted_join(uploads, tracked, ["playlist_id"], spread_by=["video_id"])
 
     threads = staging.rows(VIDEO_COMMENTS).select("comment_id", "video_id").distinct()
-    replies = staging.rows(VIDEO_REPLIES).selectExpr("comment_id_parrent comment_id", "reply_comment_id")
+    replies = staging.rows(VIDEO_REPLIES).withColumnRenamed("comment_id_parrent", "comment_id")
     answered = salted_join(replies, threads, ["comment_id"], spread_by=["reply_comment_id"])
     for rows, total in (
         (staging.rows(VIDEO_DETAILS), F.countDistinct("export_date").alias("snapshot_days")),
@@ -67,7 +65,9 @@ def video_request_batches(
     # Reducing each entry to its last day first keeps the earlier days out of the join.
     sighting = F.max(F.struct("export_date", (-F.col("arrival_no")).alias("negated"))).alias("last")
     entries = rows.dropna(subset="video_id").groupBy("playlist_id", "video_id").agg(sighting)
-    entries = entries.selectExpr("playlist_id", "video_id", "last.export_date", "-last.negated arrival")
+    entries = entries.selectExpr(
+        "playlist_id", "video_id", "last.export_date", "-last.negated AS arrival"
+    )
     current = salted_join(entries, newest, listing, spread_by=["video_id"])
 
     numbered = number_rows(current, ["playlist_id"], ["arrival"], "position")

@@ -14,11 +14,12 @@ from viewledger.plans.ingest import new_rows
 from viewledger.plans.quarantine import page_quarantine, quarantine_pages
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.marks import is_after
-from viewledger.sources.pages import POSITION, flatten, good_pages, item_paths, parse_for, parse_pages
+from viewledger.sources.pages import POSITION, flatten, good_pages, parse_for, parse_pages
 from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import Warehouse
 
 _REQUEST = ["endpoint", "request_key"]
+_TOP_COMMENT = "snippet.topLevelComment.snippet"
 
 
 def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def quarantine_failed_pages(
     request that failed outright from one that lost a page.
     """
     request_day = [*_REQUEST, "export_date"]
-    parsed = parse_pages(CrawlFolder(spark, data_dir).pages())
+    parsed = materialize(parse_pages(CrawlFolder(spark, data_dir).pages()))
     warehouse = Warehouse(spark, warehouse_dir)
     quarantine_pages(warehouse, parsed)
     failed = page_quarantine(warehouse).read()
@@ -59,7 +60,7 @@ def quarantine_failed_pages(
 
 
 def _flat(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return flatten(parse_for(CrawlFolder(spark, data_dir).pages(), entity), entity)
+    return flatten(parse_for(CrawlFolder(spark, data_dir).pages(), entity), entity).distinct()
 
 
 def flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +98,8 @@ def flatten_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All crawled comments and replies as one typed table, each as it was last seen."""
-    threads = CrawlFolder(spark, data_dir).pages().where(F.col("endpoint") == VIDEO_COMMENTS.endpoint)
-    pages = good_pages(parse_pages(threads, item_paths([VIDEO_COMMENTS, VIDEO_REPLIES])))
+    parsed = parse_for(CrawlFolder(spark, data_dir).pages(), VIDEO_COMMENTS, VIDEO_REPLIES)
+    pages = good_pages(parsed).where(F.col("endpoint") == VIDEO_COMMENTS.endpoint)
     items = pages.select("page_id", F.posexplode("items").alias("item_no", "item"))
 
     # Place 0 is the thread's own comment, so that one pass over the pages yields both kinds.
@@ -121,7 +122,7 @@ def flatten_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("item.snippet.videoId").alias("video_id"),
         *(
             F.when(is_reply, F.col(f"reply.snippet.{path}"))
-            .otherwise(F.col(f"item.snippet.topLevelComment.snippet.{path}"))
+            .otherwise(F.col(f"item.{_TOP_COMMENT}.{path}"))
             .alias(name)
             for name, path in values.items()
         ),
@@ -134,8 +135,9 @@ def flatten_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comments_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment versions that are newer than the row mark, each as it was first seen."""
-    marks = CrawlFolder(spark, data_dir).marks()
-    new = new_rows(_flat(spark, data_dir, VIDEO_COMMENTS), VIDEO_COMMENTS, marks)
+    crawl = CrawlFolder(spark, data_dir)
+    comments = flatten(parse_for(crawl.pages(), VIDEO_COMMENTS), VIDEO_COMMENTS)
+    new = new_rows(comments, VIDEO_COMMENTS, crawl.marks())
     return keep_first(new, VIDEO_COMMENTS.key, POSITION).drop(*POSITION)
 
 
@@ -147,10 +149,11 @@ def replies_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     crawl = CrawlFolder(spark, data_dir)
     marks = crawl.marks()
     parsed = parse_for(crawl.pages(), VIDEO_COMMENTS, VIDEO_REPLIES)
-    replies = flatten(parsed, VIDEO_REPLIES, thread_edit="snippet.topLevelComment.snippet.updatedAt")
+    replies = flatten(parsed, VIDEO_REPLIES, thread_edit=f"{_TOP_COMMENT}.updatedAt")
     in_new_thread = is_after(utc_time("thread_edit"), marks.get(VIDEO_COMMENTS.row_mark))
     return (
         new_rows(replies, VIDEO_REPLIES, marks)
+        .distinct()
         .groupBy("reply_comment_id", utc_time("reply_updated_at").alias("reply_updated_at"))
         .agg(
             F.min("comment_id_parrent").alias("comment_id_parrent"),
@@ -177,7 +180,7 @@ def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reached = fewest_steps(links.dropna(subset="node"), [*_REQUEST, "forward"])
     from_start = reached.where("forward").selectExpr(*_REQUEST, "node AS page_token", "steps")
-    to_end = reached.where("NOT forward").selectExpr(*_REQUEST, "node AS next_token", "true AS ends")
+    to_end = reached.where("NOT forward").selectExpr(*_REQUEST, "node AS next_token", "1 AS ends")
 
     single = F.col("page_token").isNull() & F.col("next_token").isNull()
     chained = pages.where(~single)

@@ -48,7 +48,6 @@ def store_models(
     def store(name: str) -> DataFrame:
         return warehouse.replace_model(name, definitions[name](staging))
 
-    warehouse.create_namespace()
     stored = run_concurrently(warehouse.spark, [partial(store, name) for name in definitions])
     return dict(zip(definitions, stored))
 
@@ -83,6 +82,7 @@ def rebuild_star(
 
     Returns the tables by name and the stored test results.
     """
+    warehouse.create_namespace()
     star = store_models(StoredStaging(warehouse), warehouse, definitions)
     return star, warehouse.replace_model("test_results", run_data_tests(star))
 
@@ -101,8 +101,7 @@ def build_star_schema(
 def _rebuild(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, model: Model
 ) -> DataFrame:
-    staging = open_staging(spark, data_dir)
-    return store_models(staging, Warehouse(spark, warehouse_dir), {name: model})[name]
+    return Warehouse(spark, warehouse_dir).replace_model(name, model(open_staging(spark, data_dir)))
 
 
 def dim_channel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -174,7 +173,8 @@ def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = open_staging(spark, data_dir)
     month = F.trunc(utc_date("video_published_at"), "month").alias("d_date")
     videos = staging.table(ALL_VIDEOS).select("video_id", month).dropna()
-    monthly = videos.join(models.current_durations(staging), "video_id", "left").groupBy("d_date").agg(
+    timed = videos.join(models.current_durations(staging), "video_id", "left")
+    monthly = timed.groupBy("d_date").agg(
         F.count("*").alias("video_count"), F.sum("video_duration").alias("total_duration")
     )
     months = join_days(models.whole_years(videos, "1 month"), monthly, "d_date", "left")

@@ -82,7 +82,8 @@ def load_append_keyed(
     if not table.exists():
         table.replace(stored)
 
-    offered = _as_text(batch.dropDuplicates(["arrival_no"]), VIDEO_COMMENTS, "landed_at", "arrival_no")
+    distinct = batch.dropDuplicates(["arrival_no"])
+    offered = _as_text(distinct, VIDEO_COMMENTS, "landed_at", "arrival_no")
     files = loads.append_whole_files(table, offered, "comment_id", file, "arrival_no")
     present = table.read().groupBy(*file).count()
     return files.join(present, file, "left").select(

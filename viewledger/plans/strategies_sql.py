@@ -65,7 +65,8 @@ SELECT {PAYLOAD["channel_overview"]}, strftime(load_time, '%Y-%m-%d') AS export_
 FROM (SELECT {staged_columns("channel_overview")},
              max({in_utc("landed_at")}) OVER (PARTITION BY in_batch) AS load_time
       FROM {with_batch_flag("channel_overview")}
-      QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY in_batch DESC, {NEWEST_FIRST}) = 1)
+      WINDOW w AS (PARTITION BY channel_id ORDER BY in_batch DESC, {NEWEST_FIRST})
+      QUALIFY row_number() OVER w = 1)
 """
 
 SCD2_BACKFILL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order. PySpark has no API for this, so ask Hadoop."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
 

@@ -1,6 +1,6 @@
 """The lake: Snappy Parquet under `<table>/year=YYYY/month=MM/day=DD`."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from viewledger.sources.files import exists, read_folders
 DAY_FOLDERS = ("year", "month", "day")
 
 
-def crawl_days(rows: DataFrame) -> list[str]:
-    """The distinct `export_date` values: one per calendar day, however many rows there are."""
-    return sorted(day for (day,) in rows.select("export_date").distinct().collect())
+def days_of(rows: DataFrame, column: str = "export_date") -> list[str]:
+    """The days that rows lie on. The calendar bounds the list, however many rows there are."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 class LakeTable:
@@ -34,12 +34,12 @@ class LakeTable:
         rows = read_folders(self.spark, self.path, present, StructType(in_files + in_folders))
         return rows.withColumn("export_date", F.concat(*DAY_FOLDERS)).select(self.schema.names)
 
-    def add(self, rows: DataFrame, identity: Sequence[str], days: Collection[str]) -> None:
-        """Append those of `rows`, which lie on `days`, that the lake lacks.
+    def add(self, rows: DataFrame, identity: list[str], days: Collection[str]) -> None:
+        """Append those of `rows`, which lie on `days`, that the lake lacks, each once.
 
         Earlier files of a day stay. Repeating the call completes a write that stopped halfway.
         """
-        missing = rows.join(self.read(days), list(identity), "left_anti")
+        missing = rows.dropDuplicates(identity).join(self.read(days), identity, "left_anti")
         self._writer(missing).mode("append").save(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:

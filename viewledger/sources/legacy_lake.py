@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewledger.entities import Entity
+from viewledger.functions.dates import stamp_to_date
 from viewledger.functions.paths import file_stamp, folder_month, folder_year
 from viewledger.sources.files import glob
 
@@ -32,3 +34,24 @@ def read_legacy_lake(
             "folder_month": folder_month(path),
         }
     )
+
+
+class LegacyLake:
+    """An old lake as a source for the loads."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+
+    def landed(self, entity: Entity) -> DataFrame:
+        """The rows of an entity's dated files. They arrive by file time, then in file order."""
+        schema = StructType(entity.payload_types)
+        written = F.col("_metadata.file_modification_time")
+        rows = read_legacy_lake(self.spark, f"{self.root}/{entity.name}", schema).select(
+            F.unix_micros(written).alias("arrival_no"),
+            F.col("_metadata.row_index").alias("item_no"),
+            *entity.payload,
+            "export_date",
+            written.alias("landed_at"),
+        )
+        return rows.where(stamp_to_date("export_date").isNotNull())

@@ -67,7 +67,8 @@ def _is_one_object(parsed: Column) -> Column:
 def parse_pages(pages: DataFrame, paths: Mapping[str, DataType] = ONLY_IDS) -> DataFrame:
     """Add `export_date`, `items`, `next_token` and `reason`, which is null for a good page.
 
-    Items hold only the given paths, so a job pays for no field that it does not read.
+    Items hold only the given paths, so a job pays for no field that it does not read, and only
+    the failed pages keep their `body`.
     """
     envelope = StructType().add("error", StringType()).add("nextPageToken", StringType())
     response = StructType(list(envelope)).add("items", ArrayType(_struct_of(paths)))
@@ -82,21 +83,21 @@ def parse_pages(pages: DataFrame, paths: Mapping[str, DataType] = ONLY_IDS) -> D
     is_blank = F.col("body").isNull() | F.col("body").rlike(r"\A[ \t\r\n]*\z")
     refusal = F.when(content["error"].isNotNull(), "api_error")
     refusal = refusal.when(content["items"].isNull(), "no_items")
-    return parsed.withColumns(
+    judged = parsed.withColumns(
         {
             "export_date": date_to_stamp(utc_day("fetched_at")),
             "items": content["items"],
             "next_token": content["nextPageToken"],
             "reason": F.when(is_json, refusal).when(is_blank, "empty").otherwise("malformed"),
         }
-    ).drop("parsed")
+    )
+    return judged.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")).drop("parsed")
 
 
 def parse_for(pages: DataFrame, *entities: Entity) -> DataFrame:
-    """Parse pages for these entities, skipping the other entities' endpoints and all copies."""
+    """Parse the pages for these entities, skipping the endpoints of the other entities."""
     skipped = {entity.endpoint for entity in ENTITIES} - {entity.endpoint for entity in entities}
-    wanted = pages.where(~F.col("endpoint").isin(sorted(skipped)))
-    return parse_pages(wanted.dropDuplicates(["endpoint", "page_id"]), item_paths(entities))
+    return parse_pages(pages.where(~F.col("endpoint").isin(sorted(skipped))), item_paths(entities))
 
 
 def good_pages(parsed: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def _value(field: Field) -> Column:
 def flatten(parsed: DataFrame, entity: Entity, **item_values: str) -> DataFrame:
     """An entity's rows in the good pages: `POSITION`, the payload and `export_date`.
 
-    Each keyword adds a column from a path in the item, which for a reply is its thread.
+    A page that was delivered twice gives its rows twice. Each keyword adds a column from a path
+    in the item, which for a reply is its thread.
     """
     pages = good_pages(parsed).where(F.col("endpoint") == entity.endpoint)
     items = pages.select("page_id", "export_date", F.posexplode("items").alias("item_no", "item"))

@@ -16,7 +16,7 @@ class StoredTable:
 
     A folder counts once Spark has put `_SUCCESS` in it, so a job that stops halfway leaves the
     table as it was, and a frame from `read()` keeps showing the rows it had. Nothing is ever
-    deleted. A table has one writer at a time.
+    deleted. Appends may run side by side; any other write must be the table's only one.
 
     Without a `schema`, the table takes that of the rows written to it or of its files.
     """

@@ -1,6 +1,6 @@
 """The output folder: where each stored table of a deployment lies."""
 
-import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -19,16 +19,13 @@ class Warehouse:
     """Hands out the tables below one root by name.
 
     Without a `root`, a new folder in the shared scratch space is used, which suits trial runs.
-    `namespace` is the catalog database in which SQL clients find the models. By default it is
-    derived from the root, so a trial run never repoints the views of another warehouse.
+    SQL clients find the models in the catalog database that is named after the root folder.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, namespace: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
-        self.namespace = namespace or f"dw_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        self.namespace = re.sub(r"\W", "_", self.root.rpartition("/")[2], flags=re.ASCII)
         self.marks = Marks(spark, f"{self.root}/control/marks")
 
     def lake(self, entity: Entity) -> LakeTable:
@@ -75,10 +72,11 @@ class Warehouse:
         )
 
     def replace_model(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a model, point the view `<namespace>.<name>` at it, and read it back."""
+        """Replace a model and read it back. Once there is a namespace, its view follows."""
         table = self.model(name)
         table.replace(rows)
-        (folder,) = table.folders()
-        view = f"`{self.namespace}`.`{name}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-        return self.spark.table(view)
+        if self.spark.catalog.databaseExists(f"`{self.namespace}`"):
+            (folder,) = table.folders()
+            view = f"`{self.namespace}`.`{name}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+        return table.read()

@@ -8,8 +8,10 @@ from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.casts import utc_time
 from viewledger.functions.dates import utc_hour
 from viewledger.operators import loads
+from viewledger.operators.ranking import keep_last
 from viewledger.plans.ingest import new_rows
 from viewledger.sources.crawl import PAGE_SCHEMA, PAGES, CrawlFolder, landed_schema
+from viewledger.sources.lake import days_of
 from viewledger.sources.marks import Marks
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
@@ -23,13 +25,9 @@ _VERSIONS = (
 _EVENTS = "channel_id string, comment_id string, comment_updated_at string"
 _VOLUME = (
     "channel_id string, window_start timestamp, event_count long, first_event timestamp,"
-    " last_event timestamp, month string"
+    " last_event timestamp"
 )
-
-
-def _distinct_values(rows: DataFrame, period: str) -> list[str]:
-    """The days or months that a batch touches; the calendar bounds their number."""
-    return sorted(value for (value,) in rows.select(period).distinct().collect())
+_HOUR_END = len("yyyy-MM-ddTHH")
 
 
 def stream_new_comments(
@@ -45,14 +43,15 @@ def stream_new_comments(
     table = warehouse.table(STAGING, "comment_versions", StructType.fromDDL(_VERSIONS), "edit_day")
 
     def apply(pages: DataFrame) -> None:
-        new = new_rows(flatten(parse_for(pages, VIDEO_COMMENTS), VIDEO_COMMENTS), VIDEO_COMMENTS, marks)
+        comments = flatten(parse_for(pages, VIDEO_COMMENTS), VIDEO_COMMENTS)
+        new = new_rows(comments, VIDEO_COMMENTS, marks)
         typed = {
             "edit_day": F.substring("comment_updated_at", 1, len("yyyy-MM-dd")),
             "comment_updated_at": utc_time("comment_updated_at"),
         }
         versions = new.withColumns(typed).select(table.schema.names).persist()
         try:
-            days = _distinct_values(versions, "edit_day")
+            days = days_of(versions, "edit_day")
             loads.upsert_in_order(table, versions, VIDEO_COMMENTS.key, ["page_id", "item_no"], days)
         finally:
             versions.unpersist()
@@ -71,36 +70,30 @@ def stream_comment_volume(
 ) -> DataFrame:
     """Count new and edited comments per channel and UTC hour, each version once.
 
-    A batch adds its unseen events to a log, then counts its hours again from that log. Counting
-    afresh, not adding, is what makes a replay harmless.
+    A batch adds its unseen events to a log, counts its hours again from that log, and appends
+    those counts. An hour's count can only grow, so its greatest stored one is the current one;
+    no stored row is rewritten, and a replay is harmless.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     log = warehouse.table(STAGING, "comment_events", StructType.fromDDL(_EVENTS))
-    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME), "month")
+    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME))
+    window = ["channel_id", "window_start"]
+    edited, time = F.col("comment_updated_at"), utc_time("comment_updated_at")
+    hour = utc_hour(time).alias("window_start")
 
     def apply(batch: DataFrame) -> None:
-        edited = F.col("comment_updated_at")
-        month = edited.substr(1, len("yyyy-MM"))
-        months, first, last = batch.agg(F.collect_set(month), F.min(edited), F.max(edited)).first()
-        if not months:
+        first, last = batch.agg(F.min(edited), F.max(edited)).first()
+        if first is None:
             return
+        # Times sort as text, so this range skips the log's files outside the batch's hours.
+        in_hours = edited.between(first[:_HOUR_END], f"{last[:_HOUR_END]}:60")
         events = batch.select(log.schema.names).distinct()
-        loads.append_missing(log, events, events.columns, within=edited.between(first, last))
+        loads.append_missing(log, events, events.columns, within=in_hours)
 
-        # Times sort as text, so this skips the files that end before the batch's first hour.
-        recent = log.read().where(edited >= first[: len("yyyy-MM-ddTHH")])
-        time = utc_time("comment_updated_at")
-        hours = recent.where(month.isin(months)).groupBy(
-            "channel_id", utc_hour(time).alias("window_start"), month.alias("month")
-        )
-        counts = hours.agg(
-            F.count("*").alias("event_count"),
-            F.min(time).alias("first_event"),
-            F.max(time).alias("last_event"),
-        )
-        earlier = F.col("window_start") < utc_hour(F.lit(first).cast("timestamp"))
-        volume.replace_partitions(volume.read(months).where(earlier).unionByName(counts))
+        hours = log.read().where(in_hours).groupBy("channel_id", hour)
+        counts = hours.agg(F.count("*"), F.min(time), F.max(time)).toDF(*volume.schema.names)
+        volume.append(counts.join(batch.select("channel_id", hour).distinct(), window))
 
     path = CrawlFolder(spark, data_dir).path(VIDEO_COMMENTS.name)
     drain(warehouse, "comment_volume", path, landed_schema(VIDEO_COMMENTS), apply)
-    return volume.read().drop("month")
+    return keep_last(volume.read(), window, ["event_count"])

@@ -14,7 +14,11 @@ MAX_FILES_PER_BATCH = 20_000
 
 
 def drain(
-    warehouse: Warehouse, job: str, path: str, schema: StructType, apply: Callable[[DataFrame], None]
+    warehouse: Warehouse,
+    job: str,
+    path: str,
+    schema: StructType,
+    apply: Callable[[DataFrame], None],
 ) -> None:
     """Stream the Parquet table at `path` through `apply`, and return when it has caught up.
 

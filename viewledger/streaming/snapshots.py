@@ -13,7 +13,7 @@ from viewledger.operators.history import versions_of_snapshots
 from viewledger.operators.ranking import keep_last, top_n
 from viewledger.plans.measures import CHANNEL_GROWTH
 from viewledger.sources.crawl import CrawlFolder, landed_schema
-from viewledger.sources.lake import crawl_days
+from viewledger.sources.lake import days_of
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
 from viewledger.streaming.runner import drain
 
@@ -41,7 +41,7 @@ def stream_lake_to_staging(
     def apply(batch: DataFrame) -> None:
         staged = loads.as_staged(batch, [*VIDEO_DETAILS.payload, "export_date"], "arrival_no")
         newest_first = [F.desc("arrival_no")]
-        loads.upsert_in_order(table, staged, VIDEO_DETAILS.key, newest_first, crawl_days(batch))
+        loads.upsert_in_order(table, staged, VIDEO_DETAILS.key, newest_first, days_of(batch))
 
     path = CrawlFolder(spark, data_dir).path(VIDEO_DETAILS.name)
     drain(warehouse, "video_snapshots", path, landed_schema(VIDEO_DETAILS), apply)
@@ -99,13 +99,15 @@ def stream_playlist_history(
     titles are therefore stored too, and each batch rebuilds the playlists that it touches.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    titles = warehouse.table(STAGING, "playlist_titles", StructType.fromDDL(_TITLE_SNAPSHOTS), "export_date")
+    titles = warehouse.table(
+        STAGING, "playlist_titles", StructType.fromDDL(_TITLE_SNAPSHOTS), "export_date"
+    )
     history = warehouse.table(STAGING, "playlist_versions", StructType.fromDDL(_TITLE_HISTORY))
 
     def apply(batch: DataFrame) -> None:
         rows = batch.select(titles.schema.names)
         key = ["playlist_id", "export_date"]
-        loads.upsert_in_order(titles, rows, key, [F.desc("arrival_no")], crawl_days(rows))
+        loads.upsert_in_order(titles, rows, key, [F.desc("arrival_no")], days_of(rows))
         touched = rows.select("playlist_id").distinct()
         days = titles.read().join(touched, "playlist_id", "left_semi")
         snapshots = days.withColumn("start_date", stamp_to_date("export_date"))
