@@ -36,9 +36,22 @@ def test_the_forecast_beats_the_best_constant_on_the_held_out_week(spark, large_
     assert_rows(warehouse.model("forecast_error").read(), [(len(actual), float(error))])
 
 
-def test_the_forecast_covers_odd_videos(spark, odd_crawl):
-    forecast = forecast_video_views(spark, odd_crawl)
-    assert_rows(forecast.drop("predicted_gain"), run_sql(odd_crawl, HELD_OUT_GAINS)[1])
+def test_the_forecast_covers_odd_videos(spark, tmp_path):
+    # Made-up counters that jump, fall and go missing, and publish times that make no sense.
+    rng = random.Random(7)
+    rows = [
+        landed(
+            f"202501{rng.randint(1, 20):02}",
+            video_id=f"v{rng.randrange(40)}",
+            video_view_count=rng.choice(["0", "5", "900", "9" * 18, "N/A", None]),
+            published_at=rng.choice(["2024-01-01T00:00:00Z", "2030-01-01T00:00:00Z", "", None]),
+        )
+        for _ in range(2000)
+    ]
+    crawl = write_crawl(tmp_path, video_details=rows + rows[:100])
+    forecast, (_, expected) = forecast_video_views(spark, crawl), run_sql(crawl, HELD_OUT_GAINS)
+    assert expected
+    assert_rows(forecast.drop("predicted_gain"), expected)
     assert all(0 <= predicted < np.inf for *_, predicted in rows_of(forecast))
 
 

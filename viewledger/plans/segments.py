@@ -49,8 +49,9 @@ def _cluster(videos: DataFrame, segments: int) -> DataFrame:
     # Seeding draws by position, so the layout is made to depend on the data and not the cluster.
     laid_out = points.repartition(math.ceil(count / _POINTS_PER_TASK), "video_id")
     training = laid_out.sortWithinPartitions("video_id").select("features")
-    attempts = [partial(KMeans(k=segments, seed=seed, tol=0.01).fit, training) for seed in _SEEDS]
-    fits = run_concurrently(videos.sparkSession, attempts)
+    # The default solver fails on fewer distinct points than segments; the row solver does not.
+    starts = [KMeans(k=segments, seed=seed, tol=0.01, solver="row") for seed in _SEEDS]
+    fits = run_concurrently(videos.sparkSession, [partial(start.fit, training) for start in starts])
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]
