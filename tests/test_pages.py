@@ -3,7 +3,7 @@
 from tests.support import assert_rows, page, write_crawl
 from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.pages import flatten, parse_for, parse_pages
+from viewledger.sources.pages import failed_pages, flatten, parse_for, parse_pages
 
 REASONS = {
     '{"items": []}': None,
@@ -35,7 +35,10 @@ def read_pages(spark, folder, pages):
 
 def test_every_page_is_good_or_has_one_reason(spark, tmp_path):
     pages = read_pages(spark, tmp_path, [page(n, "videos", body) for n, body in enumerate(REASONS)])
-    assert_rows(parse_pages(pages).select("body", "reason"), REASONS.items())
+    parsed = parse_pages(pages)
+    assert_rows(parsed.select("page_id", "reason"), enumerate(REASONS.values()))
+    failures = [(body, reason) for body, reason in REASONS.items() if reason]
+    assert_rows(failed_pages(parsed).select("body", "reason"), failures)
 
 
 def test_absent_fields_are_null_or_their_default(spark, tmp_path):

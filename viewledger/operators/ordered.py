@@ -50,7 +50,7 @@ def over_groups(
         result[name] = F.col(name) + F.sum(value).over(in_block)
     for name, value in (total or {}).items():
         summary[name] = F.sum(value)
-        carried[name] = F.sum(name).over(Window.partitionBy(*group))
+        carried[name] = F.sum(name).over(Window.partitionBy("_block.group"))
     for neighbours, edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
         for name, value in (neighbours or {}).items():
             summary[name] = edge(value, "_place")
