@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.entities import ENTITIES
 from viewledger.sources.crawl import LISTING_SCHEMA, PAGE_SCHEMA, landed_schema
+from viewledger.sources.files import literal_rows
 from viewledger.sources.marks import MARK_SCHEMA
 
 SCHEMAS = {
@@ -60,9 +61,7 @@ def write_crawl(folder, **tables):
 
 def frame(spark, schema, rows):
     """A DataFrame from tuples."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return literal_rows(spark, StructType.fromDDL(schema), rows)
 
 
 def _plain(value):

@@ -6,16 +6,17 @@ from itertools import pairwise
 import pytest
 
 from tests.support import assert_rows, landed, rows_of, run_sql, write_crawl
-from viewledger.plans import dashboard, dashboard_sql, growth
-from viewledger.plans.measures import MEASURES
-from viewledger.plans.slices import REPORT, Page, dashboard_slices, evaluate
-from viewledger.plans.staging import open_staging
-from viewledger.plans.star import CURRENT_STAR, store_models
+from viewledger.plans.dashboard import charts, growth
+from viewledger.plans.dashboard.cards import latest_counters
+from viewledger.plans.dashboard.cards_sql import LATEST_COUNTERS
+from viewledger.plans.dashboard.measures import MEASURES
+from viewledger.plans.dashboard.slices import REPORT, Page, dashboard_slices, evaluate
+from viewledger.plans.star.build import open_star
 from viewledger.sources.warehouse import Warehouse
 
 
 def star_of(spark, crawl):
-    return store_models(open_staging(spark, crawl), Warehouse(spark), CURRENT_STAR)
+    return open_star(crawl, Warehouse(spark))
 
 
 @pytest.fixture(scope="module")
@@ -49,14 +50,14 @@ def one_channel(tmp_path_factory):
 
 
 def test_the_cards_do_not_carry_older_values_forward(spark, one_channel):
-    cards = dashboard.latest_counters(spark, one_channel).drop("last_date")
+    cards = latest_counters(spark, one_channel).drop("last_date")
     assert_rows(cards, [(101, 3, 1900, 93, 11)])
 
 
 def test_views_per_video_share_their_first_and_last_date(spark, one_channel):
-    assert_rows(dashboard.view_per_video(spark, one_channel), [(900, 4, 225.0)])
+    assert_rows(charts.view_per_video(spark, one_channel), [(900, 4, 225.0)])
     groups = [("1. <=5m", 120, 1, 120.0), ("2. 5m-15m", 780, 2, 390.0), ("5. >60m", None, 1, None)]
-    assert_rows(dashboard.view_per_video_by_duration(spark, one_channel), groups)
+    assert_rows(charts.view_per_video_by_duration(spark, one_channel), groups)
 
 
 def test_growth_spans_gaps_and_keeps_drops(spark, one_channel):
@@ -156,5 +157,5 @@ def test_the_report_serves_all_its_pages(spark, odd_crawl, odd_star):
         cells = report.where(report.page == name)
         shown = cells.select(*page.axes, "first_date", "last_date", *MEASURES)
         assert_rows(shown, cell_by_cell(odd_star, page))
-    columns, cards = run_sql(odd_crawl, dashboard_sql.LATEST_COUNTERS)
+    columns, cards = run_sql(odd_crawl, LATEST_COUNTERS)
     assert rows_of(report.where("page = 'cards'").select(columns)) == cards

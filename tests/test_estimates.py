@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support import assert_rows, landed, rows_of, run_sql, write_crawl
-from viewledger.plans import estimates
+from viewledger.plans.reports import estimates
 from viewledger.plans.shared_sql import DURATION_GROUP, VIDEO_FACTS
 
 

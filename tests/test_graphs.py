@@ -7,13 +7,17 @@ from itertools import pairwise
 import pytest
 
 from tests.support import assert_rows, frame, rows_of
-from viewledger.operators import graphs, joins
+from viewledger.operators import joins
+from viewledger.operators.graphs import pagerank, sizing
+from viewledger.operators.graphs.components import connected_components
+from viewledger.operators.graphs.paths import fewest_steps
 
 
 @pytest.fixture(params=["one task", "split"], autouse=True)
 def layout(request, monkeypatch):
     if request.param == "split":
-        monkeypatch.setattr(graphs, "ROWS_PER_TASK", 100)
+        monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+        monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 100)
         monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
 
 
@@ -37,7 +41,7 @@ def test_components_of_a_chain_a_star_and_a_random_graph(spark):
     rows = frame(spark, "a string, b string", [*both_ways, ("loop", "loop"), ("half", None)])
 
     components = defaultdict(list)
-    for node, label in rows_of(graphs.connected_components(rows)):
+    for node, label in rows_of(connected_components(rows)):
         components[label].append(node)
     assert sum(map(len, components.values())) == len({a for a, _ in both_ways})
     for label, nodes in components.items():
@@ -63,7 +67,7 @@ def test_fewest_steps_through_chains_branches_and_cycles(spark):
         if steps
     ]
     rows = frame(spark, "shape string, parent int, node int", links)
-    assert_rows(graphs.fewest_steps(rows, ["shape"]), expected)
+    assert_rows(fewest_steps(rows, ["shape"]), expected)
 
 
 def test_page_rank_equals_the_power_iteration(spark):
@@ -79,5 +83,5 @@ def test_page_rank_equals_the_power_iteration(spark):
             updated[target] += 0.85 * scores[source] / outgoing[source]
         scores = updated
 
-    ranks = graphs.page_rank(frame(spark, "source int, target int", [*edges, *edges]), 6, 0.85)
+    ranks = pagerank.page_rank(frame(spark, "source int, target int", [*edges, *edges]), 6, 0.85)
     assert_rows(ranks, [(node, incoming[node], score) for node, score in scores.items()])

@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows, landed, rows_of, run_sql, write_crawl
-from viewledger.plans.forecast import forecast_video_views
-from viewledger.plans.segments import segment_videos
+from viewledger.plans.learning.forecast import forecast_video_views
+from viewledger.plans.learning.segments import segment_videos
+from viewledger.plans.learning.topics import comment_topics
 from viewledger.plans.shared_sql import LAST_VIDEO_FACTS, VIDEO_FACTS
-from viewledger.plans.topics import comment_topics
 
 HELD_OUT_GAINS = f"""
 WITH facts AS (SELECT *, max(d_date) OVER () - 7 AS cutoff FROM {VIDEO_FACTS})

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_rows, frame, landed, rows_of, utc, write_crawl
 from viewledger.entities import ALL_VIDEOS, VIDEO_DETAILS
 from viewledger.operators import loads
-from viewledger.plans.incremental import history_table, load_table
+from viewledger.plans.staging.incremental import load_table
 from viewledger.sources.crawl import CrawlFolder
 
 PAIRS = "key string, value long"
@@ -94,18 +94,28 @@ def retitled(spark, tmp_path):
 def test_any_table_loads_in_any_mode(retitled, warehouse, mode, titles):
     batch = load_table(retitled, warehouse, "all_videos", ["video_id"], mode)
     assert (batch.row_count, batch.rejected_count) == (3, 1)
-    assert_rows(warehouse.staging(ALL_VIDEOS).read().select("video_title"), zip(titles))
-    rejected = warehouse.table("quarantine", "all_videos").read()
+    assert_rows(warehouse.staging(batch.entity).read().select("video_title"), zip(titles))
+    rejected = warehouse.table("quarantine", batch.entity.staging_name).read()
     assert_rows(rejected.select("reason"), [("null_key",)])
 
 
 def test_history_mode_versions_the_payload(retitled, warehouse):
-    load_table(retitled, warehouse, "all_videos", ["video_id"], "history")
-    versions = history_table(warehouse, ALL_VIDEOS).read().select("video_title", "end_date")
+    batch = load_table(retitled, warehouse, "all_videos", ["video_id"], "history")
+    versions = warehouse.staging(batch.entity).read().select("video_title", "end_date")
     assert_rows(versions, [("old", date(2025, 1, 2)), ("new", None)])
 
 
-def test_an_unknown_mode_fails_and_moves_no_mark(retitled, warehouse):
+def test_a_load_in_another_mode_leaves_the_regular_table_and_mark_alone(retitled, warehouse):
+    for rows_read in (3, 0):
+        for mode in ("snapshot", "overwrite"):
+            batch = load_table(retitled, warehouse, "all_videos", ["video_id"], mode)
+            assert batch.row_count == rows_read
+    assert_rows(warehouse.staging(ALL_VIDEOS).read().select("video_title"), [("new",)])
+
+
+def test_an_unknown_mode_or_key_fails_and_moves_no_mark(retitled, warehouse):
     with pytest.raises(ValueError, match="upsert"):
         load_table(retitled, warehouse, "all_videos", ["video_id"], "upsert")
+    with pytest.raises(ValueError, match="clip_id"):
+        load_table(retitled, warehouse, "all_videos", ["clip_id"], "append")
     assert warehouse.marks.current() == {}

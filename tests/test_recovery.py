@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, page, rows_of, sql_of, utc, write_crawl
 from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS
-from viewledger.plans import dashboard, incremental, ingest, star, strategies
-from viewledger.plans.quarantine import page_quarantine
+from viewledger.plans.lake.quarantine import page_quarantine
 from viewledger.plans.refresh import refresh_warehouse
+from viewledger.plans.staging import checkpoints, histories, incremental, ingest, strategies
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
 from viewledger.sources.tables import StoredTable
@@ -23,7 +23,7 @@ def stop(*_):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(LakeTable, "add"), (StoredTable, "_write"), (Marks, "advance")]
+    ("owner", "step"), [(LakeTable, "append"), (StoredTable, "_write"), (Marks, "advance")]
 )
 @pytest.mark.parametrize(
     ("job", "entity"),
@@ -77,9 +77,9 @@ def test_a_second_incremental_load_reads_nothing(spark, odd_crawl, warehouse):
 
 
 def test_marks_that_were_advanced_do_not_move_again(spark, odd_crawl, warehouse):
-    first = incremental.checkpoint_advance(spark, odd_crawl, warehouse.root)
+    first = checkpoints.checkpoint_advance(spark, odd_crawl, warehouse.root)
     expected = rows_of(first.selectExpr("table_name", "last_updated AS old", "last_updated", "0"))
-    assert_rows(incremental.checkpoint_advance(spark, odd_crawl, warehouse.root), expected)
+    assert_rows(checkpoints.checkpoint_advance(spark, odd_crawl, warehouse.root), expected)
 
 
 @pytest.mark.parametrize(
@@ -89,15 +89,9 @@ def test_marks_that_were_advanced_do_not_move_again(spark, odd_crawl, warehouse)
         strategies.load_scd1,
         strategies.load_snapshot,
         strategies.load_snapshot_latest,
-        strategies.scd2_merge,
+        histories.scd2_merge,
     ],
 )
 def test_loading_a_batch_twice_leaves_the_same_values(spark, odd_crawl, warehouse, job):
     first = rows_of(job(spark, odd_crawl, warehouse.root).drop("load_action"))
     assert_rows(job(spark, odd_crawl, warehouse.root).drop("load_action"), first)
-
-
-def test_reports_read_a_warehouse_as_they_read_a_crawl_folder(spark, odd_crawl, warehouse):
-    star.build_star_schema(spark, odd_crawl, warehouse.root)
-    for report in (dashboard.view_per_video_by_duration, dashboard.latest_counters, star.join_star):
-        assert_matches_sql(report(spark, warehouse.root), odd_crawl, sql_of(report))

@@ -1,4 +1,4 @@
-"""Stored tables, marks, the lake in both layouts, the scratch space and the SQL sink."""
+"""Stored tables, marks, the lake in both layouts, and the scratch space."""
 
 import os
 from pathlib import Path
@@ -7,15 +7,13 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, frame, landed, rows_of, utc, write_crawl
+from tests.support import assert_rows, frame, landed, utc, write_crawl
 from viewledger.entities import PLAYLIST
-from viewledger.operators.loads import as_staged
-from viewledger.plans.incremental import catch_up
-from viewledger.plans.lake import lake_write_daily
-from viewledger.sources.database import Database
+from viewledger.plans.lake.extracts import lake_write_daily
+from viewledger.plans.lake.landing import land_rows
+from viewledger.plans.staging.incremental import catch_up
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.legacy_lake import LegacyLake, read_legacy_lake
 from viewledger.sources.scratch import scratch_folder
@@ -82,11 +80,12 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
 
 
 def test_the_lake_adds_only_rows_that_it_lacks(spark, tmp_path):
-    lake = LakeTable(spark, str(tmp_path / "lake"), StructType.fromDDL(DAILY))
+    schema, day = "arrival_no long, export_date string", "20250102"
+    lake = LakeTable(spark, str(tmp_path / "lake"), StructType.fromDDL(schema))
     assert_rows(lake.read(), [])
-    for ids in ("aa", "abb"):
-        lake.add(frame(spark, DAILY, [(id_, "20250102") for id_ in ids]), ["id"], ["20250102"])
-    assert_rows(lake.read(), [("a", "20250102"), ("b", "20250102")])
+    for arrivals in ([1, 1], [1, 2, 2]):
+        land_rows(lake, frame(spark, schema, [(arrival, day) for arrival in arrivals]), [day])
+    assert_rows(lake.read(), [(1, day), (2, day)])
     files = list(tmp_path.glob("lake/year=2025/month=01/day=02/*.parquet"))
     assert [pq.read_metadata(f).row_group(0).column(0).compression for f in files] == ["SNAPPY"] * 2
 
@@ -139,13 +138,3 @@ def test_an_old_lake_is_loaded_again_where_a_file_was_replaced(spark, tmp_path,
         staged = warehouse.staging(PLAYLIST).read()
         assert_rows(staged.select("playlist_title", "export_date"), [(titles[-1], "20240105")])
     assert catch_up(lake, warehouse, [PLAYLIST])[0].row_count == 0
-
-
-def test_text_comes_back_from_a_database_unchanged(spark):
-    texts = [None, "", "trailing  ", "é😀\n'quoted'", "long " * 20_000]
-    staged = as_staged(frame(spark, "text string", [(text,) for text in texts]), ["text"])
-    database = Database.embedded()
-    for _ in range(2):
-        database.replace("texts", staged.where(F.col("text").isNull()))
-        database.append("texts", staged.where(F.col("text").isNotNull()))
-    assert_rows(database.read(spark, "texts"), rows_of(staged))

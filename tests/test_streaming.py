@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import SCHEMAS, assert_matches_sql, sql_of, utc, write_table
+from tests.support import SCHEMAS, assert_matches_sql, assert_rows, landed, sql_of, utc, write_table
+from viewledger.entities import PLAYLIST
+from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.marks import Marks
 from viewledger.streaming import comments, pages, snapshots
-from viewledger.streaming.runner import drain
+from viewledger.streaming.runner import StreamRun
 
 INPUTS = {
     snapshots.stream_lake_to_staging: "video_details",
@@ -22,14 +24,14 @@ INPUTS = {
 }
 
 
-def drain_and_stop(warehouse, job, path, schema, apply):
+def drain_and_stop(run, stream, apply, drain=StreamRun.drain):
     """Stop after the first batch is written but before the checkpoint knows it."""
 
-    def apply_and_stop(batch):
-        apply(batch)
+    def apply_and_stop(batch, batch_no):
+        apply(batch, batch_no)
         raise RuntimeError("stopped on purpose")
 
-    drain(warehouse, job, path, schema, apply_and_stop)
+    drain(run, stream, apply_and_stop)
 
 
 @pytest.mark.parametrize("job", INPUTS)
@@ -44,7 +46,7 @@ def test_a_restarted_stream_of_shuffled_rows_equals_one_batch(
 
     write_table(f"{crawl}/{name}.parquet/first.parquet", name, rows[::2])
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(f"{job.__module__}.drain", drain_and_stop)
+        patch.setattr(StreamRun, "drain", drain_and_stop)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             job(spark, crawl, warehouse.root)
 
@@ -52,12 +54,36 @@ def test_a_restarted_stream_of_shuffled_rows_equals_one_batch(
     assert_matches_sql(job(spark, crawl, warehouse.root), odd_crawl, sql_of(job))
 
 
-def test_one_file_is_streamed_in_several_batches_and_only_once(odd_crawl, warehouse):
-    sizes, path, schema = [], f"{odd_crawl}/playlist.parquet", SCHEMAS["playlist"]
+def test_one_file_is_streamed_in_several_batches_and_only_once(spark, odd_crawl, warehouse):
+    sizes = []
     for _ in range(2):
-        drain(warehouse, "sizes", path, schema, lambda rows: sizes.append(rows.count()))
+        run = StreamRun(CrawlFolder(spark, odd_crawl), warehouse, "sizes")
+        run.drain(run.landed(PLAYLIST), lambda rows, _: sizes.append(rows.count()))
     assert len(sizes) > 1
-    assert sum(sizes) == pq.read_metadata(path).num_rows
+    assert sum(sizes) == pq.read_metadata(f"{odd_crawl}/playlist.parquet").num_rows
+
+
+def test_late_days_split_and_join_the_versions_of_a_title(spark, tmp_path, warehouse):
+    deliveries = [
+        ({1: "A", 3: "A", 5: "B"}, [(1, "A", 4), (5, "B", None)]),
+        ({2: None}, [(1, "A", 1), (2, None, 2), (3, "A", 4), (5, "B", None)]),
+        ({2: "A", 4: "B"}, [(1, "A", 3), (4, "B", None)]),
+    ]
+    for n, (titles, versions) in enumerate(deliveries):
+        rows = [landed(f"2025010{d}", playlist_id="p", playlist_title=t) for d, t in titles.items()]
+        write_table(tmp_path / f"playlist.parquet/{n}.parquet", "playlist", rows)
+        history = snapshots.stream_playlist_history(spark, str(tmp_path), warehouse.root)
+        spans = history.selectExpr("day(start_date)", "playlist_title", "day(end_date)")
+        assert_rows(spans, versions)
+
+
+def test_a_stream_that_starts_on_an_empty_folder_sees_later_files(spark, tmp_path, warehouse):
+    (tmp_path / "channel_overview.parquet").mkdir()
+    assert_rows(snapshots.stream_channel_growth(spark, str(tmp_path), warehouse.root), [])
+    rows = [landed("20250101", channel_id="c", view_count="7")]
+    write_table(tmp_path / "channel_overview.parquet/first.parquet", "channel_overview", rows)
+    growth = snapshots.stream_channel_growth(spark, str(tmp_path), warehouse.root)
+    assert_rows(growth.select("channel_id", "view_count"), [("c", 7)])
 
 
 def test_the_newest_streamed_edit_becomes_the_next_mark(spark, odd_crawl, warehouse):

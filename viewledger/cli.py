@@ -10,15 +10,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from viewledger.entities import ENTITY_BY_NAME, LoadMode
-from viewledger.jobs import all_jobs, stores_tables
-from viewledger.plans.incremental import load_table
-from viewledger.plans.slices import Page, evaluate
-from viewledger.plans.star import CURRENT_STAR
+from viewledger.jobs import all_jobs, settings_of, stores_tables
+from viewledger.plans.dashboard.slices import Page, evaluate
+from viewledger.plans.staging.exchange import export_tables, import_staging
+from viewledger.plans.staging.incremental import load_table
+from viewledger.plans.star.build import STAR_TABLES, read_star
 from viewledger.session import build_session
-from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.database import Database
 from viewledger.sources.legacy_lake import LegacyLake
-from viewledger.sources.warehouse import Warehouse
+from viewledger.sources.warehouse import Warehouse, open_lake
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -28,81 +28,126 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=40)
 
 
-def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
+def _database(options: argparse.Namespace) -> Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(options.url, properties, options.connections)
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """Read `NAME=VALUE`, where the value is a number, `true` or `false`."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not like n=20 or strict=true") from None
+
+
+def _list(options: argparse.Namespace) -> None:
+    jobs = all_jobs()
+    if options.job:
+        print(inspect.getdoc(jobs[options.job]))
+        for name, default in settings_of(jobs[options.job]).items():
+            print(f"\n--set {name}={json.dumps(default)}")
+    else:
+        for name, job in jobs.items():
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
+    job, arguments = all_jobs()[options.job], dict(options.settings)
+    if unknown := arguments.keys() - settings_of(job).keys():
+        raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}.")
     if options.warehouse and not stores_tables(job):
         raise SystemExit(f"{options.job} stores nothing. To read a warehouse, pass it as --data.")
-    target = {"warehouse_dir": options.warehouse} if options.warehouse else {}
-    _deliver(job(build_session(), options.data, **target), options)
+    if options.warehouse:
+        arguments["warehouse_dir"] = options.warehouse
+    _deliver(job(build_session(), options.data, **arguments), options)
 
 
 def _load(options: argparse.Namespace) -> None:
-    spark = build_session()
-    entity = ENTITY_BY_NAME[options.table]
+    warehouse, entity = _warehouse(options), ENTITY_BY_NAME[options.table]
     mode = options.mode or entity.mode
     key = options.key or (entity.key if mode == entity.mode else [entity.id])
-    lake = (LegacyLake if options.old_layout else CrawlFolder)(spark, options.data)
-    batch = load_table(lake, Warehouse(spark, options.warehouse), entity.name, key, mode)
-    print(f"{entity.name}: {batch.row_count} rows read, {batch.rejected_count} rejected")
+    lake = (LegacyLake if options.old_layout else open_lake)(warehouse.spark, options.data)
+    batch = load_table(lake, warehouse, entity.name, key, mode)
+    print(f"{batch.entity.staging_name}: {batch.row_count} read, {batch.rejected_count} rejected")
 
 
 def _slice(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    star = {name: warehouse.model(name).read() for name in CURRENT_STAR}
     page = Page(options.axes, options.channels, options.dates, options.videos)
-    _deliver(evaluate(star, page), options)
+    _deliver(evaluate(read_star(_warehouse(options)), page), options)
 
 
 def _export(options: argparse.Namespace) -> None:
-    table = Warehouse(build_session(), options.warehouse).staging(ENTITY_BY_NAME[options.table])
-    if not table.exists():
-        raise SystemExit(f"Nothing has been loaded into {table.path}.")
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    Database(options.url, properties).replace(options.table, table.read())
+    counts = export_tables(_warehouse(options), _database(options), options.tables or STAR_TABLES)
+    for name, count in counts.items():
+        print(f"{name}: {count} rows")
+
+
+def _import(options: argparse.Namespace) -> None:
+    entities = [ENTITY_BY_NAME[name] for name in options.tables]
+    import_staging(_database(options), _warehouse(options), entities)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in _warehouse(options).superseded_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viewledger", description="Video channel analytics.")
-    commands = parser.add_subparsers(required=True)
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the result as Parquet; default: print it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--url", required=True, help="JDBC address")
+    database.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
+    database.add_argument("--connections", type=int, default=8, help="how many to open at once")
 
-    commands.add_parser("list", help="list the jobs and reports").set_defaults(command=_list)
+    parser = argparse.ArgumentParser(prog="viewledger", description="Video channel analytics.")
+    commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[result], help="run a job or report")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that `list` shows")
+    def command(name, action, summary, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(command=action)
+        return added
+
+    jobs = all_jobs()
+    listing = command("list", _list, "list the jobs and reports, or describe one")
+    listing.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
+
+    run = command("run", _run, "run a job or report", result)
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name that `list` shows")
     run.add_argument("--data", required=True, help="crawl folder or, for most reports, a warehouse")
     run.add_argument("--warehouse", help="folder of the stored tables; default: a scratch folder")
-    run.set_defaults(command=_run)
+    run.add_argument(
+        "--set", dest="settings", type=_setting, nargs="+", default=[], metavar="NAME=VALUE"
+    )
 
-    load = commands.add_parser("load", help="catch one staging table up with the lake")
+    load = command("load", _load, "catch one staging table up with a lake", stored)
     load.add_argument("table", choices=ENTITY_BY_NAME)
-    load.add_argument("--data", required=True, help="crawl folder, or root of an old lake")
+    load.add_argument("--data", required=True, help="crawl folder, warehouse or old lake")
     load.add_argument("--old-layout", action="store_true", help="--data has one file per day")
-    load.add_argument("--warehouse", required=True)
     load.add_argument("--key", nargs="+", help="default: the table's own key")
     load.add_argument("--mode", type=LoadMode, choices=LoadMode, help="default: the table's own")
-    load.set_defaults(command=_load)
 
-    chart = commands.add_parser("slice", parents=[result], help="compute the dashboard's measures")
-    chart.add_argument("--warehouse", required=True)
+    chart = command("slice", _slice, "compute the dashboard's measures", stored, result)
     chart.add_argument("--axes", nargs="*", default=[], help="dimension columns to group by")
     for dimension in ("channels", "dates", "videos"):
         chart.add_argument(f"--{dimension}", help=f"SQL condition that selects {dimension}")
-    chart.set_defaults(command=_slice)
-
-    export = commands.add_parser("export", help="replace a database table by a staging table")
-    export.add_argument("table", choices=ENTITY_BY_NAME)
-    export.add_argument("--warehouse", required=True)
-    export.add_argument("--url", required=True, help="JDBC address")
-    export.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
-    export.set_defaults(command=_export)
+
+    export = command("export", _export, "copy stored tables to a database", stored, database)
+    export.add_argument("tables", nargs="*", help="staging tables or models; default: the star")
+
+    adopt = command("import", _import, "take staging tables over from a database", stored, database)
+    adopt.add_argument("tables", nargs="+", choices=ENTITY_BY_NAME)
+
+    command("superseded", _superseded, "list the old table versions that may be expired", stored)
     return parser
 
 

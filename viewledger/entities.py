@@ -4,7 +4,8 @@ Response schemas, flattening, lake schemas, row hashes and key checks are all de
 declarations, so a new column is added here and nowhere else.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from enum import Enum, StrEnum, auto
 
 from pyspark.sql.types import DataType, LongType, StringType, StructField
@@ -55,6 +56,7 @@ class Entity:
 
     `updated_at` names the edit time of the tables that are crawled as deltas. `nested_in` is the
     path of the array that holds the rows, where they are embedded in another table's items.
+    `variant` names the staging table of a load under another mode or key; see `loaded_as`.
     """
 
     name: str
@@ -64,24 +66,54 @@ class Entity:
     fields: tuple[Field, ...]
     updated_at: str | None = None
     nested_in: str | None = None
+    variant: str | None = None
 
     @property
     def id(self) -> str:
+        """The column that names the crawled channel, video, playlist or post."""
         return self.fields[0].name
 
     @property
     def payload(self) -> list[str]:
+        """The columns that come from a response item."""
         return [field.name for field in self.fields]
 
     @property
     def payload_types(self) -> list[StructField]:
+        """The payload as the lake stores it."""
         return [StructField(field.name, field.lake_type) for field in self.fields]
 
+    @property
+    def staged_columns(self) -> list[str]:
+        """The columns that staging keeps as text, and that `row_hash` covers."""
+        return [*self.payload, "export_date"]
+
+    @property
+    def staging_name(self) -> str:
+        """The name of the staging table, which is also that of its mark on landing times."""
+        return self.variant or self.name
+
     @property
     def row_mark(self) -> str:
-        """The name of the mark on edit times; the mark on landing times has the table's name."""
+        """The name of the mark on edit times."""
         return f"{self.name}_rows"
 
+    def loaded_as(self, mode: str, key: Sequence[str]) -> "Entity":
+        """The same rows under another load mode or key. A snapshot's key gains `export_date`.
+
+        Such a load gets a staging table and a mark of its own. Sharing the regular table would
+        break the models that rely on its key, and sharing its mark would hide rows from one of
+        the two loads. Raises `ValueError` for an unknown mode or column.
+        """
+        mode = LoadMode(mode)
+        if not key or not set(key) <= set(self.staged_columns):
+            raise ValueError(f"The key {list(key)} is not made of {self.staged_columns}.")
+        ids = [column for column in key if column != "export_date"]
+        key = (*ids, "export_date") if mode is LoadMode.SNAPSHOT else tuple(key)
+        if (mode, key) == (self.mode, self.key):
+            return self
+        return replace(self, mode=mode, key=key, variant=f"{self.name}_{mode}_by_{'_'.join(key)}")
+
 
 NOT_AVAILABLE = "N/A"
 

@@ -23,7 +23,7 @@ def all_jobs() -> dict[str, Job]:
     modules = [
         import_module(module.name)
         for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
     return {
         name: function
@@ -36,3 +36,9 @@ def all_jobs() -> dict[str, Job]:
 def stores_tables(job: Job) -> bool:
     """Whether a job writes to a warehouse folder."""
     return "warehouse_dir" in inspect.signature(job).parameters
+
+
+def settings_of(job: Job) -> dict[str, int]:
+    """The numbers and switches that a job takes, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, int)}

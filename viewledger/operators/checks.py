@@ -40,11 +40,12 @@ def key_violations(rows: DataFrame, key: Sequence[str], payload: Sequence[str])
     keys = variants.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_payloads")
     )
-    problem = F.when(has_null(key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
-    return keys.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    problem = F.when(_has_null(key), "null_key").when(F.col("row_count") > 1, "duplicate_key")
+    judged = keys.select(*key, problem.alias("problem"), "row_count", "distinct_payloads")
+    return judged.dropna(subset="problem")
 
 
-def has_null(columns: Sequence[str]) -> Column:
+def _has_null(columns: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 

@@ -1,0 +1,39 @@
+"""Fitting a pass of an iterative job to the number of rows that it has."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from viewledger.operators.joins import salted_join
+
+ROWS_PER_TASK = 25_000
+
+
+@dataclass(frozen=True)
+class PassSize:
+    """The counted rows of a pass.
+
+    A large pass salts its joins, because one node may have a third of the edges. The last passes
+    of a job have next to no rows, and would spend their time scheduling empty shuffles.
+    """
+
+    row_count: int
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks the rows can keep busy."""
+        return max(math.ceil(self.row_count / ROWS_PER_TASK), 1)
+
+    def fit(self, rows: DataFrame) -> DataFrame:
+        """Read stored rows in no more tasks than that."""
+        return rows.coalesce(self.tasks)
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join the pass's rows to a lookup with one row per key."""
+        if self.tasks == 1:
+            # Both sides fit one partition, so merging them needs neither shuffle nor broadcast.
+            return rows.join(lookup.hint("merge"), on, how)
+        return salted_join(rows, lookup, on, how, spread_by=rows.columns)

@@ -1,6 +1,6 @@
 """Joins and unions that hold up when one key has a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, with each one's name in a first column called `label`."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
 def join_days(rows: DataFrame, days: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join to a table of one row per day.
 
@@ -25,16 +30,23 @@ def join_days(rows: DataFrame, days: DataFrame, on: str, how: str = "inner") ->
     return rows.join(F.broadcast(days), on, how)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_slice: int | None = None) -> DataFrame:
+def hot_keys(
+    rows: DataFrame,
+    on: Sequence[str],
+    rows_per_slice: int | None = None,
+    counted_in: str | None = None,
+) -> DataFrame:
     """The keys that are too frequent for one task, and the number of slices that each needs.
 
-    Only the 10,000 most frequent are listed, which bounds the broadcast. Any other key holds less
-    than a ten-thousandth of the rows, and is joined unsliced.
+    Where the keys have been counted already, pass those counts as `rows` and name their column
+    in `counted_in`. Only the 10,000 most frequent keys are listed, which bounds the broadcast.
+    Any other key holds less than a ten-thousandth of the rows, and is joined unsliced.
     """
     rows_per_slice = rows_per_slice or ROWS_PER_SLICE
-    counts = rows.groupBy(*on).count().where(F.col("count") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(_MAX_SLICES))
-    largest = counts.orderBy(F.desc("count"), *on).limit(_MAX_HOT_KEYS)
+    frequency = F.sum(counted_in) if counted_in else F.count("*")
+    counts = rows.groupBy(*on).agg(frequency.alias("_rows")).where(F.col("_rows") > rows_per_slice)
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(_MAX_SLICES))
+    largest = counts.orderBy(F.desc("_rows"), *on).limit(_MAX_HOT_KEYS)
     return largest.select(F.struct(*on).alias("_hot_key"), slices.alias("_slices"))
 
 

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.history import versions_of_changes
-from viewledger.operators.joins import salted_join
+from viewledger.operators.joins import hot_keys, salted_join
 from viewledger.operators.ranking import keep_first
 from viewledger.sources.scratch import materialize
 from viewledger.sources.tables import StoredTable
 
+# Up to this many partitions, each task may write a file to every one without making them tiny.
+_FEW_PARTITIONS = 4
+
 
 class CardinalityError(ValueError):
     """Several batch rows match one stored row, and nothing says which of them should win."""
@@ -71,8 +74,11 @@ def upsert_in_order(
 def _store(table: StoredTable, rows: DataFrame, partitions: Collection[str] | None) -> None:
     if partitions is None:
         table.replace(rows)
-    else:
+    elif len(partitions) <= _FEW_PARTITIONS:
         table.replace_partitions(rows)
+    else:
+        # One more shuffle gives each partition few files, and still splits a large one over tasks.
+        table.replace_partitions(rows.hint("rebalance", table.partition_by))
 
 
 def merge(table: StoredTable, batch: DataFrame, key: Sequence[str], strict: bool = False) -> None:
@@ -122,8 +128,9 @@ def append_whole_files(
             F.min_by(key, F.when(clashes, F.col(order))).alias("first_clash"),
         )
     )
-    accepted = files.where(F.col("clashing_rows") == 0).select(*file)
-    table.append(salted_join(batch, accepted, file, "left_semi", spread_by=[order]))
+    accepted = files.where(F.col("clashing_rows") == 0)
+    large = hot_keys(files, file, counted_in="file_rows")
+    table.append(salted_join(batch, accepted, file, "left_semi", spread_by=[order], hot=large))
     return files
 
 

@@ -6,8 +6,9 @@ over the cuts.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewledger.sources.scratch import materialize
@@ -15,6 +16,52 @@ from viewledger.sources.scratch import materialize
 BLOCK_ROWS = 32_768
 
 
+class _Blockwise(NamedTuple):
+    """A window function in three steps. Each reads the one before under the result's name."""
+
+    summary: Column
+    """An aggregate of a block's rows."""
+    carried: Column
+    """What a block needs to know of the other blocks' summaries."""
+    result: Column
+    """A row's value, from its block's rows and what was carried to the block."""
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("_block").orderBy("_place")
+
+
+def _over_blocks() -> WindowSpec:
+    return Window.partitionBy("_block.group").orderBy("_block.number")
+
+
+def _running_sum(name: str, value: Column) -> _Blockwise:
+    return _Blockwise(
+        summary=F.sum(value),
+        carried=F.sum(name).over(_over_blocks()) - F.col(name),
+        result=F.col(name) + F.sum(value).over(_in_block()),
+    )
+
+
+def _total(name: str, value: Column) -> _Blockwise:
+    return _Blockwise(
+        summary=F.sum(value),
+        carried=F.sum(name).over(Window.partitionBy("_block.group")),
+        result=F.col(name),
+    )
+
+
+def _neighbour(name: str, value: Column, offset: int) -> _Blockwise:
+    """The value in the row after (`offset` 1) or before (-1)."""
+    facing_edge = F.min_by if offset > 0 else F.max_by
+    at_cut = F.lead("_place", offset).over(_in_block()).isNull()
+    return _Blockwise(
+        summary=facing_edge(value, "_place"),
+        carried=F.lead(name, offset).over(_over_blocks()),
+        result=F.when(at_cut, F.col(name)).otherwise(F.lead(value, offset).over(_in_block())),
+    )
+
+
 def sort_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_place`, a number that rises with `order` in each group; `order` must have no ties.
 
@@ -40,29 +87,22 @@ def over_groups(
     over the group, its value in the row before, and its value in the row after. Summed values
     must not be null.
     """
-    in_block = Window.partitionBy("_block").orderBy("_place")
-    over_blocks = Window.partitionBy("_block.group").orderBy("_block.number")
-
-    summary, carried, result = {}, {}, {}
-    for name, value in (running or {}).items():
-        summary[name] = F.sum(value)
-        carried[name] = F.sum(name).over(over_blocks) - F.col(name)
-        result[name] = F.col(name) + F.sum(value).over(in_block)
-    for name, value in (total or {}).items():
-        summary[name] = F.sum(value)
-        carried[name] = F.sum(name).over(Window.partitionBy("_block.group"))
-    for neighbours, edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
-        for name, value in (neighbours or {}).items():
-            summary[name] = edge(value, "_place")
-            carried[name] = shift(name).over(over_blocks)
-            at_cut = shift("_place").over(in_block).isNull()
-            result[name] = F.when(at_cut, F.col(name)).otherwise(shift(value).over(in_block))
-
+    functions = {
+        **{name: _running_sum(name, value) for name, value in (running or {}).items()},
+        **{name: _total(name, value) for name, value in (total or {}).items()},
+        **{name: _neighbour(name, value, -1) for name, value in (previous or {}).items()},
+        **{name: _neighbour(name, value, 1) for name, value in (following or {}).items()},
+    }
     # Structs that hold nulls compare equal, so the join keeps a null group.
     number = F.expr(f"_place DIV {BLOCK_ROWS} AS number")
     blocked = ordered.withColumn("_block", F.struct(F.struct(*group).alias("group"), number))
-    blocks = blocked.groupBy("_block").agg(*(value.alias(name) for name, value in summary.items()))
-    return blocked.join(blocks.withColumns(carried), "_block").withColumns(result).drop("_block")
+    blocks = (
+        blocked.groupBy("_block")
+        .agg(*(function.summary.alias(name) for name, function in functions.items()))
+        .withColumns({name: function.carried for name, function in functions.items()})
+    )
+    results = {name: function.result for name, function in functions.items()}
+    return blocked.join(blocks, "_block").withColumns(results).drop("_block")
 
 
 def number_rows(
@@ -76,7 +116,8 @@ def number_rows(
 def summarize(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's `count`, `mean` and exact `median` of a column's non-null values.
 
-    Spark's own `median` gathers all distinct values of a group in one task's memory.
+    Spark's own `median` gathers all distinct values of a group in one task's memory. Here equal
+    values are counted, and a running count finds the one or two that lie in the middle.
     """
     tallies = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
     count, number = F.col("count"), F.col(value).cast("double")

@@ -1,6 +1,6 @@
-"""The reports on response pages, in DuckDB SQL."""
+"""The flat rows of the response pages, in DuckDB SQL."""
 
-from viewledger.plans.shared_sql import CRAWLED, ITEMS, PAGES, first_of, is_new_edit, utc_time
+from viewledger.plans.shared_sql import CRAWLED, ITEMS, first_of, is_new_edit, utc_time
 
 SCAN_API_PAGES = f"""
 SELECT page_id, item_no, endpoint, request_key, export_date, item ->> '$.id' AS item_id,
@@ -8,20 +8,14 @@ SELECT page_id, item_no, endpoint, request_key, export_date, item ->> '$.id' AS
 FROM {ITEMS}
 """
 
-QUARANTINE_FAILED_PAGES = f"""
-SELECT page_id, endpoint, request_key, reason,
-       try_cast(doc ->> '$.error.code' AS INT) AS error_code,
-       doc ->> '$.error.errors[0].reason' AS error_reason, coalesce(n, 0) AS items_kept
-FROM {PAGES}
-LEFT JOIN (SELECT endpoint, request_key, export_date, count(*) AS n FROM {ITEMS} GROUP BY ALL)
-    USING (endpoint, request_key, export_date)
-WHERE reason IS NOT NULL
-"""
-
 FLATTEN_CHANNELS = f"SELECT * FROM {CRAWLED['channel_overview']}"
+
 FLATTEN_VIDEO_DETAILS = f"SELECT * FROM {CRAWLED['video_details']}"
+
 FLATTEN_PLAYLISTS = f"SELECT * FROM {CRAWLED['playlist']}"
+
 FLATTEN_COMMENTS = f"SELECT * FROM {CRAWLED['video_comments']}"
+
 FLATTEN_REPLIES = f"SELECT * FROM {CRAWLED['video_replies']}"
 
 FLATTEN_PLAYLIST_ITEMS = f"""
@@ -60,27 +54,3 @@ FROM {CRAWLED["video_replies"]} r JOIN {CRAWLED["video_comments"]} USING (page_i
 WHERE reply_comment_id IS NOT NULL AND {is_new_edit("r.reply_updated_at", "video_replies_rows")}
 GROUP BY 1, 2
 """
-
-PAGE_CHAIN_ORDER = f"""
-WITH RECURSIVE
-    good AS (
-        SELECT page_id, endpoint, request_key, page_token, doc ->> '$.nextPageToken' AS next_token,
-               count(*) OVER (PARTITION BY endpoint, request_key) AS longest
-        FROM {PAGES} WHERE reason IS NULL),
-    follows AS (
-        SELECT a.page_id AS earlier, b.page_id AS later, a.longest
-        FROM good a JOIN good b
-          ON (a.endpoint, a.request_key) = (b.endpoint, b.request_key)
-         AND a.next_token = b.page_token),
-    numbered (page_id, page_no) AS (
-        SELECT page_id, 1 FROM good WHERE page_token IS NULL
-        UNION
-        SELECT later, page_no + 1 FROM numbered JOIN follows ON page_id = earlier
-        WHERE page_no < longest),
-    ending (page_id) AS (
-        SELECT page_id FROM good WHERE next_token IS NULL
-        UNION
-        SELECT earlier FROM ending JOIN follows ON page_id = later)
-SELECT page_id, endpoint, request_key, page_no, page_id IN (FROM ending) AS reaches_end
-FROM good LEFT JOIN (SELECT page_id, min(page_no) page_no FROM numbered GROUP BY 1) USING (page_id)
-"""

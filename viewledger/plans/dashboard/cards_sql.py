@@ -1,16 +1,7 @@
-"""The dashboard's cards and charts, in DuckDB SQL."""
+"""The dashboard's cards, in DuckDB SQL."""
 
-from viewledger.plans.growth_sql import CHANNEL_DAILY_GROWTH
-from viewledger.plans.shared_sql import (
-    CHANNEL_FACTS,
-    DATES,
-    DURATION_GROUP,
-    LAST_CHANNEL_FACTS,
-    LAST_VIDEO_FACTS,
-    UPLOADS,
-    VIDEO_FACTS,
-    gain,
-)
+from viewledger.plans.dashboard.growth_sql import CHANNEL_DAILY_GROWTH
+from viewledger.plans.shared_sql import CHANNEL_FACTS, DATES, LAST_CHANNEL_FACTS, VIDEO_FACTS, gain
 
 _CARDS = """count_subscriber_latest, count_video_latest, count_view_latest, count_like_latest,
 count_comment_latest"""
@@ -25,22 +16,6 @@ LEFT JOIN (SELECT d_date, sum(video_like_count)::BIGINT AS count_like_latest,
                   sum(video_view_count) AS view_total, count(*) AS fact_rows
            FROM {VIDEO_FACTS} GROUP BY 1) USING (d_date))"""
 
-_LENGTH_GROUPS = f"""(
-SELECT video_id, {DURATION_GROUP} AS duration_group
-FROM {LAST_VIDEO_FACTS} SEMI JOIN all_videos USING (video_id))"""
-
-_BOUNDED_FACTS = f"""(
-SELECT *, (SELECT min(d_date) FROM {DATES}) AS first_date,
-       (SELECT max(d_date) FROM {DATES}) AS last_date
-FROM {VIDEO_FACTS})"""
-
-_VIEWS_GAINED = gain(
-    "sum(video_view_count) FILTER (d_date = last_date)",
-    "sum(video_view_count) FILTER (d_date = first_date)",
-)
-_PER_VIDEO = f"""{_VIEWS_GAINED} AS views_gained, count(DISTINCT video_id) AS video_count,
-if(video_count = 0, 0, views_gained / video_count) AS view_per_video"""
-
 REFRESH_DASHBOARD = f"""
 SELECT d_date, {_CARDS}, subscriber_per_day, video_per_day, view_per_day,
        if(videos = 0, 0, {gain("view_total", "first_views")} / videos) AS view_per_video
@@ -53,26 +28,6 @@ JOIN (SELECT d_date, sum(subscriber_per_day)::BIGINT AS subscriber_per_day,
       FROM ({CHANNEL_DAILY_GROWTH}) GROUP BY 1) USING (d_date)
 """
 
-VIEW_PER_VIDEO = f"SELECT {_PER_VIDEO} FROM {_BOUNDED_FACTS}"
-
-VIEW_PER_VIDEO_BY_DURATION = f"""
-SELECT duration_group, {_PER_VIDEO}
-FROM {_BOUNDED_FACTS} LEFT JOIN {_LENGTH_GROUPS} USING (video_id) GROUP BY 1
-"""
-
-VIEW_PER_VIDEO_BY_PLAYLIST = f"""
-SELECT playlist_id, playlist_title, {_PER_VIDEO}
-FROM {_BOUNDED_FACTS} LEFT JOIN {UPLOADS} USING (video_id) GROUP BY 1, 2
-"""
-
-VIEW_PER_VIDEO_BY_WEEK = f"""
-SELECT year, month, week, first_date, last_date, {_PER_VIDEO}
-FROM {VIDEO_FACTS} JOIN {DATES} USING (d_date)
-JOIN (SELECT year, month, week, min(d_date) AS first_date, max(d_date) AS last_date
-      FROM {DATES} GROUP BY ALL) USING (year, month, week)
-GROUP BY 1, 2, 3, 4, 5
-"""
-
 LATEST_COUNTERS = f"""
 SELECT last_date, {_CARDS}
 FROM (SELECT max(d_date) AS last_date FROM {DATES}) LEFT JOIN {_DAILY_TOTALS} ON d_date = last_date
@@ -86,20 +41,6 @@ SELECT channel_id, channel_name, country, d_date AS last_date,
 FROM {LAST_CHANNEL_FACTS}
 """
 
-COUNTER_TOTALS = f"""
-SELECT d_date, duration_group, count(*) AS video_count,
-       sum(video_view_count)::BIGINT AS view_total, sum(video_like_count)::BIGINT AS like_total,
-       sum(video_comment_count)::BIGINT AS comment_total
-FROM {VIDEO_FACTS} LEFT JOIN {_LENGTH_GROUPS} USING (video_id) GROUP BY 1, 2
-"""
-
-CHANNEL_TREND = f"""
-SELECT f.d_date, c.country, count(*) AS channel_count, sum(f.view_count)::BIGINT AS view_total,
-       sum(f.subscriber_count)::BIGINT AS subscriber_total,
-       sum(f.video_count)::BIGINT AS video_total
-FROM {CHANNEL_FACTS} f JOIN {LAST_CHANNEL_FACTS} c USING (channel_id) GROUP BY 1, 2
-"""
-
 CROSS_FILTER_DATES = f"""
 SELECT c.*, l.count_like_latest, l.count_comment_latest,
        {gain("l.view_total", "f.view_total")} AS views_gained

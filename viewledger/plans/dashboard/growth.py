@@ -1,22 +1,30 @@
-"""Turning running totals into growth. Gaps are not averaged out, and drops stay negative."""
+"""Turning running totals into growth.
+
+Growth is 0 for a first snapshot and where either value is unknown. Gaps are not averaged out, so
+the day after one shows the growth of several days, and drops stay negative.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.plans import models
-from viewledger.plans.measures import CHANNEL_GROWTH, sums, with_growth
-from viewledger.plans.staging import open_staging
+from viewledger.plans.dashboard.measures import CHANNEL_GROWTH, sums, with_growth
+from viewledger.plans.staging.tables import open_staging
+from viewledger.plans.star import models
 
 
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's new views, subscribers and videos since its previous snapshot."""
+    """Show each channel's new views, subscribers and videos since its previous snapshot."""
     facts = models.channel_facts(open_staging(spark, data_dir))
     grown = with_growth(facts, ["channel_id"], CHANNEL_GROWTH)
     return grown.select("channel_id", "d_date", "previous_date", *CHANNEL_GROWTH)
 
 
 def channel_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's growth from one Monday snapshot to the next."""
+    """Show each channel's growth from one Monday snapshot to the next.
+
+    This is the daily growth under a date slicer: the other weekdays are dropped before the
+    previous snapshot is looked up, so a missed Monday makes a step of two weeks.
+    """
     growth = {
         "view_growth": "view_count",
         "subscriber_growth": "subscriber_count",
@@ -28,7 +36,7 @@ def channel_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def like_comment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily growth of likes and comments over all videos.
+    """Show the daily growth of likes and comments over all videos.
 
     Daily totals are subtracted, so a video that misses a date lowers that date's growth.
     """
@@ -39,7 +47,10 @@ def like_comment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's gains since its previous snapshot, and its views of the last seven days."""
+    """Show each video's gains since its previous snapshot, with its views of the last seven days.
+
+    Those are calendar days, so a week with gaps sums fewer snapshots.
+    """
     growth = {
         "views_gained": "video_view_count",
         "likes_gained": "video_like_count",

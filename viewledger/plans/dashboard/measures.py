@@ -22,6 +22,8 @@ VIDEO_LATEST = {
     "count_like_latest": "video_like_count",
     "count_comment_latest": "video_comment_count",
 }
+# What a date's video facts are reduced to: the two cards, and the views behind `view_per_video`.
+VIDEO_TOTALS = {**VIDEO_LATEST, "views": "video_view_count"}
 CHANNEL_GROWTH = {
     "view_per_day": "view_count",
     "subscriber_per_day": "subscriber_count",

@@ -1,4 +1,4 @@
-"""The lake's content and the reports on its listing, in DuckDB SQL."""
+"""The reports on the object store's listing, in DuckDB SQL."""
 
 from viewledger.plans.shared_sql import PAYLOAD, in_utc
 
@@ -9,13 +9,6 @@ SELECT * REPLACE ({in_utc("last_modified")} AS last_modified),
             THEN file_key[-16:-9] END AS stamp
 FROM lake_files)"""
 
-LAKE_WRITE_DAILY = f"""
-SELECT DISTINCT arrival_no, {PAYLOAD["all_videos"]},
-       export_date[1:4] AS year, export_date[5:6] AS month, export_date[7:8] AS day
-FROM all_videos
-QUALIFY landed_at = max(landed_at) OVER (PARTITION BY playlist_id, export_date)
-"""
-
 LAKE_SCAN_INCREMENTAL = f"""
 SELECT bucket_name, file_key, folder AS table_name, stamp AS export_date, last_modified,
        (row_number() OVER (PARTITION BY bucket_name, folder ORDER BY file_key))::INT AS load_order

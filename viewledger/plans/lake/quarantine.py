@@ -5,12 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from viewledger.entities import Entity
+from viewledger.functions.casts import utc_time
 from viewledger.sources.crawl import PAGE_SCHEMA
 from viewledger.sources.pages import failed_pages
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
 
+def defect(entity: Entity) -> Column:
+    """Why one of an entity's rows cannot be staged; null if it can."""
+    ids = [name for name in entity.key if name != entity.updated_at]
+    reasons = [F.when(F.col(name).isNull(), "null_key") for name in ids]
+    if entity.updated_at:
+        reasons.append(F.when(utc_time(entity.updated_at).isNull(), "unreadable_update_time"))
+    return F.coalesce(*reasons)
+
+
 def page_quarantine(warehouse: Warehouse) -> StoredTable:
     """The failed pages as they were fetched, with the reason for each."""
     schema = (
@@ -23,21 +33,23 @@ def page_quarantine(warehouse: Warehouse) -> StoredTable:
     return warehouse.quarantine("pages", schema)
 
 
-def _set_aside(table: StoredTable, rejected: DataFrame, identity: str) -> None:
-    # Most runs reject nothing new, and then should not leave an empty write behind.
-    new = rejected.join(table.read(), identity, "left_anti")
-    if not new.isEmpty():
-        table.append(new.dropDuplicates([identity]))
-
-
 def quarantine_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Store the parsed pages that failed."""
     _set_aside(page_quarantine(warehouse), failed_pages(parsed), "page_id")
 
 
-def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame, reason: Column) -> None:
-    """Store, as JSON, those of an entity's rows for which `reason` is not null."""
-    content = F.to_json(F.struct("*"), {"timeZone": "UTC"})
-    rejected = rows.where(reason.isNotNull())
-    rejected = rejected.select("export_date", reason.alias("reason"), content.alias("row"))
-    _set_aside(warehouse.quarantine(entity.name, rejected.schema), rejected, "row")
+def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
+    """Store, as JSON, those of an entity's rows that have a `defect`."""
+    rejected = rows.where(defect(entity).isNotNull()).select(
+        "export_date",
+        defect(entity).alias("reason"),
+        F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("row"),
+    )
+    _set_aside(warehouse.quarantine(entity.staging_name, rejected.schema), rejected, "row")
+
+
+def _set_aside(table: StoredTable, rejected: DataFrame, identity: str) -> None:
+    # Most runs reject nothing new, and then should not leave an empty write behind.
+    new = rejected.dropDuplicates([identity]).join(table.read(), identity, "left_anti")
+    if not new.isEmpty():
+        table.append(new)

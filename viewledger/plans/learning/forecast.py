@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from viewledger.entities import VIDEO_DETAILS
 from viewledger.functions.casts import utc_date
 from viewledger.functions.dates import stamp_to_date
-from viewledger.plans import models
-from viewledger.plans.staging import open_staging
+from viewledger.plans.staging.tables import open_staging
+from viewledger.plans.star import models
 from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import Warehouse
 
@@ -28,21 +28,70 @@ _MIN_EXAMPLES = 50
 _WEIGHT_DECIMALS = 6
 
 
+def forecast_video_views(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    held_out_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Predict each video's gain in the week after a cut-off, from the facts up to it.
+
+    By default the last week is held out, and the error on it is logged and stored as
+    `forecast_error`. With `held_out_days=0`, the forecast is for the week to come. A video needs
+    a view count on the cut-off and on some day before.
+    """
+    staging, warehouse = open_staging(spark, data_dir), Warehouse(spark, warehouse_dir)
+    last_day = F.unix_date(stamp_to_date(F.max("export_date")))
+    (cutoff,) = staging.rows(VIDEO_DETAILS).agg(last_day - held_out_days).first()
+    counts = _view_counts(models.video_facts(staging, "published_at"))
+
+    examples = materialize(_examples(counts.where(F.col("day") <= cutoff)))
+    intercept, weights = _fit(examples.dropna(subset="next_gain"))
+
+    due = counts.where(F.col("day") - HORIZON_DAYS == cutoff)
+    outcomes = due.select("video_id", F.col("views").alias("later_views"))
+    compared = examples.where(F.col("day") == cutoff).join(outcomes, "video_id", "left")
+    forecast = warehouse.replace_model(
+        "forecast",
+        compared.select(
+            "video_id",
+            F.col("views").alias("cutoff_views"),
+            (F.col("later_views") - F.col("views")).alias("actual_gain"),
+            _predicted_gain(intercept, weights).alias("predicted_gain"),
+        ),
+    )
+    error = warehouse.replace_model("forecast_error", held_out_error(forecast))
+    logger.info("Held-out week: %s videos, mean log error %s", *error.first())
+    return forecast
+
+
+def held_out_error(forecast: DataFrame) -> DataFrame:
+    """The mean absolute error in log space, over the videos whose actual gain is known."""
+    miss = F.abs(_log_gain(F.col("predicted_gain")) - _log_gain(F.col("actual_gain")))
+    return forecast.dropna(subset="actual_gain").agg(
+        F.count("*").alias("video_count"), F.avg(miss).alias("mean_log_error")
+    )
+
+
 def _log_gain(views: Column) -> Column:
     return F.log1p(F.greatest(views, F.lit(0)))
 
 
-def _examples(facts: DataFrame) -> DataFrame:
-    """Each view count that follows another: what was known that day, and the `next_gain`."""
-    known = facts.dropna(subset="video_view_count").select(
+def _view_counts(facts: DataFrame) -> DataFrame:
+    """The known `views` of each video, by `day` number."""
+    return facts.dropna(subset="video_view_count").select(
         "video_id",
         F.unix_date("d_date").alias("day"),
         F.col("video_view_count").alias("views"),
         utc_date("published_at").alias("published"),
     )
+
+
+def _examples(counts: DataFrame) -> DataFrame:
+    """Each view count that follows another: what was known that day, and the `next_gain`."""
     by_day = Window.partitionBy("video_id").orderBy("day")
     day, views, point = F.col("day"), F.col("views"), F.struct("day", "views")
-    past = known.withColumns(
+    past = counts.withColumns(
         {
             "previous": F.lag(point).over(by_day),
             "week_ago": F.first(point).over(by_day.rangeBetween(-HORIZON_DAYS, -1)),
@@ -55,15 +104,18 @@ def _examples(facts: DataFrame) -> DataFrame:
         return _log_gain((views - since["views"]) / (day - since["day"]) * HORIZON_DAYS)
 
     baseline = pace(F.coalesce("week_ago", "previous"))
-    age = F.when(F.col("age") >= 0, F.col("age") + 1)
-    features = F.array(
-        baseline,
-        pace(F.col("previous")) - baseline,
-        F.coalesce(_log_gain(views / age * HORIZON_DAYS) - baseline, F.lit(0.0)),
-        F.coalesce(F.log1p(HORIZON_DAYS / age), F.lit(0.0)),
+    days_online = F.when(F.col("age") >= 0, F.col("age") + 1)
+    momentum = pace(F.col("previous")) - baseline
+    lifetime_pace = F.coalesce(_log_gain(views / days_online * HORIZON_DAYS) - baseline, F.lit(0.0))
+    youth = F.coalesce(F.log1p(HORIZON_DAYS / days_online), F.lit(0.0))
+    return past.dropna(subset="previous").select(
+        "video_id",
+        "day",
+        "views",
+        "next_gain",
+        baseline.alias("baseline"),
+        F.array(baseline, momentum, lifetime_pace, youth).alias("features"),
     )
-    described = past.withColumns({"baseline": baseline, "features": features})
-    return described.dropna(subset="previous").drop("published", "previous", "week_ago", "age")
 
 
 def _fit(examples: DataFrame) -> tuple[float, Sequence[float]]:
@@ -79,45 +131,7 @@ def _fit(examples: DataFrame) -> tuple[float, Sequence[float]]:
     return round(model.intercept, _WEIGHT_DECIMALS), weights
 
 
-def held_out_error(forecast: DataFrame) -> DataFrame:
-    """The mean absolute error in log space, over the videos whose actual gain is known."""
-    miss = F.abs(_log_gain(F.col("predicted_gain")) - _log_gain(F.col("actual_gain")))
-    return forecast.dropna(subset="actual_gain").agg(
-        F.count("*").alias("video_count"), F.avg(miss).alias("mean_log_error")
-    )
-
-
-def forecast_video_views(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    held_out_days: int = HORIZON_DAYS,
-) -> DataFrame:
-    """Predict each video's gain in the week after a cut-off, from the facts up to it.
-
-    By default the last week is held out, and the error on it is logged and stored as
-    `forecast_error`. With `held_out_days=0`, the forecast is for the week to come.
-    """
-    staging, warehouse = open_staging(spark, data_dir), Warehouse(spark, warehouse_dir)
-    last_day = F.unix_date(stamp_to_date(F.max("export_date")))
-    (cutoff,) = staging.rows(VIDEO_DETAILS).agg(last_day - held_out_days).first()
-
-    # Features look only backwards, and an example is used only if its outcome precedes the cut-off.
-    examples = materialize(_examples(models.video_facts(staging, "published_at")))
-    settled = examples.where(F.col("day") + HORIZON_DAYS <= cutoff).dropna(subset="next_gain")
-    intercept, weights = _fit(settled)
-
+def _predicted_gain(intercept: float, weights: Sequence[float]) -> Column:
+    """An example's baseline plus its fitted departure, back in views and never negative."""
     terms = [F.col("features")[place] * weight for place, weight in enumerate(weights)]
-    log_prediction = sum(terms, F.col("baseline") + intercept)
-    forecast, error = warehouse.model("forecast"), warehouse.model("forecast_error")
-    forecast.replace(
-        examples.where(F.col("day") == cutoff).select(
-            "video_id",
-            F.col("views").alias("cutoff_views"),
-            F.col("next_gain").alias("actual_gain"),
-            F.greatest(F.expm1(log_prediction), F.lit(0.0)).alias("predicted_gain"),
-        )
-    )
-    error.replace(held_out_error(forecast.read()))
-    logger.info("Held-out week: %s videos, mean log error %s", *error.read().first())
-    return forecast.read()
+    return F.greatest(F.expm1(sum(terms, F.col("baseline") + intercept)), F.lit(0.0))

@@ -1,7 +1,6 @@
 """Segmenting videos by reach and engagement."""
 
 import math
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from viewledger.entities import VIDEO_COUNTERS, VIDEO_DETAILS
 from viewledger.functions.casts import counter
-from viewledger.plans.staging import open_staging
-from viewledger.session import run_concurrently
+from viewledger.plans.staging.tables import open_staging
+from viewledger.session import map_concurrently
 from viewledger.sources.scratch import materialize
 
 _FEATURES = ("log_views", "log_like_rate", "log_comment_rate")
@@ -20,9 +19,11 @@ _POINTS_PER_TASK = 20_000
 
 
 def segment_videos(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Sort the videos whose last snapshot shows all three counters into k-means segments.
+    """Sort videos into k-means segments of similar reach and engagement.
 
-    Segments are numbered from 0 by rising views.
+    A video is described by the logarithms of its views, likes per view and comments per view in
+    its last snapshot, which must show all three counters. Segments are numbered from 0 by rising
+    views, and a rerun gives the same ones.
     """
     views, likes, comments = map(counter, VIDEO_COUNTERS)
     features = (F.log(views), F.log((likes + 1) / views), F.log((comments + 1) / views))
@@ -33,6 +34,7 @@ def segment_videos(spark: SparkSession, data_dir: str, segments: int = 5) -> Dat
 
 
 def _cluster(videos: DataFrame, segments: int) -> DataFrame:
+    """Scale each feature to mean 0 and variance 1, and keep the best of several k-means starts."""
     spreads = [
         F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
         for name in _FEATURES
@@ -51,7 +53,7 @@ def _cluster(videos: DataFrame, segments: int) -> DataFrame:
     training = laid_out.sortWithinPartitions("video_id").select("features")
     # The default solver fails on fewer distinct points than segments; the row solver does not.
     starts = [KMeans(k=segments, seed=seed, tol=0.01, solver="row") for seed in _SEEDS]
-    fits = run_concurrently(videos.sparkSession, [partial(start.fit, training) for start in starts])
+    fits = map_concurrently(videos.sparkSession, lambda start: start.fit(training), starts)
     best = min(fits, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in best.clusterCenters()]

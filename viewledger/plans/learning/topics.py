@@ -3,7 +3,9 @@
 A single comment is too short to show a topic, so the comments of a video form one document.
 """
 
-from pyspark.ml.clustering import LDA
+import math
+
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.text import words
 from viewledger.operators.ranking import top_n
-from viewledger.plans.staging import open_staging
+from viewledger.plans.staging.tables import open_staging
 from viewledger.sources.files import no_rows
 from viewledger.sources.scratch import materialize
 
@@ -21,6 +23,9 @@ VOCABULARY_SIZE = 20_000
 # A word used under more than this share of the videos is filler, in whatever language.
 FILLER_SHARE = 0.5
 _TERMS_PER_TOPIC = 8
+_TRAINING_STEPS = 20
+_MIN_DOCUMENTS_PER_STEP = 1_000
+_DOCUMENTS_PER_TASK = 50_000
 _DOCUMENT = ["channel_id", "video_id"]
 _RESULT = "channel_id string, rank_no int, topic_no int, topic_share double, top_terms string"
 
@@ -28,7 +33,12 @@ _RESULT = "channel_id string, rank_no int, topic_no int, topic_share double, top
 def comment_topics(
     spark: SparkSession, data_dir: str, topics: int = 10, per_channel: int = 3
 ) -> DataFrame:
-    """Each channel's leading topics, with their share of its comments' words and their terms."""
+    """Learn `topics` from all comment text, and show each channel's leading ones.
+
+    `topic_share` is the share of the words in the channel's comments that a topic accounts for,
+    and `top_terms` are the topic's most likely words. A channel whose comments have no telling
+    word has no rows.
+    """
     comments = open_staging(spark, data_dir).latest(VIDEO_COMMENTS)
     used = comments.select(*_DOCUMENT, F.explode(words("comment_text_display")).alias("word"))
     counts = materialize(used.groupBy(*_DOCUMENT, "word").count())
@@ -39,19 +49,16 @@ def comment_topics(
         return no_rows(spark, StructType.fromDDL(_RESULT))
 
     vectorizer = CountVectorizerModel.from_vocabulary(terms, "words", "features")
-    documents = materialize(vectorizer.transform(_documents(counts, vocabulary)).drop("words"))
-    # Online training takes a mini-batch per step; a small collection is one batch.
-    batch_share = min(1.0, max(0.05, 1_000 / document_count))
-    model = LDA(k=topics, seed=1, subsamplingRate=batch_share, learningOffset=1.0).fit(documents)
-    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    labels = F.lit([", ".join(terms[term] for term in topic.termIndices) for topic in described])
+    vectors = materialize(vectorizer.transform(_documents(counts, vocabulary)).drop("words"))
+    # Inference costs far more than the vectors' size suggests, so every core should get some.
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(document_count / _DOCUMENTS_PER_TASK))
+    documents = vectors.repartition(tasks, *_DOCUMENT).sortWithinPartitions(*_DOCUMENT)
+    model = _fit(documents, document_count, topics)
 
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    mixtures = model.transform(documents).select("channel_id", "word_count", mixture)
-    share = F.sum(F.col("share") * F.col("word_count")) / F.sum("word_count")
-    shares = mixtures.groupBy("channel_id", "topic_no").agg(share.alias("topic_share"))
+    shares = _channel_shares(model.transform(documents))
     leading = top_n(shares, ["channel_id"], [F.desc("topic_share"), "topic_no"], per_channel)
-    top_terms = F.get(labels, F.col("topic_no")).alias("top_terms")
+    top_terms = F.get(F.lit(_labels(model, terms)), F.col("topic_no")).alias("top_terms")
     return leading.select("channel_id", "rank_no", "topic_no", "topic_share", top_terms)
 
 
@@ -69,6 +76,28 @@ def _documents(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     vocabulary bounds the bag of even the most commented video, as it bounds the broadcast.
     """
     repeats = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    return counts.join(F.broadcast(vocabulary), "word").groupBy(_DOCUMENT).agg(
+    known = counts.join(F.broadcast(vocabulary), "word")
+    return known.groupBy(_DOCUMENT).agg(
         F.flatten(F.collect_list(repeats)).alias("words"), F.sum("count").alias("word_count")
     )
+
+
+def _fit(documents: DataFrame, document_count: int, topics: int) -> LDAModel:
+    """Train online. The steps' mini-batches add up to at least one pass over the documents."""
+    share = min(1.0, max(1 / _TRAINING_STEPS, _MIN_DOCUMENTS_PER_STEP / document_count))
+    lda = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share, learningOffset=1.0, seed=1)
+    return lda.fit(documents)
+
+
+def _labels(model: LDAModel, terms: list[str]) -> list[str]:
+    """Each topic's most likely terms, in order of topic number."""
+    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
+    return [", ".join(terms[term] for term in topic.termIndices) for topic in described]
+
+
+def _channel_shares(documents: DataFrame) -> DataFrame:
+    """Each channel's `topic_share`s: its videos' mixtures, weighted by their numbers of words."""
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
+    mixtures = documents.select("channel_id", "word_count", mixture)
+    share = F.sum(F.col("share") * F.col("word_count")) / F.sum("word_count")
+    return mixtures.groupBy("channel_id", "topic_no").agg(share.alias("topic_share"))

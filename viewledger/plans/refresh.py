@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from viewledger.entities import ENTITIES
 from viewledger.operators.joins import union_all
-from viewledger.plans.ingest import ingest
-from viewledger.plans.star import CURRENT_STAR, rebuild_star
+from viewledger.plans.staging.ingest import ingest
+from viewledger.plans.star.build import CURRENT_STAR, rebuild_star
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
 
@@ -23,23 +23,26 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Take the crawl folder's pages to the lake, staging and the star, and test the star.
 
-    Returns one row per table with its size, a control total and its test failures. Running it
-    again, whether it finished or not, loses and doubles nothing.
+    The star is replaced only once all seven staging tables are complete, and its dimensions have
+    one row per key. Returns one row per table with its size, a control total and its test failures.
+    Running it again, whether it finished or not, loses and doubles nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     ingest(CrawlFolder(spark, data_dir), warehouse, ENTITIES)
     star, results = rebuild_star(warehouse, CURRENT_STAR)
 
-    tables = [(entity.name, STAGING, warehouse.staging(entity).read()) for entity in ENTITIES]
-    tables += [(name, MODELS, rows) for name, rows in star.items()]
-    sizes = union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"'{layer}' AS layer",
-            "count(*) AS row_count",
-            f"sum(bigint({_CONTROL_TOTALS.get(name, 'NULL')})) AS total",
-        )
-        for name, layer, rows in tables
-    )
+    sizes = [_size(STAGING, entity.name, warehouse.staging(entity).read()) for entity in ENTITIES]
+    sizes += [_size(MODELS, name, rows) for name, rows in star.items()]
     by_table = results.groupBy(F.col("model").alias("table_name"))
-    return sizes.join(by_table.agg(F.sum("failures").alias("failures")), "table_name", "left")
+    failures = by_table.agg(F.sum("failures").alias("failures"))
+    return union_all(sizes).join(failures, "table_name", "left")
+
+
+def _size(layer: str, name: str, rows: DataFrame) -> DataFrame:
+    total = F.sum(_CONTROL_TOTALS[name]) if name in _CONTROL_TOTALS else F.lit(None).cast("long")
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.lit(layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        total.alias("total"),
+    )

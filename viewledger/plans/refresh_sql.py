@@ -1,7 +1,7 @@
 """The report of the daily run, in DuckDB SQL."""
 
-from viewledger.plans import ingest_sql
 from viewledger.plans.shared_sql import counter, first_of
+from viewledger.plans.staging import ingest_sql
 
 REFRESH_WAREHOUSE = f"""
 WITH channels AS ({ingest_sql.INGEST_CHANNEL_OVERVIEW}),

@@ -1,30 +1,30 @@
 """Reports on comments, replies and the people who write them.
 
-Unless a report says otherwise, each post counts once, as it stood after its last edit.
+Unless a report says otherwise, each post counts once, as it stood after its last edit. Authors are
+told apart by their channel id, since names are not unique; deleted authors have none.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewledger.entities import VIDEO_COMMENTS, VIDEO_DETAILS, VIDEO_REPLIES
+from viewledger.entities import VIDEO_COMMENTS, VIDEO_REPLIES
 from viewledger.functions.casts import utc_time
-from viewledger.functions.dates import stamp_to_date, utc_day, week_start
-from viewledger.operators.graphs import page_rank
-from viewledger.operators.history import join_as_of, versions_of_snapshots
+from viewledger.functions.dates import utc_day, week_start
+from viewledger.operators.graphs.pagerank import page_rank
 from viewledger.operators.joins import hot_keys, salted_join, union_all
 from viewledger.operators.ordered import summarize
 from viewledger.operators.overlap import top_overlaps
-from viewledger.plans.staging import Staging, open_staging
+from viewledger.plans.staging.tables import Staging, open_staging
 
 INFLUENCE_ITERATIONS = 20
 INFLUENCE_DAMPING = 0.85
 
 
 def _comments(staging: Staging) -> DataFrame:
+    """The current comments, under the column names that they share with replies."""
     return staging.latest(VIDEO_COMMENTS).select(
         "comment_id",
         "channel_id",
-        "video_id",
         F.col("comment_author_channel_id").alias("author"),
         F.col("comment_like_count").cast("long").alias("likes"),
         utc_time("comment_published_at").alias("published"),
@@ -32,7 +32,7 @@ def _comments(staging: Staging) -> DataFrame:
 
 
 def _replies(staging: Staging, threads: DataFrame, how: str = "inner") -> DataFrame:
-    """The replies, joined to columns of their comments. One thread may hold many of them."""
+    """The current replies, joined to columns of their comments. One thread may hold many."""
     parent = F.col("comment_id_parrent").alias("comment_id")
     replies = staging.latest(VIDEO_REPLIES).select(
         "reply_comment_id",
@@ -46,27 +46,8 @@ def _replies(staging: Staging, threads: DataFrame, how: str = "inner") -> DataFr
     return salted_join(replies, threads, thread, how, spread_by=["reply_comment_id"], hot=hot)
 
 
-def join_title_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title that each comment's video had on the day of writing, and since when."""
-    staging = open_staging(spark, data_dir)
-    snapshots = staging.table(VIDEO_DETAILS).select(
-        "video_id", "video_title", stamp_to_date("export_date").alias("start_date")
-    )
-    titled = join_as_of(
-        _comments(staging).withColumn("comment_date", utc_day("published")),
-        versions_of_snapshots(snapshots, ["video_id"], ["video_title"]),
-        "video_id",
-        "comment_date",
-        spread_by=["comment_id"],
-        hot=hot_keys(staging.rows(VIDEO_COMMENTS), ["video_id"]),
-    )
-    return titled.selectExpr(
-        "comment_id", "video_id", "comment_date", "video_title", "start_date AS title_since"
-    )
-
-
 def comment_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comments, replies, authors and likes per channel and day of writing.
+    """Count comments, replies, distinct authors and likes per channel and day of writing.
 
     A reply belongs to the channel of its comment; if that is not stored, the channel is null.
     """
@@ -83,54 +64,74 @@ def comment_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of its comments that each channel answers itself, and the exact median wait."""
+    """Measure how often and how fast each channel answers its comments.
+
+    An answer is a reply that the channel wrote itself, not before the comment. The wait is for the
+    first answer, and its median over the answered comments is exact.
+    """
     staging = open_staging(spark, data_dir)
     comments = _comments(staging).dropna(subset="published")
-    threads = comments.selectExpr("comment_id", "channel_id", "published AS asked")
+    threads = comments.select("comment_id", "channel_id", F.col("published").alias("asked"))
     wait = F.unix_seconds("published") - F.unix_seconds("asked")
-    answers = _replies(staging, threads).where("author = channel_id").where(wait >= 0)
+    is_answer = (F.col("author") == F.col("channel_id")) & (wait >= 0)
+    answers = _replies(staging, threads).where(is_answer)
     waits = answers.groupBy("channel_id", "comment_id").agg(F.min(wait).alias("wait"))
 
     asked = comments.groupBy("channel_id").agg(F.count("*").alias("comment_total"))
     channels = asked.join(summarize(waits, ["channel_id"], "wait"), "channel_id", "left")
-    return channels.fillna({"count": 0}).selectExpr(
+    answered = F.coalesce("count", F.lit(0))
+    return channels.select(
         "channel_id",
         "comment_total",
-        "count AS answered_total",
-        "count / comment_total AS answered_share",
-        "median AS median_wait_seconds",
+        answered.alias("answered_total"),
+        (answered / F.col("comment_total")).alias("answered_share"),
+        F.col("median").alias("median_wait_seconds"),
     )
 
 
 def commenter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each channel's new commenters of a week come back in later weeks."""
+    """Follow each channel's weekly cohorts of new commenters, and count how many come back.
+
+    An author's cohort is the week, from Monday, of their first comment on that channel.
+    """
     comments = _comments(open_staging(spark, data_dir)).dropna(subset=["author", "published"])
     # An author's set of weeks, and a cohort's window over them, are bounded by the calendar.
     weeks = F.collect_set(week_start(utc_day("published"))).alias("weeks")
-    visits = comments.groupBy("channel_id", "author").agg(weeks).select(
+    authors = comments.groupBy("channel_id", "author").agg(weeks)
+    visits = authors.select(
         "channel_id", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")
     )
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     active = visits.groupBy("channel_id", "cohort_week", weeks_since).agg(
         F.count("*").alias("active_authors")
     )
+    # The whole cohort is active in its first week, so no later week has more authors.
     size = F.max("active_authors").over(Window.partitionBy("channel_id", "cohort_week"))
     return active.withColumns({"cohort_size": size, "retention": F.col("active_authors") / size})
 
 
 def audience_overlap(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """For each channel, the `n` channels with which it shares the most commenters, exactly."""
+    """Find, for each channel, the `n` channels with which it shares the most commenters.
+
+    The counts are exact, and include the authors who comment nearly everywhere. `jaccard` is the
+    shared part of the two audiences together.
+    """
     comments = open_staging(spark, data_dir).rows(VIDEO_COMMENTS)
-    audiences = comments.selectExpr("channel_id AS group", "comment_author_channel_id AS member")
-    return top_overlaps(audiences, n).toDF(
-        "channel_id", "rank_no", "other_channel_id", "shared_authors", "jaccard"
+    audiences = comments.select("channel_id", "comment_author_channel_id").toDF("group", "member")
+    return top_overlaps(audiences, n).withColumnsRenamed(
+        {"group": "channel_id", "other_group": "other_channel_id", "shared": "shared_authors"}
     )
 
 
 def commenter_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank authors by PageRank over who replies to whom. Repeated replies count once."""
+    """Rank authors by the replies that they draw, weighted by the standing of those who reply.
+
+    `score` is PageRank over who replies to whom, and averages 1. Repeated replies count once, and
+    replies to oneself not at all.
+    """
     staging = open_staging(spark, data_dir)
-    threads = _comments(staging).selectExpr("comment_id", "author AS target")
-    edges = _replies(staging, threads).selectExpr("author AS source", "target")
-    ranks = page_rank(edges.where("source <> target"), INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
-    return ranks.toDF("author_id", "repliers", "score")
+    threads = _comments(staging).select("comment_id", F.col("author").alias("target"))
+    replies = _replies(staging, threads).withColumnRenamed("author", "source")
+    edges = replies.where(F.col("source") != F.col("target"))
+    ranks = page_rank(edges, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING)
+    return ranks.withColumnsRenamed({"node": "author_id", "incoming": "repliers"})

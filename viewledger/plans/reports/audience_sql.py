@@ -1,20 +1,10 @@
 """The reports on comments and their authors, in DuckDB SQL."""
 
-from viewledger.plans.shared_sql import COMMENTS, REPLIES, VIDEO_FACTS, utc_time
+from viewledger.plans.shared_sql import COMMENTS, REPLIES, utc_time
 
 _ASKED = utc_time("comment_published_at")
-_REPLIED = utc_time("reply_published_at")
 
-JOIN_TITLE_AS_OF = f"""
-WITH titles AS (
-    SELECT video_id, video_title, d_date AS title_since
-    FROM {VIDEO_FACTS} WINDOW w AS (PARTITION BY video_id ORDER BY d_date)
-    QUALIFY row_number() OVER w = 1 OR video_title IS DISTINCT FROM lag(video_title) OVER w)
-SELECT c.*, video_title, title_since
-FROM (SELECT comment_id, video_id, {_ASKED}::DATE AS comment_date FROM {COMMENTS}) c
-LEFT JOIN titles t ON t.video_id = c.video_id AND title_since <= comment_date
-QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY title_since DESC) = 1
-"""
+_REPLIED = utc_time("reply_published_at")
 
 COMMENT_ACTIVITY_DAILY = f"""
 WITH posts (channel_id, activity_date, is_reply, author, likes) AS (

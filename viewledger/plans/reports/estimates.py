@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.casts import utc_date
 from viewledger.functions.durations import duration_group
-from viewledger.plans import models
-from viewledger.plans.staging import open_staging
+from viewledger.plans.staging.tables import open_staging
+from viewledger.plans.star import models
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
@@ -43,11 +43,13 @@ def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of views per day and length group.
 
-    The sketch keeps 64-bit integers, so each estimate is a count that some video really has.
+    Unlike a mean, they are not distorted by viral videos. The sketch keeps 64-bit integers, so
+    each estimate is a count that some video really has.
     """
     facts = models.video_facts(open_staging(spark, data_dir), "video_duration")
     group = duration_group("video_duration").alias("duration_group")
-    sketches = facts.dropna(subset="video_view_count").groupBy("d_date", group).agg(
+    counted = facts.dropna(subset="video_view_count")
+    sketches = counted.groupBy("d_date", group).agg(
         F.count("*").alias("video_count"),
         F.kll_sketch_agg_bigint("video_view_count", _QUANTILE_SKETCH_SIZE).alias("views"),
     )
@@ -59,9 +61,13 @@ def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_commented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos that hold about 1% or more of a day's crawled comments."""
+    """Spot the videos that dominate each day's comment crawl, and so use up its requests.
+
+    Every video with 1% or more of the day's rows is reported, and none with less than 0.5%.
+    """
     most = int(1 / _DOMINANT_SHARE) + 1
-    days = open_staging(spark, data_dir).rows(VIDEO_COMMENTS).groupBy("export_date").agg(
+    comments = open_staging(spark, data_dir).rows(VIDEO_COMMENTS)
+    days = comments.groupBy("export_date").agg(
         F.count("*").alias("day_rows"),
         F.expr(f"approx_top_k(video_id, {most}, {_TRACKED_VIDEOS})").alias("frequent"),
     )

@@ -1,4 +1,4 @@
-"""The reports on videos and playlists, in DuckDB SQL."""
+"""The reports on videos, in DuckDB SQL."""
 
 from viewledger.plans.shared_sql import (
     DURATION_GROUP,
@@ -55,19 +55,25 @@ FROM (SELECT duration_group, d_date - published AS age, ln(1 + video_view_count)
 WHERE age >= 0 AND y IS NOT NULL GROUP BY 1
 """
 
-PLAYLIST_CLUSTERS = """
-WITH RECURSIVE
-    entries AS (SELECT DISTINCT playlist_id, video_id FROM video_playlists),
-    links AS (
-        SELECT DISTINCT a.playlist_id AS one, b.playlist_id AS other
-        FROM entries a JOIN entries b USING (video_id)),
-    reach (playlist_id, origin) AS (
-        SELECT playlist_id, playlist_id FROM entries
-        UNION
-        SELECT other, origin FROM reach JOIN links ON playlist_id = one WHERE origin < other),
-    labels AS (SELECT playlist_id, min(origin) AS cluster_id FROM reach GROUP BY 1)
-SELECT * FROM labels
-JOIN (SELECT cluster_id, count(DISTINCT playlist_id) AS cluster_playlists,
-             count(DISTINCT video_id) AS cluster_videos
-      FROM labels JOIN entries USING (playlist_id) GROUP BY 1) USING (cluster_id)
+
+def _pace(since: str, until: str) -> str:
+    return f"""(
+SELECT (arg_max(video_view_count, d_date) - arg_min(video_view_count, d_date))
+       / nullif(max(d_date) - min(d_date), 0)
+FROM facts f
+WHERE f.video_id = c.video_id AND video_view_count IS NOT NULL
+  AND d_date BETWEEN {since} AND {until})"""
+
+
+TITLE_CHANGE_EFFECT = f"""
+WITH facts AS {VIDEO_FACTS},
+     changes AS (
+         SELECT video_id, d_date AS changed_on, lag(d_date) OVER by_date AS last_old,
+                lag(video_title) OVER by_date AS old_title, video_title AS new_title
+         FROM facts WINDOW by_date AS (PARTITION BY video_id ORDER BY d_date)
+         QUALIFY last_old IS NOT NULL AND old_title IS DISTINCT FROM new_title)
+SELECT video_id, changed_on, old_title, new_title,
+       {_pace("last_old - 7", "last_old")} AS views_per_day_before,
+       {_pace("changed_on", "changed_on + 7")} AS views_per_day_after
+FROM changes c
 """

@@ -1,6 +1,6 @@
-"""The reports of the incremental load and of moving the marks, in DuckDB SQL."""
+"""The report of the incremental load, in DuckDB SQL."""
 
-from viewledger.plans.shared_sql import PAYLOAD, in_utc, mark, union_all, utc_time, with_batch_flag
+from viewledger.plans.shared_sql import in_utc, mark, union_all, with_batch_flag
 
 # Table, load mode, id and key.
 _LOADS = (
@@ -27,22 +27,3 @@ SELECT '{table}' AS table_name, '{mode}' AS load_mode, {mark(table)} AS old_mark
 FROM {with_batch_flag(table)} WHERE in_batch"""
     for table, mode, id_column, key in _LOADS
 )
-
-# Mark, table and the time that the mark is compared with.
-_CLOCKS = (
-    *((table, table, in_utc("landed_at")) for table in PAYLOAD),
-    ("video_comments_rows", "video_comments", utc_time("comment_updated_at")),
-    ("video_replies_rows", "video_replies", utc_time("reply_updated_at")),
-)
-_PROGRESS = union_all(
-    f"""
-SELECT '{name}' AS table_name, max({time}) AS newest, count(*) AS new_rows
-FROM {table} WHERE coalesce({time} > {mark(name, "NULL")}, true)"""
-    for name, table, time in _CLOCKS
-)
-
-CHECKPOINT_ADVANCE = f"""
-SELECT table_name, {in_utc("stored.last_updated")} AS old_mark,
-       coalesce(newest, old_mark) AS last_updated, coalesce(new_rows, 0) AS new_rows
-FROM load_checkpoints stored FULL JOIN ({_PROGRESS}) USING (table_name)
-"""

@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from viewledger.entities import Entity, LoadMode
 from viewledger.operators.loads import as_staged
 from viewledger.operators.ranking import keep_first, keep_last
-from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.files import exists
-from viewledger.sources.warehouse import STAGING, Warehouse
-
-
-def arrival_order(rows: DataFrame) -> list[str]:
-    """The columns that order lake rows by arrival. Rows of one page share an `arrival_no`."""
-    return [name for name in ("arrival_no", "item_no", "reply_no") if name in rows.columns]
+from viewledger.sources.lake import Lake, arrival_order
+from viewledger.sources.warehouse import STAGING, Warehouse, open_lake
 
 
 def stage(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
@@ -28,11 +23,14 @@ def stage(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
         winners = keep_first(keyed, entity.key, arrival_order(rows))
     else:
         winners = keep_last(keyed, entity.key, ["export_date", *arrival_order(rows)])
-    return as_staged(winners, [*entity.payload, "export_date"], *carried)
+    return as_staged(winners, entity.staged_columns, *carried)
 
 
 class Staging(ABC):
-    """Answers each question from the least processed rows that can answer it."""
+    """The seven tables at three degrees of reduction.
+
+    Each reduction of lake rows costs a shuffle, so a caller asks for the least that it needs.
+    """
 
     @abstractmethod
     def rows(self, entity: Entity) -> DataFrame:
@@ -40,7 +38,7 @@ class Staging(ABC):
 
     @abstractmethod
     def table(self, entity: Entity) -> DataFrame:
-        """One row per key."""
+        """One row per key, as text."""
 
     def latest(self, entity: Entity) -> DataFrame:
         """One row per id: its newest edit or, for the fully crawled tables, its newest crawl."""
@@ -67,17 +65,20 @@ class StoredStaging(Staging):
         return self.table(entity)
 
     def table(self, entity: Entity) -> DataFrame:
-        return self.warehouse.staging(entity).read()
+        stored = self.warehouse.staging(entity)
+        if not stored.exists():
+            raise FileNotFoundError(f"{stored.path} has never been loaded.")
+        return stored.read()
 
 
 class LakeStaging(Staging):
-    """What loading all of a crawl folder's rows would give, without storing anything."""
+    """What loading all of a lake's rows would give, without storing anything."""
 
-    def __init__(self, crawl: CrawlFolder) -> None:
-        self.crawl = crawl
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
 
     def rows(self, entity: Entity) -> DataFrame:
-        return self.crawl.landed(entity)
+        return self.lake.landed(entity)
 
     def table(self, entity: Entity) -> DataFrame:
         return stage(self.rows(entity), entity)
@@ -87,4 +88,4 @@ def open_staging(spark: SparkSession, folder: str) -> Staging:
     """The staging tables of a folder, which is either a warehouse or a crawl folder."""
     if exists(spark, f"{folder}/{STAGING}"):
         return StoredStaging(Warehouse(spark, folder))
-    return LakeStaging(CrawlFolder(spark, folder))
+    return LakeStaging(open_lake(spark, folder))

@@ -1,4 +1,4 @@
-"""The star's tables, tests and joins, in DuckDB SQL."""
+"""The star's tables and test results, in DuckDB SQL."""
 
 from viewledger.plans.shared_sql import (
     CHANNEL_FACTS,
@@ -6,7 +6,6 @@ from viewledger.plans.shared_sql import (
     DATES,
     DURATION_GROUP,
     EXPORT_DAY,
-    LAST_UPLOADS,
     LAST_VIDEO_FACTS,
     UPLOADS,
     VIDEO_FACTS,
@@ -64,6 +63,7 @@ FROM (SELECT {key}, count(*) AS n FROM {model} GROUP BY 1)"""
         ("dim_video", "video_id"),
     )
 )
+
 _RELATIONSHIP_TESTS = union_all(
     f"""
 SELECT '{model}', '{key}', 'relationships',
@@ -86,38 +86,3 @@ SELECT model, column_name, test_name, failures::BIGINT AS failures, failures = 0
        model_rows::BIGINT AS model_rows
 FROM tests
 """
-
-CALENDAR = f"""
-WITH spans (calendar_name, known) AS (
-         SELECT 'snapshot', d_date FROM {DATES}
-         UNION ALL SELECT 'channel_published', {utc_time("published_at")} FROM {CHANNEL_FACTS}
-         UNION ALL SELECT 'video_published', {utc_time("video_published_at")} FROM {LAST_UPLOADS}),
-     dense AS (
-         SELECT calendar_name,
-                unnest(generate_series(make_date(year(min(known)), 1, 1),
-                                       make_date(year(max(known)), 12, 31),
-                                       INTERVAL 1 DAY))::DATE AS d_date
-         FROM spans GROUP BY 1)
-SELECT calendar_name, d_date, year(d_date)::INT AS year, quarter(d_date)::INT AS quarter_no,
-       'Qtr ' || quarter(d_date) AS quarter_label, month(d_date)::INT AS month_no,
-       monthname(d_date) AS month_name, day(d_date)::INT AS day
-FROM dense
-"""
-
-JOIN_STAR = f"""
-SELECT f.*, video_title, video_duration, playlist_id, playlist_title, week, month, year
-FROM ({FACT_VIDEO_DETAIL}) f
-LEFT JOIN ({DIM_VIDEO_LATEST}) USING (video_id)
-LEFT JOIN {DATES} USING (d_date)
-"""
-
-JOIN_CALENDAR = f"""
-SELECT year, month_no, month_name, quarter_label,
-       (row_number() OVER (ORDER BY year, month_no))::INT AS sort_position,
-       count(v.video_id) AS video_count, sum(video_duration)::BIGINT AS total_duration
-FROM ({CALENDAR}) c
-LEFT JOIN {LAST_UPLOADS} v ON {utc_time("video_published_at")}::DATE = c.d_date
-LEFT JOIN {LAST_VIDEO_FACTS} f ON f.video_id = v.video_id
-WHERE calendar_name = 'video_published'
-GROUP BY year, month_no, month_name, quarter_label
-"""

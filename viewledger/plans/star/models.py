@@ -19,7 +19,7 @@ from viewledger.functions.casts import counter, utc_date, utc_time
 from viewledger.functions.dates import calendar_attributes, stamp_to_date, week_of_month
 from viewledger.functions.durations import duration_group
 from viewledger.operators.joins import hot_keys, salted_join
-from viewledger.plans.staging import Staging
+from viewledger.plans.staging.tables import Staging
 
 UNLISTED_PLAYLIST_TITLE = "Other"
 
@@ -51,7 +51,8 @@ def video_facts(staging: Staging, *carried: str) -> DataFrame:
 
 def comment_facts(staging: Staging) -> DataFrame:
     """Each comment's current state, its number of versions and the day it was first crawled."""
-    lifetimes = staging.rows(VIDEO_COMMENTS).groupBy("comment_id").agg(
+    versions = staging.rows(VIDEO_COMMENTS)
+    lifetimes = versions.groupBy("comment_id").agg(
         F.countDistinct("comment_updated_at").alias("version_count"),
         F.min(stamp_to_date("export_date")).alias("first_seen"),
     )
@@ -101,9 +102,13 @@ def current_channels(staging: Staging) -> DataFrame:
 
 
 def uploads(staging: Staging) -> DataFrame:
-    """Each upload's date and text, under its curated playlist or else its uploads playlist."""
+    """Each upload's date and text, under its curated playlist or else its uploads playlist.
+
+    One playlist may hold a large share of all videos, so the join to its title is salted.
+    """
     curated = staging.table(VIDEO_PLAYLISTS).selectExpr("video_id", "playlist_id AS curated_id")
-    videos = staging.table(ALL_VIDEOS).join(curated, "video_id", "left").select(
+    placed = staging.table(ALL_VIDEOS).join(curated, "video_id", "left")
+    videos = placed.select(
         "video_id",
         utc_date("video_published_at").alias("video_published_at"),
         "video_title",

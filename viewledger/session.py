@@ -2,17 +2,20 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default store keeps a stream's whole state on the executors' heaps; this one uses disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,7 +28,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_concurrently[R](spark: SparkSession, steps: Iterable[Callable[[], R]]) -> list[R]:
     """Submit independent steps side by side, so that a small table never waits for a large one.
 
     Every step runs to its end even if another fails; the first failure is then raised.
@@ -34,3 +37,10 @@ def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]])
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def map_concurrently[T, R](
+    spark: SparkSession, step: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
+    """Run the same step for every item, side by side, and return the results in order."""
+    return run_concurrently(spark, [partial(step, item) for item in items])

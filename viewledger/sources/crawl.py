@@ -1,5 +1,6 @@
 """The input folder: what the crawler has delivered, one Parquet table per name."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from viewledger.entities import Entity
 from viewledger.sources.files import exists, no_rows
-from viewledger.sources.marks import MARK_SCHEMA, look_up
+from viewledger.sources.marks import BEGINNING, MARK_NAMES, MARK_SCHEMA, look_up
 
 PAGES = "api_pages"
 PAGE_SCHEMA = (
@@ -73,9 +74,13 @@ class CrawlFolder:
             return no_rows(self.spark, MARK_SCHEMA)
         return self._read("load_checkpoints", MARK_SCHEMA)
 
-    def marks(self) -> dict[str, datetime]:
-        """The checkpoints by name."""
-        return look_up(self.checkpoints())
+    def marks(self, names: Sequence[str] = MARK_NAMES) -> dict[str, datetime]:
+        """Those of the named checkpoints that have been set."""
+        return look_up(self.checkpoints(), names)
+
+    def file_mark(self, entity: Entity) -> datetime:
+        """The landing time up to which an entity's rows have been loaded."""
+        return self.marks([entity.name]).get(entity.name, BEGINNING)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

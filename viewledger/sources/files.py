@@ -1,21 +1,33 @@
-"""Looking at folders on any file system that the session can reach."""
+"""Looking at folders on any file system that the session can reach, and frames without files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in order. PySpark has no API for this, so ask Hadoop."""
+def _matches(spark: SparkSession, pattern: str) -> list:
+    """Hadoop's status of each path that matches a pattern. PySpark has no API for listing files."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
+    return list(file_system.globStatus(path) or ())
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in order."""
+    return sorted(found.getPath().toString() for found in _matches(spark, pattern))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    return bool(glob(spark, path))
+    return bool(_matches(spark, path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path, be it empty."""
+    return any(found.isDirectory() for found in _matches(spark, path))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -24,6 +36,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*columns).where("false")
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of a few control rows. Passing them as Arrow spares starting Python workers."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def read_folders(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType
 ) -> DataFrame:

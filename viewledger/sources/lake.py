@@ -1,17 +1,31 @@
 """The lake: Snappy Parquet under `<table>/year=YYYY/month=MM/day=DD`."""
 
 from collections.abc import Collection
+from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from viewledger.entities import Entity
 from viewledger.functions.dates import stamp_parts
 from viewledger.sources.files import exists, read_folders
 
 DAY_FOLDERS = ("year", "month", "day")
 
 
+class Lake(Protocol):
+    """Where flat rows wait to be loaded: a crawl folder, a warehouse or an old-layout lake."""
+
+    def landed(self, entity: Entity) -> DataFrame:
+        """An entity's payload with `export_date`, `landed_at` and its `arrival_order`."""
+
+
+def arrival_order(rows: DataFrame) -> list[str]:
+    """The columns that order lake rows by arrival. Rows of one page share an `arrival_no`."""
+    return [name for name in ("arrival_no", "item_no", "reply_no") if name in rows.columns]
+
+
 def days_of(rows: DataFrame, column: str = "export_date") -> list[str]:
     """The days that rows lie on. The calendar bounds the list, however many rows there are."""
     return sorted(day for (day,) in rows.select(column).distinct().collect())
@@ -34,13 +48,9 @@ class LakeTable:
         rows = read_folders(self.spark, self.path, present, StructType(in_files + in_folders))
         return rows.withColumn("export_date", F.concat(*DAY_FOLDERS)).select(self.schema.names)
 
-    def add(self, rows: DataFrame, identity: list[str], days: Collection[str]) -> None:
-        """Append those of `rows`, which lie on `days`, that the lake lacks, each once.
-
-        Earlier files of a day stay. Repeating the call completes a write that stopped halfway.
-        """
-        missing = rows.dropDuplicates(identity).join(self.read(days), identity, "left_anti")
-        self._writer(missing).mode("append").save(self.path)
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the days that occur in `rows`. Earlier files of those days stay."""
+        self._writer(rows).mode("append").save(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and no others.

@@ -4,15 +4,15 @@ A table's *file mark* is compared with the time at which rows landed in the lake
 replies also have a *row mark*, which is compared with their edit times.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from viewledger.entities import ENTITIES
+from viewledger.sources.files import literal_rows
 from viewledger.sources.tables import StoredTable
 
 MARK_SCHEMA = StructType().add("table_name", StringType()).add("last_updated", TimestampType())
@@ -25,8 +25,10 @@ MARK_NAMES = (
 BEGINNING = datetime(2000, 1, 1, tzinfo=UTC)
 
 
-def instant(micros: int) -> datetime:
+def instant(micros: int | None) -> datetime | None:
     """An aware datetime from `unix_micros`. Collected timestamps would be in local time."""
+    if micros is None:
+        return None
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
@@ -35,9 +37,9 @@ def is_after(time: Column, mark: datetime | None) -> Column:
     return time.isNotNull() if mark is None else time > F.lit(mark)
 
 
-def look_up(marks: DataFrame) -> dict[str, datetime]:
-    """The crawled tables' marks by name, nine at most. A null mark is left out."""
-    known = marks.where(F.col("table_name").isin(*MARK_NAMES)).dropna()
+def look_up(marks: DataFrame, names: Sequence[str] = MARK_NAMES) -> dict[str, datetime]:
+    """The marks of some names, by default the crawled tables' nine. A null mark is left out."""
+    known = marks.where(F.col("table_name").isin(*names)).dropna()
     rows = known.select("table_name", F.unix_micros("last_updated")).collect()
     return {name: instant(micros) for name, micros in rows}
 
@@ -48,9 +50,9 @@ class Marks:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, MARK_SCHEMA)
 
-    def current(self) -> dict[str, datetime]:
-        """The marks by name."""
-        return look_up(self.table.read())
+    def current(self, names: Sequence[str] = MARK_NAMES) -> dict[str, datetime]:
+        """Those of the named marks that have been set."""
+        return look_up(self.table.read(), names)
 
     def upsert(self, marks: DataFrame) -> None:
         """Store one mark per name. A mark never moves backwards."""
@@ -60,6 +62,6 @@ class Marks:
 
     def advance(self, reached: Iterable[tuple[str, datetime | None]]) -> None:
         """Move named marks, once the rows they cover are stored. `None` moves nothing."""
-        moved = [{"table_name": name, "last_updated": mark} for name, mark in reached if mark]
+        moved = [(name, mark) for name, mark in reached if mark]
         if moved:
-            self.upsert(self.table.spark.createDataFrame(pa.Table.from_pylist(moved), MARK_SCHEMA))
+            self.upsert(literal_rows(self.table.spark, MARK_SCHEMA, moved))

@@ -13,6 +13,8 @@ from viewledger.entities import ENTITIES, Entity, Field, Kind
 from viewledger.functions.dates import date_to_stamp, utc_day
 from viewledger.functions.durations import duration_seconds
 
+# Together these tell what was asked for. The answer may run over many pages.
+REQUEST = ("endpoint", "request_key")
 # Together these identify a flattened row, and order the rows as they were fetched.
 POSITION = ("page_id", "item_no", "reply_no")
 

@@ -1,4 +1,14 @@
-"""Parquet tables that can be rewritten while they are being read."""
+"""Parquet tables that can be rewritten while they are being read.
+
+Spark cannot overwrite a folder with a query that reads it, and an overwrite that stops halfway
+leaves neither the old rows nor the new ones. Every write therefore goes to a folder of its own:
+
+    <table>/write=00000001-<id>-replace/
+    <table>/write=00000002-<id>-append/
+    <table>/write=00000003-<id>-patch/export_date=20250105/
+
+A folder counts once Spark has put `_SUCCESS` in it.
+"""
 
 import uuid
 from collections.abc import Collection
@@ -12,13 +22,13 @@ _REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
 
 
 class StoredTable:
-    """A table whose every write goes to a new folder, `write=<number>-<id>-<kind>`.
+    """A table that a failed write leaves as it was.
 
-    A folder counts once Spark has put `_SUCCESS` in it, so a job that stops halfway leaves the
-    table as it was, and a frame from `read()` keeps showing the rows it had. Nothing is ever
-    deleted. Appends may run side by side; any other write must be the table's only one.
+    A frame from `read()` keeps showing the rows it had, since nothing is ever deleted. Appends
+    may run side by side; any other write must be the table's only one.
 
-    Without a `schema`, the table takes that of the rows written to it or of its files.
+    Without a `schema`, the table takes that of the rows written to it or of its files. Reading a
+    partitioned table needs one, because folder names carry no types.
     """
 
     def __init__(
@@ -28,8 +38,6 @@ class StoredTable:
         schema: StructType | None = None,
         partition_by: str | None = None,
     ) -> None:
-        if partition_by and schema is None:
-            raise ValueError("A partitioned table needs a schema: folder names carry no types.")
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -45,6 +53,8 @@ class StoredTable:
         if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            if self.partition_by:
+                raise ValueError(f"{self.path} is partitioned, so reading it needs a schema.")
             self.schema = self.spark.read.parquet(folders[-1]).schema
         return read_folders(self.spark, self.path, folders, self.schema)
 
@@ -60,13 +70,18 @@ class StoredTable:
         """Replace the partitions that occur in `rows`, all at once, and leave the others."""
         self._write(rows, _PATCH)
 
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Start the table with `rows`, unless it exists."""
+        if not self.exists():
+            self.replace(rows)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows."""
         current: dict[str, list[str]] = {}
-        for write in self._writes():
+        for write, written in self._folders_by_write().items():
             if write.endswith(_REPLACE):
                 current.clear()
-            for partition, folder in self._partitions_of(write).items():
+            for partition, folder in written.items():
                 earlier = current.get(partition, []) if write.endswith(_APPEND) else []
                 current[partition] = [*earlier, folder]
         wanted = current if partitions is None else partitions
@@ -74,28 +89,29 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that later writes replaced, which a retention policy may expire."""
-        written = {path for write in self._writes() for path in self._partitions_of(write).values()}
-        return sorted(written.difference(self.folders()))
+        ever = {path for written in self._folders_by_write().values() for path in written.values()}
+        return sorted(ever.difference(self.folders()))
 
     def _writes(self) -> list[str]:
+        """The finished writes, oldest first."""
         finished = glob(self.spark, f"{self.path}/write=*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in finished]
 
-    def _partitions_of(self, write: str) -> dict[str, str]:
+    def _folders_by_write(self) -> dict[str, dict[str, str]]:
+        """Each finished write's folders by partition. An unpartitioned write has one, under ""."""
         if not self.partition_by:
-            return {"": write}
-        folders = glob(self.spark, f"{write}/{self.partition_by}=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders}
+            return {write: {"": write} for write in self._writes()}
+        found = {write: {} for write in self._writes()}
+        for folder in glob(self.spark, f"{self.path}/write=*/{self.partition_by}=*"):
+            write, _, name = folder.rpartition("/")
+            if write in found:
+                found[write][name.partition("=")[2]] = folder
+        return found
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         numbers = [int(write.rpartition("write=")[2].partition("-")[0]) for write in self._writes()]
         name = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         self.schema = self.schema or rows.schema
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            # Rebalancing gives each partition few files, and still splits a large one over tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
+        writer = rows.select(self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", compression="snappy")
+        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by, compression="snappy")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from viewledger.entities import Entity, LoadMode
-from viewledger.sources.crawl import landed_schema
+from viewledger.sources.crawl import CrawlFolder, landed_schema
+from viewledger.sources.files import exists, glob
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
 from viewledger.sources.scratch import scratch_folder
 from viewledger.sources.tables import StoredTable
 
-STAGING, MODELS = "staging", "dw"
+LAKE, STAGING, MODELS = "lake", "staging", "dw"
 
 
 class Warehouse:
@@ -35,17 +36,28 @@ class Warehouse:
         as `item_no` and `reply_no`.
         """
         schema = landed_schema(entity).add("item_no", IntegerType()).add("reply_no", IntegerType())
-        return LakeTable(self.spark, f"{self.root}/lake/{entity.name}", schema)
+        return LakeTable(self.spark, f"{self.root}/{LAKE}/{entity.name}", schema)
+
+    def landed(self, entity: Entity) -> DataFrame:
+        """All rows that were landed in an entity's lake folder."""
+        return self.lake(entity).read()
+
+    def checkpoints(self) -> DataFrame:
+        """How far the loads have got; empty before the first one."""
+        return self.marks.table.read()
 
     def staging(self, entity: Entity, *bookkeeping: StructField) -> StoredTable:
         """An entity's staging table: payload, `export_date` and `row_hash`, all as text.
 
-        Snapshots are partitioned by day, so that a load rewrites only the days it brings.
+        Snapshots are partitioned by day, so that a load rewrites only the days it brings. A
+        history has validity dates instead of `export_date`, and takes the schema written to it.
         """
-        names = [*entity.payload, "export_date", "row_hash"]
+        if entity.mode is LoadMode.HISTORY:
+            return self.table(STAGING, entity.staging_name)
+        names = [*entity.staged_columns, "row_hash"]
         schema = StructType([*(StructField(name, StringType()) for name in names), *bookkeeping])
         partition_by = "export_date" if entity.mode is LoadMode.SNAPSHOT else None
-        return self.table(STAGING, entity.name, schema, partition_by)
+        return self.table(STAGING, entity.staging_name, schema, partition_by)
 
     def model(self, name: str) -> StoredTable:
         """A dimension, a fact table or a stored result."""
@@ -65,6 +77,16 @@ class Warehouse:
         """The table at `<root>/<layer>/<name>`."""
         return StoredTable(self.spark, f"{self.root}/{layer}/{name}", schema, partition_by)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders, of all tables, that later writes replaced and that may be expired."""
+        writes = glob(self.spark, f"{self.root}/*/*/write=*")
+        superseded = []
+        for path in sorted({write.rpartition("/")[0] for write in writes}):
+            partitions = glob(self.spark, f"{path}/write=*/*=*")
+            column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
+            superseded += StoredTable(self.spark, path, partition_by=column).superseded_folders()
+        return superseded
+
     def create_namespace(self) -> None:
         """Create the catalog database if it is absent. It holds views, and so no data."""
         self.spark.sql(
@@ -80,3 +102,10 @@ class Warehouse:
             view = f"`{self.namespace}`.`{name}`"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
         return table.read()
+
+
+def open_lake(spark: SparkSession, folder: str) -> Warehouse | CrawlFolder:
+    """The flat rows and checkpoints of a folder, which is either a warehouse or a crawl folder."""
+    if exists(spark, f"{folder}/{LAKE}"):
+        return Warehouse(spark, folder)
+    return CrawlFolder(spark, folder)

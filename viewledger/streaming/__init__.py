@@ -1,6 +1,6 @@
 """Structured Streaming forms of the incremental jobs.
 
 No row may be dropped for being late, and a channel's first crawl brings years of history, so no
-watermark could ever expire state. State is therefore kept in stored tables, and each micro-batch
-is merged into them in a way that is idempotent and independent of the order of batches.
+job sets a watermark. Most merge each micro-batch into a stored table, in a way that is idempotent
+and independent of the order of batches; the table is then all the state they need.
 """

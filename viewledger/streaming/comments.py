@@ -1,99 +1,108 @@
-"""Streams of comments. Each job returns its stored table once it has caught up."""
+"""Streams of comments. Each job returns its stored result once it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.entities import VIDEO_COMMENTS
-from viewledger.functions.casts import utc_time
-from viewledger.functions.dates import utc_hour
+from viewledger.functions.casts import utc_date, utc_time
+from viewledger.functions.dates import date_to_stamp, utc_hour
 from viewledger.operators import loads
-from viewledger.operators.ranking import keep_last
-from viewledger.plans.ingest import new_rows
-from viewledger.sources.crawl import PAGE_SCHEMA, PAGES, CrawlFolder, landed_schema
+from viewledger.plans.lake.landing import new_rows
+from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import days_of
 from viewledger.sources.marks import Marks
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
-from viewledger.streaming.runner import drain
+from viewledger.streaming.runner import StreamRun
 
 _VERSIONS = (
     "comment_id string, comment_updated_at timestamp, channel_id string, video_id string,"
     " comment_author_channel_id string, comment_text_display string, comment_like_count long,"
     " page_id long, item_no int, edit_day string"
 )
-_EVENTS = "channel_id string, comment_id string, comment_updated_at string"
 _VOLUME = (
     "channel_id string, window_start timestamp, event_count long, first_event timestamp,"
-    " last_event timestamp"
+    " last_event timestamp, batch_no long"
 )
-_HOUR_END = len("yyyy-MM-ddTHH")
 
 
 def stream_new_comments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store each new or edited comment once, as it was first fetched.
+    """Store each new or edited comment once, however often overlapping crawls return it.
 
-    The cut-off is the crawl folder's row mark. It does not move while the stream runs, because
-    pages do not come in order of edit time. The newest stored edit becomes the next mark.
+    A version keeps the values with which it was first fetched, and failed pages are skipped. The
+    cut-off is the crawl folder's row mark. It does not move while the stream runs, because pages
+    do not come in order of edit time. The newest stored edit becomes the next mark.
     """
     crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    marks = crawl.marks()
+    run = StreamRun(crawl, warehouse, "new_comments")
     table = warehouse.table(STAGING, "comment_versions", StructType.fromDDL(_VERSIONS), "edit_day")
 
-    def apply(pages: DataFrame) -> None:
-        comments = flatten(parse_for(pages, VIDEO_COMMENTS), VIDEO_COMMENTS)
-        new = new_rows(comments, VIDEO_COMMENTS, marks)
-        typed = {
-            "edit_day": F.substring("comment_updated_at", 1, len("yyyy-MM-dd")),
+    comments = flatten(parse_for(run.pages(), VIDEO_COMMENTS), VIDEO_COMMENTS)
+    versions = new_rows(comments, VIDEO_COMMENTS, crawl.marks()).withColumns(
+        {
+            "edit_day": date_to_stamp(utc_date("comment_updated_at")),
             "comment_updated_at": utc_time("comment_updated_at"),
         }
-        versions = new.withColumns(typed).select(table.schema.names).persist()
+    )
+
+    def store(batch: DataFrame, _: int) -> None:
+        # The batch is read twice, and its pages should be parsed once.
+        batch.persist()
         try:
-            days = days_of(versions, "edit_day")
-            loads.upsert_in_order(table, versions, VIDEO_COMMENTS.key, ["page_id", "item_no"], days)
+            days = days_of(batch, "edit_day")
+            loads.upsert_in_order(table, batch, VIDEO_COMMENTS.key, ["page_id", "item_no"], days)
         finally:
-            versions.unpersist()
+            batch.unpersist()
 
-    drain(warehouse, "new_comments", crawl.path(PAGES), PAGE_SCHEMA, apply)
+    run.drain(versions.select(table.schema.names), store)
     stored = table.read()
     name = F.lit(VIDEO_COMMENTS.row_mark).alias("table_name")
     next_mark = stored.agg(name, F.max("comment_updated_at").alias("last_updated"))
     # The stream has its own marks: the daily run must not skip rows that only this table holds.
-    Marks(spark, f"{warehouse.root}/streams/new_comments/marks").upsert(next_mark)
+    Marks(spark, f"{run.folder}/marks").upsert(next_mark)
     return stored.drop("item_no", "edit_day")
 
 
+def _first_sightings(comments: DataFrame) -> DataFrame:
+    """Each version of a streamed comment, at its `event_time`, in the first batch that has it.
+
+    Spark's state store remembers the versions, so a batch costs the same however long the history
+    is. An aggregation is used rather than `dropDuplicates`, because it combines copies before the
+    shuffle. The clock only tells batches apart: it stands still within one, even on a replay.
+    """
+    event = ["channel_id", "comment_id", utc_time("comment_updated_at").alias("event_time")]
+    is_new = F.min("batch_time") == F.max("batch_time")
+    sightings = comments.withColumn("batch_time", F.current_timestamp())
+    return sightings.groupBy(*event).agg(is_new.alias("is_new")).where("is_new")
+
+
 def stream_comment_volume(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Count new and edited comments per channel and UTC hour, each version once.
 
-    A batch adds its unseen events to a log, counts its hours again from that log, and appends
-    those counts. An hour's count can only grow, so its greatest stored one is the current one;
-    no stored row is rewritten, and a replay is harmless.
+    A batch may touch the hours of many years, so it rewrites no stored count. It stores what it
+    adds to each hour as its own partition, which a replay replaces, and reading sums those up.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    log = warehouse.table(STAGING, "comment_events", StructType.fromDDL(_EVENTS))
-    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME))
-    window = ["channel_id", "window_start"]
-    edited, time = F.col("comment_updated_at"), utc_time("comment_updated_at")
-    hour = utc_hour(time).alias("window_start")
-
-    def apply(batch: DataFrame) -> None:
-        first, last = batch.agg(F.min(edited), F.max(edited)).first()
-        if first is None:
-            return
-        # Times sort as text, so this range skips the log's files outside the batch's hours.
-        in_hours = edited.between(first[:_HOUR_END], f"{last[:_HOUR_END]}:60")
-        events = batch.select(log.schema.names).distinct()
-        loads.append_missing(log, events, events.columns, within=in_hours)
-
-        hours = log.read().where(in_hours).groupBy("channel_id", hour)
-        counts = hours.agg(F.count("*"), F.min(time), F.max(time)).toDF(*volume.schema.names)
-        volume.append(counts.join(batch.select("channel_id", hour).distinct(), window))
-
-    path = CrawlFolder(spark, data_dir).path(VIDEO_COMMENTS.name)
-    drain(warehouse, "comment_volume", path, landed_schema(VIDEO_COMMENTS), apply)
-    return keep_last(volume.read(), window, ["event_count"])
+    crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
+    run = StreamRun(crawl, warehouse, "comment_volume")
+    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME), "batch_no")
+
+    def count(events: DataFrame, batch_no: int) -> None:
+        added = events.groupBy("channel_id", utc_hour("event_time").alias("window_start")).agg(
+            F.count("*").alias("event_count"),
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+        volume.replace_partitions(added.withColumn("batch_no", F.lit(batch_no)))
+
+    run.drain(_first_sightings(run.landed(VIDEO_COMMENTS)), count)
+    hours = volume.read().groupBy("channel_id", "window_start")
+    return hours.agg(
+        F.sum("event_count").alias("event_count"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
+    )

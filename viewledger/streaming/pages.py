@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.entities import ENTITIES
-from viewledger.operators.joins import union_all
-from viewledger.plans.ingest import land_pages
-from viewledger.plans.quarantine import page_quarantine
-from viewledger.sources.crawl import PAGE_SCHEMA, PAGES, CrawlFolder
+from viewledger.operators.joins import union_labelled
+from viewledger.plans.lake.landing import land_pages
+from viewledger.plans.lake.quarantine import page_quarantine
+from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.warehouse import Warehouse
-from viewledger.streaming.runner import drain
+from viewledger.streaming.runner import StreamRun
 
 
 def stream_pages_to_lake(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Route every item to its lake folder, and every failed page to the quarantine.
+    """Route every item of a stream of pages to its lake folder, and failed pages to the quarantine.
 
-    No mark applies and no item is dropped. Returns the rows and distinct ids that each folder
-    holds per day.
+    No mark applies and no item is dropped; the loads reject what they cannot stage. A page that
+    comes twice, in whichever batches, is landed once. Returns the rows and distinct ids that each
+    folder holds per day.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "pages_to_lake")
 
-    def apply(pages: DataFrame) -> None:
+    def land(pages: DataFrame, _: int) -> None:
         land_pages(warehouse, pages, ENTITIES, landed_at=datetime.now(UTC))
 
-    drain(warehouse, "pages_to_lake", CrawlFolder(spark, data_dir).path(PAGES), PAGE_SCHEMA, apply)
-    folders = [(entity.name, entity.id, warehouse.lake(entity)) for entity in ENTITIES]
-    folders.append(("quarantine", "page_id", page_quarantine(warehouse)))
-    landed = union_all(
-        table.read().selectExpr(f"'{name}' AS folder", "export_date", f"string({key}) AS id")
-        for name, key, table in folders
-    )
-    return landed.groupBy("folder", "export_date").agg(
-        F.count("*").alias("row_count"), F.countDistinct("id").alias("key_count")
-    )
+    run.drain(run.pages(), land)
+    folders = {entity.name: _ids(warehouse.landed(entity), entity.id) for entity in ENTITIES}
+    folders["quarantine"] = _ids(page_quarantine(warehouse).read(), "page_id")
+    days = union_labelled(folders, "folder").groupBy("folder", "export_date")
+    return days.agg(F.count("*").alias("row_count"), F.countDistinct("id").alias("key_count"))
+
+
+def _ids(rows: DataFrame, column: str) -> DataFrame:
+    return rows.select("export_date", F.col(column).cast("string").alias("id"))

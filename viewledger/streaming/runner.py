@@ -6,55 +6,75 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from viewledger.sources.files import glob
+from viewledger.entities import Entity
+from viewledger.sources.crawl import PAGE_SCHEMA, PAGES, CrawlFolder, landed_schema
+from viewledger.sources.files import is_folder
+from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
+# A backlog is worked off in at least this many batches, so that a failure costs only a part of it.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
 
 
-def drain(
-    warehouse: Warehouse,
-    job: str,
-    path: str,
-    schema: StructType,
-    apply: Callable[[DataFrame], None],
-) -> None:
-    """Stream the Parquet table at `path` through `apply`, and return when it has caught up.
-
-    Progress is checkpointed in the warehouse under the job's name, so the next call resumes after
-    the last finished batch. That may replay one batch; `apply` has to be idempotent.
-    """
-    spark = warehouse.spark
-    folder = path if glob(spark, f"{path}/*") else _split(warehouse, job, path, schema)
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    query = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", per_batch)
-        # By default, a file is ignored if it is a week older than the newest one seen.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-        .writeStream.foreachBatch(lambda batch, _: apply(batch))
-        .option("checkpointLocation", f"{warehouse.root}/streams/{job}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _split(warehouse: Warehouse, job: str, path: str, schema: StructType) -> str:
-    """Cut a table that was delivered as one file, which cannot be streamed, into several.
-
-    The cuts follow the first column, the order of arrival. Later runs reuse the same files.
-    """
-    inbox = warehouse.table("streams", f"{job}/inbox", schema)
-    if not inbox.exists():
-        rows = warehouse.spark.read.schema(schema).parquet(path)
-        pieces = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        inbox.replace(rows.repartitionByRange(pieces, schema.names[0]))
-    (folder,) = inbox.folders()
-    return folder
+class StreamRun:
+    """One run of a named stream. Its progress is kept in the warehouse, under that name."""
+
+    def __init__(self, crawl: CrawlFolder, warehouse: Warehouse, name: str) -> None:
+        self.spark = warehouse.spark
+        self.crawl = crawl
+        self.folder = f"{warehouse.root}/streams/{name}"
+
+    def pages(self) -> DataFrame:
+        """The crawl folder's raw responses as a stream."""
+        return self._read(PAGES, PAGE_SCHEMA)
+
+    def landed(self, entity: Entity) -> DataFrame:
+        """An entity's flat rows as a stream."""
+        return self._read(entity.name, landed_schema(entity))
+
+    def drain(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Pass each micro-batch and its number to `apply`, and return once the stream is caught up.
+
+        The next run resumes after the last finished batch. That may replay one batch, under the
+        same number, so `apply` has to be idempotent.
+        """
+        query = (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        path = self.crawl.path(name)
+        if not is_folder(self.spark, path):
+            path = self._split(path, schema)
+        files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
+        per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+        return (
+            self.spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", per_batch)
+            # By default, a file is ignored if it is a week older than the newest one seen.
+            .option("maxFileAge", "36500d")
+            .parquet(path)
+        )
+
+    def _split(self, file: str, schema: StructType) -> str:
+        """Cut a table that was delivered as one file into several, and return their folder.
+
+        A stream's progress is counted in files, so one file would have to succeed all at once. The
+        cuts follow the first column, the order of arrival. Later runs reuse the same pieces.
+        """
+        inbox = StoredTable(self.spark, f"{self.folder}/inbox", schema)
+        if not inbox.exists():
+            rows = self.spark.read.schema(schema).parquet(file)
+            pieces = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+            inbox.replace(rows.repartitionByRange(pieces, schema.names[0]))
+        (folder,) = inbox.folders()
+        return folder

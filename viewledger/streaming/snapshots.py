@@ -11,11 +11,11 @@ from viewledger.functions.dates import stamp_to_date
 from viewledger.operators import loads
 from viewledger.operators.history import versions_of_snapshots
 from viewledger.operators.ranking import keep_last, top_n
-from viewledger.plans.measures import CHANNEL_GROWTH
-from viewledger.sources.crawl import CrawlFolder, landed_schema
+from viewledger.plans.dashboard.measures import CHANNEL_GROWTH
+from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import days_of
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
-from viewledger.streaming.runner import drain
+from viewledger.streaming.runner import StreamRun
 
 _SNAPSHOT = (
     "struct<d_date: date, arrival_no: long,"
@@ -33,21 +33,33 @@ def stream_lake_to_staging(
 ) -> DataFrame:
     """Keep the video snapshot table current as lake files arrive.
 
-    The table also stores `arrival_no`, so that a late file cannot undo a newer row.
+    A batch rewrites only the days that it brings. The table also stores `arrival_no`, so that a
+    late file cannot undo a newer row.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "video_snapshots")
     table = warehouse.staging(VIDEO_DETAILS, StructField("arrival_no", LongType()))
 
-    def apply(batch: DataFrame) -> None:
-        staged = loads.as_staged(batch, [*VIDEO_DETAILS.payload, "export_date"], "arrival_no")
+    def upsert(batch: DataFrame, _: int) -> None:
+        staged = loads.as_staged(batch, VIDEO_DETAILS.staged_columns, "arrival_no")
         newest_first = [F.desc("arrival_no")]
         loads.upsert_in_order(table, staged, VIDEO_DETAILS.key, newest_first, days_of(batch))
 
-    path = CrawlFolder(spark, data_dir).path(VIDEO_DETAILS.name)
-    drain(warehouse, "video_snapshots", path, landed_schema(VIDEO_DETAILS), apply)
+    run.drain(run.landed(VIDEO_DETAILS), upsert)
     return table.read().drop("arrival_no")
 
 
+def _two_newest(snapshots: DataFrame) -> DataFrame:
+    """Each channel's `last` and `previous` snapshot, of two different days."""
+    days = keep_last(snapshots, ["channel_id", "d_date"], ["arrival_no"])
+    newest = top_n(days, ["channel_id"], [F.desc("d_date")], 2)
+    snapshot = F.struct("d_date", "arrival_no", *CHANNEL_COUNTERS)
+    return newest.groupBy("channel_id").agg(
+        F.max(snapshot).alias("last"),
+        F.max(F.when(F.col("rank_no") == 2, snapshot)).alias("previous"),
+    )
+
+
 def stream_channel_growth(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -57,29 +69,20 @@ def stream_channel_growth(
     them or can never matter again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "channel_growth")
     table = warehouse.table(MODELS, "channel_growth", StructType.fromDDL(_CHANNEL_STATE))
+    snapshots = run.landed(CHANNEL_OVERVIEW).select(
+        "channel_id",
+        stamp_to_date("export_date").alias("d_date"),
+        "arrival_no",
+        *(counter(name).alias(name) for name in CHANNEL_COUNTERS),
+    )
 
-    def apply(batch: DataFrame) -> None:
-        new = batch.select(
-            "channel_id",
-            stamp_to_date("export_date").alias("d_date"),
-            "arrival_no",
-            *(counter(name).alias(name) for name in CHANNEL_COUNTERS),
-        )
+    def update(batch: DataFrame, _: int) -> None:
         stored = table.read().select("channel_id", F.inline(F.array("last", "previous")))
-        both = new.unionByName(stored.dropna(subset="d_date"))
-        days = keep_last(both, ["channel_id", "d_date"], ["arrival_no"])
-        newest = top_n(days, ["channel_id"], [F.desc("d_date")], 2)
-        snapshot = F.struct("d_date", "arrival_no", *CHANNEL_COUNTERS)
-        table.replace(
-            newest.groupBy("channel_id").agg(
-                F.max(snapshot).alias("last"),
-                F.max(F.when(F.col("rank_no") == 2, snapshot)).alias("previous"),
-            )
-        )
-
-    path = CrawlFolder(spark, data_dir).path(CHANNEL_OVERVIEW.name)
-    drain(warehouse, "channel_growth", path, landed_schema(CHANNEL_OVERVIEW), apply)
+        table.replace(_two_newest(batch.unionByName(stored.dropna(subset="d_date"))))
+
+    run.drain(snapshots, update)
     last, previous = F.col("last"), F.col("previous")
     return table.read().select(
         "channel_id",
@@ -95,26 +98,31 @@ def stream_playlist_history(
 ) -> DataFrame:
     """Maintain the type 2 history of playlist titles, repairing it when files come late.
 
-    A late day can split a version or join two, which the versions alone cannot tell. The daily
-    titles are therefore stored too, and each batch rebuilds the playlists that it touches.
+    A late day can split a version or join two, which the versions alone cannot tell, so the daily
+    titles are stored too. A batch reads them only from its own first day on. For the days before,
+    the versions that started then stand in.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "playlist_history")
     titles = warehouse.table(
         STAGING, "playlist_titles", StructType.fromDDL(_TITLE_SNAPSHOTS), "export_date"
     )
     history = warehouse.table(STAGING, "playlist_versions", StructType.fromDDL(_TITLE_HISTORY))
+    snapshot = ["playlist_id", "start_date", "playlist_title"]
 
-    def apply(batch: DataFrame) -> None:
-        rows = batch.select(titles.schema.names)
+    def merge(batch: DataFrame, _: int) -> None:
+        days = days_of(batch)
+        if not days:
+            return
         key = ["playlist_id", "export_date"]
-        loads.upsert_in_order(titles, rows, key, [F.desc("arrival_no")], days_of(rows))
-        touched = rows.select("playlist_id").distinct()
-        days = titles.read().join(touched, "playlist_id", "left_semi")
-        snapshots = days.withColumn("start_date", stamp_to_date("export_date"))
-        versions = versions_of_snapshots(snapshots, ["playlist_id"], ["playlist_title"])
-        untouched = history.read().join(touched, "playlist_id", "left_anti")
-        history.replace(untouched.unionByName(versions.select(untouched.columns)))
-
-    path = CrawlFolder(spark, data_dir).path(PLAYLIST.name)
-    drain(warehouse, "playlist_history", path, landed_schema(PLAYLIST), apply)
+        loads.upsert_in_order(titles, batch, key, [F.desc("arrival_no")], days)
+
+        first_day = F.lit(days[0])
+        settled = history.read().where(F.col("start_date") < stamp_to_date(first_day))
+        recent = titles.read().where(F.col("export_date") >= first_day)
+        dated = recent.withColumn("start_date", stamp_to_date("export_date"))
+        snapshots = settled.select(snapshot).unionByName(dated.select(snapshot))
+        history.replace(versions_of_snapshots(snapshots, ["playlist_id"], ["playlist_title"]))
+
+    run.drain(run.landed(PLAYLIST).select(titles.schema.names), merge)
     return history.read()

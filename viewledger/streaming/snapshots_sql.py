@@ -1,6 +1,6 @@
 """The tables that the snapshot streams end up with, in DuckDB SQL."""
 
-from viewledger.plans.growth_sql import CHANNEL_DAILY_GROWTH
+from viewledger.plans.dashboard.growth_sql import CHANNEL_DAILY_GROWTH
 from viewledger.plans.shared_sql import EXPORT_DAY, LAST_CHANNEL_FACTS, first_of, staged_columns
 
 STREAM_LAKE_TO_STAGING = f"""
