@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_crawl import write_odd_crawl
+from tests.support import write_crawl
 from viewledger.session import build_session
 from viewledger.sources.warehouse import Warehouse
 
@@ -14,7 +15,11 @@ from viewledger.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     session = build_session(
         {
+            # A task gets two attempts, as it would after the loss of its executor.
             "spark.master": "local[*,2]",
+            "spark.driver.memory": "3g",
+            # The tests' rows are too few for the optimising compiler to earn back its time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone. This one is off UTC by a fraction of an hour.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -51,6 +56,11 @@ def odd_crawl(tmp_path_factory):
     return write_odd_crawl(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_crawl(tmp_path_factory):
+    return write_crawl(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "analytics"))

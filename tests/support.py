@@ -46,6 +46,11 @@ def page(page_id, endpoint, body, fetched_at="2025-01-06T01:00", **values):
     return row | {"fetched_at": utc(fetched_at)} | values
 
 
+def thread(comment_id, edited):
+    """A response item for a comment thread, with nothing but its id and edit time."""
+    return {"id": comment_id, "snippet": {"topLevelComment": {"snippet": {"updatedAt": edited}}}}
+
+
 def write_table(path, name, rows):
     """Write rows as one Parquet file with the schema of the named input table."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_rows, frame, landed, rows_of, utc, write_crawl
 from viewledger.entities import ALL_VIDEOS, VIDEO_DETAILS
-from viewledger.operators import loads
+from viewledger.operators import loads, ordered
 from viewledger.plans.staging.incremental import load_table
 from viewledger.sources.crawl import CrawlFolder
 
@@ -51,7 +51,11 @@ def test_one_clash_refuses_its_whole_file(spark, warehouse):
     assert_rows(table.read(), [("a", "old", 0), ("c", "clean", 3)])
 
 
-def test_history_follows_returns_and_same_day_changes_and_ignores_replays(spark, warehouse):
+@pytest.mark.parametrize("block_rows", [2, 1000], ids=["hot key", "plain"])
+def test_history_follows_returns_and_same_day_changes_and_ignores_replays(
+    spark, warehouse, monkeypatch, block_rows
+):
+    monkeypatch.setattr(ordered, "BLOCK_ROWS", block_rows)
     table = warehouse.table("staging", "history")
     changes = [("A", 1), ("A", 2), ("B", 5), (None, 5), ("A", 9)]
     rows = [("k", value, n, date(2025, 1, day)) for n, (value, day) in enumerate(changes)]

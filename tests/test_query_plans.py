@@ -10,14 +10,18 @@ REPORTS = [
     "calendar",
     "check_relationships",
     "comment_activity_daily",
+    "counter_drops",
     "cross_filter_dates",
     "first_n_per_channel",
     "flatten_comment_threads",
     "join_star",
     "join_title_as_of",
     "latest_counters",
+    "playlist_memberships",
+    "retry_requests",
     "select_by_parent_keys",
     "snapshot_gaps",
+    "title_change_effect",
     "top_videos_per_channel",
     "view_per_video_by_duration",
 ]

@@ -3,12 +3,25 @@
 from pathlib import Path
 
 import pytest
-
-from tests.support import assert_matches_sql, assert_rows, page, rows_of, sql_of, utc, write_crawl
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    page,
+    rows_of,
+    sql_of,
+    thread,
+    utc,
+    write_crawl,
+)
 from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS
+from viewledger.plans.crawl.requests import video_request_batches
 from viewledger.plans.lake.quarantine import page_quarantine
 from viewledger.plans.refresh import refresh_warehouse
 from viewledger.plans.staging import checkpoints, histories, incremental, ingest, strategies
+from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
 from viewledger.sources.tables import StoredTable
@@ -42,6 +55,23 @@ def test_an_ingest_resumes_after_a_stop(spark, odd_crawl, warehouse, job, entity
         assert len(rows) == len(set(rows)) > 0
 
 
+@pytest.mark.parametrize(
+    "job", [strategies.load_append, strategies.load_snapshot, video_request_batches]
+)
+def test_tasks_that_die_halfway_and_are_retried_change_nothing(spark, odd_crawl, monkeypatch, job):
+    @F.udf("boolean")
+    def survives(arrival_no):
+        if TaskContext.get().attemptNumber() == 0 and arrival_no % 7 == 0:
+            raise OSError("lost on purpose")
+        return True
+
+    landed = CrawlFolder.landed
+    monkeypatch.setattr(
+        CrawlFolder, "landed", lambda *source: landed(*source).where(survives("arrival_no"))
+    )
+    assert_matches_sql(job(spark, odd_crawl), odd_crawl, sql_of(job))
+
+
 def test_a_second_daily_run_changes_nothing(spark, odd_crawl, warehouse):
     first = rows_of(refresh_warehouse(spark, odd_crawl, warehouse.root))
     marks, files = warehouse.marks.current(), set(Path(warehouse.root).rglob("*.parquet"))
@@ -54,10 +84,6 @@ def test_a_second_daily_run_changes_nothing(spark, odd_crawl, warehouse):
     assert_rows(spark.table("analytics.dim_video"), rows_of(warehouse.model("dim_video").read()))
 
 
-def thread(comment_id, edited):
-    return {"id": comment_id, "snippet": {"topLevelComment": {"snippet": {"updatedAt": edited}}}}
-
-
 def test_a_later_crawl_of_a_day_adds_to_its_deltas(spark, tmp_path, warehouse):
     noon, evening = "2025-01-06T12:00:00Z", "2025-01-06T18:00:00Z"
     crawls = [[thread("a", noon)], [thread("on the mark", noon), thread("a", evening)]]

@@ -90,6 +90,15 @@ def test_the_lake_adds_only_rows_that_it_lacks(spark, tmp_path):
     assert [pq.read_metadata(f).row_group(0).column(0).compression for f in files] == ["SNAPPY"] * 2
 
 
+def test_the_lake_does_not_publish_what_a_killed_write_left_behind(spark, tmp_path):
+    leftover = tmp_path / "_temporary/0/task_0001_m_000000/year=2025/month=01/day=02"
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"id": ["a"]}), leftover / "part-killed.parquet")
+    lake = LakeTable(spark, str(tmp_path), StructType.fromDDL(DAILY))
+    lake.append(frame(spark, DAILY, [("a", "20250102")]))
+    assert_rows(lake.read(), [("a", "20250102")])
+
+
 def test_a_rerun_replaces_its_own_channel_and_day_only(spark, tmp_path, warehouse):
     rows = [
         landed("20250101", playlist_id="p", video_id="other day"),

@@ -5,15 +5,26 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, page, sql_of, utc, write_crawl
-from viewledger.entities import ENTITIES, VIDEO_COMMENTS
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    page,
+    run_sql,
+    sql_of,
+    thread,
+    utc,
+    write_crawl,
+)
+from viewledger.entities import ENTITIES, VIDEO_COMMENTS, LoadMode
 from viewledger.jobs import all_jobs
 from viewledger.plans.crawl.requests import first_n_per_channel, video_request_batches
 from viewledger.plans.dashboard.cards import refresh_dashboard
+from viewledger.plans.shared_sql import NEWEST_FIRST, first_of
 from viewledger.plans.staging.checkpoints import checkpoint_lookup
 from viewledger.plans.staging.incremental import catch_up
 from viewledger.plans.staging.ingest import ingest_video_comments
 from viewledger.plans.star.build import build_star_schema, dim_date, read_star
+from viewledger.plans.star.data_tests import DataTestError
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.pages import stream_pages_to_lake
@@ -29,22 +40,45 @@ def built(spark, odd_crawl, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "check_relationships",
-        "comment_activity_daily",
-        "join_star",
-        "latest_counters",
-        "scd2_backfill",
-        "select_by_parent_keys",
-        "view_per_video_by_duration",
-    ],
+    "name", ["join_star", "latest_counters", "scd2_backfill", "view_per_video_by_duration"]
 )
 def test_reports_read_a_warehouse_as_they_read_a_crawl_folder(spark, odd_crawl, built, name):
     report = all_jobs()[name]
     assert_matches_sql(report(spark, built.root), odd_crawl, sql_of(report))
 
 
+@pytest.fixture(scope="module")
+def kept_crawl(odd_crawl, tmp_path_factory):
+    """The odd crawl without the rows that lose to another of their key when they are staged."""
+    tables = {}
+    for entity in ENTITIES:
+        order = "arrival_no" if entity.mode is LoadMode.APPEND else NEWEST_FIRST
+        winners = first_of(entity.name, ", ".join(entity.key), order)
+        columns, rows = run_sql(odd_crawl, f"SELECT * EXCLUDE (landed_at) FROM {winners}")
+        tables[entity.name] = [dict(zip(columns, row)) for row in rows]
+    return write_crawl(tmp_path_factory.mktemp("kept"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["check_relationships", "comment_activity_daily", "select_by_parent_keys"]
+)
+def test_reports_on_a_warehouse_see_only_the_staged_sightings(spark, kept_crawl, built, name):
+    report = all_jobs()[name]
+    assert_matches_sql(report(spark, built.root), kept_crawl, sql_of(report))
+
+
+def test_a_strict_build_fails_only_after_storing_everything(spark, odd_crawl, warehouse):
+    with pytest.raises(DataTestError, match=r"dim_channel\.channel_id unique"):
+        build_star_schema(spark, odd_crawl, warehouse.root, strict=True)
+    stored = warehouse.model("test_results").read()
+    assert_matches_sql(stored, odd_crawl, sql_of(build_star_schema))
+
+
+def test_nothing_waits_after_the_marks_of_a_loaded_warehouse(spark, odd_crawl, built):
+    backlog = checkpoint_lookup(spark, odd_crawl, built.root).dropna(subset="last_updated")
+    assert_rows(backlog.select("table_name", "waiting_rows"), [(e.name, 0) for e in ENTITIES])
+
+
 def test_the_dashboard_reads_the_stored_star_without_rebuilding_it(spark, odd_crawl, built):
     facts = built.model("fact_video_detail").folders()
     measures = refresh_dashboard(spark, built.root, built.root)
@@ -71,10 +105,6 @@ def test_only_replaced_versions_are_offered_for_expiry(spark, odd_crawl, built):
     assert Path(urlparse(first[0]).path).is_dir()
 
 
-def thread(comment_id, edited):
-    return {"id": comment_id, "snippet": {"topLevelComment": {"snippet": {"updatedAt": edited}}}}
-
-
 def upload(video_id):
     return {"contentDetails": {"videoId": video_id}, "snippet": {"playlistId": "uploads"}}
 
@@ -103,7 +133,7 @@ def test_a_load_rejects_the_defective_rows_that_a_stream_landed(spark, streamed)
     crawl, warehouse = streamed
     assert_rows(ingest_video_comments(spark, crawl, warehouse.root).select("comment_id"), [("a",)])
     assert warehouse.marks.current()["video_comments_rows"] == utc("2025-01-06T12:00")
-    reasons = warehouse.table("quarantine", "video_comments").read().select("reason").distinct()
+    reasons = warehouse.table("quarantine", "video_comments").read().select("reason")
     assert_rows(reasons, [("null_key",), ("unreadable_update_time",)])
 
     backlog = checkpoint_lookup(spark, warehouse.root).where("waiting_rows > 0")

@@ -2,8 +2,14 @@
 
 Counting through the members links every two groups that a member belongs to. That is cheap for
 an ordinary member, but quadratic for a *hub* that belongs to nearly all groups. Hubs are therefore
-never expanded into pairs: each group keeps its hubs as bits of a mask, a pair's shared hubs are
-the bits that both masks have, and partners that share nothing but hubs are found per mask.
+never expanded into pairs. Each group keeps its hubs as the bits of a mask, and the hubs that a pair
+shares are the bits that both masks have. Candidate pairs then come from two places:
+
+- pairs that share an ordinary member, which also tells how many of those they share;
+- the few best partners by hubs alone, which are found per mask rather than per group.
+
+A mask has room for the 63 widest hubs. Any further one is treated as an ordinary member, with its
+pairs spread over many tasks, so the result stays exact and only the cost rises.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +19,7 @@ from viewledger.operators.joins import hot_keys, salted_join
 from viewledger.operators.ranking import top_n
 from viewledger.sources.scratch import materialize
 
+# A member of more groups than this is a hub.
 HUB_REACH = 64
 _MASK_BITS = 63
 _PAIR = ("group", "size", "hubs", "other_group", "other_size", "other_hubs")
@@ -24,32 +31,32 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
     Returns `group`, `rank_no`, `other_group`, `shared` and `jaccard`. Ties go to the lesser name.
     """
     memberships = materialize(memberships.select("group", "member").dropna().distinct())
-    wide = memberships.groupBy("member").count().where(F.col("count") > HUB_REACH)
-    hubs = [row.member for row in wide.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-
+    hubs = _widest_hubs(memberships)
     bit = _hub_bit(hubs)
     profiles = materialize(
         memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
     )
-    ordinary = memberships.where(bit == 0)
-    profiled = salted_join(ordinary, profiles, ["group"], spread_by=["member"])
-    links = salted_join(
-        profiled,
-        _as_other(profiled, "member"),
-        ["member"],
-        spread_by=["group"],
-        hot=hot_keys(ordinary, ["member"], HUB_REACH),
-    ).select(*_PAIR, F.lit(1).alias("weight"))
+
+    links = _ordinary_links(memberships.where(bit == 0), profiles).withColumn("weight", F.lit(1))
     if hubs:
         partners = _hub_partners(profiles, len(hubs), n)
-        links = links.unionByName(partners.select(*_PAIR, F.lit(0).alias("weight")))
+        links = links.unionByName(partners.withColumn("weight", F.lit(0)))
 
-    pairs = links.where("group <> other_group").groupBy(*_PAIR).agg(F.sum("weight").alias("weight"))
-    counted = pairs.withColumn("shared", F.expr("weight + bit_count(hubs & other_hubs)"))
-    best = top_n(counted, ["group"], [F.desc("shared"), "other_group"], n)
-    return best.selectExpr(
-        "group", "rank_no", "other_group", "shared", "shared / (size + other_size - shared) jaccard"
+    shared_hubs = F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    pairs = (
+        links.where(F.col("group") != F.col("other_group"))
+        .groupBy(*_PAIR)
+        .agg((F.sum("weight") + shared_hubs).alias("shared"))
     )
+    best = top_n(pairs, ["group"], [F.desc("shared"), "other_group"], n)
+    jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    return best.select("group", "rank_no", "other_group", "shared", jaccard.alias("jaccard"))
+
+
+def _widest_hubs(memberships: DataFrame) -> list[str]:
+    """As many hubs as a mask has bits, the widest first."""
+    wide = memberships.groupBy("member").count().where(F.col("count") > HUB_REACH)
+    return [row.member for row in wide.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
 
 
 def _hub_bit(hubs: list[str]) -> Column:
@@ -61,9 +68,18 @@ def _hub_bit(hubs: list[str]) -> Column:
 
 
 def _as_other(rows: DataFrame, shared: str) -> DataFrame:
+    """The rows as the far side of a pair: all columns but one get the prefix `other_`."""
     return rows.toDF(*(name if name == shared else f"other_{name}" for name in rows.columns))
 
 
+def _ordinary_links(memberships: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each pair once for every ordinary member that it shares."""
+    profiled = salted_join(memberships, profiles, ["group"], spread_by=["member"])
+    wide = hot_keys(memberships, ["member"], HUB_REACH)
+    others = _as_other(profiled, "member")
+    return salted_join(profiled, others, ["member"], spread_by=["group"], hot=wide).select(*_PAIR)
+
+
 def _hub_partners(profiles: DataFrame, hub_count: int, n: int) -> DataFrame:
     """Pairs that include every top partner with which a group shares only hubs.
 
@@ -74,18 +90,15 @@ def _hub_partners(profiles: DataFrame, hub_count: int, n: int) -> DataFrame:
     """
     seats = (
         profiles.withColumn("hub", F.explode(F.sequence(F.lit(0), F.lit(hub_count - 1))))
-        .where("getbit(hubs, hub) = 1")
+        .where(F.getbit("hubs", "hub") == 1)
         .withColumn("kind", F.expr(f"shiftleft(hubs, {_MASK_BITS} - hub)"))
     )
     delegates = top_n(seats, ["hub", "kind"], ["group"], n + 1)
-    kinds = delegates.where("rank_no = 1").select("hub", "kind")
-    compared = salted_join(
-        kinds,
-        _as_other(delegates, "hub"),
-        ["hub"],
-        spread_by=["kind"],
-        hot=hot_keys(kinds, ["hub"], HUB_REACH),
-    )
-    closest = [F.expr("bit_count(kind & other_kind)").desc(), "other_group"]
-    best = top_n(compared, ["hub", "kind"], closest, n + 1)
-    return salted_join(seats, best, ["hub", "kind"], spread_by=["group"])
+    kinds = delegates.where(F.col("rank_no") == 1).select("hub", "kind")
+    varied = hot_keys(kinds, ["hub"], HUB_REACH)
+    others = _as_other(delegates, "hub")
+    compared = salted_join(kinds, others, ["hub"], spread_by=["kind"], hot=varied)
+
+    common = F.bit_count(F.col("kind").bitwiseAND(F.col("other_kind")))
+    best = top_n(compared, ["hub", "kind"], [common.desc(), "other_group"], n + 1)
+    return salted_join(seats, best, ["hub", "kind"], spread_by=["group"]).select(*_PAIR)

@@ -11,16 +11,18 @@ from viewledger.entities import (
     VIDEO_DETAILS,
     VIDEO_REPLIES,
 )
-from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.operators.joins import hot_keys, salted_join, union_all
 from viewledger.operators.ordered import number_rows
 from viewledger.operators.ranking import keep_first, top_n
-from viewledger.plans.staging.tables import open_staging
+from viewledger.plans.staging.tables import Staging, open_staging
 from viewledger.sources.lake import arrival_order
 from viewledger.sources.warehouse import open_lake
 
 PLAYLISTS_PER_PAGE = 25
 VIDEOS_PER_REQUEST = 50
 
+_TOTALS = ["snapshot_days", "comment_total", "reply_total"]
+
 
 def select_by_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what is stored about each upload of the channels that the last crawl tracked.
@@ -33,20 +35,21 @@ def select_by_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = channels.where(F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW))
     uploads = staging.rows(ALL_VIDEOS).select("playlist_id", "video_id").dropna().distinct()
     videos = salted_join(uploads, tracked, ["playlist_id"], spread_by=["video_id"])
+    totals, shared = _stored_totals(staging), hot_keys(uploads, ["video_id"])
+    found = salted_join(videos, totals, ["video_id"], "left", spread_by=["channel_id"], hot=shared)
+    return found.select("channel_id", "video_id", *_TOTALS).fillna(0, _TOTALS)
+
 
-    snapshots = staging.rows(VIDEO_DETAILS).groupBy("video_id")
+def _stored_totals(staging: Staging) -> DataFrame:
+    """Each video's numbers of snapshot days, comments and replies, all without repeats."""
+    snapshots = staging.rows(VIDEO_DETAILS).select(*VIDEO_DETAILS.key).distinct()
     threads = staging.rows(VIDEO_COMMENTS).select("comment_id", "video_id").dropna().distinct()
     parent = F.col("comment_id_parrent").alias("comment_id")
     replies = staging.rows(VIDEO_REPLIES).select("reply_comment_id", parent).distinct()
     placed = salted_join(replies, threads, ["comment_id"], spread_by=["reply_comment_id"])
-    for counts in (
-        snapshots.agg(F.countDistinct("export_date").alias("snapshot_days")),
-        threads.groupBy("video_id").agg(F.count("*").alias("comment_total")),
-        placed.groupBy("video_id").agg(F.countDistinct("reply_comment_id").alias("reply_total")),
-    ):
-        videos = videos.join(counts, "video_id", "left")
-    totals = ["snapshot_days", "comment_total", "reply_total"]
-    return videos.select("channel_id", "video_id", *totals).fillna(0, totals)
+    counted = (snapshots, threads, placed.select("video_id", "reply_comment_id").distinct())
+    ones = [rows.select("video_id", F.lit(1).alias(name)) for name, rows in zip(_TOTALS, counted)]
+    return union_all(ones).groupBy("video_id").agg(*(F.count(name).alias(name) for name in _TOTALS))
 
 
 def first_n_per_channel(

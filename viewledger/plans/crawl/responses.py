@@ -11,9 +11,8 @@ from viewledger import entities
 from viewledger.entities import VIDEO_COMMENTS, VIDEO_REPLIES, Entity
 from viewledger.functions.casts import utc_time
 from viewledger.operators.ranking import drop_copies, keep_first, keep_last
-from viewledger.plans.lake.landing import new_rows
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.marks import is_after
+from viewledger.sources.marks import is_after, new_edits
 from viewledger.sources.pages import POSITION, REQUEST, flatten, good_pages, parse_for, parse_pages
 
 _TOP_COMMENT = "snippet.topLevelComment.snippet"
@@ -128,7 +127,7 @@ def comments_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     crawl = CrawlFolder(spark, data_dir)
     comments = flatten(parse_for(crawl.pages(), VIDEO_COMMENTS), VIDEO_COMMENTS)
-    new = new_rows(comments, VIDEO_COMMENTS, crawl.marks())
+    new = new_edits(comments, VIDEO_COMMENTS, crawl.marks())
     return keep_first(new, VIDEO_COMMENTS.key, POSITION).drop(*POSITION)
 
 
@@ -143,7 +142,7 @@ def replies_since_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = flatten(parsed, VIDEO_REPLIES, thread_edit=f"{_TOP_COMMENT}.updatedAt")
     in_new_thread = is_after(utc_time("thread_edit"), marks.get(VIDEO_COMMENTS.row_mark))
     return (
-        drop_copies(new_rows(replies, VIDEO_REPLIES, marks), POSITION)
+        drop_copies(new_edits(replies, VIDEO_REPLIES, marks), POSITION)
         .groupBy("reply_comment_id", utc_time("reply_updated_at").alias("reply_updated_at"))
         .agg(
             F.min("comment_id_parrent").alias("comment_id_parrent"),

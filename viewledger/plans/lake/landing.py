@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewledger.entities import Entity
 from viewledger.functions.casts import utc_time
 from viewledger.operators.ranking import drop_copies
-from viewledger.plans.lake.quarantine import quarantine_pages, quarantine_rows
+from viewledger.plans.lake.quarantine import quarantine_pages
 from viewledger.session import run_concurrently
 from viewledger.sources.lake import LakeTable, arrival_order, days_of
 from viewledger.sources.marks import is_after
@@ -18,14 +18,6 @@ from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import Warehouse
 
 
-def new_rows(rows: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
-    """The crawled rows that have an id and, in a delta table, were edited after its row mark."""
-    keyed = rows.dropna(subset=entity.id)
-    if entity.updated_at is None:
-        return keyed
-    return keyed.where(is_after(utc_time(entity.updated_at), marks.get(entity.row_mark)))
-
-
 def land_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> None:
     """Append those of `rows`, which lie on `days`, that the lake lacks, each once.
 
@@ -41,12 +33,12 @@ def land_pages(
     pages: DataFrame,
     tables: Sequence[Entity],
     landed_at: datetime,
-    screen_by: Mapping[str, datetime] | None = None,
+    marks: Mapping[str, datetime],
 ) -> None:
     """Parse pages once, add their rows to the lake and quarantine the pages that failed.
 
-    Given marks to `screen_by`, only `new_rows` are landed, and defective rows are quarantined.
-    Without them every row is landed, and defects are left for the load to find.
+    Rows that were last edited at or before their table's row mark, if `marks` has one, are known
+    and left out. Rows without a key or a readable edit time are landed, for the load to quarantine.
     """
     parsed = parse_for(pages, *tables).persist()
     try:
@@ -54,9 +46,9 @@ def land_pages(
         steps = [partial(quarantine_pages, warehouse, parsed)]
         for entity in tables:
             rows = flatten(parsed, entity).withColumnRenamed("page_id", "arrival_no")
-            if screen_by is not None:
-                steps.append(partial(quarantine_rows, warehouse, entity, rows))
-                rows = new_rows(rows, entity, screen_by)
+            if mark := marks.get(entity.row_mark):
+                edited = utc_time(entity.updated_at)
+                rows = rows.where(edited.isNull() | is_after(edited, mark))
             stamped = rows.withColumn("landed_at", F.lit(landed_at))
             steps.append(partial(land_rows, warehouse.lake(entity), stamped, days))
         run_concurrently(warehouse.spark, steps)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.entities import (
     ALL_VIDEOS,
+    CHANNEL_OVERVIEW,
     VIDEO_COMMENTS,
     VIDEO_COUNTERS,
     VIDEO_DETAILS,
@@ -99,7 +100,10 @@ def reconcile_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("d_date").alias("detailed_videos"),
         F.sum("video_view_count").alias("summed_views"),
     )
-    compared = models.channel_facts(lake, *_LISTING).join(totals, _LISTING, "left")
+    reported = models.channel_facts(lake, *_LISTING)
+    # All the channels that name no uploads playlist share one key.
+    shared = hot_keys(lake.rows(CHANNEL_OVERVIEW), _LISTING)
+    compared = salted_join(reported, totals, _LISTING, "left", spread_by=["channel_id"], hot=shared)
     return compared.fillna(0, ["listed_videos", "detailed_videos", "summed_views"]).selectExpr(
         "channel_id",
         "d_date",

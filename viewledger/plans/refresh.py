@@ -19,17 +19,19 @@ _CONTROL_TOTALS = {
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Take the crawl folder's pages to the lake, staging and the star, and test the star.
 
     The star is replaced only once all seven staging tables are complete, and its dimensions have
     one row per key. Returns one row per table with its size, a control total and its test failures.
+    With `strict`, a failed test fails the job, after all tables are stored.
+
     Running it again, whether it finished or not, loses and doubles nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     ingest(CrawlFolder(spark, data_dir), warehouse, ENTITIES)
-    star, results = rebuild_star(warehouse, CURRENT_STAR)
+    star, results = rebuild_star(warehouse, CURRENT_STAR, strict)
 
     sizes = [_size(STAGING, entity.name, warehouse.staging(entity).read()) for entity in ENTITIES]
     sizes += [_size(MODELS, name, rows) for name, rows in star.items()]

@@ -10,6 +10,7 @@ from viewledger.functions.arithmetic import safe_divide
 from viewledger.functions.casts import counter, utc_date
 from viewledger.functions.dates import stamp_to_date
 from viewledger.functions.durations import duration_group
+from viewledger.operators.joins import salted_join
 from viewledger.operators.ordered import summarize
 from viewledger.operators.ranking import top_n
 from viewledger.plans.staging.tables import open_staging
@@ -32,7 +33,7 @@ def top_videos_per_channel(spark: SparkSession, data_dir: str, n: int = 10) -> D
     videos = staging.table(ALL_VIDEOS).join(gains, "video_id")
     best = top_n(videos, ["playlist_id"], [F.desc("views_gained"), "video_id"], n)
     owners = staging.latest(CHANNEL_OVERVIEW).select("channel_id", "playlist_id")
-    ranked = owners.join(best, "playlist_id")
+    ranked = salted_join(owners, best, ["playlist_id"], spread_by=["channel_id"])
     return ranked.select("channel_id", "rank_no", "video_id", "video_title", "views_gained")
 
 

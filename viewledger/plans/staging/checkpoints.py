@@ -33,14 +33,18 @@ def _backlog(lake: Lake, checkpoints: DataFrame) -> DataFrame:
     return checkpoints.join(union_all(waiting), "table_name", "full").fillna({"waiting_rows": 0})
 
 
-def checkpoint_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_lookup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Show how far behind each load is: its mark, and the rows that wait after it.
 
-    This changes nothing, so monitoring can run it at any time. All rows wait after a mark that is
-    null or missing, and none after a name that no table tracks.
+    The marks are the warehouse's or, without one, those that lie with the rows. All rows wait after
+    a mark that is null or missing, and none after a name that no table tracks. Nothing is changed,
+    so monitoring can run this at any time.
     """
-    folder = open_lake(spark, data_dir)
-    return _backlog(folder, folder.checkpoints())
+    lake = open_lake(spark, data_dir)
+    keeper = Warehouse(spark, warehouse_dir) if warehouse_dir else lake
+    return _backlog(lake, keeper.checkpoints())
 
 
 def checkpoint_advance(

@@ -30,7 +30,7 @@ def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -
     delivered = [entity for entity in tables if crawl.has(entity.name)]
 
     load_earlier = partial(load_after_marks, crawl, warehouse, delivered, marks)
-    land = partial(land_pages, warehouse, crawl.pages(), tables, landed_at, screen_by=marks)
+    land = partial(land_pages, warehouse, crawl.pages(), tables, landed_at, marks)
     earlier, _ = run_concurrently(warehouse.spark, [load_earlier, land])
     crawled = load_after_marks(lake=warehouse, warehouse=warehouse, entities=tables, marks=marks)
 

@@ -85,7 +85,11 @@ class LakeStaging(Staging):
 
 
 def open_staging(spark: SparkSession, folder: str) -> Staging:
-    """The staging tables of a folder, which is either a warehouse or a crawl folder."""
+    """The staging tables of a folder, which is either a warehouse or a crawl folder.
+
+    `table` is the same for both. `rows` and `latest` know more in a crawl folder, which still has
+    the rows that a load drops, such as a later sighting of a comment with newer like counts.
+    """
     if exists(spark, f"{folder}/{STAGING}"):
         return StoredStaging(Warehouse(spark, folder))
     return LakeStaging(open_lake(spark, folder))

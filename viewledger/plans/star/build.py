@@ -10,7 +10,7 @@ from viewledger.operators import checks
 from viewledger.plans.staging.incremental import catch_up
 from viewledger.plans.staging.tables import Staging, StoredStaging, open_staging
 from viewledger.plans.star import models
-from viewledger.plans.star.data_tests import DIMENSION_OF_KEY, run_data_tests
+from viewledger.plans.star.data_tests import DIMENSION_OF_KEY, report_failures, run_data_tests
 from viewledger.session import map_concurrently
 from viewledger.sources.warehouse import Warehouse, open_lake
 
@@ -42,14 +42,19 @@ def store_models(staging: Staging, warehouse: Warehouse, definitions: Mapping[st
     return dict(zip(definitions, map_concurrently(warehouse.spark, store, definitions)))
 
 
-def rebuild_star(warehouse: Warehouse, definitions: Mapping[str, Model]) -> tuple[Star, DataFrame]:
+def rebuild_star(
+    warehouse: Warehouse, definitions: Mapping[str, Model], strict: bool = False
+) -> tuple[Star, DataFrame]:
     """Rebuild the star from stored staging, then test it. A failed test holds no table back.
 
-    Returns the tables by name and the stored test results.
+    Returns the tables by name and the stored test results. With `strict`, a failed test raises once
+    all of that is stored, so that a scheduler sees the run fail.
     """
     warehouse.create_namespace()
     star = store_models(StoredStaging(warehouse), warehouse, definitions)
-    return star, warehouse.replace_model("test_results", run_data_tests(star))
+    results = warehouse.replace_model("test_results", run_data_tests(star))
+    report_failures(results, strict)
+    return star, results
 
 
 def read_star(warehouse: Warehouse, names: Sequence[str] = STAR_TABLES) -> Star:
@@ -77,17 +82,18 @@ def open_star(data_dir: str, warehouse: Warehouse, names: Sequence[str] = STAR_T
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Catch staging up, rebuild the three dimensions and two facts, and report the ten tests.
 
     The dimensions keep every variant of a key, so a renamed channel or a video whose duration
-    changed shows up as a failure of `unique`. The daily run keeps only the newest variant.
+    changed shows up as a failure of `unique`. The daily run keeps only the newest variant. With
+    `strict`, a failed test fails the job, after all tables are stored.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     modelled = [entity for entity in ENTITIES if entity.updated_at is None]
     catch_up(open_lake(spark, data_dir), warehouse, modelled)
-    _, results = rebuild_star(warehouse, STAR_OF_VARIANTS)
+    _, results = rebuild_star(warehouse, STAR_OF_VARIANTS, strict)
     return results
 
 

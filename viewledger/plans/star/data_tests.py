@@ -1,5 +1,6 @@
 """The ten tests that a rebuilt star has to pass."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -9,9 +10,15 @@ from pyspark.sql import functions as F
 from viewledger.operators import checks
 from viewledger.operators.joins import union_all
 
+logger = logging.getLogger(__name__)
+
 DIMENSION_OF_KEY = {"channel_id": "dim_channel", "d_date": "dim_date", "video_id": "dim_video"}
 
 
+class DataTestError(RuntimeError):
+    """The star was stored, but fails some of its tests."""
+
+
 class DataTest(NamedTuple):
     """A test of one column: `unique`, `not_null`, or `relationships` with its dimension."""
 
@@ -61,3 +68,16 @@ def run_data_tests(star: Mapping[str, DataFrame]) -> DataFrame:
         (F.sum("failures") == 0).alias("passed"),
         F.sum("model_rows").alias("model_rows"),
     )
+
+
+def report_failures(results: DataFrame, strict: bool) -> None:
+    """Log the failed tests among the ten `results`. With `strict`, raise `DataTestError` too."""
+    failed = [
+        f"{test.model}.{test.column_name} {test.test_name} ({test.failures})"
+        for test in sorted(results.where(~F.col("passed")).collect())
+    ]
+    if failed:
+        message = f"Failed data tests: {', '.join(failed)}"
+        logger.warning(message)
+        if strict:
+            raise DataTestError(message)

@@ -1,5 +1,6 @@
 """The lake: Snappy Parquet under `<table>/year=YYYY/month=MM/day=DD`."""
 
+import secrets
 from collections.abc import Collection
 from typing import Protocol
 
@@ -50,7 +51,10 @@ class LakeTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in `rows`. Earlier files of those days stay."""
-        self._writer(rows).mode("append").save(self.path)
+        # A write gathers its tasks' files in `_temporary/<attempt>`, and publishes all it finds
+        # there. With the default attempt, 0, that would include the files of a killed write.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").save(self.path)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in `rows`, and no others.

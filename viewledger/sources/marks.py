@@ -4,14 +4,15 @@ A table's *file mark* is compared with the time at which rows landed in the lake
 replies also have a *row mark*, which is compared with their edit times.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
-from viewledger.entities import ENTITIES
+from viewledger.entities import ENTITIES, Entity
+from viewledger.functions.casts import utc_time
 from viewledger.sources.files import literal_rows
 from viewledger.sources.tables import StoredTable
 
@@ -37,6 +38,12 @@ def is_after(time: Column, mark: datetime | None) -> Column:
     return time.isNotNull() if mark is None else time > F.lit(mark)
 
 
+def new_edits(posts: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
+    """The comments or replies that have an id, and a readable edit time after their row mark."""
+    is_new = is_after(utc_time(entity.updated_at), marks.get(entity.row_mark))
+    return posts.dropna(subset=entity.id).where(is_new)
+
+
 def look_up(marks: DataFrame, names: Sequence[str] = MARK_NAMES) -> dict[str, datetime]:
     """The marks of some names, by default the crawled tables' nine. A null mark is left out."""
     known = marks.where(F.col("table_name").isin(*names)).dropna()

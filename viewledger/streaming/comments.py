@@ -8,10 +8,9 @@ from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.casts import utc_date, utc_time
 from viewledger.functions.dates import date_to_stamp, utc_hour
 from viewledger.operators import loads
-from viewledger.plans.lake.landing import new_rows
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import days_of
-from viewledger.sources.marks import Marks
+from viewledger.sources.marks import Marks, new_edits
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
 from viewledger.streaming.runner import StreamRun
@@ -41,7 +40,7 @@ def stream_new_comments(
     table = warehouse.table(STAGING, "comment_versions", StructType.fromDDL(_VERSIONS), "edit_day")
 
     comments = flatten(parse_for(run.pages(), VIDEO_COMMENTS), VIDEO_COMMENTS)
-    versions = new_rows(comments, VIDEO_COMMENTS, crawl.marks()).withColumns(
+    versions = new_edits(comments, VIDEO_COMMENTS, crawl.marks()).withColumns(
         {
             "edit_day": date_to_stamp(utc_date("comment_updated_at")),
             "comment_updated_at": utc_time("comment_updated_at"),

@@ -27,7 +27,7 @@ def stream_pages_to_lake(
     run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "pages_to_lake")
 
     def land(pages: DataFrame, _: int) -> None:
-        land_pages(warehouse, pages, ENTITIES, landed_at=datetime.now(UTC))
+        land_pages(warehouse, pages, ENTITIES, landed_at=datetime.now(UTC), marks={})
 
     run.drain(run.pages(), land)
     folders = {entity.name: _ids(warehouse.landed(entity), entity.id) for entity in ENTITIES}
