@@ -37,20 +37,27 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
         memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
     )
 
-    links = _ordinary_links(memberships.where(bit == 0), profiles).withColumn("weight", F.lit(1))
-    if hubs:
-        partners = _hub_partners(profiles, len(hubs), n)
-        links = links.unionByName(partners.withColumn("weight", F.lit(0)))
-
-    shared_hubs = F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
-    pairs = (
-        links.where(F.col("group") != F.col("other_group"))
-        .groupBy(*_PAIR)
-        .agg((F.sum("weight") + shared_hubs).alias("shared"))
-    )
+    best = _closest(_ordinary_partners(memberships.where(bit == 0), profiles), n)
+    if not hubs:
+        return best
+    best = materialize(best)
+    # Hubs alone understate a pair that also shares ordinary members. Such a pair is either among
+    # the best with its true score, or rightly ranks behind all of them.
+    candidates = best.drop("rank_no").unionByName(_hub_partners(profiles, best, len(hubs), n))
+    scores = [F.max(name).alias(name) for name in ("shared", "jaccard")]
+    return _closest(candidates.groupBy("group", "other_group").agg(*scores), n)
+
+
+def _closest(pairs: DataFrame, n: int) -> DataFrame:
     best = top_n(pairs, ["group"], [F.desc("shared"), "other_group"], n)
-    jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return best.select("group", "rank_no", "other_group", "shared", jaccard.alias("jaccard"))
+    return best.select("group", "rank_no", "other_group", "shared", "jaccard")
+
+
+def _scored(pairs: DataFrame, ordinary_members: Column) -> DataFrame:
+    """Pairs of profiles, with what they share: these ordinary members and their common hubs."""
+    shared = ordinary_members + F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    jaccard = shared / (F.col("size") + F.col("other_size") - shared)
+    return pairs.select("group", "other_group", shared.alias("shared"), jaccard.alias("jaccard"))
 
 
 def _widest_hubs(memberships: DataFrame) -> list[str]:
@@ -72,33 +79,51 @@ def _as_other(rows: DataFrame, shared: str) -> DataFrame:
     return rows.toDF(*(name if name == shared else f"other_{name}" for name in rows.columns))
 
 
-def _ordinary_links(memberships: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each pair once for every ordinary member that it shares."""
+def _ordinary_partners(memberships: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs that share an ordinary member. Each is counted once, and then mirrored."""
     profiled = salted_join(memberships, profiles, ["group"], spread_by=["member"])
     wide = hot_keys(memberships, ["member"], HUB_REACH)
     others = _as_other(profiled, "member")
-    return salted_join(profiled, others, ["member"], spread_by=["group"], hot=wide).select(*_PAIR)
+    links = salted_join(profiled, others, ["member"], spread_by=["group"], hot=wide)
+    counted = links.where(F.col("group") < F.col("other_group")).groupBy(*_PAIR).count()
+
+    mirrored = F.struct(F.col("other_group").alias("group"), F.col("group").alias("other_group"))
+    both_ways = F.inline(F.array(F.struct("group", "other_group"), mirrored))
+    return _scored(counted, F.col("count")).select(both_ways, "shared", "jaccard")
 
 
-def _hub_partners(profiles: DataFrame, hub_count: int, n: int) -> DataFrame:
+def _hub_partners(profiles: DataFrame, best: DataFrame, hub_count: int, n: int) -> DataFrame:
     """Pairs that include every top partner with which a group shares only hubs.
 
     Look for such a partner at the narrowest hub that the two share. There, only the wider hubs
     matter, so groups with equal bits up to that hub are of one *kind*. Those of a kind rank by
     name, so its first `n + 1` stand for it (one may be the asking group), and kinds are compared
     instead of groups. The widest hub has one kind, the next at most two, and so on.
+
+    A partner also has to reach the *bar* that the last of the group's `best` so far sets. A group
+    does not even ask where its kind has too few hubs for that.
     """
-    seats = (
+    bars = best.where(F.col("rank_no") == n).select("group", F.col("shared").alias("bar"))
+    barred = profiles.join(bars, "group", "left").fillna({"bar": 1})
+    asking = _seats(barred, hub_count).where(F.bit_count("kind") >= F.col("bar"))
+    kinds = asking.groupBy("hub", "kind").agg(F.min("bar").alias("lowest_bar"))
+
+    seats = _seats(profiles, hub_count)
+    delegates = _as_other(top_n(seats, ["hub", "kind"], ["group"], n + 1), "hub")
+    varied = hot_keys(kinds, ["hub"], HUB_REACH)
+    compared = salted_join(kinds, delegates, ["hub"], spread_by=["kind"], hot=varied)
+    common = F.bit_count(F.col("kind").bitwiseAND(F.col("other_kind")))
+    able = compared.where(common >= F.col("lowest_bar"))
+    closest = top_n(able, ["hub", "kind"], [common.desc(), "other_group"], n + 1)
+
+    pairs = salted_join(asking, closest, ["hub", "kind"], spread_by=["group"])
+    return _scored(pairs.where(F.col("group") != F.col("other_group")), F.lit(0))
+
+
+def _seats(profiles: DataFrame, hub_count: int) -> DataFrame:
+    """Each group once for every `hub` that it has, with its `kind` there: the bits up to it."""
+    return (
         profiles.withColumn("hub", F.explode(F.sequence(F.lit(0), F.lit(hub_count - 1))))
         .where(F.getbit("hubs", "hub") == 1)
         .withColumn("kind", F.expr(f"shiftleft(hubs, {_MASK_BITS} - hub)"))
     )
-    delegates = top_n(seats, ["hub", "kind"], ["group"], n + 1)
-    kinds = delegates.where(F.col("rank_no") == 1).select("hub", "kind")
-    varied = hot_keys(kinds, ["hub"], HUB_REACH)
-    others = _as_other(delegates, "hub")
-    compared = salted_join(kinds, others, ["hub"], spread_by=["kind"], hot=varied)
-
-    common = F.bit_count(F.col("kind").bitwiseAND(F.col("other_kind")))
-    best = top_n(compared, ["hub", "kind"], [common.desc(), "other_group"], n + 1)
-    return salted_join(seats, best, ["hub", "kind"], spread_by=["group"]).select(*_PAIR)

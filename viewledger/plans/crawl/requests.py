@@ -44,12 +44,31 @@ def _stored_totals(staging: Staging) -> DataFrame:
     """Each video's numbers of snapshot days, comments and replies, all without repeats."""
     snapshots = staging.rows(VIDEO_DETAILS).select(*VIDEO_DETAILS.key).distinct()
     threads = staging.rows(VIDEO_COMMENTS).select("comment_id", "video_id").dropna().distinct()
-    parent = F.col("comment_id_parrent").alias("comment_id")
-    replies = staging.rows(VIDEO_REPLIES).select("reply_comment_id", parent).distinct()
-    placed = salted_join(replies, threads, ["comment_id"], spread_by=["reply_comment_id"])
-    counted = (snapshots, threads, placed.select("video_id", "reply_comment_id").distinct())
-    ones = [rows.select("video_id", F.lit(1).alias(name)) for name, rows in zip(_TOTALS, counted)]
-    return union_all(ones).groupBy("video_id").agg(*(F.count(name).alias(name) for name in _TOTALS))
+    replies = _replies_per_thread(staging.rows(VIDEO_REPLIES))
+    placed = salted_join(threads, replies, ["comment_id"], spread_by=["video_id"])
+    reply_total = F.coalesce(F.sum("count"), F.lit(0)) + F.countDistinct("reply_comment_id")
+    totals = [
+        snapshots.groupBy("video_id").agg(F.count("*").alias("snapshot_days")),
+        threads.groupBy("video_id").agg(F.count("*").alias("comment_total")),
+        placed.groupBy("video_id").agg(reply_total.alias("reply_total")),
+    ]
+    return union_all(totals).groupBy("video_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def _replies_per_thread(replies: DataFrame) -> DataFrame:
+    """Each `comment_id` with the `count` of its replies, so that a busy thread is one row.
+
+    A reply that dirty input puts under several threads must still count once for a video. It is
+    left out of those counts, and listed under each of its threads by its `reply_comment_id`.
+    """
+    reply, parent = ["reply_comment_id"], F.col("comment_id_parrent").alias("comment_id")
+    links = replies.select(*reply, parent).distinct()
+    homes = links.groupBy(reply).agg(F.min("comment_id").alias("home"), F.count("*").alias("homes"))
+    counts = homes.where(F.col("homes") == 1).groupBy(F.col("home").alias("comment_id")).count()
+    shared = homes.where(F.col("homes") > 1)
+    hot = hot_keys(shared, reply, counted_in="homes")
+    listed = salted_join(links, shared, reply, "left_semi", spread_by=["comment_id"], hot=hot)
+    return union_all([counts, listed])
 
 
 def first_n_per_channel(

@@ -20,10 +20,14 @@ from viewledger.sources.warehouse import Warehouse
 
 
 class _Extracts:
-    """The extracts among some rows, ranked within each owner and day; a day has few crawls."""
+    """The extracts among some rows, ranked within each owner and day; a day has few crawls.
 
-    def __init__(self, rows: DataFrame, owner: str, order: Column) -> None:
+    `row_id` is a column that differs between the rows of an extract, by which a large one is split.
+    """
+
+    def __init__(self, rows: DataFrame, owner: str, order: Column, row_id: str) -> None:
         self.key = [owner, "export_date", "landed_at"]
+        self.row_id = row_id
         rank = F.row_number().over(Window.partitionBy(owner, "export_date").orderBy(order))
         self.sizes = materialize(rows.groupBy(*self.key).count().withColumn("rank", rank))
         # Reruns are rare, so joining against them is far cheaper than against the leaders.
@@ -39,7 +43,7 @@ class _Extracts:
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         large = hot_keys(self.sizes, self.key, counted_in="count")
-        return salted_join(rows, self.trailing, self.key, how, spread_by=["arrival_no"], hot=large)
+        return salted_join(rows, self.trailing, self.key, how, spread_by=[self.row_id], hot=large)
 
 
 def land_extracts(
@@ -53,8 +57,8 @@ def land_extracts(
     """
     days = days_of(rows) if days is None else days
     if days:
-        both = lake.read(days).unionByName(rows)
-        newest = _Extracts(both, owner, F.desc("landed_at"))
+        both = lake.read(days).unionByName(rows.select(lake.schema.names))
+        newest = _Extracts(both, owner, F.desc("landed_at"), "arrival_no")
         lake.replace_days(newest.leading_rows(drop_copies(both, ["arrival_no"])))
 
 
@@ -69,7 +73,9 @@ def lake_write_daily(
     rows = CrawlFolder(spark, data_dir).landed(ALL_VIDEOS)
     root = Warehouse(spark, warehouse_dir).root
     lake = LakeTable(spark, f"{root}/extracts/{ALL_VIDEOS.name}", rows.schema)
-    earliest = _Extracts(rows, "playlist_id", F.asc("landed_at"))
+    # Copies have not been dropped yet, and differ in nothing but their place in the file.
+    rows = rows.withColumn("place", F.col("_metadata.row_index"))
+    earliest = _Extracts(rows, "playlist_id", F.asc("landed_at"), "place")
     land_extracts(lake, earliest.leading_rows(rows), "playlist_id", days_of(earliest.sizes))
     land_extracts(lake, earliest.trailing_rows(rows), "playlist_id", days_of(earliest.trailing))
     return lake.read().withColumns(stamp_parts("export_date")).drop("export_date", "landed_at")

@@ -58,9 +58,9 @@ class StoredTable:
             self.schema = self.spark.read.parquet(folders[-1]).schema
         return read_folders(self.spark, self.path, folders, self.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, _REPLACE)
+    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """Make `rows` the whole table, if asked in files of at most `rows_per_file`."""
+        self._write(rows, _REPLACE, rows_per_file)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without touching the stored ones."""
@@ -108,10 +108,12 @@ class StoredTable:
                 found[write][name.partition("=")[2]] = folder
         return found
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, rows_per_file: int | None = None) -> None:
         numbers = [int(write.rpartition("write=")[2].partition("-")[0]) for write in self._writes()]
         name = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
         self.schema = self.schema or rows.schema
         writer = rows.select(self.schema.names).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if rows_per_file:
+            writer.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by, compression="snappy")

@@ -12,8 +12,8 @@ from viewledger.sources.files import is_folder
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
-# A backlog is worked off in at least this many batches, so that a failure costs only a part of it.
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, so that a failure costs only a part of it.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
 
 
@@ -56,7 +56,7 @@ class StreamRun:
         if not is_folder(self.spark, path):
             path = self._split(path, schema)
         files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        per_batch = min(max(math.ceil(files / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+        per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         return (
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", per_batch)
@@ -68,13 +68,12 @@ class StreamRun:
     def _split(self, file: str, schema: StructType) -> str:
         """Cut a table that was delivered as one file into several, and return their folder.
 
-        A stream's progress is counted in files, so one file would have to succeed all at once. The
-        cuts follow the first column, the order of arrival. Later runs reuse the same pieces.
+        A stream's progress is counted in files, so one file would have to succeed all at once.
+        Later runs reuse the same pieces.
         """
         inbox = StoredTable(self.spark, f"{self.folder}/inbox", schema)
         if not inbox.exists():
             rows = self.spark.read.schema(schema).parquet(file)
-            pieces = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-            inbox.replace(rows.repartitionByRange(pieces, schema.names[0]))
+            inbox.replace(rows, rows_per_file=math.ceil(rows.count() / BACKLOG_BATCHES))
         (folder,) = inbox.folders()
         return folder
