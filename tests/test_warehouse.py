@@ -40,7 +40,15 @@ def built(spark, odd_crawl, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["join_star", "latest_counters", "scd2_backfill", "view_per_video_by_duration"]
+    "name",
+    [
+        "engagement_by_category",
+        "join_star",
+        "latest_counters",
+        "scd2_backfill",
+        "snapshot_gaps",
+        "view_per_video_by_duration",
+    ],
 )
 def test_reports_read_a_warehouse_as_they_read_a_crawl_folder(spark, odd_crawl, built, name):
     report = all_jobs()[name]

@@ -42,7 +42,7 @@ def forecast_video_views(
     """
     staging, warehouse = open_staging(spark, data_dir), Warehouse(spark, warehouse_dir)
     last_day = F.unix_date(stamp_to_date(F.max("export_date")))
-    (cutoff,) = staging.rows(VIDEO_DETAILS).agg(last_day - held_out_days).first()
+    (cutoff,) = staging.days(VIDEO_DETAILS).agg(last_day - held_out_days).first()
     counts = _view_counts(models.video_facts(staging, "published_at"))
 
     examples = materialize(_examples(counts.where(F.col("day") <= cutoff)))

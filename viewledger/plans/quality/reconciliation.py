@@ -27,11 +27,11 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     The growth of all those days shows up on the day after. `crawled_days` counts the missing days
     on which other videos were crawled; 0 means that the whole crawl was down.
     """
-    rows = open_staging(spark, data_dir).rows(VIDEO_DETAILS)
+    staging = open_staging(spark, data_dir)
     day = stamp_to_date("export_date")
     # One value per crawl day, however many rows there are.
-    all_days = rows.select("export_date").distinct().agg(F.collect_list(day)).scalar()
-    snapshots = rows.select("video_id", day.alias("day")).distinct()
+    all_days = staging.days(VIDEO_DETAILS).agg(F.collect_list(day)).scalar()
+    snapshots = staging.rows(VIDEO_DETAILS).select("video_id", day.alias("day")).distinct()
     before = F.lag("day").over(Window.partitionBy("video_id").orderBy("day"))
     gaps = snapshots.select(
         "video_id", F.date_add(before, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end")

@@ -4,12 +4,14 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from viewledger.entities import Entity, LoadMode
 from viewledger.operators.loads import as_staged
 from viewledger.operators.ranking import keep_first, keep_last
-from viewledger.sources.files import exists
+from viewledger.sources.files import exists, literal_rows
 from viewledger.sources.lake import Lake, arrival_order
+from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import STAGING, Warehouse, open_lake
 
 
@@ -40,6 +42,10 @@ class Staging(ABC):
     def table(self, entity: Entity) -> DataFrame:
         """One row per key, as text."""
 
+    @abstractmethod
+    def days(self, entity: Entity) -> DataFrame:
+        """Each `export_date` of a snapshot table, once."""
+
     def latest(self, entity: Entity) -> DataFrame:
         """One row per id: its newest edit or, for the fully crawled tables, its newest crawl."""
         rows = self.rows(entity).dropna(subset=entity.id)
@@ -48,11 +54,11 @@ class Staging(ABC):
 
     def last_day(self, entity: Entity) -> Column:
         """The greatest `export_date`, as a subquery that is pushed into the scans it filters."""
-        return self.rows(entity).agg(F.max("export_date")).scalar()
+        return self.days(entity).agg(F.max("export_date")).scalar()
 
     def first_day(self, entity: Entity) -> Column:
         """The least `export_date`, likewise."""
-        return self.rows(entity).agg(F.min("export_date")).scalar()
+        return self.days(entity).agg(F.min("export_date")).scalar()
 
 
 class StoredStaging(Staging):
@@ -65,10 +71,18 @@ class StoredStaging(Staging):
         return self.table(entity)
 
     def table(self, entity: Entity) -> DataFrame:
-        stored = self.warehouse.staging(entity)
-        if not stored.exists():
-            raise FileNotFoundError(f"{stored.path} has never been loaded.")
-        return stored.read()
+        return self._stored(entity).read()
+
+    def days(self, entity: Entity) -> DataFrame:
+        folder_names = [(day,) for day in self._stored(entity).partitions()]
+        schema = StructType().add("export_date", StringType())
+        return literal_rows(self.warehouse.spark, schema, folder_names)
+
+    def _stored(self, entity: Entity) -> StoredTable:
+        table = self.warehouse.staging(entity)
+        if not table.exists():
+            raise FileNotFoundError(f"{table.path} has never been loaded.")
+        return table
 
 
 class LakeStaging(Staging):
@@ -83,6 +97,9 @@ class LakeStaging(Staging):
     def table(self, entity: Entity) -> DataFrame:
         return stage(self.rows(entity), entity)
 
+    def days(self, entity: Entity) -> DataFrame:
+        return self.rows(entity).select("export_date").distinct()
+
 
 def open_staging(spark: SparkSession, folder: str) -> Staging:
     """The staging tables of a folder, which is either a warehouse or a crawl folder.

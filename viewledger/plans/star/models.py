@@ -72,8 +72,8 @@ def comment_facts(staging: Staging) -> DataFrame:
 
 def snapshot_dates(staging: Staging) -> DataFrame:
     """The days on which any channel was crawled, with their week of the month, month and year."""
-    stamps = staging.rows(CHANNEL_OVERVIEW).select("export_date").distinct()
-    return stamps.select(stamp_to_date("export_date").alias("d_date")).withColumns(
+    dates = staging.days(CHANNEL_OVERVIEW).select(stamp_to_date("export_date").alias("d_date"))
+    return dates.withColumns(
         {"week": week_of_month("d_date"), "month": F.month("d_date"), "year": F.year("d_date")}
     )
 

@@ -8,13 +8,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def _locate(spark: SparkSession, text: str) -> tuple:
+    """Hadoop's file system and path for some text. PySpark has no API for listing files."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
-    """Hadoop's status of each path that matches a pattern. PySpark has no API for listing files."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, pattern)
     return list(file_system.globStatus(path) or ())
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system's scheme."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in order."""
     return sorted(found.getPath().toString() for found in _matches(spark, pattern))

@@ -75,15 +75,13 @@ class StoredTable:
         if not self.exists():
             self.replace(rows)
 
+    def partitions(self) -> list[str]:
+        """The values of the partition column, in order, without opening a file."""
+        return sorted(self._folders_by_partition())
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows."""
-        current: dict[str, list[str]] = {}
-        for write, written in self._folders_by_write().items():
-            if write.endswith(_REPLACE):
-                current.clear()
-            for partition, folder in written.items():
-                earlier = current.get(partition, []) if write.endswith(_APPEND) else []
-                current[partition] = [*earlier, folder]
+        current = self._folders_by_partition()
         wanted = current if partitions is None else partitions
         return sorted(folder for partition in wanted for folder in current.get(partition, []))
 
@@ -108,6 +106,17 @@ class StoredTable:
                 found[write][name.partition("=")[2]] = folder
         return found
 
+    def _folders_by_partition(self) -> dict[str, list[str]]:
+        """What is left of each partition once all writes are applied in order."""
+        current: dict[str, list[str]] = {}
+        for write, written in self._folders_by_write().items():
+            if write.endswith(_REPLACE):
+                current.clear()
+            for partition, folder in written.items():
+                earlier = current.get(partition, []) if write.endswith(_APPEND) else []
+                current[partition] = [*earlier, folder]
+        return current
+
     def _write(self, rows: DataFrame, kind: str, rows_per_file: int | None = None) -> None:
         numbers = [int(write.rpartition("write=")[2].partition("-")[0]) for write in self._writes()]
         name = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"

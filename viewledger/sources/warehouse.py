@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from viewledger.entities import Entity, LoadMode
 from viewledger.sources.crawl import CrawlFolder, landed_schema
-from viewledger.sources.files import exists, glob
+from viewledger.sources.files import absolute, exists, glob
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
 from viewledger.sources.scratch import scratch_folder
@@ -89,9 +89,9 @@ class Warehouse:
 
     def create_namespace(self) -> None:
         """Create the catalog database if it is absent. It holds views, and so no data."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{self.root}/catalog'"
-        )
+        # The catalog would resolve a relative path against its own folder.
+        location = f"{absolute(self.spark, self.root)}/catalog".replace("'", r"\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
 
     def replace_model(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a model and read it back. Once there is a namespace, its view follows."""

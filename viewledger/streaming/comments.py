@@ -33,7 +33,8 @@ def stream_new_comments(
 
     A version keeps the values with which it was first fetched, and failed pages are skipped. The
     cut-off is the crawl folder's row mark. It does not move while the stream runs, because pages
-    do not come in order of edit time. The newest stored edit becomes the next mark.
+    do not come in order of edit time. Once everything is written, the newest edit is stored in the
+    stream's folder, as the mark from which the next crawl may start.
     """
     crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     run = StreamRun(crawl, warehouse, "new_comments")
