@@ -21,6 +21,7 @@ from viewledger.plans.crawl.requests import video_request_batches
 from viewledger.plans.lake.quarantine import page_quarantine
 from viewledger.plans.refresh import refresh_warehouse
 from viewledger.plans.staging import checkpoints, histories, incremental, ingest, strategies
+from viewledger.plans.staging.batches import Batch
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
@@ -36,15 +37,25 @@ def stop(*_):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(LakeTable, "append"), (StoredTable, "_write"), (Marks, "advance")]
+    ("owner", "step", "failure"),
+    [
+        (LakeTable, "append", stop),
+        (StoredTable, "_write", stop),
+        (Marks, "advance", stop),
+        # The last moment: all tables are written, but no mark has moved.
+        (Batch, "file_mark", property(stop)),
+    ],
+    ids=["lake", "table", "landing note", "marks"],
 )
 @pytest.mark.parametrize(
     ("job", "entity"),
     [(ingest.ingest_all_videos, ALL_VIDEOS), (ingest.ingest_video_comments, VIDEO_COMMENTS)],
 )
-def test_an_ingest_resumes_after_a_stop(spark, odd_crawl, warehouse, job, entity, owner, step):
+def test_an_ingest_resumes_after_a_stop(
+    spark, odd_crawl, warehouse, job, entity, owner, step, failure
+):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
+        patch.setattr(owner, step, failure)
         job(spark, odd_crawl, warehouse.root)
     assert warehouse.marks.current() == {}
 
@@ -95,6 +106,18 @@ def test_a_later_crawl_of_a_day_adds_to_its_deltas(spark, tmp_path, warehouse):
     assert warehouse.marks.current()["video_comments_rows"] == utc("2025-01-06T18:00")
 
 
+def test_a_daily_run_opens_no_earlier_day_of_the_lake(spark, tmp_path, warehouse):
+    for day in (6, 7):
+        # Made-up damage, which would fail any job that opened the earlier day's files.
+        for file in Path(warehouse.root).glob("lake/**/*.parquet"):
+            file.write_bytes(b"not Parquet")
+        fetched_at = f"2025-01-0{day}T12:00:00"
+        pages = [page(day, "comment_threads", [thread(str(day), f"{fetched_at}Z")], fetched_at)]
+        crawl = write_crawl(tmp_path / str(day), api_pages=pages)
+        staged = ingest.ingest_video_comments(spark, crawl, warehouse.root)
+    assert_rows(staged.select("comment_id"), [("6",), ("7",)])
+
+
 def test_a_second_incremental_load_reads_nothing(spark, odd_crawl, warehouse):
     first = incremental.load_incremental(spark, odd_crawl, warehouse.root)
     expected = rows_of(first.selectExpr("table_name", "new_mark", "rows_after", "0"))

@@ -24,8 +24,7 @@ def land_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> None:
     A row is known by its place in the order of arrival. Repeating the call therefore completes a
     write that stopped halfway, and a second crawl of a day adds to the first.
     """
-    identity = arrival_order(rows)
-    lake.append(drop_copies(rows, identity).join(lake.read(days), identity, "left_anti"))
+    lake.append(_missing(lake, drop_copies(rows, arrival_order(rows)), days))
 
 
 def land_pages(
@@ -43,14 +42,29 @@ def land_pages(
     parsed = parse_for(pages, *tables).persist()
     try:
         days = days_of(parsed)
+        offers = [
+            (warehouse.lake(entity), _lake_rows(parsed, entity, landed_at, marks))
+            for entity in tables
+        ]
         steps = [partial(quarantine_pages, warehouse, parsed)]
-        for entity in tables:
-            rows = flatten(parsed, entity).withColumnRenamed("page_id", "arrival_no")
-            if mark := marks.get(entity.row_mark):
-                edited = utc_time(entity.updated_at)
-                rows = rows.where(edited.isNull() | is_after(edited, mark))
-            stamped = rows.withColumn("landed_at", F.lit(landed_at))
-            steps.append(partial(land_rows, warehouse.lake(entity), stamped, days))
+        if any(not _missing(lake, rows, days).isEmpty() for lake, rows in offers):
+            # Noted first, so that the loads find the rows even if this run stops after the write.
+            warehouse.landings.advance((day, landed_at) for day in days)
+            steps += [partial(land_rows, lake, rows, days) for lake, rows in offers]
         run_concurrently(warehouse.spark, steps)
     finally:
         parsed.unpersist()
+
+
+def _lake_rows(
+    parsed: DataFrame, entity: Entity, landed_at: datetime, marks: Mapping[str, datetime]
+) -> DataFrame:
+    rows = flatten(parsed, entity).withColumnRenamed("page_id", "arrival_no")
+    if mark := marks.get(entity.row_mark):
+        edited = utc_time(entity.updated_at)
+        rows = rows.where(edited.isNull() | is_after(edited, mark))
+    return rows.withColumn("landed_at", F.lit(landed_at))
+
+
+def _missing(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> DataFrame:
+    return rows.join(lake.read(days), arrival_order(rows), "left_anti")

@@ -15,7 +15,7 @@ from viewledger.plans.lake.quarantine import defect, quarantine_rows
 from viewledger.plans.staging.tables import stage
 from viewledger.session import map_concurrently
 from viewledger.sources.lake import Lake, arrival_order
-from viewledger.sources.marks import instant, is_after
+from viewledger.sources.marks import instant
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
@@ -73,16 +73,6 @@ class Batch:
         return self.entity.row_mark, newest
 
 
-def landed_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
-    """The lake rows that a file mark does not cover yet."""
-    return rows.where(is_after(F.col("landed_at"), mark))
-
-
-def landed_until(rows: DataFrame, mark: datetime) -> DataFrame:
-    """The lake rows that a file mark covers."""
-    return rows.where(F.col("landed_at") <= F.lit(mark))
-
-
 def load_history(
     table: StoredTable, rows: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> None:
@@ -131,7 +121,6 @@ def load_after_marks(
     """Load, side by side, what landed after each entity's file mark. The marks are not moved."""
 
     def load(entity: Entity) -> Batch:
-        rows = landed_after(lake.landed(entity), marks.get(entity.staging_name))
-        return load_batch(warehouse, entity, rows)
+        return load_batch(warehouse, entity, lake.landed(entity, marks.get(entity.staging_name)))
 
     return map_concurrently(warehouse.spark, load, entities)

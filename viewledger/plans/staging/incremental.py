@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from viewledger.entities import ENTITIES, ENTITY_BY_NAME, Entity, LoadMode
 from viewledger.operators.joins import union_all
-from viewledger.plans.staging.batches import Batch, landed_until, load_after_marks, load_batch
+from viewledger.plans.staging.batches import Batch, load_after_marks, load_batch
 from viewledger.session import map_concurrently
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.files import literal_rows
 from viewledger.sources.lake import Lake
-from viewledger.sources.marks import BEGINNING
+from viewledger.sources.marks import BEGINNING, landed_until
 from viewledger.sources.warehouse import Warehouse
 
 _BATCH_REPORT = (

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from viewledger.entities import Entity
 from viewledger.sources.files import exists, no_rows
-from viewledger.sources.marks import BEGINNING, MARK_NAMES, MARK_SCHEMA, look_up
+from viewledger.sources.marks import BEGINNING, MARK_NAMES, MARK_SCHEMA, landed_after, look_up
 
 PAGES = "api_pages"
 PAGE_SCHEMA = (
@@ -60,9 +60,9 @@ class CrawlFolder:
         """Raw responses that have not been flattened yet."""
         return self._read(PAGES, PAGE_SCHEMA)
 
-    def landed(self, entity: Entity) -> DataFrame:
+    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
         """The flat rows of earlier crawls, with all their copies and second crawls."""
-        return self._read(entity.name, landed_schema(entity))
+        return landed_after(self._read(entity.name, landed_schema(entity)), after)
 
     def listing(self) -> DataFrame:
         """The object store's listing, one row per object."""

@@ -2,6 +2,7 @@
 
 import secrets
 from collections.abc import Collection
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,8 +19,11 @@ DAY_FOLDERS = ("year", "month", "day")
 class Lake(Protocol):
     """Where flat rows wait to be loaded: a crawl folder, a warehouse or an old-layout lake."""
 
-    def landed(self, entity: Entity) -> DataFrame:
-        """An entity's payload with `export_date`, `landed_at` and its `arrival_order`."""
+    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
+        """An entity's rows, or those that landed strictly `after` a time.
+
+        They have the payload, `export_date`, `landed_at` and the columns of `arrival_order`.
+        """
 
 
 def arrival_order(rows: DataFrame) -> list[str]:

@@ -43,11 +43,11 @@ class LegacyLake:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def landed(self, entity: Entity) -> DataFrame:
+    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
         """The rows of an entity's dated files. They arrive by file time, then in file order."""
         schema = StructType(entity.payload_types)
         written = F.col("_metadata.file_modification_time")
-        rows = read_legacy_lake(self.spark, f"{self.root}/{entity.name}", schema).select(
+        rows = read_legacy_lake(self.spark, f"{self.root}/{entity.name}", schema, after).select(
             F.unix_micros(written).alias("arrival_no"),
             F.col("_metadata.row_index").alias("item_no"),
             *entity.payload,

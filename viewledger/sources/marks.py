@@ -38,6 +38,16 @@ def is_after(time: Column, mark: datetime | None) -> Column:
     return time.isNotNull() if mark is None else time > F.lit(mark)
 
 
+def landed_after(rows: DataFrame, mark: datetime | None) -> DataFrame:
+    """The lake rows that a file mark does not cover yet."""
+    return rows if mark is None else rows.where(is_after(F.col("landed_at"), mark))
+
+
+def landed_until(rows: DataFrame, mark: datetime) -> DataFrame:
+    """The lake rows that a file mark covers."""
+    return rows.where(F.col("landed_at") <= F.lit(mark))
+
+
 def new_edits(posts: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
     """The comments or replies that have an id, and a readable edit time after their row mark."""
     is_new = is_after(utc_time(entity.updated_at), marks.get(entity.row_mark))
@@ -52,7 +62,7 @@ def look_up(marks: DataFrame, names: Sequence[str] = MARK_NAMES) -> dict[str, da
 
 
 class Marks:
-    """The stored marks of one warehouse."""
+    """A stored table of marks by name."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, MARK_SCHEMA)
@@ -61,6 +71,11 @@ class Marks:
         """Those of the named marks that have been set."""
         return look_up(self.table.read(), names)
 
+    def names_after(self, time: datetime) -> list[str]:
+        """The names whose mark lies after a time."""
+        later = self.table.read().where(is_after(F.col("last_updated"), time))
+        return sorted(name for name, _ in later.collect())
+
     def upsert(self, marks: DataFrame) -> None:
         """Store one mark per name. A mark never moves backwards."""
         both = self.table.read().unionByName(marks.select(MARK_SCHEMA.names))

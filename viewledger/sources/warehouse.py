@@ -1,6 +1,7 @@
 """The output folder: where each stored table of a deployment lies."""
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -9,7 +10,7 @@ from viewledger.entities import Entity, LoadMode
 from viewledger.sources.crawl import CrawlFolder, landed_schema
 from viewledger.sources.files import absolute, exists, glob
 from viewledger.sources.lake import LakeTable
-from viewledger.sources.marks import Marks
+from viewledger.sources.marks import Marks, landed_after
 from viewledger.sources.scratch import scratch_folder
 from viewledger.sources.tables import StoredTable
 
@@ -28,6 +29,8 @@ class Warehouse:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         self.namespace = re.sub(r"\W", "_", self.root.rpartition("/")[2], flags=re.ASCII)
         self.marks = Marks(spark, f"{self.root}/control/marks")
+        # For each crawl day, when rows were last landed on it.
+        self.landings = Marks(spark, f"{self.root}/control/landings")
 
     def lake(self, entity: Entity) -> LakeTable:
         """An entity's lake folder.
@@ -38,9 +41,14 @@ class Warehouse:
         schema = landed_schema(entity).add("item_no", IntegerType()).add("reply_no", IntegerType())
         return LakeTable(self.spark, f"{self.root}/{LAKE}/{entity.name}", schema)
 
-    def landed(self, entity: Entity) -> DataFrame:
-        """All rows that were landed in an entity's lake folder."""
-        return self.lake(entity).read()
+    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
+        """The rows in an entity's lake folder, or those that landed `after` a time.
+
+        In that case only the days with later `landings` are listed, so that a daily load does not
+        slow down as the lake grows.
+        """
+        days = None if after is None else self.landings.names_after(after)
+        return landed_after(self.lake(entity).read(days), after)
 
     def checkpoints(self) -> DataFrame:
         """How far the loads have got; empty before the first one."""
