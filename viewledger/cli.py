@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from viewledger.entities import ENTITY_BY_NAME, LoadMode
-from viewledger.jobs import all_jobs, settings_of, stores_tables
+from viewledger.jobs import all_jobs, settings_of, takes_warehouse
 from viewledger.plans.dashboard.slices import Page, evaluate
 from viewledger.plans.staging.exchange import export_tables, import_staging
 from viewledger.plans.staging.incremental import load_table
@@ -61,7 +61,7 @@ def _run(options: argparse.Namespace) -> None:
     job, arguments = all_jobs()[options.job], dict(options.settings)
     if unknown := arguments.keys() - settings_of(job).keys():
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}.")
-    if options.warehouse and not stores_tables(job):
+    if options.warehouse and not takes_warehouse(job):
         raise SystemExit(f"{options.job} stores nothing. To read a warehouse, pass it as --data.")
     if options.warehouse:
         arguments["warehouse_dir"] = options.warehouse

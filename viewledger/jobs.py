@@ -33,8 +33,8 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def stores_tables(job: Job) -> bool:
-    """Whether a job writes to a warehouse folder."""
+def takes_warehouse(job: Job) -> bool:
+    """Whether a job works on a warehouse folder, besides the folder that it reads."""
     return "warehouse_dir" in inspect.signature(job).parameters
 
 

@@ -24,7 +24,7 @@ def land_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> None:
     A row is known by its place in the order of arrival. Repeating the call therefore completes a
     write that stopped halfway, and a second crawl of a day adds to the first.
     """
-    lake.append(_missing(lake, drop_copies(rows, arrival_order(rows)), days))
+    lake.append(_missing(lake, rows, days))
 
 
 def land_pages(
@@ -67,4 +67,5 @@ def _lake_rows(
 
 
 def _missing(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> DataFrame:
-    return rows.join(lake.read(days), arrival_order(rows), "left_anti")
+    identity = arrival_order(rows)
+    return drop_copies(rows, identity).join(lake.read(days), identity, "left_anti")

@@ -72,7 +72,7 @@ class Marks:
         return look_up(self.table.read(), names)
 
     def names_after(self, time: datetime) -> list[str]:
-        """The names whose mark lies after a time."""
+        """The names whose mark lies after a time. There is one per table or day, never per row."""
         later = self.table.read().where(is_after(F.col("last_updated"), time))
         return sorted(name for name, _ in later.collect())
 
