@@ -6,8 +6,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.graphs.sizing import PassSize
-from viewledger.sources.scratch import materialize
+from viewledger.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,23 +14,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is some node of the component. In each pass, nodes that pick the same neighbour as
     their leader are merged. Picking by a fresh hash shrinks any graph by a constant factor, so
-    the number of passes is logarithmic even for one long chain.
+    the number of passes is logarithmic even for one long chain. A node with many edges is
+    aggregated before each shuffle, and adaptive execution splits its side of each join.
     """
     passes = []
     edges = _undirected(edges, "a", "b")
-    while edge_count := edges.count():
-        size = PassSize(edge_count)
-        edges = size.fit(edges)
-        leaders = size.fit(materialize(_pick_leaders(edges, seed=len(passes))))
-        passes.append((leaders, PassSize(2 * edge_count)))
-        for end in ("a", "b"):
-            edges = size.join(edges, leaders.toDF(end, f"leader_{end}"), [end])
-        edges = _undirected(edges, "leader_a", "leader_b")
+    while not edges.isEmpty():
+        leaders = materialize(_pick_leaders(edges, seed=len(passes)))
+        passes.append(leaders)
+        led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+        contracted = _undirected(led, "leader_a", "leader_b")
+        release(edges)
+        edges = contracted
 
     # No edge is left, so this starts empty. Going back, each node takes its leader's label.
     labels = edges.toDF("node", "component").limit(0)
-    for leaders, size in reversed(passes):
-        merged = size.join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+    for leaders in reversed(passes):
+        merged = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 

@@ -40,6 +40,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return any(found.isDirectory() for found in _matches(spark, path))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, with all that it holds."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins against it cost nothing."""
     columns = [f"cast(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]

@@ -3,9 +3,14 @@
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.sources.files import delete
+
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own JVM."""
@@ -36,7 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete the folders that `materialize` made for these frames; other frames are ignored.
+
+    Whatever was computed from them must have been stored by now.
+    """
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            delete(step.sparkSession, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
