@@ -44,7 +44,8 @@ def map_texts(
         results = [pa.array(function(chunk), arrow_type) for chunk in chunks]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return apply(F.make_valid_utf8(texts))
+    # Otherwise the optimizer copies the call into every filter on its result, and it runs twice.
+    return apply.asNondeterministic()(F.make_valid_utf8(texts))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.operators.ranking import top_n
 from viewledger.sources.scratch import materialize
 
 DOCUMENT = ["doc", "tie"]
@@ -16,7 +17,12 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared scratch space, and free the shuffle files that led to it."""
+    """Write a step to the shared scratch space, and free the shuffle files that led to it.
+
+    The step survives the loss of any executor. Summaries per key are also stored before they are
+    joined back to their rows: adaptive execution splits a hot key's side of a join only if the
+    other side is a plain shuffle, not an aggregation.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
@@ -65,6 +71,20 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64(F.to_json(F.struct("*"))).alias("content"))
 
 
+def first_rows(docs: DataFrame, key: str, order: Column | str) -> DataFrame:
+    """Each key's first row, whole. Every task drops its other rows before the shuffle."""
+    rank = free_name(docs, "rank")
+    return top_n(docs, [key], [order], 1, rank).drop(rank)
+
+
+def join_rows(docs: DataFrame, uses: DataFrame) -> DataFrame:
+    """A row of `docs` for each row of `uses` whose `row` is its key, with its other columns."""
+    key, use = free_name(docs, "row"), free_name(docs, "use")
+    packed = uses.select(F.col("row").alias(key), F.struct(*uses.drop("row").columns).alias(use))
+    joined = first_rows(docs.withColumn(key, row_key()), key, key).join(packed, key)
+    return with_fields(joined, F.col(use)).drop(key, use)
+
+
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add `copy`, which counts from 0 among rows that are otherwise equal."""
     copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")

@@ -42,7 +42,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     )
     # A second hash makes 128 bits, enough to take equal hashes for equal lines in any corpus.
     seen = store(lines.select("place", "line_id", F.xxhash64(F.lit(1), "line").alias("check")))
-    firsts = store(seen.groupBy("line_id", "check").agg(F.min("place").alias("place")).drop("check"))
+    earliest = F.min("place").alias("place")
+    firsts = store(seen.groupBy("line_id", "check").agg(earliest).drop("check"))
     removed = seen.join(firsts, "place", "left_anti").select("place")
     if max_edits:
         suspects = _suspects(docs, lines, firsts, max_edits)

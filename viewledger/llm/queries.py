@@ -1,10 +1,35 @@
-"""Each operator applied, with production settings, to the tables of a corpus folder."""
+"""Each operator applied, with production settings, to the tables of a corpus folder.
 
-from pyspark.sql import DataFrame, SparkSession
+Such a folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings`, each as
+`<name>.parquet`. Where an operator's output is bulky, the query returns counts and digests of it.
+"""
+
+from itertools import cycle
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.decontamination import find_contamination
+from viewledger.llm.frames import store
+from viewledger.llm.html_text.examples import example_pages
+from viewledger.llm.html_text.extraction import extract_main_text, train_block_tree
 from viewledger.llm.line_dedup import dedup_lines
+from viewledger.llm.mixing import Mix, measure_corpus, mix_sources, words_taken
+from viewledger.llm.neighbours import nearest_neighbours
+from viewledger.llm.pii import find_personal_data
+from viewledger.llm.sharding import shard_documents
+from viewledger.llm.simhash import near_duplicate_groups
 from viewledger.llm.suffix_dedup.removal import remove_repeats
+from viewledger.llm.toxicity.model import ToxicityModel
+from viewledger.llm.toxicity.scoring import score_toxicity, train_toxicity_model
+
+SHARDS = 40
+TOXIC_FROM = 0.5
+SOURCE_WEIGHTS = (5, 2, 1)
+"""Given to the sources in order of their names, over and over."""
+
+_RECORD_OVERHEAD = 16
+_COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +37,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A toxicity model that has not seen the labels of a fixed fifth of the documents."""
+    return train_toxicity_model(docs, labels.where(~_is_held_out()))
+
+
+def weighted_mix(docs: DataFrame) -> Mix:
+    """A mix as large as the corpus, by `SOURCE_WEIGHTS`, that uses no source over three times."""
+    corpus = measure_corpus(docs)
+    weights = dict(zip(corpus.sizes, cycle(SOURCE_WEIGHTS)))
+    return mix_sources(corpus, weights, share=1.0, max_epochs=3)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"), max_edits=1)
@@ -19,6 +56,46 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", removed, "removed_lines")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that it reaches in steps of up to four bits."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's record size, checksum and place in shards that keep equal texts together.
+
+    The `law` is that row counts are at most one apart. No `grown_shard` is given, because a
+    further shard would move documents between the others too.
+    """
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    records = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(data).cast("long") + _RECORD_OVERHEAD).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.md5("text").alias("digest"),
+    )
+    return shard_documents(store(records), SHARDS, link_by="digest").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, and whether its label was held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, held_out_model(docs, labels)).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted, "toxic_spans"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when 100-byte repeats are cut."""
     return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100).select(
@@ -28,3 +105,57 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    tree = train_block_tree(example_pages(spark))
+    pages = extract_main_text(read_table(spark, data_dir, "pages"), tree)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the weighted mix takes of each document."""
+    taken = words_taken(weighted_mix(read_table(spark, data_dir, "documents")))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the four main kinds, and all spans."""
+
+    def spans_of(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.array_size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in _COUNTED_KINDS),
+        F.sha2(listed(spans_of(*_COUNTED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten-word windows of benchmark items, and of which."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.array_size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

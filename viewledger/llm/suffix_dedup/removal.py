@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.frames import DOCUMENT, document_key, free_name, join_findings, store
+from viewledger.llm.spans import replace_spans
 from viewledger.llm.suffix_dedup.doubling import repeated_windows
 from viewledger.llm.suffix_dedup.pieces import cut_pieces
 from viewledger.operators.joins import union_all
@@ -108,15 +109,10 @@ def _listed(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
 def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     found, data = free_name(docs, "found"), free_name(docs, "data")
     removed = F.coalesce(found, F.array().cast("array<struct<start: int, end: int>>"))
-    between = F.zip_with(
-        F.array_prepend(removed["end"], 0),
-        F.array_append(removed["start"], F.length(data)),
-        lambda start, end: F.substring(data, start + 1, end - start).cast("string"),
-    )
     results = {
         "n_bytes": F.length(data).cast("long"),
         "removed_spans": removed,
-        "kept": F.array_join(between, "").cast("binary"),
+        "kept": replace_spans(F.col(data), removed, "").cast("binary"),
     }
     encoded = join_findings(docs, spans, found).withColumn(data, _utf8())
     return encoded.withColumns(results).drop(found, data)
