@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_pick_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        led = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+        led = edges.join(leaders.toDF("a", "leader_a"), "a")
+        led = led.join(leaders.toDF("b", "leader_b"), "b")
         contracted = _undirected(led, "leader_a", "leader_b")
         release(edges)
         edges = contracted
