@@ -1,26 +1,15 @@
-"""Graph algorithms against their textbook forms, both in one task and split over many."""
+"""Graph algorithms against their textbook forms."""
 
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-import pytest
-
 from tests.support import assert_rows, frame, rows_of
-from viewledger.operators import joins
-from viewledger.operators.graphs import pagerank, sizing
+from viewledger.operators.graphs import pagerank, paths
 from viewledger.operators.graphs.components import connected_components
 from viewledger.operators.graphs.paths import fewest_steps
 
 
-@pytest.fixture(params=["one task", "split"], autouse=True)
-def layout(request, monkeypatch):
-    if request.param == "split":
-        monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
-        monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 100)
-        monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
-
-
 def distances(start, links):
     """Breadth-first search."""
     found, frontier = {start: 0}, [start]
@@ -70,7 +59,22 @@ def test_fewest_steps_through_chains_branches_and_cycles(spark):
     assert_rows(fewest_steps(rows, ["shape"]), expected)
 
 
-def test_page_rank_equals_the_power_iteration(spark):
+def test_finished_groups_leave_the_loop(spark, monkeypatch):
+    groups_by_pass, ways_in = [], paths._ways_in
+
+    def watched(ways, group):
+        groups_by_pass.append({row.shape for row in ways.collect()})
+        return ways_in(ways, group)
+
+    monkeypatch.setattr(paths, "_ways_in", watched)
+    links = [("short", None, 0), *(("long", *link) for link in pairwise([None, *range(7)]))]
+    fewest_steps(frame(spark, "shape string, parent int, node int", links), ["shape"])
+    assert groups_by_pass == [{"short", "long"}, {"long"}, {"long"}]
+
+
+def test_page_rank_equals_the_power_iteration(spark, monkeypatch):
+    monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 100)
+    monkeypatch.setattr(pagerank, "EDGES_PER_TASK", 100)
     rng = random.Random(4)
     edges = {(0, n) for n in range(1, 250)} | {(n, 1) for n in range(2, 120)}
     edges |= {tuple(rng.sample(range(40), 2)) for _ in range(80)}

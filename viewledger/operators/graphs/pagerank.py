@@ -11,16 +11,17 @@ one join each, and weighted afterwards. Unlike the textbook loop, no pass waits
 all nodes, and none touches the nodes that the wave has left behind.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.graphs.sizing import PassSize
 from viewledger.operators.joins import union_all
 from viewledger.sources.scratch import checkpoint, materialize
 
 EDGES_PER_SLICE = 25_000
+EDGES_PER_TASK = 1_000_000
 _ROUTE = ["node", "slice"]
 
 
@@ -31,17 +32,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges shares its score among all.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    size = PassSize(edges.count())
-    nodes = size.fit(materialize(_degrees(edges)))
-    routes = size.fit(materialize(_routes(size.fit(edges), size, nodes)))
-    if size.tasks > 1:
-        # Shuffled and sorted once, so that each pass moves only its wave.
-        routes = routes.repartition(*_ROUTE).sortWithinPartitions(*_ROUTE).persist()
+    tasks = math.ceil(edges.count() / EDGES_PER_TASK) + 1
+    nodes = materialize(_degrees(edges))
+    # Shuffled and sorted once, so that each pass moves only its wave.
+    routes = _routes(edges, nodes).repartition(tasks, *_ROUTE).sortWithinPartitions(*_ROUTE)
+    routes.persist()
 
     waves = [nodes.select("node", "outgoing", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))]
     try:
         for _ in range(iterations):
-            waves.append(checkpoint(_next_wave(waves[-1], routes, damping)))
+            waves.append(checkpoint(_next_wave(waves[-1], routes, tasks, damping)))
     finally:
         routes.unpersist()
 
@@ -67,16 +67,16 @@ def _slice_count(outgoing: str) -> Column:
     return F.ceil(F.col(outgoing) / EDGES_PER_SLICE)
 
 
-def _routes(edges: DataFrame, size: PassSize, nodes: DataFrame) -> DataFrame:
+def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges by `node` and `slice`. Each has its target's degree, which saves a join a pass."""
     for end in ("source", "target"):
         degrees = nodes.select("node", "outgoing").toDF(end, f"{end}_outgoing")
-        edges = size.join(edges, degrees, [end])
+        edges = edges.join(degrees, end)
     own_slice = F.pmod(F.xxhash64("target"), _slice_count("source_outgoing")).alias("slice")
     return edges.select(F.col("source").alias("node"), own_slice, "target", "target_outgoing")
 
 
-def _next_wave(wave: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+def _next_wave(wave: DataFrame, routes: DataFrame, tasks: int, damping: float) -> DataFrame:
     """Share each node's damped amount evenly among its targets."""
     senders = wave.where(F.col("outgoing") > 0).select(
         "node",
@@ -84,7 +84,7 @@ def _next_wave(wave: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
         (F.col("step") + 1).alias("step"),
         (damping * F.col("amount") / F.col("outgoing")).alias("share"),
     )
-    arrivals = routes.join(senders.hint("merge"), _ROUTE)
+    arrivals = routes.join(senders.repartition(tasks, *_ROUTE).hint("merge"), _ROUTE)
     return arrivals.groupBy("target", "target_outgoing", "step").sum("share").toDF(*wave.columns)
 
 

@@ -11,28 +11,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.graphs.sizing import PassSize
-from viewledger.sources.scratch import materialize
+from viewledger.operators.joins import union_all
+from viewledger.sources.scratch import materialize, release
 
 
 def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """The least `steps` from the start to each `node` that can be reached, within each group.
 
     A link leads from `parent` to `node`, and a null parent is the start. Links may branch, meet
-    again and form cycles. A chain of n links takes log n passes.
+    again and form cycles. A chain of n links takes log n passes, and one more for each node on it
+    that several links lead to. A group leaves the loop as soon as it is finished, so a long one
+    does not make the others take part in its passes. Group columns must not be null.
     """
     ways = materialize(links.selectExpr(*group, "node", "parent", "1L AS steps").distinct())
-    link_count = way_count = ways.count()
-    unfinished = link_count > 0
-    while unfinished:
-        size = PassSize(way_count)
-        fused = _fuse(size.fit(ways), size, group)
+    link_count, finished = ways.count(), []
+    while True:
+        # Stored, so that adaptive execution can split the join on a parent with many links.
+        ways_in = materialize(_ways_in(ways, group))
         # No shortest way is longer than all links together; this is what ends the cycles.
-        ways = size.fit(materialize(fused.where(F.col("steps") <= link_count)))
-        progress = ways.agg(F.count("*"), F.count("parent"), F.count_if("improved"))
-        way_count, unsettled, improved = progress.first()
-        unfinished = unsettled > 0 and (improved > 0 or way_count != size.row_count)
-    return ways.where(F.col("parent").isNull()).select(*group, "node", "steps")
+        fused = materialize(_fuse(ways, ways_in, group).where(F.col("steps") <= link_count))
+        release(ways_in)
+        can_improve = ((F.count("parent") > 0) & F.some("improved")).alias("can_improve")
+        unfinished = materialize(fused.groupBy(*group).agg(can_improve).where("can_improve"))
+        finished.append(fused.where(F.isnull("parent")).join(unfinished, list(group), "left_anti"))
+        if unfinished.isEmpty():
+            return union_all(finished).select(*group, "node", "steps")
+        ways = fused.join(unfinished, list(group), "left_semi")
 
 
 def _ways_in(ways: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -51,10 +55,10 @@ def _ways_in(ways: DataFrame, group: Sequence[str]) -> DataFrame:
     return nodes.withColumnRenamed("node", "parent")
 
 
-def _fuse(ways: DataFrame, size: PassSize, group: Sequence[str]) -> DataFrame:
+def _fuse(ways: DataFrame, ways_in: DataFrame, group: Sequence[str]) -> DataFrame:
     """One pass. A way whose parent has no way in finds no match, and so drops out."""
     is_settled = F.col("parent").isNull()
-    unsettled = size.join(ways.where(~is_settled), _ways_in(ways, group), [*group, "parent"])
+    unsettled = ways.where(~is_settled).join(ways_in, [*group, "parent"])
 
     fused = F.struct(
         F.col("ancestor").alias("parent"),
