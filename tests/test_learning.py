@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -36,6 +37,21 @@ def test_the_forecast_beats_the_best_constant_on_the_held_out_week(spark, large_
     assert_rows(warehouse.model("forecast_error").read(), [(len(actual), float(error))])
 
 
+def test_two_weeks_of_history_are_enough_to_learn_that_videos_slow_down(spark, tmp_path):
+    rows = [
+        landed(f"202501{day:02}", video_id=f"v{n}", video_view_count=str(int(views)))
+        for n in range(300)
+        for day in range(1, 15)
+        for views in [1000 * 1.03**n * (1 - 0.9**day)]
+    ]
+    forecast = forecast_video_views(spark, write_crawl(tmp_path, video_details=rows))
+    actual, predicted = np.log1p(rows_of(forecast.select("actual_gain", "predicted_gain"))).T
+    error = np.abs(predicted - actual).mean()
+    error_at_own_pace = np.log((0.9 - 0.9**7) / 6 * 7 / (0.9**7 - 0.9**14))
+    assert error < 0.5 * np.abs(actual - np.median(actual)).mean()
+    assert error < 0.6 * error_at_own_pace
+
+
 def test_the_forecast_covers_odd_videos(spark, tmp_path):
     # Made-up counters that jump, fall and go missing, and publish times that make no sense.
     rng = random.Random(7)
@@ -136,6 +152,21 @@ def test_topics_find_what_each_audience_talks_about(spark, tmp_path):
         assert set(terms.split(", ")) == set(subjects[channel])
 
 
+def test_a_small_language_survives_beside_a_very_large_vocabulary(spark, tmp_path):
+    # Made-up comments: 28,561 different words on one channel, and three on another.
+    vocabulary = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    texts = {("large", n): " ".join(vocabulary[n % 4 :: 4]) for n in range(12)}
+    texts |= {("small", n): "орбита ракета планета" for n in range(2)}
+    rows = [
+        landed("20250101", comment_id=f"{channel}{n}", channel_id=channel, video_id=str(n))
+        | {"comment_text_display": text}
+        for (channel, n), text in texts.items()
+    ]
+    result = comment_topics(spark, write_crawl(tmp_path, video_comments=rows), 3, per_channel=3)
+    shares = result.groupBy("channel_id").sum("topic_share")
+    assert_rows(shares, [("large", 1.0), ("small", 1.0)])
+
+
 def test_topic_shares_of_odd_comments_add_up(spark, odd_crawl):
     totals = Counter()
     for channel, _, _, share, _ in rows_of(comment_topics(spark, odd_crawl, 2, per_channel=2)):

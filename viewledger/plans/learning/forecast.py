@@ -7,8 +7,7 @@ days in log space, learns how far videos depart from it: young ones slow down, f
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,9 @@ from viewledger.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 HORIZON_DAYS = 7
-_MIN_EXAMPLES = 50
+_FEATURES = 5
+# Pulls the weights towards the baseline about as hard as one example pulls them away.
+_RIDGE = 1.0
 # Sums over tasks finish in any order. Cutting off that noise makes reruns predict the same.
 _WEIGHT_DECIMALS = 6
 
@@ -46,7 +47,7 @@ def forecast_video_views(
     counts = _view_counts(models.video_facts(staging, "published_at"))
 
     examples = materialize(_examples(counts.where(F.col("day") <= cutoff)))
-    intercept, weights = _fit(examples.dropna(subset="next_gain"))
+    weights = _fit(examples.dropna(subset="horizon"))
 
     due = counts.where(F.col("day") - HORIZON_DAYS == cutoff)
     outcomes = due.select("video_id", F.col("views").alias("later_views"))
@@ -57,7 +58,7 @@ def forecast_video_views(
             "video_id",
             F.col("views").alias("cutoff_views"),
             (F.col("later_views") - F.col("views")).alias("actual_gain"),
-            _predicted_gain(intercept, weights).alias("predicted_gain"),
+            _predicted_gain(weights).alias("predicted_gain"),
         ),
     )
     error = warehouse.replace_model("forecast_error", held_out_error(forecast))
@@ -88,7 +89,11 @@ def _view_counts(facts: DataFrame) -> DataFrame:
 
 
 def _examples(counts: DataFrame) -> DataFrame:
-    """Each view count that follows another: what was known that day, and the `next_gain`."""
+    """Each view count that follows another: what was known that day, and the `next_pace`.
+
+    That is measured up to the last count of the following week, or else to the next count. Its
+    `horizon` is the number of days between, so even a short history has something to learn from.
+    """
     by_day = Window.partitionBy("video_id").orderBy("day")
     day, views, point = F.col("day"), F.col("views"), F.struct("day", "views")
     past = counts.withColumns(
@@ -96,7 +101,9 @@ def _examples(counts: DataFrame) -> DataFrame:
             "previous": F.lag(point).over(by_day),
             "week_ago": F.first(point).over(by_day.rangeBetween(-HORIZON_DAYS, -1)),
             "age": day - F.unix_date(F.last("published", ignorenulls=True).over(by_day)),
-            "next_gain": F.max(views).over(by_day.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)) - views,
+            "later": F.coalesce(
+                F.last(point).over(by_day.rangeBetween(1, HORIZON_DAYS)), F.lead(point).over(by_day)
+            ),
         }
     )
 
@@ -112,26 +119,29 @@ def _examples(counts: DataFrame) -> DataFrame:
         "video_id",
         "day",
         "views",
-        "next_gain",
+        pace(F.col("later")).alias("next_pace"),
+        (F.col("later.day") - day).alias("horizon"),
         baseline.alias("baseline"),
-        F.array(baseline, momentum, lifetime_pace, youth).alias("features"),
+        F.array(F.lit(1.0), baseline, momentum, lifetime_pace, youth).alias("features"),
     )
 
 
-def _fit(examples: DataFrame) -> tuple[float, Sequence[float]]:
-    """The intercept and weights of the departure; none, if there is too little to learn from."""
-    if examples.count() < _MIN_EXAMPLES:
-        return 0.0, []
-    training = examples.select(
-        array_to_vector(F.col("features")).alias("features"),
-        (_log_gain(F.col("next_gain")) - F.col("baseline")).alias("label"),
-    )
-    model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-    weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in model.coefficients]
-    return round(model.intercept, _WEIGHT_DECIMALS), weights
+def _fit(examples: DataFrame) -> list[float]:
+    """The weights of the departure, by ridge regression on sums over all examples.
+
+    An example counts for less the further its horizon is from a week.
+    """
+    ratio = F.col("horizon") / HORIZON_DAYS
+    importance = F.least(ratio, 1 / ratio)
+    inputs = [F.col("features")[place] for place in range(_FEATURES)]
+    departure = F.col("next_pace") - F.col("baseline")
+    products = [F.sum(importance * one * other) for one in inputs for other in [*inputs, departure]]
+    moments = np.reshape(examples.agg(*map(F.zeroifnull, products)).first(), (_FEATURES, -1))
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(_FEATURES), moments[:, -1])
+    return weights.round(_WEIGHT_DECIMALS).tolist()
 
 
-def _predicted_gain(intercept: float, weights: Sequence[float]) -> Column:
+def _predicted_gain(weights: Sequence[float]) -> Column:
     """An example's baseline plus its fitted departure, back in views and never negative."""
     terms = [F.col("features")[place] * weight for place, weight in enumerate(weights)]
-    return F.greatest(F.expm1(sum(terms, F.col("baseline") + intercept)), F.lit(0.0))
+    return F.greatest(F.expm1(sum(terms, F.col("baseline"))), F.lit(0.0))

@@ -1,12 +1,14 @@
 """What each channel's audience talks about, by latent Dirichlet allocation.
 
-A single comment is too short to show a topic, so the comments of a video form one document.
+A single comment is too short to show a topic, so the comments of a video form one document. Words
+are hashed into buckets rather than listed in a vocabulary. The model's size is therefore fixed, and
+still no word of any language is left out.
 """
 
 import math
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,90 +16,91 @@ from pyspark.sql.types import StructType
 
 from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.text import words
-from viewledger.operators.ranking import top_n
+from viewledger.operators.ranking import keep_first, top_n
 from viewledger.plans.staging.tables import open_staging
 from viewledger.sources.files import no_rows
 from viewledger.sources.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
-# A word used under more than this share of the videos is filler, in whatever language.
-FILLER_SHARE = 0.5
 _TERMS_PER_TOPIC = 8
-_TRAINING_STEPS = 20
-_MIN_DOCUMENTS_PER_STEP = 1_000
+_TRAINING_PASSES = 20
 _DOCUMENTS_PER_TASK = 50_000
 _DOCUMENT = ["channel_id", "video_id"]
 _RESULT = "channel_id string, rank_no int, topic_no int, topic_share double, top_terms string"
 
 
 def comment_topics(
-    spark: SparkSession, data_dir: str, topics: int = 10, per_channel: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = 10,
+    per_channel: int = 3,
+    filler_percent: int = 50,
+    buckets: int = 1 << 15,
 ) -> DataFrame:
     """Learn `topics` from all comment text, and show each channel's leading ones.
 
     `topic_share` is the share of the words in the channel's comments that a topic accounts for,
-    and `top_terms` are the topic's most likely words. A channel whose comments have no telling
-    word has no rows.
+    and `top_terms` are the topic's most likely words. Every training pass covers all videos.
+
+    A word is filler, in whatever language, if over `filler_percent` of the other videos have it
+    too; 100 keeps all words. A channel whose comments have only filler has no rows. More `buckets`
+    keep more words apart, and make the model larger.
     """
     comments = open_staging(spark, data_dir).latest(VIDEO_COMMENTS)
     used = comments.select(*_DOCUMENT, F.explode(words("comment_text_display")).alias("word"))
     counts = materialize(used.groupBy(*_DOCUMENT, "word").count())
     document_count = counts.select(_DOCUMENT).distinct().count()
-    vocabulary = materialize(_vocabulary(counts, document_count))
-    terms = sorted(word for (word,) in vocabulary.collect())
-    if not terms:
+    is_filler = (F.col("count") - 1) * 100 > filler_percent * (document_count - 1)
+    filler = materialize(counts.groupBy("word").count().where(is_filler))
+    # `HashingTF` hashes an integer term just as `hash` does, so each word's bucket is known here.
+    term = F.hash("word")
+    hashes = {"term": term, "bucket": F.pmod(F.hash(term), F.lit(buckets))}
+    telling = materialize(counts.join(filler, "word", "left_anti").withColumns(hashes))
+    if telling.isEmpty():
         return no_rows(spark, StructType.fromDDL(_RESULT))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, "words", "features")
-    vectors = materialize(vectorizer.transform(_documents(counts, vocabulary)).drop("words"))
+    vectorizer = HashingTF(numFeatures=buckets, inputCol="terms", outputCol="features")
+    vectors = materialize(vectorizer.transform(_documents(telling)).drop("terms"))
     # Inference costs far more than the vectors' size suggests, so every core should get some.
     cores = spark.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(document_count / _DOCUMENTS_PER_TASK))
     documents = vectors.repartition(tasks, *_DOCUMENT).sortWithinPartitions(*_DOCUMENT)
-    model = _fit(documents, document_count, topics)
+    lda = LDA(k=topics, maxIter=_TRAINING_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    model = lda.fit(documents)
 
-    shares = _channel_shares(model.transform(documents))
+    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
+    mixtures = materialize(model.transform(documents).select(*_DOCUMENT, "word_count", mixture))
+    share = F.sum(F.col("share") * F.col("word_count")) / F.sum("word_count")
+    shares = mixtures.groupBy("channel_id", "topic_no").agg(share.alias("topic_share"))
     leading = top_n(shares, ["channel_id"], [F.desc("topic_share"), "topic_no"], per_channel)
-    top_terms = F.get(F.lit(_labels(model, terms)), F.col("topic_no")).alias("top_terms")
-    return leading.select("channel_id", "rank_no", "topic_no", "topic_share", top_terms)
-
+    labelled = leading.join(F.broadcast(_labels(model, telling, mixtures)), "topic_no", "left")
+    return labelled.select("channel_id", "rank_no", "topic_no", "topic_share", "top_terms")
 
-def _vocabulary(counts: DataFrame, document_count: int) -> DataFrame:
-    """The most widely used words that occur under several videos and are not filler."""
-    spread = counts.groupBy("word").agg(F.count("*").alias("videos"))
-    telling = spread.where(F.col("videos").between(2, max(2, FILLER_SHARE * document_count)))
-    return telling.orderBy(F.desc("videos"), "word").limit(VOCABULARY_SIZE).select("word")
 
+def _documents(telling: DataFrame) -> DataFrame:
+    """Each video's bag of `terms`, one for each bucket, and the `word_count` that it stands for.
 
-def _documents(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each video's bag of `words`, and the `word_count` that it stands for.
-
-    A word enters by the logarithm of its count. Spam therefore cannot take a topic over, and the
-    vocabulary bounds the bag of even the most commented video, as it bounds the broadcast.
+    A term enters by the logarithm of its count. Spam therefore cannot take a topic over, and the
+    number of buckets bounds the bag of even the most commented video.
     """
-    repeats = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    known = counts.join(F.broadcast(vocabulary), "word")
-    return known.groupBy(_DOCUMENT).agg(
-        F.flatten(F.collect_list(repeats)).alias("words"), F.sum("count").alias("word_count")
+    buckets = telling.groupBy(*_DOCUMENT, "bucket").agg(
+        F.min("term").alias("term"), F.sum("count").alias("count")
+    )
+    repeats = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    return buckets.groupBy(_DOCUMENT).agg(
+        F.flatten(F.collect_list(repeats)).alias("terms"), F.sum("count").alias("word_count")
     )
 
 
-def _fit(documents: DataFrame, document_count: int, topics: int) -> LDAModel:
-    """Train online. The steps' mini-batches add up to at least one pass over the documents."""
-    share = min(1.0, max(1 / _TRAINING_STEPS, _MIN_DOCUMENTS_PER_STEP / document_count))
-    lda = LDA(k=topics, maxIter=_TRAINING_STEPS, subsamplingRate=share, learningOffset=1.0, seed=1)
-    return lda.fit(documents)
-
-
-def _labels(model: LDAModel, terms: list[str]) -> list[str]:
-    """Each topic's most likely terms, in order of topic number."""
-    described = sorted(model.describeTopics(_TERMS_PER_TOPIC).collect())
-    return [", ".join(terms[term] for term in topic.termIndices) for topic in described]
-
-
-def _channel_shares(documents: DataFrame) -> DataFrame:
-    """Each channel's `topic_share`s: its videos' mixtures, weighted by their numbers of words."""
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "share")
-    mixtures = documents.select("channel_id", "word_count", mixture)
-    share = F.sum(F.col("share") * F.col("word_count")) / F.sum("word_count")
-    return mixtures.groupBy("channel_id", "topic_no").agg(share.alias("topic_share"))
+def _labels(model: LDAModel, telling: DataFrame, mixtures: DataFrame) -> DataFrame:
+    """One row per topic: of each of its most likely buckets, the word that the topic uses most."""
+    ranked = F.posexplode("termIndices").alias("place", "bucket")
+    likely = model.describeTopics(_TERMS_PER_TOPIC).select(F.col("topic").alias("topic_no"), ranked)
+    uses = (
+        telling.join(F.broadcast(likely), "bucket")
+        .join(mixtures, [*_DOCUMENT, "topic_no"])
+        .groupBy("topic_no", "place", "word")
+        .agg(F.round(F.sum(F.col("count") * F.col("share")), 6).alias("weight"))
+    )
+    chosen = keep_first(uses, ["topic_no", "place"], [F.desc("weight"), "word"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return chosen.groupBy("topic_no").agg(F.array_join(in_order["word"], ", ").alias("top_terms"))
