@@ -19,6 +19,11 @@ REASONS = {
     '{"items": []}{"items": []}': "malformed",
     '{"items": []}, {"items": []}': "malformed",
     '{"items": []}]}': "malformed",
+    '{"items": [{"id": "y"}]}], "z": [1': "malformed",
+    '{"items": [{"id": "x"}]}], "closed": true} junk': "malformed",
+    '{"items": []}, {"seal": ""}]}': "malformed",
+    '{}], "responses": [{}, {"items": []}': "malformed",
+    '{"items": [], "seal": "own"}': None,
     '{"items": [],}': "malformed",
     '{"items": [], "n": NaN}': "malformed",
     "{'items': []}": "malformed",

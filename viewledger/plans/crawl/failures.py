@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.functions.dates import date_to_stamp, utc_day
 from viewledger.operators.graphs.paths import fewest_steps
-from viewledger.operators.joins import salted_join, union_all
+from viewledger.operators.joins import hot_keys, salted_join, union_all
 from viewledger.plans.lake.quarantine import page_quarantine, quarantine_pages
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.pages import REQUEST, good_pages, parse_pages
@@ -41,8 +42,10 @@ def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page is owed if it was asked for, or a good page named it as the next, and no good page of
     that request and day has its token. `cause` is why its last attempt failed, or `not_fetched`.
+    A chain of pages belongs to the day on which it began, even if it runs past midnight.
     """
-    parsed = parse_pages(CrawlFolder(spark, data_dir).pages())
+    fetched = CrawlFolder(spark, data_dir).pages()
+    parsed = _dated_by_chain(parse_pages(fetched), fetched)
     pages = parsed.select("page_id", *_REQUEST_DAY, "page_token", "next_token", "reason").distinct()
 
     attempt = F.struct("page_token", "page_id", "reason")
@@ -65,6 +68,18 @@ def retry_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.where(F.col("failures") == F.col("attempts")).drop("failures")
 
 
+def _dated_by_chain(parsed: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Set `export_date` to the day of the request's last first page so far, if there was one."""
+    first_pages = fetched.where(F.isnull("page_token")).withColumn("day", utc_day("fetched_at"))
+    daily = first_pages.groupBy(*REQUEST, "day").agg(F.min("fetched_at").alias("start"))
+    # A request has one start per day, so the calendar bounds the list.
+    starts = daily.groupBy(*REQUEST).agg(F.collect_list("start").alias("starts"))
+    hot = hot_keys(fetched, REQUEST)
+    pages = salted_join(parsed, starts, REQUEST, "left", spread_by=["page_id"], hot=hot)
+    began = F.array_max(F.filter("starts", lambda start: start <= F.col("fetched_at")))
+    return pages.withColumn("export_date", date_to_stamp(utc_day(F.coalesce(began, "fetched_at"))))
+
+
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each request's good pages by following their tokens, and so find the lost ones.
 

@@ -13,7 +13,13 @@ WHERE reason IS NOT NULL
 """
 
 RETRY_REQUESTS = f"""
-WITH pages AS {PAGES},
+WITH fetched AS {PAGES},
+     pages AS (
+         SELECT * REPLACE (coalesce(
+             max(export_date) FILTER (page_token IS NULL)
+                 OVER (PARTITION BY endpoint, request_key ORDER BY fetched_at),
+             export_date) AS export_date)
+         FROM fetched),
      owed AS (
          SELECT endpoint, request_key, export_date, page_token FROM pages
          UNION

@@ -10,12 +10,14 @@ from viewledger.entities import (
     VIDEO_COMMENTS,
     VIDEO_DETAILS,
     VIDEO_REPLIES,
+    Entity,
 )
 from viewledger.operators.joins import hot_keys, salted_join, union_all
 from viewledger.operators.ordered import number_rows
 from viewledger.operators.ranking import keep_first, top_n
 from viewledger.plans.staging.tables import Staging, open_staging
 from viewledger.sources.lake import arrival_order
+from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import open_lake
 
 PLAYLISTS_PER_PAGE = 25
@@ -34,17 +36,25 @@ def select_by_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     channels = staging.table(CHANNEL_OVERVIEW)
     tracked = channels.where(F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW))
     uploads = staging.rows(ALL_VIDEOS).select("playlist_id", "video_id").dropna().distinct()
-    videos = salted_join(uploads, tracked, ["playlist_id"], spread_by=["video_id"])
-    totals, shared = _stored_totals(staging), hot_keys(uploads, ["video_id"])
+    listed = salted_join(uploads, tracked, ["playlist_id"], spread_by=["video_id"])
+    videos = materialize(listed.select("channel_id", "video_id"))
+    totals, shared = _stored_totals(staging, videos), hot_keys(videos, ["video_id"])
     found = salted_join(videos, totals, ["video_id"], "left", spread_by=["channel_id"], hot=shared)
     return found.select("channel_id", "video_id", *_TOTALS).fillna(0, _TOTALS)
 
 
-def _stored_totals(staging: Staging) -> DataFrame:
-    """Each video's numbers of snapshot days, comments and replies, all without repeats."""
-    snapshots = staging.rows(VIDEO_DETAILS).select(*VIDEO_DETAILS.key).distinct()
-    threads = staging.rows(VIDEO_COMMENTS).select("comment_id", "video_id").dropna().distinct()
-    replies = _replies_per_thread(staging.rows(VIDEO_REPLIES))
+def _stored_totals(staging: Staging, videos: DataFrame) -> DataFrame:
+    """These videos' numbers of snapshot days, comments and replies, all without repeats."""
+
+    def under(parents: DataFrame, entity: Entity, column: str, parent_key: str) -> DataFrame:
+        keys = parents.select(F.col(parent_key).alias(column)).distinct()
+        rows = staging.rows(entity).select(*dict.fromkeys([*entity.key, column]))
+        return salted_join(rows, keys, [column], "left_semi", spread_by=entity.key)
+
+    snapshots = under(videos, VIDEO_DETAILS, "video_id", "video_id").distinct()
+    comments = under(videos, VIDEO_COMMENTS, "video_id", "video_id")
+    threads = materialize(comments.select("comment_id", "video_id").distinct())
+    replies = _replies_per_thread(under(threads, VIDEO_REPLIES, "comment_id_parrent", "comment_id"))
     placed = salted_join(threads, replies, ["comment_id"], spread_by=["video_id"])
     reply_total = F.coalesce(F.sum("count"), F.lit(0)) + F.countDistinct("reply_comment_id")
     totals = [

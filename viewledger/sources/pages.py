@@ -3,11 +3,12 @@
 A page is *good* if its body is one well-formed JSON object with an `items` array and no `error`.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from viewledger.entities import ENTITIES, Entity, Field, Kind
 from viewledger.functions.dates import date_to_stamp, utc_day
@@ -20,6 +21,7 @@ POSITION = ("page_id", "item_no", "reply_no")
 
 ONLY_IDS = {"id": StringType()}
 
+_SEAL = secrets.token_hex(8)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,21 +51,21 @@ def _struct_of(paths: Mapping[str, DataType]) -> StructType:
 
 
 def _parse_body(response: StructType) -> Column:
-    """Parse `body` inside a wrapper, since `from_json` ignores whatever follows a first object."""
-    wrapper = (
-        StructType()
-        .add("responses", ArrayType(response))
-        .add("closed", BooleanType())
-        .add("corrupt", StringType())
-    )
-    text = F.concat(F.lit('{"responses":['), "body", F.lit('],"closed":true}'))
+    """Parse `body` as the middle of three array elements; alone, text after it would be ignored.
+
+    The outer two hold a secret, so a body that closes the array itself cannot pass for one value.
+    """
+    element = StructType(list(response)).add("seal", StringType())
+    wrapper = StructType().add("responses", ArrayType(element)).add("corrupt", StringType())
+    seal = f'{{"seal":"{_SEAL}"}}'
+    text = F.concat(F.lit(f'{{"responses":[{seal},'), "body", F.lit(f",{seal}]}}"))
     return F.from_json(text, wrapper, _STRICT_JSON)
 
 
 def _is_one_object(parsed: Column) -> Column:
-    responses = parsed["responses"]
-    is_single = (F.size(responses) == 1) & F.get(responses, 0).isNotNull()
-    return parsed["corrupt"].isNull() & parsed["closed"] & is_single
+    opening, response, closing = (F.get(parsed["responses"], place) for place in range(3))
+    is_sealed = (opening["seal"] == _SEAL) & (closing["seal"] == _SEAL)
+    return parsed["corrupt"].isNull() & is_sealed & response.isNotNull()
 
 
 def parse_pages(pages: DataFrame, paths: Mapping[str, DataType] = ONLY_IDS) -> DataFrame:
@@ -77,7 +79,7 @@ def parse_pages(pages: DataFrame, paths: Mapping[str, DataType] = ONLY_IDS) -> D
 
     # Filters are not pushed through a generator, so each body is parsed once, not once per filter.
     parsed = pages.withColumn("parsed", F.explode(F.array(_parse_body(response))))
-    content = F.get("parsed.responses", 0)
+    content = F.get("parsed.responses", 1)
 
     # A field of the wrong type also marks a record as corrupt. Such pages, and only those, are
     # parsed again without their items to tell them from broken JSON.
