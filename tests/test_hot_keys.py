@@ -92,15 +92,14 @@ def test_medians_are_exact(spark, groups):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("hub_reach", [1, 12, 1000])
-def test_top_overlaps_are_exact_however_many_members_are_hubs(spark, monkeypatch, hub_reach):
-    monkeypatch.setattr(overlap, "HUB_REACH", hub_reach)
-    rng, names = random.Random(hub_reach), [f"g{n}" for n in range(70)]
-    members = defaultdict(set, alone={"hermit"})
-    for member, reach in enumerate([70, 70, 50, 35, 20, 13, *rng.choices([1, 2, 2, 3], k=90)]):
-        for name in rng.sample(names, reach):
-            members[name].add(f"m{member}")
+def test_a_grid_join_equals_a_plain_one(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_GRID_SLICE", 30)
+    other = skewed.where("id % 3 = 0").withColumnRenamed("id", "other_id")
+    tiled = joins.grid_join(skewed, other, ["key"], ["id"], ["other_id"])
+    assert_rows(tiled, rows_of(skewed.join(other, "key")))
 
+
+def assert_exact_overlaps(spark, members):
     expected = []
     for name, own in members.items():
         shares = sorted((-len(own & members[other]), other) for other in members if other != name)
@@ -112,3 +111,35 @@ def test_top_overlaps_are_exact_however_many_members_are_hubs(spark, monkeypatch
     rows = [(name, member) for name, own in members.items() for member in [*own, *own, None]]
     memberships = frame(spark, "group string, member string", rows)
     assert_rows(overlap.top_overlaps(memberships, 5), expected)
+
+
+@pytest.mark.parametrize(("hub_reach", "most_reach"), [(1, 3), (1, 30), (12, 3), (1000, 3)])
+def test_top_overlaps_are_exact_however_many_members_are_hubs(
+    spark, monkeypatch, hub_reach, most_reach
+):
+    monkeypatch.setattr(overlap, "HUB_REACH", hub_reach)
+    rng, names = random.Random(hub_reach), [f"g{n}" for n in range(70)]
+    members = defaultdict(set, alone={"hermit"})
+    reaches = [70, 70, 50, 35, 20, 13, *rng.choices([1, 2, 2, most_reach], k=30 * most_reach)]
+    for member, reach in enumerate(reaches):
+        for name in rng.sample(names, reach):
+            members[name].add(f"m{member}")
+    assert_exact_overlaps(spark, members)
+
+
+def test_hubs_beyond_the_mask_are_not_expanded_where_they_cannot_reach_the_bar(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "HUB_REACH", 10)
+    # Circles of six groups share 60 members each, and 100 hubs are in 30 of the 120 groups each.
+    rng, found, partners = random.Random(0), [], overlap._further_partners
+    members = {f"g{n}": {f"circle {n // 6}, {m}" for m in range(60)} for n in range(120)}
+    for hub in range(100):
+        for name in rng.sample(sorted(members), 30):
+            members[name].add(f"hub {hub}")
+
+    def counted(*arguments):
+        found.append(partners(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(overlap, "_further_partners", counted)
+    assert_exact_overlaps(spark, members)
+    assert [pairs.count() for pairs in found] == [0]

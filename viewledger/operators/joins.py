@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SLICE = 10_000
+ROWS_PER_GRID_SLICE = 1_000
 _MAX_SLICES = 16_384
 _MAX_HOT_KEYS = 10_000
 
@@ -87,3 +88,22 @@ def salted_join(
     hot = hot_keys(rows, on) if hot is None else hot
     sliced = scatter(rows, on, hot, spread_by)
     return sliced.join(replicate(lookup, on, hot), [*on, "_slice"], how).drop("_slice")
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_by: Sequence[str],
+    right_by: Sequence[str],
+) -> DataFrame:
+    """An inner join in which both sides may have many rows per key.
+
+    Each side's hot keys are cut into slices by its own columns, and every pair of slices meets in
+    a place of its own.
+    """
+    left_hot, right_hot = (hot_keys(side, on, ROWS_PER_GRID_SLICE) for side in (left, right))
+    left = scatter(left, on, left_hot, left_by).withColumnRenamed("_slice", "_row")
+    right = replicate(right, on, left_hot).withColumnRenamed("_slice", "_row")
+    tiles = replicate(left, on, right_hot), scatter(right, on, right_hot, right_by)
+    return tiles[0].join(tiles[1], [*on, "_row", "_slice"]).drop("_row", "_slice")

@@ -8,14 +8,18 @@ shares are the bits that both masks have. Candidate pairs then come from two pla
 - pairs that share an ordinary member, which also tells how many of those they share;
 - the few best partners by hubs alone, which are found per mask rather than per group.
 
-A mask has room for the 63 widest hubs. Any further one is treated as an ordinary member, with its
-pairs spread over many tasks, so the result stays exact and only the cost rises.
+A mask has room for the 63 widest hubs. The score of a group's last partner so far is its *bar*, and
+any further hub is expanded for a group only if a partner found through it could still reach that.
+
+What stays quadratic is a crowd of groups whose scores come from hubs alone, each with another set
+of them: no bar can then tell their partners apart without comparing them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.operators.ordered import number_rows
 from viewledger.operators.ranking import top_n
 from viewledger.sources.scratch import materialize
 
@@ -31,21 +35,32 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
     Returns `group`, `rank_no`, `other_group`, `shared` and `jaccard`. Ties go to the lesser name.
     """
     memberships = materialize(memberships.select("group", "member").dropna().distinct())
-    hubs = _widest_hubs(memberships)
+    wide = materialize(memberships.groupBy("member").count().where(F.col("count") > HUB_REACH))
+    hubs = [row.member for row in wide.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
     bit = _hub_bit(hubs)
     profiles = materialize(
         memberships.groupBy("group").agg(F.count("*").alias("size"), F.bit_or(bit).alias("hubs"))
     )
 
-    best = _closest(_ordinary_partners(memberships.where(bit == 0), profiles), n)
+    pairs = _ordinary_partners(memberships.join(wide, "member", "left_anti"), profiles)
     if not hubs:
-        return best
-    best = materialize(best)
+        return _closest(pairs, n)
+
+    pairs = materialize(pairs)
+    best = materialize(_closest(pairs, n))
     # Hubs alone understate a pair that also shares ordinary members. Such a pair is either among
     # the best with its true score, or rightly ranks behind all of them.
-    candidates = best.drop("rank_no").unionByName(_hub_partners(profiles, best, len(hubs), n))
+    by_hubs = materialize(_hub_partners(profiles, best, len(hubs), n))
+    best = _closest(_best_scores(best.drop("rank_no").unionByName(by_hubs)), n)
+    if len(hubs) < _MASK_BITS:
+        return best
+    further = materialize(memberships.where(bit == 0).join(wide, "member"))
+    return _closest(_with_further_hubs(pairs.unionByName(by_hubs), best, further, profiles, n), n)
+
+
+def _best_scores(pairs: DataFrame) -> DataFrame:
     scores = [F.max(name).alias(name) for name in ("shared", "jaccard")]
-    return _closest(candidates.groupBy("group", "other_group").agg(*scores), n)
+    return pairs.groupBy("group", "other_group").agg(*scores)
 
 
 def _closest(pairs: DataFrame, n: int) -> DataFrame:
@@ -60,12 +75,6 @@ def _scored(pairs: DataFrame, ordinary_members: Column) -> DataFrame:
     return pairs.select("group", "other_group", shared.alias("shared"), jaccard.alias("jaccard"))
 
 
-def _widest_hubs(memberships: DataFrame) -> list[str]:
-    """As many hubs as a mask has bits, the widest first."""
-    wide = memberships.groupBy("member").count().where(F.col("count") > HUB_REACH)
-    return [row.member for row in wide.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-
-
 def _hub_bit(hubs: list[str]) -> Column:
     """A hub's bit, the lowest being that of the widest hub; 0 for an ordinary member."""
     member = F.col("member")
@@ -82,9 +91,7 @@ def _as_other(rows: DataFrame, shared: str) -> DataFrame:
 def _ordinary_partners(memberships: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs that share an ordinary member. Each is counted once, and then mirrored."""
     profiled = salted_join(memberships, profiles, ["group"], spread_by=["member"])
-    wide = hot_keys(memberships, ["member"], HUB_REACH)
-    others = _as_other(profiled, "member")
-    links = salted_join(profiled, others, ["member"], spread_by=["group"], hot=wide)
+    links = profiled.join(_as_other(profiled, "member"), "member")
     counted = links.where(F.col("group") < F.col("other_group")).groupBy(*_PAIR).count()
 
     mirrored = F.struct(F.col("other_group").alias("group"), F.col("group").alias("other_group"))
@@ -103,8 +110,7 @@ def _hub_partners(profiles: DataFrame, best: DataFrame, hub_count: int, n: int)
     A partner also has to reach the *bar* that the last of the group's `best` so far sets. A group
     does not even ask where its kind has too few hubs for that.
     """
-    bars = best.where(F.col("rank_no") == n).select("group", F.col("shared").alias("bar"))
-    barred = profiles.join(bars, "group", "left").fillna({"bar": 1})
+    barred = _with_bars(profiles, best, n)
     asking = _seats(barred, hub_count).where(F.bit_count("kind") >= F.col("bar"))
     kinds = asking.groupBy("hub", "kind").agg(F.min("bar").alias("lowest_bar"))
 
@@ -127,3 +133,48 @@ def _seats(profiles: DataFrame, hub_count: int) -> DataFrame:
         .where(F.getbit("hubs", "hub") == 1)
         .withColumn("kind", F.expr(f"shiftleft(hubs, {_MASK_BITS} - hub)"))
     )
+
+
+def _with_bars(profiles: DataFrame, best: DataFrame, n: int) -> DataFrame:
+    bars = best.where(F.col("rank_no") == n).select("group", F.col("shared").alias("bar"))
+    return profiles.join(bars, "group", "left").fillna({"bar": 1})
+
+
+def _with_further_hubs(
+    known: DataFrame, best: DataFrame, further: DataFrame, profiles: DataFrame, n: int
+) -> DataFrame:
+    """The true scores of all pairs that the memberships in `further` hubs could lift to the bar."""
+    spare = further.groupBy("group").agg(F.count("*").alias("spare"))
+    barred = _with_bars(profiles, best, n).join(spare, "group", "left").fillna({"spare": 0})
+    barred = materialize(barred)
+    hopeful = known.join(barred, "group").where(F.col("shared") + F.col("spare") >= F.col("bar"))
+    found = _further_partners(further, barred)
+    candidates = materialize(_best_scores(hopeful.select(found.columns).unionByName(found)))
+
+    pair = ["group", "other_group"]
+    theirs = further.select(F.col("group").alias("other_group"), "member")
+    common = candidates.join(further, "group").join(theirs, ["other_group", "member"], "left_semi")
+    shared = F.col("shared") + F.zeroifnull("count")
+    jaccard = shared / (F.col("size") + F.col("other_size") - shared)
+    return (
+        candidates.join(common.groupBy(*pair).count(), pair, "left")
+        .join(profiles, "group")
+        .join(_as_other(profiles, ""), "other_group")
+        .select(*pair, shared.alias("shared"), jaccard.alias("jaccard"))
+    )
+
+
+def _further_partners(further: DataFrame, barred: DataFrame) -> DataFrame:
+    """Pairs that include every partner whose narrowest shared member is a further hub.
+
+    Such a partner shares at most that hub and the group's wider ones, which have to reach the bar.
+    """
+    widest_first = further.withColumn("narrowness", -F.col("count"))
+    placed = number_rows(widest_first, ["group"], ["narrowness", "member"], "place")
+    seats = materialize(placed.join(barred, "group"))
+    asking = seats.where(F.bit_count("hubs") + F.col("place") >= F.col("bar"))
+    others, crowded = _as_other(seats, "member"), hot_keys(asking, ["member"], HUB_REACH)
+    links = salted_join(asking, others, ["member"], spread_by=["group"], hot=crowded)
+    in_masks = F.bit_count(F.col("hubs").bitwiseAND(F.col("other_hubs")))
+    able = links.where(in_masks + F.least("place", "other_place") >= F.col("bar"))
+    return _scored(able.where(F.col("group") != F.col("other_group")), F.lit(0))
