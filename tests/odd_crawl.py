@@ -10,6 +10,7 @@ from datetime import timedelta
 
 from tests.support import page, utc, write_crawl
 from viewledger.entities import ENTITIES, VIDEO_REPLIES, Kind
+from viewledger.sources.legacy_lake import LOGGED_ROWS
 
 _DAYS = ["20241223", "20241224", "20241229", "20241230", "20241231", "20250102", "20250105"]
 _MARK = utc("2024-12-30T23:59:59")
@@ -125,7 +126,7 @@ def _pages(rng):
     return pages
 
 
-def _listing(rng):
+def _listing(rng, tables=("playlist", "all_videos", "video_playlists")):
     layouts = [
         "{0}/year=2024/month=12/{0}{1}.parquet",
         "{0}/year=2024/month=12/day=01/{0}9{1}.parquet",
@@ -144,12 +145,26 @@ def _listing(rng):
             "size_bytes": rng.choice([0, 1, 2**40]),
         }
         for bucket in ("b", "B")
-        for table in ("playlist", "all_videos", "video_playlists")
+        for table in tables
         for day in [*_DAYS, "20240230"]
         for layout in rng.sample(layouts, 3)
     ]
 
 
+def _writes(rng):
+    write_numbers, writes = iter(rng.sample(range(10**6), 1000)), []
+    for entity, column in LOGGED_ROWS.items():
+        # Two listings of one store, so that some of its objects are written twice.
+        for write in _listing(rng, [entity.name]) + _listing(rng, [entity.name]):
+            rows = [
+                {name: rng.choice([*_pool(name), None]) for name in entity.payload}
+                for _ in range(rng.randrange(6))
+            ]
+            content = rng.choice([rows, rows, rows, None])
+            writes.append(write | {"write_no": next(write_numbers), column: content})
+    return writes
+
+
 def write_odd_crawl(folder, seed=0):
     """Write the folder and return its path."""
     rng = random.Random(seed)
@@ -161,4 +176,5 @@ def write_odd_crawl(folder, seed=0):
         lake_files=_listing(rng),
         load_checkpoints=[{"table_name": name, "last_updated": at} for name, at in marks.items()],
         **{entity.name: _lake_rows(rng, entity) for entity in ENTITIES},
+        lake_objects=_writes(rng),
     )

@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 from viewledger.entities import ENTITIES
 from viewledger.sources.crawl import LISTING_SCHEMA, PAGE_SCHEMA, landed_schema
 from viewledger.sources.files import literal_rows
+from viewledger.sources.legacy_lake import LOGGED_ROWS, write_log_schema
 from viewledger.sources.marks import MARK_SCHEMA
 
 SCHEMAS = {
     "api_pages": PAGE_SCHEMA,
     "lake_files": LISTING_SCHEMA,
+    "lake_objects": write_log_schema(*LOGGED_ROWS),
     "load_checkpoints": MARK_SCHEMA,
     **{entity.name: landed_schema(entity) for entity in ENTITIES},
 }

@@ -43,6 +43,20 @@ def test_options_that_a_job_would_ignore_are_refused(run, mistake, message):
         run(f"run latest_counters --data crawl {mistake}")
 
 
+def test_a_setting_of_the_wrong_type_is_refused(run):
+    with pytest.raises(SystemExit, match="n takes a value like 10"):
+        run("run top_videos_per_channel --data crawl --set n=many")
+
+
+def test_an_old_lake_is_loaded_from_its_writes_and_compacted(run, odd_crawl, warehouse):
+    log = f"{odd_crawl}/lake_objects.parquet"
+    printed = run("load all_videos --write-log --data", log, "--warehouse", warehouse.root)
+    assert " 0 read" not in printed
+    before = rows_of(warehouse.find("staging", "all_videos").read())
+    assert "compacted" in run("compact staging all_videos --warehouse", warehouse.root)
+    assert_rows(warehouse.find("staging", "all_videos").read(), before)
+
+
 def test_a_load_names_its_table_and_then_finds_nothing_new(run, odd_crawl, warehouse):
     command = ("load playlist --mode snapshot --data", odd_crawl, "--warehouse", warehouse.root)
     assert run(*command).startswith("playlist_snapshot_by_playlist_id_export_date: 1")

@@ -51,7 +51,7 @@ def test_one_clash_refuses_its_whole_file(spark, warehouse):
     assert_rows(table.read(), [("a", "old", 0), ("c", "clean", 3)])
 
 
-@pytest.mark.parametrize("block_rows", [2, 1000], ids=["hot key", "plain"])
+@pytest.mark.parametrize("block_rows", [2, 1000], ids=["many blocks", "one block"])
 def test_history_follows_returns_and_same_day_changes_and_ignores_replays(
     spark, warehouse, monkeypatch, block_rows
 ):
@@ -123,3 +123,24 @@ def test_an_unknown_mode_or_key_fails_and_moves_no_mark(retitled, warehouse):
     with pytest.raises(ValueError, match="clip_id"):
         load_table(retitled, warehouse, "all_videos", ["clip_id"], "append")
     assert warehouse.marks.current() == {}
+
+
+def test_an_ordered_append_rewrites_only_where_an_earlier_row_arrives(spark, warehouse):
+    schema = "key string, sighting int, day string"
+    table = warehouse.table("staging", "table", StructType.fromDDL(schema), "day")
+    first = [("a", 5, "01"), ("b", 5, "02")]
+    second = [("a", 9, "01"), ("b", 1, "02"), ("c", 7, "01")]
+    for batch in (first, second, second):
+        loads.append_in_order(table, frame(spark, schema, batch), ["key"], "sighting")
+    assert_rows(table.read(), [("a", 5, "01"), ("b", 1, "02"), ("c", 7, "01")])
+    assert [folder[-6:] for folder in table.superseded_folders()] == ["day=02"]
+
+
+def test_a_history_leaves_the_buckets_of_other_keys_alone(spark, warehouse):
+    table = warehouse.bucketed("staging", "history", ["key"])
+    for day, keys in ((1, range(60)), (2, [7])):
+        rows = [(str(key), day, day, date(2025, 1, day)) for key in keys]
+        changes = frame(spark, "key string, value int, n int, start_date date", rows)
+        loads.merge_history(table, changes, ["key"], ["value"], ["n"])
+    assert len(table.superseded_folders()) == 1
+    assert_rows(table.read().groupBy("is_active").count(), [(True, 60), (False, 1)])

@@ -51,6 +51,23 @@ def test_the_main_chart_reads_no_text_columns(plan_of):
     assert not re.search("title|description|like_count", read)
 
 
+def test_the_main_chart_reads_counters_of_two_days_only(plan_of):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of("view_per_video"))
+    (filters,) = [filters for filters, columns in scans if "video_view_count" in columns]
+    assert re.search(r"In\(export_date, \[\d{8},\d{8}\]\)", filters)
+
+
+def test_a_date_slicer_opens_only_its_own_days_facts(spark, odd_crawl, capsys):
+    all_jobs()["fact_video_detail"](spark, odd_crawl).where("d_date = '2024-12-30'").explain()
+    assert re.search(r"PartitionFilters: \[[^]]*2024-12-30", capsys.readouterr().out)
+
+
+def test_the_key_check_shuffles_no_text(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of("check_primary_key"))
+    assert shuffled and "sha2" in plan_of("check_primary_key")
+    assert not re.search("title|description|text_display|struct", " ".join(shuffled))
+
+
 def test_flattening_skips_other_endpoints_in_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(endpoint", plan_of("flatten_playlists"))
 

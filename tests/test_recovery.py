@@ -1,5 +1,6 @@
 """Running a job again, after it finished or after it stopped, loses and doubles nothing."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -18,10 +19,13 @@ from tests.support import (
 )
 from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS
 from viewledger.plans.crawl.requests import video_request_batches
+from viewledger.plans.lake.backfill import backfill_lake
 from viewledger.plans.lake.quarantine import page_quarantine
 from viewledger.plans.refresh import refresh_warehouse
 from viewledger.plans.staging import checkpoints, histories, incremental, ingest, strategies
 from viewledger.plans.staging.batches import Batch
+from viewledger.plans.staging.legacy import load_legacy_lake
+from viewledger.plans.staging.posts import ingest_posts_per_channel
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks
@@ -43,7 +47,7 @@ def stop(*_):
         (StoredTable, "_write", stop),
         (Marks, "advance", stop),
         # The last moment: all tables are written, but no mark has moved.
-        (Batch, "file_mark", property(stop)),
+        (Batch, "file_mark", stop),
     ],
     ids=["lake", "table", "landing note", "marks"],
 )
@@ -57,7 +61,7 @@ def test_an_ingest_resumes_after_a_stop(
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, step, failure)
         job(spark, odd_crawl, warehouse.root)
-    assert warehouse.marks.current() == {}
+    assert warehouse.checkpoints().isEmpty()
 
     assert_matches_sql(job(spark, odd_crawl, warehouse.root), odd_crawl, sql_of(job))
     rejected = warehouse.table("quarantine", entity.name)
@@ -85,10 +89,10 @@ def test_tasks_that_die_halfway_and_are_retried_change_nothing(spark, odd_crawl,
 
 def test_a_second_daily_run_changes_nothing(spark, odd_crawl, warehouse):
     first = rows_of(refresh_warehouse(spark, odd_crawl, warehouse.root))
-    marks, files = warehouse.marks.current(), set(Path(warehouse.root).rglob("*.parquet"))
+    marks, files = rows_of(warehouse.checkpoints()), set(Path(warehouse.root).rglob("*.parquet"))
 
     assert_rows(refresh_warehouse(spark, odd_crawl, warehouse.root), first)
-    assert warehouse.marks.current() == marks
+    assert_rows(warehouse.checkpoints(), marks)
     added = set(Path(warehouse.root).rglob("*.parquet")) - files
     assert {file.relative_to(warehouse.root).parts[0] for file in added} == {"dw"}
     assert spark.sql("SELECT * FROM analytics.test_results").count() == 10
@@ -144,3 +148,33 @@ def test_marks_that_were_advanced_do_not_move_again(spark, odd_crawl, warehouse)
 def test_loading_a_batch_twice_leaves_the_same_values(spark, odd_crawl, warehouse, job):
     first = rows_of(job(spark, odd_crawl, warehouse.root).drop("load_action"))
     assert_rows(job(spark, odd_crawl, warehouse.root).drop("load_action"), first)
+
+
+def test_merging_the_same_entries_again_changes_nothing(spark, odd_crawl, warehouse):
+    for _ in range(2):
+        merged = strategies.load_merge(spark, odd_crawl, warehouse.root)
+        assert_matches_sql(merged, odd_crawl, sql_of(strategies.load_merge))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "writes_before"),
+    [
+        (ingest_posts_per_channel, "control/video_comments_marks", 1),
+        (load_legacy_lake, "control/marks", 1),
+        (backfill_lake, "control/landings", 1),
+    ],
+)
+def test_a_job_of_several_runs_resumes_after_a_stop(
+    spark, odd_crawl, warehouse, job, table, writes_before
+):
+    write, writes = StoredTable._write, count()
+
+    def write_or_stop(self, *arguments):
+        if self.path.endswith(table) and next(writes) == writes_before:
+            raise Stopped
+        write(self, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredTable, "_write", write_or_stop)
+        job(spark, odd_crawl, warehouse.root)
+    assert_matches_sql(job(spark, odd_crawl, warehouse.root), odd_crawl, sql_of(job))

@@ -20,16 +20,22 @@ def test_job_matches_its_sql(spark, request, name, crawl):
     "name",
     [
         "audience_overlap",
+        "backfill_lake",
         "commenter_influence",
+        "ingest_posts_per_channel",
         "lake_write_daily",
         "latest_counters",
         "load_incremental",
+        "load_legacy_lake",
         "load_merge",
         "page_chain_order",
         "playlist_clusters",
         "refresh_warehouse",
         "scd2_merge",
+        "stream_comment_volume",
+        "stream_new_comments",
         "stream_playlist_history",
+        "view_per_video",
     ],
 )
 def test_jobs_that_steer_by_their_data_cope_with_none(spark, empty_crawl, name):
@@ -47,6 +53,7 @@ def test_the_other_jobs_are_those_with_tests_of_their_own():
         "approx_most_commented",
         "approx_view_quantiles",
         "comment_topics",
+        "compact_table",
         "dashboard_slices",
         "forecast_video_views",
         "segment_videos",

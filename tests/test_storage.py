@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from tests.support import assert_rows, frame, landed, utc, write_crawl
 from viewledger.entities import PLAYLIST
 from viewledger.plans.lake.extracts import lake_write_daily
-from viewledger.plans.lake.landing import land_rows
+from viewledger.plans.lake.landing import missing_rows
 from viewledger.plans.staging.incremental import catch_up
+from viewledger.plans.staging.legacy import load_old_files
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.legacy_lake import LegacyLake, read_legacy_lake
 from viewledger.sources.scratch import scratch_folder
@@ -84,7 +85,8 @@ def test_the_lake_adds_only_rows_that_it_lacks(spark, tmp_path):
     lake = LakeTable(spark, str(tmp_path / "lake"), StructType.fromDDL(schema))
     assert_rows(lake.read(), [])
     for arrivals in ([1, 1], [1, 2, 2]):
-        land_rows(lake, frame(spark, schema, [(arrival, day) for arrival in arrivals]), [day])
+        rows = frame(spark, schema, [(arrival, day) for arrival in arrivals])
+        lake.append(missing_rows(lake, rows, [day]))
     assert_rows(lake.read(), [(1, day), (2, day)])
     files = list(tmp_path.glob("lake/year=2025/month=01/day=02/*.parquet"))
     assert [pq.read_metadata(f).row_group(0).column(0).compression for f in files] == ["SNAPPY"] * 2
@@ -147,3 +149,24 @@ def test_an_old_lake_is_loaded_again_where_a_file_was_replaced(spark, tmp_path,
         staged = warehouse.staging(PLAYLIST).read()
         assert_rows(staged.select("playlist_title", "export_date"), [(titles[-1], "20240105")])
     assert catch_up(lake, warehouse, [PLAYLIST])[0].row_count == 0
+
+
+@pytest.mark.parametrize(
+    ("mode", "rejected", "staged"),
+    [("overwrite", 0, ("undated", None)), ("snapshot", 1, ("dated", "20240105"))],
+)
+def test_undated_and_unreadable_old_files_are_reported(
+    spark, tmp_path, warehouse, mode, rejected, staged
+):
+    root, entity = tmp_path / "old", PLAYLIST.loaded_as(mode, PLAYLIST.key)
+    write_old_file(root, "playlist/year=2024/month=01/p20240105.parquet", ["dated"], "2024-01-05")
+    write_old_file(root, "playlist/z.parquet", ["undated"], "2024-01-04")
+    # Made-up damage.
+    (root / "playlist/year=2024/month=01/p20240106.parquet").write_bytes(b"not Parquet")
+
+    for counts in ((2, rejected), (0, 0)):
+        (batch,) = load_old_files(warehouse, {entity: LegacyLake(spark, root)})
+        assert (batch.row_count, batch.rejected_count) == counts
+    assert_rows(warehouse.staged(entity).select("playlist_title", "export_date"), [staged])
+    problems = warehouse.table("quarantine", f"{entity.staging_name}_files").read()
+    assert_rows(problems.select("problem"), [("undated",), ("unreadable",)])

@@ -7,10 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import SCHEMAS, assert_matches_sql, assert_rows, landed, sql_of, utc, write_table
+from tests.support import (
+    SCHEMAS,
+    assert_matches_sql,
+    assert_rows,
+    landed,
+    page,
+    sql_of,
+    thread,
+    utc,
+    write_table,
+)
 from viewledger.entities import PLAYLIST
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.marks import Marks
 from viewledger.streaming import comments, pages, snapshots
 from viewledger.streaming.runner import StreamRun
 
@@ -86,7 +95,35 @@ def test_a_stream_that_starts_on_an_empty_folder_sees_later_files(spark, tmp_pat
     assert_rows(growth.select("channel_id", "view_count"), [("c", 7)])
 
 
-def test_the_newest_streamed_edit_becomes_the_next_mark(spark, odd_crawl, warehouse):
-    comments.stream_new_comments(spark, odd_crawl, warehouse.root)
-    marks = Marks(spark, f"{warehouse.root}/streams/new_comments/marks")
-    assert marks.current() == {"video_comments_rows": utc("2025-01-05T01:30")}
+def test_a_comment_stream_keeps_its_cut_off_and_hands_on_its_mark(spark, tmp_path, warehouse):
+    def deliver(folder, mark, page_id, hours, **settings):
+        marks = [{"table_name": "video_comments_rows", "last_updated": utc(f"2025-01-06T{mark}")}]
+        write_table(tmp_path / folder / "load_checkpoints.parquet", "load_checkpoints", marks)
+        items = [thread(hour, f"2025-01-06T{hour}:00:00Z") for hour in hours]
+        path = tmp_path / folder / f"api_pages.parquet/{page_id}.parquet"
+        write_table(path, "api_pages", [page(page_id, "comment_threads", items)])
+        crawl = str(tmp_path / folder)
+        stored = comments.stream_new_comments(spark, crawl, warehouse.root, **settings)
+        (next_mark,) = warehouse.marks.current([comments.NEXT_MARK]).values()
+        return sorted(row.comment_id for row in stored.collect()), next_mark.hour
+
+    assert deliver("first", "05", 1, ["04"]) == ([], 5)
+    assert deliver("first", "09", 2, ["06", "12"]) == (["06", "12"], 12)
+    assert deliver("second", "01", 3, ["11", "13"], name="second") == (["06", "12", "13"], 13)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (snapshots.stream_channel_growth, "dw/channel_growth"),
+        (snapshots.stream_playlist_history, "staging/playlist_versions"),
+    ],
+)
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path, warehouse, job, table):
+    name, folders = INPUTS[job], []
+    for day, ids in (("20250101", range(60)), ("20250102", [7])):
+        rows = [landed(day, channel_id=str(n), playlist_id=str(n)) for n in ids]
+        write_table(tmp_path / f"{name}.parquet/{day}.parquet", name, rows)
+        assert job(spark, str(tmp_path), warehouse.root).count() == 60
+        folders.append(set(warehouse.find(*table.split("/")).folders()))
+    assert len(folders[0]) > 1 == len(folders[1] - folders[0])

@@ -145,7 +145,8 @@ def test_a_load_rejects_the_defective_rows_that_a_stream_landed(spark, streamed)
     assert_rows(reasons, [("null_key",), ("unreadable_update_time",)])
 
     backlog = checkpoint_lookup(spark, warehouse.root).where("waiting_rows > 0")
-    assert_rows(backlog.select("table_name", "waiting_rows"), [("all_videos", 5), ("playlist", 3)])
+    waiting = [("all_videos_lake", 5), ("playlist_lake", 3)]
+    assert_rows(backlog.select("table_name", "waiting_rows"), waiting)
 
 
 def test_rows_of_one_page_keep_their_order_in_the_lake(spark, streamed):

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 
 from viewledger.entities import ENTITY_BY_NAME, LoadMode
 from viewledger.jobs import all_jobs, settings_of, takes_warehouse
+from viewledger.operators.compaction import TARGET_MEGABYTES, compact
 from viewledger.plans.dashboard.slices import Page, evaluate
 from viewledger.plans.staging.exchange import export_tables, import_staging
 from viewledger.plans.staging.incremental import load_table
+from viewledger.plans.staging.legacy import load_old_files
 from viewledger.plans.star.build import STAR_TABLES, read_star
 from viewledger.session import build_session
 from viewledger.sources.database import Database
-from viewledger.sources.legacy_lake import LegacyLake
-from viewledger.sources.warehouse import Warehouse, open_lake
+from viewledger.sources.legacy_lake import LegacyLake, WriteLog
+from viewledger.sources.warehouse import LAKE, STAGING, Warehouse, open_lake
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -38,12 +40,12 @@ def _database(options: argparse.Namespace) -> Database:
 
 
 def _setting(text: str) -> tuple[str, object]:
-    """Read `NAME=VALUE`, where the value is a number, `true` or `false`."""
+    """Read `NAME=VALUE`, where the value is a number, `true`, `false` or any other text."""
     name, _, value = text.partition("=")
     try:
         return name, json.loads(value)
     except ValueError:
-        raise argparse.ArgumentTypeError(f"{text!r} is not like n=20 or strict=true") from None
+        return name, value
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -61,6 +63,9 @@ def _run(options: argparse.Namespace) -> None:
     job, arguments = all_jobs()[options.job], dict(options.settings)
     if unknown := arguments.keys() - settings_of(job).keys():
         raise SystemExit(f"{options.job} has no setting {', '.join(sorted(unknown))}.")
+    for name, value in arguments.items():
+        if type(value) is not type(default := settings_of(job)[name]):
+            raise SystemExit(f"{name} takes a value like {json.dumps(default)}.")
     if options.warehouse and not takes_warehouse(job):
         raise SystemExit(f"{options.job} stores nothing. To read a warehouse, pass it as --data.")
     if options.warehouse:
@@ -72,8 +77,12 @@ def _load(options: argparse.Namespace) -> None:
     warehouse, entity = _warehouse(options), ENTITY_BY_NAME[options.table]
     mode = options.mode or entity.mode
     key = options.key or (entity.key if mode == entity.mode else [entity.id])
-    lake = (LegacyLake if options.old_layout else open_lake)(warehouse.spark, options.data)
-    batch = load_table(lake, warehouse, entity.name, key, mode)
+    if options.old_layout:
+        store = options.old_layout(warehouse.spark, options.data)
+        (batch,) = load_old_files(warehouse, {entity.loaded_as(mode, key): store})
+    else:
+        lake = open_lake(warehouse.spark, options.data)
+        batch = load_table(lake, warehouse, entity.name, key, mode)
     print(f"{batch.entity.staging_name}: {batch.row_count} read, {batch.rejected_count} rejected")
 
 
@@ -93,6 +102,11 @@ def _import(options: argparse.Namespace) -> None:
     import_staging(_database(options), _warehouse(options), entities)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    table = _warehouse(options).find(options.layer, options.table)
+    print(f"{options.table}: {len(compact(table, options.megabytes << 20))} partitions compacted")
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for folder in _warehouse(options).superseded_folders():
         print(folder)
@@ -132,7 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "catch one staging table up with a lake", stored)
     load.add_argument("table", choices=ENTITY_BY_NAME)
     load.add_argument("--data", required=True, help="crawl folder, warehouse or old lake")
-    load.add_argument("--old-layout", action="store_true", help="--data has one file per day")
+    for flag, store, summary in (
+        ("--old-layout", LegacyLake, "--data has one file per table and day"),
+        ("--write-log", WriteLog, "--data is the table of writes to such a lake"),
+    ):
+        load.add_argument(flag, dest="old_layout", action="store_const", const=store, help=summary)
     load.add_argument("--key", nargs="+", help="default: the table's own key")
     load.add_argument("--mode", type=LoadMode, choices=LoadMode, help="default: the table's own")
 
@@ -147,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     adopt = command("import", _import, "take staging tables over from a database", stored, database)
     adopt.add_argument("tables", nargs="+", choices=ENTITY_BY_NAME)
 
+    merge = command("compact", _compact, "merge a table's small files", stored)
+    merge.add_argument("layer", choices=(LAKE, STAGING, "quarantine"))
+    merge.add_argument("table")
+    merge.add_argument("--megabytes", type=int, default=TARGET_MEGABYTES, help="size of a file")
+
     command("superseded", _superseded, "list the old table versions that may be expired", stored)
     return parser
 

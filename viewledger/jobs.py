@@ -39,6 +39,6 @@ def takes_warehouse(job: Job) -> bool:
 
 
 def settings_of(job: Job) -> dict[str, int]:
-    """The numbers and switches that a job takes, with their defaults."""
+    """The numbers, switches and texts that a job takes, with their defaults."""
     parameters = inspect.signature(job).parameters.values()
-    return {each.name: each.default for each in parameters if isinstance(each.default, int)}
+    return {each.name: each.default for each in parameters if isinstance(each.default, int | str)}

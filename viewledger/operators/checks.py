@@ -17,11 +17,6 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _tally(rows, column).where(F.col("row_count") > 1)
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which a column is null."""
-    return rows.where(F.col(column).isNull())
-
-
 def orphan_values(rows: DataFrame, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """Each non-null `value` that no parent has, with its `row_count`.
 
@@ -34,9 +29,11 @@ def orphan_values(rows: DataFrame, column: str, parents: DataFrame, parent_key:
 def key_violations(rows: DataFrame, key: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """The keys that a primary key would refuse, because they have a null part or repeat.
 
-    `distinct_payloads` tells harmless copies (1) from rows that contradict each other.
+    `distinct_payloads` tells harmless copies (1) from rows that contradict each other. Payloads
+    are compared by their SHA-256, so no text is shuffled.
     """
-    variants = rows.groupBy(*key, F.struct(*payload).alias("_payload")).count()
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*payload)), 256))
+    variants = rows.groupBy(*key, digest.alias("_payload")).count()
     keys = variants.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_payloads")
     )

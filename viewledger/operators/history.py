@@ -7,11 +7,11 @@ open a version, which must already have a `start_date`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import replicate, scatter
-from viewledger.operators.ordered import has_large_group, over_groups, sort_groups
+from viewledger.operators.ordered import over_groups, sort_groups
 
 
 def _validity(next_start: Column) -> dict[str, Column]:
@@ -20,19 +20,15 @@ def _validity(next_start: Column) -> dict[str, Column]:
     return {"end_date": F.when(next_start.isNotNull(), last_day), "is_active": next_start.isNull()}
 
 
-def _versions(rows: DataFrame, tracked: Sequence[str], in_order: WindowSpec) -> DataFrame:
-    state = F.struct(*tracked)
-    compared = rows.withColumn("_before", F.lag(state).over(in_order))
-    opening = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
-    validity = _validity(F.lead("start_date").over(in_order))
-    return opening.withColumns({"version_no": F.row_number().over(in_order), **validity})
-
-
 def versions_of_snapshots(
     snapshots: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
     """The history of rows that occur once per key and day, which bounds each key's window."""
-    return _versions(snapshots, tracked, Window.partitionBy(*key).orderBy("start_date"))
+    state, in_order = F.struct(*tracked), Window.partitionBy(*key).orderBy("start_date")
+    compared = snapshots.withColumn("_before", F.lag(state).over(in_order))
+    opening = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
+    validity = _validity(F.lead("start_date").over(in_order))
+    return opening.withColumns({"version_no": F.row_number().over(in_order), **validity})
 
 
 def versions_of_changes(
@@ -40,11 +36,8 @@ def versions_of_changes(
 ) -> DataFrame:
     """The history of rows that apply in `order`, however many of them a key has in a day.
 
-    Nothing bounds a key's rows here, so they are counted, and a hot key is worked on in blocks.
+    Nothing bounds a key's rows here, so they are worked on in blocks.
     """
-    if not has_large_group(changes, key):
-        return _versions(changes, tracked, Window.partitionBy(*key).orderBy(*order))
-
     state = F.struct(*tracked)
     ordered = sort_groups(changes.distinct(), key, order)
     compared = over_groups(ordered, key, previous={"_before": state})

@@ -1,10 +1,11 @@
 """Strategies for loading a batch into a stored table.
 
-Each one makes a single write, so a stop leaves the old table or the new one. None deletes a key
-that the batch lacks, and all create the table if it is absent.
+Every write counts whole or not at all, so a stop never leaves a key half loaded. No strategy
+deletes a key that the batch lacks, and all create the table if it is absent.
 """
 
-from collections.abc import Collection, Sequence
+import operator
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.history import versions_of_changes
 from viewledger.operators.joins import hot_keys, salted_join
-from viewledger.operators.ranking import keep_first
-from viewledger.sources.scratch import materialize
+from viewledger.sources.scratch import materialize, release
 from viewledger.sources.tables import StoredTable
 
 # Up to this many partitions, each task may write a file to every one without making them tiny.
@@ -39,7 +39,8 @@ def append_missing(
     scan of the stored keys then skips the files that lie outside it.
     """
     stored = table.read() if within is None else table.read().where(within)
-    table.append(batch.join(stored, list(key), "left_anti"))
+    missing = batch.join(stored, list(key), "left_anti")
+    table.append(missing.hint("rebalance", table.partition_by) if table.partition_by else missing)
 
 
 def upsert(
@@ -60,15 +61,80 @@ def upsert_in_order(
     table: StoredTable,
     batch: DataFrame,
     key: Sequence[str],
-    order: Sequence[Column | str],
+    order: str,
     partitions: Collection[str] | None = None,
 ) -> None:
-    """Keep each key's first row in `order`, be it stored or new.
+    """Keep each key's row with the greatest `order`, be it stored or new; `batch` has a key once.
 
-    The result does not depend on how rows are cut into batches, nor on the batches' order.
+    The result does not depend on how rows are cut into batches, nor on the batches' order. Each
+    side is compared with the other's keys and orders alone.
     """
-    both = table.read(partitions).unionByName(batch)
-    _store(table, keep_first(both, key, order), partitions)
+    stored = table.read(partitions)
+    kept = _against(stored, batch, key, order, _is_unknown_or_less, "left_anti")
+    winners = _against(batch, stored, key, order, operator.le, "left_anti")
+    _store(table, kept.unionByName(winners), partitions)
+
+
+def append_in_order(
+    table: StoredTable,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: str,
+    within: Column | None = None,
+) -> None:
+    """Keep each key's row with the least `order`, be it stored or new; `batch` has a key once.
+
+    As a rule this only appends, as `append_missing` does. A partition is rewritten only if the
+    batch brings an earlier row for one of its keys.
+    """
+    stored = table.read() if within is None else table.read().where(within)
+    earlier = _against(batch, stored, key, order, operator.lt, "left_semi")
+    partition = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("")
+    stale = [name for (name,) in earlier.select(partition).distinct().collect()]
+    if stale:
+        kept = _against(table.read(stale), batch, key, order, operator.gt, "left_anti")
+        table.replace_partitions(kept.unionByName(earlier))
+    append_missing(table, batch, key, within)
+
+
+def recompute_keys(
+    table: StoredTable,
+    batch: DataFrame,
+    key: Sequence[str],
+    recompute: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Replace the rows of the batch's keys by `recompute(their stored rows, the keys)`.
+
+    The rows of other keys are not computed again, and other buckets are not even opened.
+    """
+    keys = materialize(batch.select(*key).distinct())
+    partitions = table.partitions_of(keys)
+    stored = table.read(partitions)
+    kept, touched = (stored.join(keys, list(key), how) for how in ("left_anti", "left_semi"))
+    rows = kept.unionByName(recompute(touched, keys).select(stored.columns))
+    if partitions is None:
+        table.replace(rows)
+    else:
+        table.replace_partitions(rows)
+    release(keys)
+
+
+def _is_unknown_or_less(own: Column, rival: Column) -> Column:
+    return own.isNull() | (own < rival)
+
+
+def _against(
+    rows: DataFrame,
+    rivals: DataFrame,
+    key: Sequence[str],
+    order: str,
+    compare: Callable[[Column, Column], Column],
+    how: str,
+) -> DataFrame:
+    """A semi or anti join to the rivals of the same key whose `order` compares in a given way."""
+    rivals = rivals.select(*(F.col(name).alias(f"_rival_{name}") for name in (*key, order)))
+    same_key = [F.col(name) == F.col(f"_rival_{name}") for name in key]
+    return rows.join(rivals, [*same_key, compare(F.col(order), F.col(f"_rival_{order}"))], how)
 
 
 def _store(table: StoredTable, rows: DataFrame, partitions: Collection[str] | None) -> None:
@@ -81,14 +147,26 @@ def _store(table: StoredTable, rows: DataFrame, partitions: Collection[str] | No
         table.replace_partitions(rows.hint("rebalance", table.partition_by))
 
 
-def merge(table: StoredTable, batch: DataFrame, key: Sequence[str], strict: bool = False) -> None:
+def fingerprint(rows: DataFrame) -> str:
+    """A label that is the same for frames with the same distinct rows."""
+    (digest,) = rows.distinct().agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return digest or "empty"
+
+
+def merge(
+    table: StoredTable, batch: DataFrame, key: Sequence[str], strict: bool = False, label: str = ""
+) -> None:
     """Merge a batch that has no order, as SQL's `MERGE` does.
 
     The table's `load_action` and `match_count` columns record what happened to each row. A stored
     row is `kept` without a match and `updated` by exactly one. Several matches are a `conflict`
     that leaves the row as it is or, if `strict`, fails the load before anything is written. Every
     unmatched batch row is `inserted`, even if its key repeats or is null.
+
+    A merge is not idempotent by itself. Given a `label`, it is skipped if the last one had it too.
     """
+    if label and label == table.label():
+        return
     key, columns = list(key), batch.columns
     target = table.read().select(*key, F.struct(*columns).alias("stored"))
     offers = batch.groupBy(*key).agg(
@@ -104,7 +182,8 @@ def merge(table: StoredTable, batch: DataFrame, key: Sequence[str], strict: bool
     existing = matched.withColumns({"outcome": outcome, "load_action": action})
     unmatched = salted_join(batch, target.select(*key), key, "left_anti", spread_by=columns)
     inserted = unmatched.withColumns({"load_action": F.lit("inserted"), "match_count": F.lit(0)})
-    table.replace(existing.select("outcome.*", "load_action", "match_count").unionByName(inserted))
+    merged = existing.select("outcome.*", "load_action", "match_count").unionByName(inserted)
+    table.replace(merged, label=label)
 
 
 def append_whole_files(
@@ -145,10 +224,18 @@ def merge_history(
 
     A version keeps the `order` columns of the row that opened it, and so can stand in for all the
     rows it covers. Replayed rows fall within the version that they agree with, and add nothing.
+    Only the keys that occur in `changes` are worked on.
     """
     columns = [*key, *tracked, *order, "start_date"]
-    rows = changes.select(columns)
-    if table.exists():
-        rows = rows.unionByName(table.read().select(columns))
-    versions = versions_of_changes(rows, key, tracked, order)
-    table.replace(versions.withColumn("row_hash", row_hash([*key, *tracked])))
+
+    def history_of(rows: DataFrame) -> DataFrame:
+        versions = versions_of_changes(rows.select(columns), key, tracked, order)
+        return versions.withColumn("row_hash", row_hash([*key, *tracked]))
+
+    def merged(stored: DataFrame, _: DataFrame) -> DataFrame:
+        return history_of(changes.select(columns).unionByName(stored.select(columns)))
+
+    if table.folders():
+        recompute_keys(table, changes, key, merged)
+    else:
+        table.replace(history_of(changes))

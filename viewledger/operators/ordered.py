@@ -62,12 +62,6 @@ def _neighbour(name: str, value: Column, offset: int) -> _Blockwise:
     )
 
 
-def has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether any group exceeds a block. If none does, an ordinary window is the cheaper way."""
-    (largest,) = rows.groupBy(*group).count().agg(F.max("count")).first()
-    return (largest or 0) > BLOCK_ROWS
-
-
 def sort_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_place`, a number that rises with `order` in each group; `order` must have no ties.
 

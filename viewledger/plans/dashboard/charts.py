@@ -13,12 +13,11 @@ from viewledger.plans.star import models
 def _view_per_video(staging: Staging, videos: DataFrame, by: list[str]) -> DataFrame:
     """Group `videos`, which lists each video with facts once, over all snapshot dates.
 
-    Only the facts of the first and the last date are read and shuffled.
+    Counters are read and shuffled for the first and the last date only.
     """
-    is_first = F.col("export_date") == staging.first_day(CHANNEL_OVERVIEW)
-    is_last = F.col("export_date") == staging.last_day(CHANNEL_OVERVIEW)
-    ends = models.video_facts(staging, "export_date").where(is_first | is_last)
-    gains = ends.groupBy("video_id").agg(views_gained(is_first, is_last))
+    day, (first, last) = F.col("export_date"), staging.first_and_last_day(CHANNEL_OVERVIEW)
+    ends = models.video_facts(staging, "export_date").where(day.isin(first, last))
+    gains = ends.groupBy("video_id").agg(views_gained(day == first, day == last))
     groups = (
         videos.join(gains, "video_id", "left")
         .groupBy(*by)

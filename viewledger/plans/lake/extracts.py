@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewledger.entities import ALL_VIDEOS
 from viewledger.functions.dates import stamp_parts
 from viewledger.operators.joins import hot_keys, salted_join
-from viewledger.operators.ranking import drop_copies
+from viewledger.plans.lake.landing import missing_rows
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import LakeTable, days_of
 from viewledger.sources.scratch import materialize
@@ -57,9 +57,12 @@ def land_extracts(
     """
     days = days_of(rows) if days is None else days
     if days:
-        both = lake.read(days).unionByName(rows.select(lake.schema.names))
-        newest = _Extracts(both, owner, F.desc("landed_at"), "arrival_no")
-        lake.replace_days(newest.leading_rows(drop_copies(both, ["arrival_no"])))
+        stored, offered = lake.read(days), rows.select(lake.schema.names)
+        newest = _Extracts(stored.unionByName(offered), owner, F.desc("landed_at"), "arrival_no")
+        added = newest.leading_rows(missing_rows(lake, offered, days))
+        # The stored rows already lie by day, so only the added ones are dealt out anew.
+        kept = newest.leading_rows(stored)
+        lake.replace_days(kept.unionByName(added.hint("rebalance", "export_date")))
 
 
 def lake_write_daily(

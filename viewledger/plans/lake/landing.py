@@ -1,7 +1,7 @@
-"""Flattening response pages into the warehouse's lake."""
+"""Adding rows to the warehouse's lake, from response pages or from earlier crawls."""
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,28 +11,48 @@ from viewledger.entities import Entity
 from viewledger.functions.casts import utc_time
 from viewledger.operators.ranking import drop_copies
 from viewledger.plans.lake.quarantine import quarantine_pages
-from viewledger.session import run_concurrently
+from viewledger.session import map_concurrently, run_concurrently
 from viewledger.sources.lake import LakeTable, arrival_order, days_of
 from viewledger.sources.marks import is_after
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import Warehouse
 
 
-def land_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> None:
-    """Append those of `rows`, which lie on `days`, that the lake lacks, each once.
+def missing_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> DataFrame:
+    """Those of `rows`, which lie on `days`, that the lake lacks, each once.
 
-    A row is known by its place in the order of arrival. Repeating the call therefore completes a
+    A row is known by its place in the order of arrival. Appending these therefore completes a
     write that stopped halfway, and a second crawl of a day adds to the first.
     """
-    lake.append(_missing(lake, rows, days))
+    identity = arrival_order(rows)
+    return drop_copies(rows, identity).join(lake.read(days), identity, "left_anti")
+
+
+def land(warehouse: Warehouse, offers: Mapping[Entity, DataFrame], days: Collection[str]) -> None:
+    """Append what the lake lacks of each entity's rows, which lie on `days`, as landing now."""
+    lakes = {entity: warehouse.lake(entity) for entity in offers}
+    missing = {each: missing_rows(lakes[each], offers[each], days).persist() for each in offers}
+    try:
+        counts = map_concurrently(warehouse.spark, lambda rows: rows.count(), missing.values())
+        due = [entity for entity, count in zip(missing, counts, strict=True) if count]
+        if not due:
+            return
+        landed_at = _landing_time(warehouse)
+        # Noted first, so that the loads find the rows even if this run stops after the write.
+        warehouse.landings.advance((day, landed_at) for day in days)
+
+        def append(entity: Entity) -> None:
+            stamped = missing[entity].withColumn("landed_at", F.lit(landed_at))
+            lakes[entity].append(stamped.hint("rebalance", "export_date"))
+
+        map_concurrently(warehouse.spark, append, due)
+    finally:
+        for rows in missing.values():
+            rows.unpersist()
 
 
 def land_pages(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    tables: Sequence[Entity],
-    landed_at: datetime,
-    marks: Mapping[str, datetime],
+    warehouse: Warehouse, pages: DataFrame, tables: Sequence[Entity], marks: Mapping[str, datetime]
 ) -> None:
     """Parse pages once, add their rows to the lake and quarantine the pages that failed.
 
@@ -41,31 +61,30 @@ def land_pages(
     """
     parsed = parse_for(pages, *tables).persist()
     try:
-        days = days_of(parsed)
-        offers = [
-            (warehouse.lake(entity), _lake_rows(parsed, entity, landed_at, marks))
-            for entity in tables
+        offers = {entity: _unknown_rows(parsed, entity, marks) for entity in tables}
+        steps = [
+            partial(land, warehouse, offers, days_of(parsed)),
+            partial(quarantine_pages, warehouse, parsed),
         ]
-        steps = [partial(quarantine_pages, warehouse, parsed)]
-        if any(not _missing(lake, rows, days).isEmpty() for lake, rows in offers):
-            # Noted first, so that the loads find the rows even if this run stops after the write.
-            warehouse.landings.advance((day, landed_at) for day in days)
-            steps += [partial(land_rows, lake, rows, days) for lake, rows in offers]
         run_concurrently(warehouse.spark, steps)
     finally:
         parsed.unpersist()
 
 
-def _lake_rows(
-    parsed: DataFrame, entity: Entity, landed_at: datetime, marks: Mapping[str, datetime]
-) -> DataFrame:
-    rows = flatten(parsed, entity).withColumnRenamed("page_id", "arrival_no")
+def as_lake_rows(flattened: DataFrame) -> DataFrame:
+    """Rows from pages, with the columns that give them their place in the lake."""
+    return flattened.withColumnRenamed("page_id", "arrival_no").withColumn("from_page", F.lit(True))
+
+
+def _unknown_rows(parsed: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
+    rows = as_lake_rows(flatten(parsed, entity))
     if mark := marks.get(entity.row_mark):
         edited = utc_time(entity.updated_at)
         rows = rows.where(edited.isNull() | is_after(edited, mark))
-    return rows.withColumn("landed_at", F.lit(landed_at))
+    return rows
 
 
-def _missing(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> DataFrame:
-    identity = arrival_order(rows)
-    return drop_copies(rows, identity).join(lake.read(days), identity, "left_anti")
+def _landing_time(warehouse: Warehouse) -> datetime:
+    """Now, but after all earlier landings even if this machine's clock is behind."""
+    now, last = datetime.now(UTC), warehouse.landings.newest()
+    return max(now, last + timedelta(microseconds=1)) if last else now

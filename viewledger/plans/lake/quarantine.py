@@ -11,6 +11,8 @@ from viewledger.sources.pages import failed_pages
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def defect(entity: Entity) -> Column:
     """Why one of an entity's rows cannot be staged; null if it can."""
@@ -33,9 +35,15 @@ def page_quarantine(warehouse: Warehouse) -> StoredTable:
     return warehouse.quarantine("pages", schema)
 
 
+def row_quarantine(warehouse: Warehouse, entity: Entity) -> StoredTable:
+    """An entity's rejected rows, each as JSON, with the reason for each."""
+    schema = StructType.fromDDL("export_date string, reason string, row string")
+    return warehouse.quarantine(entity.staging_name, schema)
+
+
 def quarantine_pages(warehouse: Warehouse, parsed: DataFrame) -> None:
     """Store the parsed pages that failed."""
-    _set_aside(page_quarantine(warehouse), failed_pages(parsed), "page_id")
+    set_aside(page_quarantine(warehouse), failed_pages(parsed), ["page_id"])
 
 
 def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> None:
@@ -43,13 +51,16 @@ def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> No
     rejected = rows.where(defect(entity).isNotNull()).select(
         "export_date",
         defect(entity).alias("reason"),
-        F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("row"),
+        F.to_json(F.struct("*"), _EXACT_TIMES).alias("row"),
     )
-    _set_aside(warehouse.quarantine(entity.staging_name, rejected.schema), rejected, "row")
+    set_aside(row_quarantine(warehouse, entity), rejected, ["row"])
 
 
-def _set_aside(table: StoredTable, rejected: DataFrame, identity: str) -> None:
-    # Most runs reject nothing new, and then should not leave an empty write behind.
-    new = rejected.dropDuplicates([identity]).join(table.read(), identity, "left_anti")
-    if not new.isEmpty():
-        table.append(new)
+def set_aside(table: StoredTable, rejected: DataFrame, identity: list[str]) -> None:
+    """Append what a quarantine lacks. Most runs reject nothing new, and then write nothing."""
+    new = rejected.dropDuplicates(identity).join(table.read(), identity, "left_anti").persist()
+    try:
+        if new.count():
+            table.append(new.hint("rebalance"))
+    finally:
+        new.unpersist()

@@ -12,7 +12,7 @@ from viewledger.entities import Entity, LoadMode
 from viewledger.functions.dates import utc_day
 from viewledger.operators import loads
 from viewledger.plans.lake.quarantine import defect, quarantine_rows
-from viewledger.plans.staging.tables import stage
+from viewledger.plans.staging.tables import stage_for_storing
 from viewledger.session import map_concurrently
 from viewledger.sources.lake import Lake, arrival_order
 from viewledger.sources.marks import instant
@@ -54,17 +54,17 @@ class Batch:
         found = summary.first().asDict()
         found["newest_landing"] = instant(found["newest_landing"])
         # Naming the days lets the wide scans that follow skip the lake's other folders.
-        return cls(entity, rows.where(F.col("export_date").isin(found["days"])), **found)
+        day = F.col("export_date")
+        return cls(entity, rows.where(day.isin(found["days"]) | day.isNull()), **found)
 
     @property
     def sound_rows(self) -> DataFrame:
         """The rows that can be staged."""
         return self.rows.where(defect(self.entity).isNull()) if self.rejected_count else self.rows
 
-    @property
-    def file_mark(self) -> tuple[str, datetime | None]:
-        """The name of the mark on landing times, and how far this batch moves it."""
-        return self.entity.staging_name, self.newest_landing
+    def file_mark(self, lake: Lake) -> tuple[str, datetime | None]:
+        """The name of the mark on its source's landing times, and how far this batch moves it."""
+        return lake.mark_name(self.entity), self.newest_landing
 
     @property
     def row_mark(self) -> tuple[str, datetime | None]:
@@ -77,50 +77,67 @@ def load_history(
     table: StoredTable, rows: DataFrame, key: Sequence[str], tracked: Sequence[str]
 ) -> None:
     """Apply lake rows to a history in order of landing, each taking effect on its load day."""
-    arrival = F.array(*arrival_order(rows))
+    arrival = F.array(*(F.col(name).cast("long") for name in arrival_order(rows)))
     changes = rows.withColumns({"arrival": arrival, "start_date": utc_day("landed_at")})
     loads.merge_history(table, changes, key, tracked, ["landed_at", "arrival"])
 
 
-def load_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Batch:
+def load_batch(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame, in_order: bool = False
+) -> Batch:
     """Load lake rows by the entity's mode, and quarantine those with a defect.
 
+    The batch is applied after all stored rows. With `in_order`, each of its rows takes its place
+    among them by `load_order`, so that it does not matter in which batch a row comes, or when.
+
     The table is created if it is absent. Every mode is idempotent, so a batch may be loaded twice.
     """
     batch, table = Batch.of(entity, rows), warehouse.staging(entity)
     if batch.rejected_count:
         quarantine_rows(warehouse, entity, batch.rows)
     if batch.row_count or not table.exists():
-        _write(table, batch)
+        _write(table, batch, in_order)
     logger.info(
         "%s: %d rows read, %d rejected", entity.staging_name, batch.row_count, batch.rejected_count
     )
     return batch
 
 
-def _write(table: StoredTable, batch: Batch) -> None:
-    entity, rows = batch.entity, batch.sound_rows
-    match entity.mode:
-        case LoadMode.APPEND:
-            edits = None
-            if entity.updated_at in entity.key:
-                edits = F.col(entity.updated_at).between(batch.first_edit, batch.last_edit)
-            loads.append_missing(table, stage(rows, entity), entity.key, within=edits)
-        case LoadMode.OVERWRITE:
-            loads.upsert(table, stage(rows, entity), entity.key)
-        case LoadMode.SNAPSHOT:
-            loads.upsert(table, stage(rows, entity), entity.key, partitions=batch.days)
-        case LoadMode.HISTORY:
-            tracked = [name for name in entity.payload if name not in entity.key]
-            load_history(table, rows, entity.key, tracked)
+def _write(table: StoredTable, batch: Batch, in_order: bool) -> None:
+    entity, key = batch.entity, batch.entity.key
+    if entity.mode is LoadMode.HISTORY:
+        tracked = [name for name in entity.payload if name not in key]
+        load_history(table, batch.sound_rows, key, tracked)
+        return
+
+    rows = stage_for_storing(batch.sound_rows, entity)
+    if entity.mode is LoadMode.APPEND:
+        edits = None
+        if entity.updated_at in key:
+            edits = F.col(entity.updated_at).between(batch.first_edit, batch.last_edit)
+        if in_order:
+            loads.append_in_order(table, rows, key, "arrival", within=edits)
+        else:
+            loads.append_missing(table, rows, key, within=edits)
+    else:
+        days = batch.days if entity.mode is LoadMode.SNAPSHOT else None
+        if in_order:
+            loads.upsert_in_order(table, rows, key, "arrival", days)
+        else:
+            loads.upsert(table, rows, key, days)
 
 
 def load_after_marks(
-    lake: Lake, warehouse: Warehouse, entities: Sequence[Entity], marks: Mapping[str, datetime]
+    lake: Lake,
+    warehouse: Warehouse,
+    entities: Sequence[Entity],
+    marks: Mapping[str, datetime],
+    in_order: bool = False,
 ) -> list[Batch]:
     """Load, side by side, what landed after each entity's file mark. The marks are not moved."""
 
     def load(entity: Entity) -> Batch:
-        return load_batch(warehouse, entity, lake.landed(entity, marks.get(entity.staging_name)))
+        rows = lake.landed(entity, marks.get(lake.mark_name(entity)))
+        return load_batch(warehouse, entity, rows, in_order)
 
     return map_concurrently(warehouse.spark, load, entities)

@@ -17,7 +17,7 @@ def _backlog(lake: Lake, checkpoints: DataFrame) -> DataFrame:
     marks = look_up(checkpoints)
     waiting = []
     for entity in ENTITIES:
-        clocks = {entity.name: F.col("landed_at")}
+        clocks = {lake.mark_name(entity): F.col("landed_at")}
         if entity.updated_at:
             clocks[entity.row_mark] = utc_time(entity.updated_at)
         for name, time in clocks.items():

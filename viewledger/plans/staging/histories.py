@@ -46,7 +46,7 @@ def scd2_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     """
     tracked = ["channel_name", "description", "country"]
     target, batch = split_at_mark(CrawlFolder(spark, data_dir), CHANNEL_OVERVIEW)
-    table = Warehouse(spark, warehouse_dir).table(STAGING, "channel_versions")
+    table = Warehouse(spark, warehouse_dir).bucketed(STAGING, "channel_versions", ["channel_id"])
     if not table.exists():
         load_history(table, target, ["channel_id"], tracked)
     load_history(table, batch, ["channel_id"], tracked)

@@ -29,9 +29,9 @@ _BATCH_REPORT = (
 
 def catch_up(lake: Lake, warehouse: Warehouse, entities: Sequence[Entity]) -> list[Batch]:
     """Load what landed after each entity's file mark, then move the marks."""
-    marks = warehouse.marks.current([entity.staging_name for entity in entities])
+    marks = warehouse.marks.current([lake.mark_name(entity) for entity in entities])
     batches = load_after_marks(lake, warehouse, entities, marks)
-    warehouse.marks.advance(batch.file_mark for batch in batches)
+    warehouse.marks.advance(batch.file_mark(lake) for batch in batches)
     return batches
 
 

@@ -5,11 +5,12 @@ the crawl folder, if there are any, and the pages' rows are loaded after them. F
 rows without a key go to the quarantine.
 
 All steps skip what they have already written, so a stopped run is resumed, and a finished one is
-not changed, by running it again on the same warehouse.
+not changed, by running it again on the same warehouse. Each of the two sources has its own file
+mark, and rows are loaded in order, so several deliveries give the same tables as a single one.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,16 @@ from viewledger.sources.warehouse import Warehouse
 def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -> None:
     """Land the crawl folder's pages, load the tables, and only then advance their marks."""
     marks = _starting_marks(crawl, warehouse, tables)
-    landed_at = _landing_time(marks, tables)
     delivered = [entity for entity in tables if crawl.has(entity.name)]
 
-    load_earlier = partial(load_after_marks, crawl, warehouse, delivered, marks)
-    land = partial(land_pages, warehouse, crawl.pages(), tables, landed_at, marks)
+    load_earlier = partial(load_after_marks, crawl, warehouse, delivered, marks, in_order=True)
+    land = partial(land_pages, warehouse, crawl.pages(), tables, marks)
     earlier, _ = run_concurrently(warehouse.spark, [load_earlier, land])
-    crawled = load_after_marks(lake=warehouse, warehouse=warehouse, entities=tables, marks=marks)
+    crawled = load_after_marks(warehouse, warehouse, tables, marks, in_order=True)
 
-    file_marks = [batch.file_mark for batch in earlier + crawled]
-    warehouse.marks.advance([*file_marks, *(batch.row_mark for batch in crawled)])
+    reached = [batch.file_mark(crawl) for batch in earlier]
+    reached += [batch.file_mark(warehouse) for batch in crawled]
+    warehouse.marks.advance([*reached, *(batch.row_mark for batch in crawled)])
 
 
 def _starting_marks(
@@ -47,13 +48,8 @@ def _starting_marks(
     """
     row_marks = [entity.row_mark for entity in tables if entity.updated_at]
     inherited = crawl.marks(row_marks) if row_marks else {}
-    return inherited | warehouse.marks.current()
-
-
-def _landing_time(marks: Mapping[str, datetime], tables: Sequence[Entity]) -> datetime:
-    """Now, but after the tables' file marks even if this machine's clock is behind."""
-    passed = [marks[entity.name] for entity in tables if entity.name in marks]
-    return max([datetime.now(UTC), *(mark + timedelta(microseconds=1) for mark in passed)])
+    file_marks = [lake.mark_name(entity) for lake in (crawl, warehouse) for entity in tables]
+    return inherited | warehouse.marks.current([*file_marks, *row_marks])
 
 
 def _ingest_one(
@@ -61,7 +57,7 @@ def _ingest_one(
 ) -> DataFrame:
     warehouse = Warehouse(spark, warehouse_dir)
     ingest(CrawlFolder(spark, data_dir), warehouse, [entity])
-    return warehouse.staging(entity).read()
+    return warehouse.staged(entity)
 
 
 def ingest_channel_overview(

@@ -12,22 +12,40 @@ from viewledger.operators.ranking import keep_first, keep_last
 from viewledger.sources.files import exists, literal_rows
 from viewledger.sources.lake import Lake, arrival_order
 from viewledger.sources.tables import StoredTable
-from viewledger.sources.warehouse import STAGING, Warehouse, open_lake
+from viewledger.sources.warehouse import BOOKKEEPING, STAGING, Warehouse, open_lake
+
+
+def load_order(rows: DataFrame, entity: Entity) -> list[str]:
+    """The columns that order an entity's lake rows as a load applies them."""
+    day = [] if entity.mode is LoadMode.APPEND else ["export_date"]
+    names = ["source_file", "from_page", *day, "arrival_no", "item_no", "reply_no"]
+    return [name for name in names if name in rows.columns]
 
 
 def stage(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     """Reduce lake rows to one per key, in the staging shape. Rows without a key are left out.
 
-    Appends keep the first row to arrive; all other modes the last of the newest crawl.
+    Appends keep the first row in `load_order`, and all other modes the last.
     """
-    keyed = rows.dropna(subset=list(entity.key))
-    if entity.mode is LoadMode.APPEND:
-        winners = keep_first(keyed, entity.key, arrival_order(rows))
-    else:
-        winners = keep_last(keyed, entity.key, ["export_date", *arrival_order(rows)])
+    keep = keep_first if entity.mode is LoadMode.APPEND else keep_last
+    winners = keep(rows.dropna(subset=list(entity.key)), entity.key, load_order(rows, entity))
     return as_staged(winners, entity.staged_columns, *carried)
 
 
+def stage_for_storing(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Like `stage`, with the bookkeeping by which later loads can tell which row comes first."""
+    order = load_order(rows, entity)
+
+    def known(name: str) -> Column:
+        return F.col(name) if name in order else F.lit(False if name == "from_page" else None)
+
+    fields = ("from_page", "export_date", "arrival_no", "item_no", "reply_no")
+    values = {"arrival": F.struct(*map(known, fields)), "source_file": known("source_file")}
+    kept = [values[name].cast(kind).alias(name) for name, kind in BOOKKEEPING.items()]
+    staged = stage(rows, entity, *(name for name in order if name != "export_date"))
+    return staged.select(*entity.staged_columns, "row_hash", *kept)
+
+
 class Staging(ABC):
     """The seven tables at three degrees of reduction.
 
@@ -56,9 +74,9 @@ class Staging(ABC):
         """The greatest `export_date`, as a subquery that is pushed into the scans it filters."""
         return self.days(entity).agg(F.max("export_date")).scalar()
 
-    def first_day(self, entity: Entity) -> Column:
-        """The least `export_date`, likewise."""
-        return self.days(entity).agg(F.min("export_date")).scalar()
+    def first_and_last_day(self, entity: Entity) -> tuple[str | None, str | None]:
+        """The least and greatest `export_date`, fetched: two subqueries would not reach a scan."""
+        return tuple(self.days(entity).agg(F.min("export_date"), F.max("export_date")).first())
 
 
 class StoredStaging(Staging):
@@ -71,7 +89,7 @@ class StoredStaging(Staging):
         return self.table(entity)
 
     def table(self, entity: Entity) -> DataFrame:
-        return self._stored(entity).read()
+        return self._stored(entity).read().drop(*BOOKKEEPING)
 
     def days(self, entity: Entity) -> DataFrame:
         folder_names = [(day,) for day in self._stored(entity).partitions()]

@@ -12,7 +12,7 @@ from viewledger.plans.staging.tables import Staging, StoredStaging, open_staging
 from viewledger.plans.star import models
 from viewledger.plans.star.data_tests import DIMENSION_OF_KEY, report_failures, run_data_tests
 from viewledger.session import map_concurrently
-from viewledger.sources.warehouse import Warehouse, open_lake
+from viewledger.sources.warehouse import DAILY_MODELS, Warehouse, open_lake
 
 type Model = Callable[[Staging], DataFrame]
 type Star = Mapping[str, DataFrame]
@@ -37,7 +37,11 @@ def store_models(staging: Staging, warehouse: Warehouse, definitions: Mapping[st
     """Replace each named model, side by side, and return the stored tables by name."""
 
     def store(name: str) -> DataFrame:
-        return warehouse.replace_model(name, definitions[name](staging))
+        rows = definitions[name](staging)
+        # Stored snapshots already lie by day. Any others would leave a file per task and day.
+        if name in DAILY_MODELS and not isinstance(staging, StoredStaging):
+            rows = rows.hint("rebalance", "d_date")
+        return warehouse.replace_model(name, rows)
 
     return dict(zip(definitions, map_concurrently(warehouse.spark, store, definitions)))
 
@@ -100,7 +104,8 @@ def build_star_schema(
 def _rebuild(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, model: Model
 ) -> DataFrame:
-    return Warehouse(spark, warehouse_dir).replace_model(name, model(open_staging(spark, data_dir)))
+    staging, warehouse = open_staging(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return store_models(staging, warehouse, {name: model})[name]
 
 
 def dim_channel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -64,6 +64,10 @@ class CrawlFolder:
         """The flat rows of earlier crawls, with all their copies and second crawls."""
         return landed_after(self._read(entity.name, landed_schema(entity)), after)
 
+    def mark_name(self, entity: Entity) -> str:
+        """The name of the mark on these rows' landing times, as the checkpoints spell it."""
+        return entity.staging_name
+
     def listing(self) -> DataFrame:
         """The object store's listing, one row per object."""
         return self._read("lake_files", LISTING_SCHEMA)

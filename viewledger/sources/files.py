@@ -1,6 +1,7 @@
 """Looking at folders on any file system that the session can reach, and frames without files."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class DataFile(NamedTuple):
+    """A Parquet file, with its size in bytes and the epoch milliseconds of its last write."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, text: str) -> tuple:
     """Hadoop's file system and path for some text. PySpark has no API for listing files."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
@@ -30,6 +39,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in _matches(spark, pattern))
 
 
+def data_files(spark: SparkSession, folders: Iterable[str]) -> list[DataFile]:
+    """The Parquet files that lie directly in some folders."""
+    return [
+        DataFile(found.getPath().toString(), found.getLen(), found.getModificationTime())
+        for folder in folders
+        for found in _matches(spark, f"{folder}/*.parquet")
+    ]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     return bool(_matches(spark, path))

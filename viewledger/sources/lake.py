@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from viewledger.entities import Entity
 from viewledger.functions.dates import stamp_parts
-from viewledger.sources.files import exists, read_folders
+from viewledger.sources.files import DataFile, data_files, exists, glob, read_folders
+from viewledger.sources.tables import StoredTable, label_of
 
 DAY_FOLDERS = ("year", "month", "day")
 
@@ -25,10 +26,17 @@ class Lake(Protocol):
         They have the payload, `export_date`, `landed_at` and the columns of `arrival_order`.
         """
 
+    def mark_name(self, entity: Entity) -> str:
+        """The name of the file mark for this source, whose clock is its own."""
+
 
 def arrival_order(rows: DataFrame) -> list[str]:
-    """The columns that order lake rows by arrival. Rows of one page share an `arrival_no`."""
-    return [name for name in ("arrival_no", "item_no", "reply_no") if name in rows.columns]
+    """The columns that order lake rows by arrival, and tell them apart.
+
+    Rows of earlier crawls come before those from pages. Rows of one page share an `arrival_no`.
+    """
+    names = ("from_page", "arrival_no", "item_no", "reply_no")
+    return [name for name in names if name in rows.columns]
 
 
 def days_of(rows: DataFrame, column: str = "export_date") -> list[str]:
@@ -37,21 +45,46 @@ def days_of(rows: DataFrame, column: str = "export_date") -> list[str]:
 
 
 class LakeTable:
-    """One table's folder. `export_date` is kept in the folder names, not in the files."""
+    """One table's folder. `export_date` is kept in the folder names, not in the files.
+
+    Compacted days lie beside it, in `<table>.compacted`. Each stands for the day's plain files up
+    to the write time in its label, which readers then skip.
+    """
+
+    partition_by = "export_date"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._compacted = StoredTable(spark, f"{path}.compacted", schema, self.partition_by)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some days. A missing folder has no rows."""
-        folders = [self.path] if days is None else [self._folder_of(day) for day in days]
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        in_files = [field for field in self.schema if field.name != "export_date"]
-        in_folders = [StructField(name, StringType()) for name in DAY_FOLDERS]
-        rows = read_folders(self.spark, self.path, present, StructType(in_files + in_folders))
-        return rows.withColumn("export_date", F.concat(*DAY_FOLDERS)).select(self.schema.names)
+        if not self._compacted.exists():
+            folders = [self.path] if days is None else [self._folder_of(day) for day in days]
+            return self._read_plain([folder for folder in folders if exists(self.spark, folder)])
+        current = self._plain_files(days, compacted=False).values()
+        plain = self._read_plain([file.path for files in current for file in files])
+        return plain.unionByName(self._compacted.read(days))
+
+    def loose_files(self) -> dict[str, list[DataFile]]:
+        """All files of each day that has been added to since it was last compacted."""
+        return {
+            day: files + data_files(self.spark, self._compacted.folders([day]))
+            for day, files in self._plain_files(None, compacted=False).items()
+            if files
+        }
+
+    def store_compacted(self, rows: DataFrame) -> None:
+        """Let `rows` stand, all at once, for the present files of the days that occur in them."""
+        files = data_files(self.spark, map(self._folder_of, self._days()))
+        self._compacted.store_compacted(rows, label=str(max(file.modified for file in files)))
+
+    def superseded_files(self) -> list[str]:
+        """The files that compacted days stand for, which a retention policy may expire."""
+        superseded = self._plain_files(None, compacted=True).values()
+        return sorted(file.path for files in superseded for file in files)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the days that occur in `rows`. Earlier files of those days stay."""
@@ -65,8 +98,35 @@ class LakeTable:
 
         Spark swaps the folders only after all tasks have finished, so `rows` may read those days.
         """
-        writer = self._writer(rows.hint("rebalance", "export_date"))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        if self._compacted.exists():
+            raise ValueError(f"{self.path} has been compacted, and can only be appended to.")
+        writer = self._writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _read_plain(self, paths: list[str]) -> DataFrame:
+        in_files = [field for field in self.schema if field.name != "export_date"]
+        in_folders = [StructField(name, StringType()) for name in DAY_FOLDERS]
+        rows = read_folders(self.spark, self.path, paths, StructType(in_files + in_folders))
+        return rows.withColumn("export_date", F.concat(*DAY_FOLDERS)).select(self.schema.names)
+
+    def _plain_files(
+        self, days: Collection[str] | None, compacted: bool
+    ) -> dict[str, list[DataFile]]:
+        """By day, the plain files that have been compacted, or those that have not."""
+        until = {path.rpartition("=")[2]: int(label_of(path)) for path in self._compacted.folders()}
+        return {
+            day: [
+                file
+                for file in data_files(self.spark, [self._folder_of(day)])
+                if (file.modified <= until.get(day, -1)) == compacted
+            ]
+            for day in (self._days() if days is None else days)
+        }
+
+    def _days(self) -> list[str]:
+        folders = glob(self.spark, f"{self.path}/year=*/month=*/day=*")
+        names = (folder.split("/")[-len(DAY_FOLDERS) :] for folder in folders)
+        return ["".join(name.partition("=")[2] for name in parts) for parts in names]
 
     def _folder_of(self, day: str) -> str:
         return f"{self.path}/year={day[:4]}/month={day[4:6]}/day={day[6:]}"

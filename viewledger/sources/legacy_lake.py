@@ -1,19 +1,35 @@
-"""Reading a lake in the old layout, `<table>/year=YYYY/month=MM/<table>YYYYMMDD.parquet`."""
+"""Reading a lake in the old layout, `<table>/year=YYYY/month=MM/<table>YYYYMMDD.parquet`.
 
+Such a lake is either a folder of files or the log of an object store's writes. In both, a file
+lands when it is modified, so one that is replaced in place lands again.
+"""
+
+from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from viewledger.entities import Entity
-from viewledger.functions.dates import stamp_to_date
+from viewledger.entities import ALL_VIDEOS, ENTITY_BY_NAME, VIDEO_DETAILS, VIDEO_REPLIES, Entity
 from viewledger.functions.paths import file_stamp, folder_month, folder_year
+from viewledger.operators.ranking import keep_last
+from viewledger.sources.crawl import LISTING_SCHEMA
 from viewledger.sources.files import glob
+from viewledger.sources.marks import BEGINNING
+
+# The tables that a log of writes holds, and the column with each one's rows.
+LOGGED_ROWS = {ALL_VIDEOS: "upload_rows", VIDEO_DETAILS: "detail_rows", VIDEO_REPLIES: "reply_rows"}
+
+_OBJECT = ["bucket_name", "file_key", "last_modified"]
 
 
 def read_legacy_lake(
-    spark: SparkSession, folder: str, schema: StructType, modified_after: datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    modified_after: datetime | None = None,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
     """Read one table's Parquet files, adding `export_date`, `folder_year` and `folder_month`.
 
@@ -21,12 +37,11 @@ def read_legacy_lake(
     look-alike folders are ignored, and a missing or empty folder has no rows. With
     `modified_after`, files written at or before that time are not opened.
     """
-    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    reader = _parquet_files(spark).schema(schema).option("ignoreCorruptFiles", skip_unreadable)
     rows = reader.parquet(*glob(spark, folder))
     if modified_after is not None:
         rows = rows.where(F.col("_metadata.file_modification_time") > F.lit(modified_after))
-    # A day that is too large for one file may be a folder of that name.
-    path = F.regexp_replace("_metadata.file_path", r"(?<=\.parquet)/[^/]*\z", "")
+    path = _day_path(F.col("_metadata.file_path"))
     return rows.withColumns(
         {
             "export_date": file_stamp(path),
@@ -36,22 +51,115 @@ def read_legacy_lake(
     )
 
 
-class LegacyLake:
+def write_log_schema(*entities: Entity) -> StructType:
+    """The columns of a log of writes, with the rows of these of its tables."""
+    schema = StructType([LISTING_SCHEMA[name] for name in _OBJECT]).add("write_no", LongType())
+    for entity in entities:
+        schema.add(LOGGED_ROWS[entity], ArrayType(StructType(entity.payload_types)))
+    return schema
+
+
+def _parquet_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+
+
+def _day_path(path: Column) -> Column:
+    """A day that is too large for one file may be a folder of that name."""
+    return F.regexp_replace(path, r"(?<=\.parquet)/[^/]*\z", "")
+
+
+class OldLayout(ABC):
     """An old lake as a source for the loads."""
 
+    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
+        """The rows of an entity's files, dated or not. They apply by file key, then by place."""
+        place = F.struct("file_key", "bucket_name", "row_no", "write_no", "last_modified")
+        return self._rows(entity, after or BEGINNING).select(
+            F.unix_micros("last_modified").alias("arrival_no"),
+            F.col("row_no").alias("item_no"),
+            *entity.staged_columns,
+            F.col("last_modified").alias("landed_at"),
+            place.alias("source_file"),
+        )
+
+    def mark_name(self, entity: Entity) -> str:
+        """The name of the mark on the files' modification times."""
+        return f"{entity.staging_name}_old_lake"
+
+    @abstractmethod
+    def files(self, entity: Entity, after: datetime) -> DataFrame:
+        """The files modified after a time, with `export_date` and `is_readable`."""
+
+    @abstractmethod
+    def _rows(self, entity: Entity, after: datetime) -> DataFrame:
+        """The rows of those files, each with its file's columns and its `row_no`."""
+
+
+class LegacyLake(OldLayout):
+    """An old lake in a folder. A file that yields no row counts as unreadable."""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
-        """The rows of an entity's dated files. They arrive by file time, then in file order."""
-        schema = StructType(entity.payload_types)
-        written = F.col("_metadata.file_modification_time")
-        rows = read_legacy_lake(self.spark, f"{self.root}/{entity.name}", schema, after).select(
-            F.unix_micros(written).alias("arrival_no"),
-            F.col("_metadata.row_index").alias("item_no"),
-            *entity.payload,
-            "export_date",
-            written.alias("landed_at"),
+    def files(self, entity: Entity, after: datetime) -> DataFrame:
+        folders = glob(self.spark, f"{self.root}/{entity.name}")
+        listing = _parquet_files(self.spark).format("binaryFile").load(folders)
+        listed = listing.select(*self._file_columns()).where(F.col("last_modified") > F.lit(after))
+        read = self._rows(entity, after).select("file_key", F.lit(True).alias("is_readable"))
+        files = listed.join(read.distinct(), "file_key", "left").fillna({"is_readable": False})
+        day = file_stamp(_day_path(F.col("file_key"))).alias("export_date")
+        return files.select(*_OBJECT, day, "is_readable")
+
+    def _rows(self, entity: Entity, after: datetime) -> DataFrame:
+        folder, schema = f"{self.root}/{entity.name}", StructType(entity.payload_types)
+        return read_legacy_lake(self.spark, folder, schema, after, skip_unreadable=True).select(
+            *self._file_columns(),
+            F.lit(None).cast("long").alias("write_no"),
+            F.col("_metadata.row_index").alias("row_no"),
+            *entity.staged_columns,
         )
-        return rows.where(stamp_to_date("export_date").isNotNull())
+
+    def _file_columns(self) -> list[Column]:
+        return [
+            F.lit(self.root).alias("bucket_name"),
+            F.col("_metadata.file_path").alias("file_key"),
+            F.col("_metadata.file_modification_time").alias("last_modified"),
+        ]
+
+
+class WriteLog(OldLayout):
+    """An old lake as a table of its store's writes, as it stands now or stood at a time.
+
+    The last write to a bucket and key is the file. Its list of rows is null if it is unreadable.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None) -> None:
+        self.spark = spark
+        self.path = path
+        self.as_of = as_of
+
+    def files(self, entity: Entity, after: datetime) -> DataFrame:
+        writes = self._writes(entity, after).withColumn("is_readable", F.isnotnull("rows"))
+        return self._last_of(writes).select(*_OBJECT, "export_date", "is_readable")
+
+    def _rows(self, entity: Entity, after: datetime) -> DataFrame:
+        files = self._last_of(self._writes(entity, after))
+        rows = files.select("*", F.posexplode("rows").alias("row_no", "row"))
+        return rows.select(*_OBJECT, "write_no", "row_no", "row.*", "export_date")
+
+    def _writes(self, entity: Entity, after: datetime) -> DataFrame:
+        if (logged := ENTITY_BY_NAME[entity.name]) not in LOGGED_ROWS:
+            raise ValueError(f"A log of writes does not hold the files of {entity.name}.")
+        schema = write_log_schema(logged)
+        key, modified = F.col("file_key"), F.col("last_modified")
+        writes = self.spark.read.schema(schema).parquet(self.path).where(modified > F.lit(after))
+        if self.as_of is not None:
+            writes = writes.where(modified <= F.lit(self.as_of))
+        own = writes.where(key.startswith(f"{entity.name}/") & key.endswith(".parquet"))
+        return own.withColumnRenamed(LOGGED_ROWS[logged], "rows")
+
+    @staticmethod
+    def _last_of(writes: DataFrame) -> DataFrame:
+        files = keep_last(writes, ["bucket_name", "file_key"], ["last_modified", "write_no"])
+        return files.withColumn("export_date", file_stamp("file_key"))

@@ -1,7 +1,8 @@
 """High-water marks: how far each incremental load has got.
 
-A table's *file mark* is compared with the time at which rows landed in the lake. Comments and
-replies also have a *row mark*, which is compared with their edit times.
+A table has one *file mark* for each source that it is loaded from, which is compared with the time
+at which rows landed there. Comments and replies also have a *row mark*, which is compared with
+their edit times.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -71,6 +72,12 @@ class Marks:
         """Those of the named marks that have been set."""
         return look_up(self.table.read(), names)
 
+    def newest(self) -> datetime | None:
+        """The greatest of all marks."""
+        if not self.table.exists():
+            return None
+        return instant(self.table.read().agg(F.max(F.unix_micros("last_updated"))).first()[0])
+
     def names_after(self, time: datetime) -> list[str]:
         """The names whose mark lies after a time. There is one per table or day, never per row."""
         later = self.table.read().where(is_after(F.col("last_updated"), time))

@@ -7,28 +7,30 @@ leaves neither the old rows nor the new ones. Every write therefore goes to a fo
     <table>/write=00000002-<id>-append/
     <table>/write=00000003-<id>-patch/export_date=20250105/
 
-A folder counts once Spark has put `_SUCCESS` in it.
+A folder counts once Spark has put `_SUCCESS` in it. Its name may also hold a label before the kind,
+which records the last batch that was applied, and so commits together with that batch's rows.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewledger.sources.files import glob, read_folders
+from viewledger.sources.files import DataFile, data_files, delete, glob, read_folders
 
-_REPLACE, _APPEND, _PATCH = "replace", "append", "patch"
+_REPLACE, _APPEND, _PATCH, _COMPACT = "replace", "append", "patch", "compact"
 
 
 class StoredTable:
     """A table that a failed write leaves as it was.
 
-    A frame from `read()` keeps showing the rows it had, since nothing is ever deleted. Appends
+    A frame from `read()` keeps showing the rows it had, since no write deletes anything. Appends
     may run side by side; any other write must be the table's only one.
 
-    Without a `schema`, the table takes that of the rows written to it or of its files. Reading a
-    partitioned table needs one, because folder names carry no types.
+    Without a `schema`, the table takes that of the rows written to it or of its files. A
+    partition column is then text, because folder names carry no types.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._own_writes: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -49,22 +52,17 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. An unwritten table is empty."""
-        folders = self.folders(partitions)
         if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-            if self.partition_by:
-                raise ValueError(f"{self.path} is partitioned, so reading it needs a schema.")
-            self.schema = self.spark.read.parquet(folders[-1]).schema
-        return read_folders(self.spark, self.path, folders, self.schema)
-
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> None:
+            self.schema = self._schema_of_files()
+        return read_folders(self.spark, self.path, self.folders(partitions), self.schema)
+
+    def replace(self, rows: DataFrame, rows_per_file: int | None = None, label: str = "") -> None:
         """Make `rows` the whole table, if asked in files of at most `rows_per_file`."""
-        self._write(rows, _REPLACE, rows_per_file)
+        self._write(rows, _REPLACE, label, rows_per_file)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows` without touching the stored ones."""
-        self._write(rows, _APPEND)
+        self._write(rows, _APPEND, label)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, all at once, and leave the others."""
@@ -75,6 +73,41 @@ class StoredTable:
         if not self.exists():
             self.replace(rows)
 
+    def label(self) -> str:
+        """The letters and digits that the last labelled write was given; empty if there is none."""
+        writes = self._writes()
+        return label_of(writes[-1]) if writes else ""
+
+    def partitions_of(self, keys: DataFrame) -> list[str] | None:
+        """The partitions that can hold rows with these keys, or `None` if any of them can."""
+        return None
+
+    def loose_files(self) -> dict[str, list[DataFile]]:
+        """All files of each partition that has been written to since it was last compacted."""
+        return {
+            partition: data_files(self.spark, folders)
+            for partition, folders in self._folders_by_partition().items()
+            if not _name_of(folders[-1]).endswith(_COMPACT)
+        }
+
+    def store_compacted(self, rows: DataFrame, label: str = "") -> None:
+        """Replace the partitions that occur in `rows` by the same rows in fewer files."""
+        self._write(rows, _COMPACT, label)
+
+    def release_own_writes(self) -> None:
+        """Delete what was written through this object and has been replaced since.
+
+        The writes of earlier runs may still have readers, and are left to the retention policy.
+        """
+        current = set(self.folders())
+        for write, written in list(self._folders_by_write().items())[:-1]:
+            if _name_of(write) in self._own_writes:
+                spent = set(written.values()) - current
+                # A replacing write also hides the partitions before it, so its marker has to stay.
+                is_spent = len(spent) == len(written) and not write.endswith(_REPLACE)
+                for folder in [write] if is_spent else spent:
+                    delete(self.spark, folder)
+
     def partitions(self) -> list[str]:
         """The values of the partition column, in order, without opening a file."""
         return sorted(self._folders_by_partition())
@@ -90,6 +123,12 @@ class StoredTable:
         ever = {path for written in self._folders_by_write().values() for path in written.values()}
         return sorted(ever.difference(self.folders()))
 
+    def _schema_of_files(self) -> StructType:
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        schema = self.spark.read.parquet(folders[-1]).schema
+        return schema.add(self.partition_by, "string") if self.partition_by else schema
+
     def _writes(self) -> list[str]:
         """The finished writes, oldest first."""
         finished = glob(self.spark, f"{self.path}/write=*/_SUCCESS")
@@ -117,12 +156,56 @@ class StoredTable:
                 current[partition] = [*earlier, folder]
         return current
 
-    def _write(self, rows: DataFrame, kind: str, rows_per_file: int | None = None) -> None:
-        numbers = [int(write.rpartition("write=")[2].partition("-")[0]) for write in self._writes()]
-        name = f"write={max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}-{kind}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names)
+
+    def _write(
+        self, rows: DataFrame, kind: str, label: str = "", rows_per_file: int | None = None
+    ) -> None:
+        writes = self._writes()
+        number = int(_name_of(writes[-1]).partition("-")[0]) + 1 if writes else 1
+        label = label or (label_of(writes[-1]) if writes else "")
+        name = "-".join(filter(None, [f"{number:08d}", uuid.uuid4().hex[:8], label, kind]))
+        self._own_writes.add(name)
         self.schema = self.schema or rows.schema
-        writer = rows.select(self.schema.names).write
+        writer = self._laid_out(rows).write.option("compression", "snappy")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if rows_per_file:
             writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self.path}/{name}", partitionBy=self.partition_by, compression="snappy")
+        writer.parquet(f"{self.path}/write={name}", partitionBy=self.partition_by)
+
+
+class BucketedTable(StoredTable):
+    """A table that is partitioned by a hash of its key, so that a few keys touch few files.
+
+    The number of buckets must stay the same for the life of a table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType | None = None,
+        buckets: int = 16,
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by="bucket")
+        self._bucket: Column = F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket")
+
+    def partitions_of(self, keys: DataFrame) -> list[str]:
+        return [str(bucket) for (bucket,) in keys.select(self._bucket).distinct().collect()]
+
+    def _schema_of_files(self) -> StructType:
+        return StructType(super()._schema_of_files().fields[:-1])
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self._bucket).hint("rebalance", "bucket")
+
+
+def label_of(folder: str) -> str:
+    """The label of the write that a folder belongs to."""
+    return "".join(_name_of(folder).split("-")[2:-1])
+
+
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/write=")[2].partition("/")[0]

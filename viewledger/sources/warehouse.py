@@ -1,21 +1,44 @@
 """The output folder: where each stored table of a deployment lies."""
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
-from viewledger.entities import Entity, LoadMode
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
+
+from viewledger.entities import (
+    CHANNEL_COUNTERS,
+    ENTITIES,
+    ENTITY_BY_NAME,
+    VIDEO_COUNTERS,
+    Entity,
+    LoadMode,
+)
 from viewledger.sources.crawl import CrawlFolder, landed_schema
 from viewledger.sources.files import absolute, exists, glob
 from viewledger.sources.lake import LakeTable
 from viewledger.sources.marks import Marks, landed_after
 from viewledger.sources.scratch import scratch_folder
-from viewledger.sources.tables import StoredTable
+from viewledger.sources.tables import BucketedTable, StoredTable
 
 LAKE, STAGING, MODELS = "lake", "staging", "dw"
 
+# What every staged row carries beside its values: its place in the order in which rows are loaded,
+# and, if it comes from a lake in the old layout, its place there.
+BOOKKEEPING = {
+    "arrival": "struct<from_page: boolean, export_date: string, arrival_no: long, item_no: long,"
+    " reply_no: int>",
+    "source_file": "struct<file_key: string, bucket_name: string, row_no: long, write_no: long,"
+    " last_modified: timestamp>",
+}
+
+# The models that are partitioned by date, so that a date slicer opens no other day's files.
+DAILY_MODELS = {
+    "fact_channel_overview": ("channel_id", CHANNEL_COUNTERS),
+    "fact_video_detail": ("video_id", VIDEO_COUNTERS),
+}
+
 
 class Warehouse:
     """Hands out the tables below one root by name.
@@ -35,10 +58,11 @@ class Warehouse:
     def lake(self, entity: Entity) -> LakeTable:
         """An entity's lake folder.
 
-        A row taken from a page has the page's id as `arrival_no`, and its place within the page
-        as `item_no` and `reply_no`.
+        A row that is `from_page` has the page's id as `arrival_no`, and its place within the page
+        as `item_no` and `reply_no`. A row of an earlier crawl keeps its own `arrival_no`.
         """
         schema = landed_schema(entity).add("item_no", IntegerType()).add("reply_no", IntegerType())
+        schema.add("from_page", BooleanType())
         return LakeTable(self.spark, f"{self.root}/{LAKE}/{entity.name}", schema)
 
     def landed(self, entity: Entity, after: datetime | None = None) -> DataFrame:
@@ -50,26 +74,38 @@ class Warehouse:
         days = None if after is None else self.landings.names_after(after)
         return landed_after(self.lake(entity).read(days), after)
 
+    def mark_name(self, entity: Entity) -> str:
+        """The name of the mark on the times at which rows landed in this warehouse's lake."""
+        return f"{entity.staging_name}_lake"
+
     def checkpoints(self) -> DataFrame:
         """How far the loads have got; empty before the first one."""
         return self.marks.table.read()
 
-    def staging(self, entity: Entity, *bookkeeping: StructField) -> StoredTable:
-        """An entity's staging table: payload, `export_date` and `row_hash`, all as text.
+    def staging(self, entity: Entity) -> StoredTable:
+        """An entity's staging table: its values and `row_hash` as text, and `BOOKKEEPING`.
 
         Snapshots are partitioned by day, so that a load rewrites only the days it brings. A
         history has validity dates instead of `export_date`, and takes the schema written to it.
         """
         if entity.mode is LoadMode.HISTORY:
-            return self.table(STAGING, entity.staging_name)
-        names = [*entity.staged_columns, "row_hash"]
-        schema = StructType([*(StructField(name, StringType()) for name in names), *bookkeeping])
+            return self.bucketed(STAGING, entity.staging_name, entity.key)
+        text = [StructField(name, StringType()) for name in (*entity.staged_columns, "row_hash")]
+        kept = StructType.fromDDL(", ".join(map(" ".join, BOOKKEEPING.items())))
         partition_by = "export_date" if entity.mode is LoadMode.SNAPSHOT else None
-        return self.table(STAGING, entity.staging_name, schema, partition_by)
+        return self.table(STAGING, entity.staging_name, StructType([*text, *kept]), partition_by)
+
+    def staged(self, entity: Entity) -> DataFrame:
+        """The rows of an entity's staging table, without their bookkeeping."""
+        return self.staging(entity).read().drop(*BOOKKEEPING)
 
     def model(self, name: str) -> StoredTable:
         """A dimension, a fact table or a stored result."""
-        return self.table(MODELS, name)
+        if name not in DAILY_MODELS:
+            return self.table(MODELS, name)
+        key, counters = DAILY_MODELS[name]
+        columns = [f"{key} string", "d_date date", *(f"{counter} long" for counter in counters)]
+        return self.table(MODELS, name, StructType.fromDDL(", ".join(columns)), "d_date")
 
     def quarantine(self, name: str, schema: StructType) -> StoredTable:
         """A table of input that was set aside."""
@@ -85,14 +121,29 @@ class Warehouse:
         """The table at `<root>/<layer>/<name>`."""
         return StoredTable(self.spark, f"{self.root}/{layer}/{name}", schema, partition_by)
 
+    def bucketed(
+        self, layer: str, name: str, key: Sequence[str], schema: StructType | None = None
+    ) -> BucketedTable:
+        """The table at `<root>/<layer>/<name>`, partitioned by a hash of its key."""
+        return BucketedTable(self.spark, f"{self.root}/{layer}/{name}", key, schema)
+
+    def find(self, layer: str, name: str) -> StoredTable | LakeTable:
+        """Any existing table, with the columns and partitions that its files show."""
+        if layer == LAKE:
+            return self.lake(ENTITY_BY_NAME[name])
+        return self._as_stored(f"{self.root}/{layer}/{name}")
+
+    def _as_stored(self, path: str) -> StoredTable:
+        partitions = glob(self.spark, f"{path}/write=*/*=*")
+        column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
+        return StoredTable(self.spark, path, partition_by=column)
+
     def superseded_folders(self) -> list[str]:
-        """The folders, of all tables, that later writes replaced and that may be expired."""
+        """The folders and lake files that later writes replaced, and that may be expired."""
         writes = glob(self.spark, f"{self.root}/*/*/write=*")
-        superseded = []
+        superseded = [file for entity in ENTITIES for file in self.lake(entity).superseded_files()]
         for path in sorted({write.rpartition("/")[0] for write in writes}):
-            partitions = glob(self.spark, f"{path}/write=*/*=*")
-            column = partitions[0].rpartition("/")[2].partition("=")[0] if partitions else None
-            superseded += StoredTable(self.spark, path, partition_by=column).superseded_folders()
+            superseded += self._as_stored(path).superseded_folders()
         return superseded
 
     def create_namespace(self) -> None:
@@ -106,12 +157,22 @@ class Warehouse:
         table = self.model(name)
         table.replace(rows)
         if self.spark.catalog.databaseExists(f"`{self.namespace}`"):
-            (folder,) = table.folders()
             view = f"`{self.namespace}`.`{name}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
         return table.read()
 
 
+def _select_all(table: StoredTable) -> str:
+    """SQL for the rows of a table that has just been replaced."""
+    types = {f"`{field.name}`": field.dataType.simpleString() for field in table.schema}
+    if not (folders := table.folders()):
+        nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    write = folders[0].rpartition("/")[0] if table.partition_by else folders[0]
+    columns = (f"cast({name} AS {kind}) AS {name}" for name, kind in types.items())
+    return f"SELECT {', '.join(columns)} FROM parquet.`{write}`"
+
+
 def open_lake(spark: SparkSession, folder: str) -> Warehouse | CrawlFolder:
     """The flat rows and checkpoints of a folder, which is either a warehouse or a crawl folder."""
     if exists(spark, f"{folder}/{LAKE}"):

@@ -1,16 +1,19 @@
 """Streams of comments. Each job returns its stored result once it has caught up."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.entities import VIDEO_COMMENTS
 from viewledger.functions.casts import utc_date, utc_time
-from viewledger.functions.dates import date_to_stamp, utc_hour
+from viewledger.functions.dates import date_to_stamp, utc_day, utc_hour
 from viewledger.operators import loads
+from viewledger.operators.ranking import keep_first
 from viewledger.sources.crawl import CrawlFolder
-from viewledger.sources.lake import days_of
-from viewledger.sources.marks import Marks, new_edits
+from viewledger.sources.marks import Marks, instant, new_edits
+from viewledger.sources.scratch import materialize, release
 from viewledger.sources.pages import flatten, parse_for
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
 from viewledger.streaming.runner import StreamRun
@@ -18,65 +21,67 @@ from viewledger.streaming.runner import StreamRun
 _VERSIONS = (
     "comment_id string, comment_updated_at timestamp, channel_id string, video_id string,"
     " comment_author_channel_id string, comment_text_display string, comment_like_count long,"
-    " page_id long, item_no int, edit_day string"
+    " sighting struct<page_id: long, item_no: int>, edit_day string"
 )
+_EVENT = ["channel_id", "comment_id", "event_time"]
+_EVENTS = "channel_id string, comment_id string, event_time timestamp, year int"
 _VOLUME = (
     "channel_id string, window_start timestamp, event_count long, first_event timestamp,"
-    " last_event timestamp, batch_no long"
+    " last_event timestamp, year int"
 )
 
+NEXT_MARK = "comment_versions_rows"
+"""The stream's mark. The daily run has another, as it must not skip the rows that only this has."""
+
 
 def stream_new_comments(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, name: str = "new_comments"
 ) -> DataFrame:
     """Store each new or edited comment once, however often overlapping crawls return it.
 
-    A version keeps the values with which it was first fetched, and failed pages are skipped. The
-    cut-off is the crawl folder's row mark. It does not move while the stream runs, because pages
-    do not come in order of edit time. Once everything is written, the newest edit is stored in the
-    stream's folder, as the mark from which the next crawl may start.
+    A version keeps the values with which it was first fetched, and failed pages are skipped. A
+    batch appends its new versions, and rewrites a day only where it brings an earlier sighting.
+
+    The cut-off is fixed when the stream of this `name` first starts, because pages do not come in
+    order of edit time: the crawl folder's row mark, or the warehouse's `comment_versions_rows` if
+    that is later. Once everything is written, the latter moves to the newest edit.
+    `checkpoint_lookup` shows it to the crawler, and a stream under a new name starts from it.
     """
     crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
-    run = StreamRun(crawl, warehouse, "new_comments")
+    run = StreamRun(crawl, warehouse, name)
     table = warehouse.table(STAGING, "comment_versions", StructType.fromDDL(_VERSIONS), "edit_day")
+    cut_off = _cut_off(crawl, warehouse, run)
 
     comments = flatten(parse_for(run.pages(), VIDEO_COMMENTS), VIDEO_COMMENTS)
-    versions = new_edits(comments, VIDEO_COMMENTS, crawl.marks()).withColumns(
+    versions = new_edits(comments, VIDEO_COMMENTS, {VIDEO_COMMENTS.row_mark: cut_off}).withColumns(
         {
             "edit_day": date_to_stamp(utc_date("comment_updated_at")),
             "comment_updated_at": utc_time("comment_updated_at"),
+            "sighting": F.struct("page_id", "item_no"),
         }
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        # The batch is read twice, and its pages should be parsed once.
-        batch.persist()
-        try:
-            days = days_of(batch, "edit_day")
-            loads.upsert_in_order(table, batch, VIDEO_COMMENTS.key, ["page_id", "item_no"], days)
-        finally:
-            batch.unpersist()
+        # Stored, so that the batch's pages are parsed once.
+        firsts = materialize(keep_first(batch, VIDEO_COMMENTS.key, ["sighting"]))
+        span = F.col("edit_day").between(*firsts.agg(F.min("edit_day"), F.max("edit_day")).first())
+        loads.append_in_order(table, firsts, VIDEO_COMMENTS.key, "sighting", within=span)
+        release(firsts)
 
     run.drain(versions.select(table.schema.names), store)
-    stored = table.read()
-    name = F.lit(VIDEO_COMMENTS.row_mark).alias("table_name")
-    next_mark = stored.agg(name, F.max("comment_updated_at").alias("last_updated"))
-    # The stream has its own marks: the daily run must not skip rows that only this table holds.
-    Marks(spark, f"{run.folder}/marks").upsert(next_mark)
-    return stored.drop("item_no", "edit_day")
-
+    last_day = table.read(table.partitions()[-1:])
+    (newest,) = last_day.agg(F.unix_micros(F.max("comment_updated_at"))).first()
+    warehouse.marks.advance([(NEXT_MARK, cut_off), (NEXT_MARK, instant(newest))])
+    return table.read().select("*", "sighting.page_id").drop("sighting", "edit_day")
 
-def _first_sightings(comments: DataFrame) -> DataFrame:
-    """Each version of a streamed comment, at its `event_time`, in the first batch that has it.
 
-    Spark's state store remembers the versions, so a batch costs the same however long the history
-    is. An aggregation is used rather than `dropDuplicates`, because it combines copies before the
-    shuffle. The clock only tells batches apart: it stands still within one, even on a replay.
-    """
-    event = ["channel_id", "comment_id", utc_time("comment_updated_at").alias("event_time")]
-    is_new = F.min("batch_time") == F.max("batch_time")
-    sightings = comments.withColumn("batch_time", F.current_timestamp())
-    return sightings.groupBy(*event).agg(is_new.alias("is_new")).where("is_new")
+def _cut_off(crawl: CrawlFolder, warehouse: Warehouse, run: StreamRun) -> datetime | None:
+    """The mark from which a stream first started, which its folder keeps."""
+    started_from = Marks(crawl.spark, f"{run.folder}/cut_off")
+    inherited = crawl.checkpoints().where(F.col("table_name") == VIDEO_COMMENTS.row_mark)
+    reached = warehouse.checkpoints().where(F.col("table_name") == NEXT_MARK)
+    started_from.table.create_if_absent(inherited.unionByName(reached))
+    return started_from.newest()
 
 
 def stream_comment_volume(
@@ -84,24 +89,39 @@ def stream_comment_volume(
 ) -> DataFrame:
     """Count new and edited comments per channel and UTC hour, each version once.
 
-    A batch may touch the hours of many years, so it rewrites no stored count. It stores what it
-    adds to each hour as its own partition, which a replay replaces, and reading sums those up.
+    The stream keeps no state. The versions seen so far are a table by year, of which a batch opens
+    only the stretch of time that it covers, so no event is too late. A batch appends what it adds
+    to each hour, and each run ends by folding those additions into the years that have any.
     """
     crawl, warehouse = CrawlFolder(spark, data_dir), Warehouse(spark, warehouse_dir)
     run = StreamRun(crawl, warehouse, "comment_volume")
-    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME), "batch_no")
-
-    def count(events: DataFrame, batch_no: int) -> None:
-        added = events.groupBy("channel_id", utc_hour("event_time").alias("window_start")).agg(
-            F.count("*").alias("event_count"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-        )
-        volume.replace_partitions(added.withColumn("batch_no", F.lit(batch_no)))
-
-    run.drain(_first_sightings(run.landed(VIDEO_COMMENTS)), count)
-    hours = volume.read().groupBy("channel_id", "window_start")
-    return hours.agg(
+    seen = warehouse.table(STAGING, "comment_events", StructType.fromDDL(_EVENTS), "year")
+    volume = warehouse.table(MODELS, "comment_volume", StructType.fromDDL(_VOLUME), "year")
+    time = F.col("event_time")
+
+    def count(batch: DataFrame, batch_no: int) -> None:
+        first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        span = time.between(instant(first), instant(last))
+        unseen = batch.distinct().join(seen.read().where(span), _EVENT, "left_anti")
+        events = materialize(unseen.withColumn("year", F.year(utc_day(time))))
+        # The counts go first, under the batch's number, so that a replay knows whether they are in.
+        if volume.label() != str(batch_no):
+            alone = {"event_count": F.lit(1), "first_event": time, "last_event": time}
+            hours = _per_hour(events.withColumns({"window_start": utc_hour(time), **alone}))
+            volume.append(hours.hint("rebalance", "year"), label=str(batch_no))
+        seen.append(events.hint("rebalance", "year"))
+        release(events)
+
+    comments = run.landed(VIDEO_COMMENTS).withColumn("event_time", utc_time("comment_updated_at"))
+    run.drain(comments.select(_EVENT).dropna(subset="event_time"), count)
+    if scattered := [year for year in volume.partitions() if len(volume.folders([year])) > 1]:
+        volume.replace_partitions(_per_hour(volume.read(scattered)).hint("rebalance", "year"))
+        volume.release_own_writes()
+    return volume.read().drop("year")
+
+
+def _per_hour(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("channel_id", "window_start", "year").agg(
         F.sum("event_count").alias("event_count"),
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),

@@ -1,7 +1,5 @@
 """A stream of response pages into the lake."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def stream_pages_to_lake(
     run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "pages_to_lake")
 
     def land(pages: DataFrame, _: int) -> None:
-        land_pages(warehouse, pages, ENTITIES, landed_at=datetime.now(UTC), marks={})
+        land_pages(warehouse, pages, ENTITIES, marks={})
 
     run.drain(run.pages(), land)
     folders = {entity.name: _ids(warehouse.landed(entity), entity.id) for entity in ENTITIES}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from viewledger.entities import CHANNEL_COUNTERS, CHANNEL_OVERVIEW, PLAYLIST, VIDEO_DETAILS
 from viewledger.functions.arithmetic import change
@@ -12,6 +12,7 @@ from viewledger.operators import loads
 from viewledger.operators.history import versions_of_snapshots
 from viewledger.operators.ranking import keep_last, top_n
 from viewledger.plans.dashboard.measures import CHANNEL_GROWTH
+from viewledger.plans.staging.batches import load_batch
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import days_of
 from viewledger.sources.warehouse import MODELS, STAGING, Warehouse
@@ -33,20 +34,17 @@ def stream_lake_to_staging(
 ) -> DataFrame:
     """Keep the video snapshot table current as lake files arrive.
 
-    A batch rewrites only the days that it brings. The table also stores `arrival_no`, so that a
-    late file cannot undo a newer row.
+    A batch rewrites only the days that it brings. Every load stores a row's place in the order of
+    arrival, so a late file cannot undo a newer row, whichever job wrote that.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "video_snapshots")
-    table = warehouse.staging(VIDEO_DETAILS, StructField("arrival_no", LongType()))
 
     def upsert(batch: DataFrame, _: int) -> None:
-        staged = loads.as_staged(batch, VIDEO_DETAILS.staged_columns, "arrival_no")
-        newest_first = [F.desc("arrival_no")]
-        loads.upsert_in_order(table, staged, VIDEO_DETAILS.key, newest_first, days_of(batch))
+        load_batch(warehouse, VIDEO_DETAILS, batch, in_order=True)
 
     run.drain(run.landed(VIDEO_DETAILS), upsert)
-    return table.read().drop("arrival_no")
+    return warehouse.staged(VIDEO_DETAILS)
 
 
 def _two_newest(snapshots: DataFrame) -> DataFrame:
@@ -66,11 +64,12 @@ def stream_channel_growth(
     """Keep each channel's current counters and last growth up to date.
 
     A channel's two newest snapshots are all the state needed: a late one either displaces one of
-    them or can never matter again.
+    them or can never matter again. A batch works only on its own channels and their buckets.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "channel_growth")
-    table = warehouse.table(MODELS, "channel_growth", StructType.fromDDL(_CHANNEL_STATE))
+    key = ["channel_id"]
+    table = warehouse.bucketed(MODELS, "channel_growth", key, StructType.fromDDL(_CHANNEL_STATE))
     snapshots = run.landed(CHANNEL_OVERVIEW).select(
         "channel_id",
         stamp_to_date("export_date").alias("d_date"),
@@ -79,8 +78,11 @@ def stream_channel_growth(
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        stored = table.read().select("channel_id", F.inline(F.array("last", "previous")))
-        table.replace(_two_newest(batch.unionByName(stored.dropna(subset="d_date"))))
+        def merged(stored: DataFrame, _: DataFrame) -> DataFrame:
+            known = stored.select("channel_id", F.inline(F.array("last", "previous")))
+            return _two_newest(batch.unionByName(known.dropna(subset="d_date")))
+
+        loads.recompute_keys(table, batch, key, merged)
 
     run.drain(snapshots, update)
     last, previous = F.col("last"), F.col("previous")
@@ -99,30 +101,35 @@ def stream_playlist_history(
     """Maintain the type 2 history of playlist titles, repairing it when files come late.
 
     A late day can split a version or join two, which the versions alone cannot tell, so the daily
-    titles are stored too. A batch reads them only from its own first day on. For the days before,
-    the versions that started then stand in.
+    titles are stored too. A batch works only on its own playlists, and reads their titles from its
+    own first day on. For the days before, the versions that started then stand in.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     run = StreamRun(CrawlFolder(spark, data_dir), warehouse, "playlist_history")
     titles = warehouse.table(
         STAGING, "playlist_titles", StructType.fromDDL(_TITLE_SNAPSHOTS), "export_date"
     )
-    history = warehouse.table(STAGING, "playlist_versions", StructType.fromDDL(_TITLE_HISTORY))
-    snapshot = ["playlist_id", "start_date", "playlist_title"]
+    key, snapshot = ["playlist_id"], ["playlist_id", "start_date", "playlist_title"]
+    schema = StructType.fromDDL(_TITLE_HISTORY)
+    history = warehouse.bucketed(STAGING, "playlist_versions", key, schema)
 
     def merge(batch: DataFrame, _: int) -> None:
         days = days_of(batch)
         if not days:
             return
-        key = ["playlist_id", "export_date"]
-        loads.upsert_in_order(titles, batch, key, [F.desc("arrival_no")], days)
-
-        first_day = F.lit(days[0])
-        settled = history.read().where(F.col("start_date") < stamp_to_date(first_day))
-        recent = titles.read().where(F.col("export_date") >= first_day)
-        dated = recent.withColumn("start_date", stamp_to_date("export_date"))
-        snapshots = settled.select(snapshot).unionByName(dated.select(snapshot))
-        history.replace(versions_of_snapshots(snapshots, ["playlist_id"], ["playlist_title"]))
+        day_key, first_day = [*key, "export_date"], F.lit(days[0])
+        newest = keep_last(batch, day_key, ["arrival_no"])
+        loads.upsert_in_order(titles, newest, day_key, "arrival_no", days)
+
+        def repaired(stored: DataFrame, playlists: DataFrame) -> DataFrame:
+            settled = stored.where(F.col("start_date") < stamp_to_date(first_day))
+            recent = titles.read().where(F.col("export_date") >= first_day)
+            own = recent.join(playlists, key, "left_semi")
+            dated = own.withColumn("start_date", stamp_to_date("export_date"))
+            snapshots = settled.select(snapshot).unionByName(dated.select(snapshot))
+            return versions_of_snapshots(snapshots, key, ["playlist_title"])
+
+        loads.recompute_keys(history, batch, key, repaired)
 
     run.drain(run.landed(PLAYLIST).select(titles.schema.names), merge)
     return history.read()
