@@ -1,5 +1,6 @@
 """The nine measures: on a channel worked out by hand, and against a cell-by-cell computation."""
 
+import re
 from collections import defaultdict
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from tests.support import assert_rows, landed, rows_of, run_sql, write_crawl
 from viewledger.plans.dashboard import charts, growth
 from viewledger.plans.dashboard.cards import latest_counters
 from viewledger.plans.dashboard.cards_sql import LATEST_COUNTERS
-from viewledger.plans.dashboard.measures import MEASURES
+from viewledger.plans.dashboard.measures import MEASURES, VIDEO_GROWTH
 from viewledger.plans.dashboard.slices import REPORT, Page, dashboard_slices, evaluate
 from viewledger.plans.star.build import open_star
 from viewledger.sources.warehouse import Warehouse
@@ -74,6 +75,19 @@ def test_a_date_slicer_moves_the_first_date(spark, one_channel):
     assert_rows(cells.select("duration_group", "view_per_day", "view_per_video"), expected)
 
 
+def test_without_a_slicer_a_video_counts_even_if_seen_only_on_a_missed_day(spark, tmp_path):
+    views = [("a", "20250101", "100"), ("a", "20250103", "200"), ("b", "20250102", "7")]
+    crawl = write_crawl(
+        tmp_path,
+        channel_overview=[landed(day, channel_id="c") for day in ("20250101", "20250103")],
+        all_videos=[landed("20250103", video_id=video, playlist_id="uploads") for video in "ab"],
+        video_details=[landed(day, video_id=video, video_view_count=n) for video, day, n in views],
+    )
+    page = evaluate(star_of(spark, crawl), REPORT["by_length"])
+    for chart in (page, charts.view_per_video_by_duration(spark, crawl)):
+        assert_rows(chart.select("duration_group", "view_per_video"), [("1. <=5m", 50.0)])
+
+
 @pytest.fixture(scope="module")
 def odd_star(spark, odd_crawl):
     return star_of(spark, odd_crawl)
@@ -90,11 +104,11 @@ def cell_by_cell(star, page):
         rows = dimension.where(condition or "true").collect()
         return {row[key]: tuple((axis, row[axis]) for axis in axes) for row in rows}
 
-    described = star["dim_video"].join(
-        star["fact_video_detail"].select("video_id"), "video_id", "right"
-    )
+    published = star["dim_video"].selectExpr("*", "year(video_published_at) AS published_year")
+    described = published.join(star["fact_video_detail"].select("video_id"), "video_id", "right")
+    calendar = star["dim_date"].selectExpr("*", "quarter(d_date) AS quarter")
     channels = members(star["dim_channel"], "channel_id", page.channels)
-    dates = members(star["dim_date"], "d_date", page.dates)
+    dates = members(calendar, "d_date", page.dates)
     videos = members(described, "video_id", page.videos)
     video_facts = star["fact_video_detail"].collect()
     channel_facts = sorted(star["fact_channel_overview"].collect(), key=lambda fact: fact[:2])
@@ -104,12 +118,24 @@ def cell_by_cell(star, page):
     for fact in selected:
         cells[channels[fact.channel_id] + dates[fact.d_date]].append(fact)
 
+    video_axes = [axis for axis in page.axes if axis in described.columns]
+    narrows_dates = page.channels or page.dates or len(video_axes) < len(page.axes)
+    all_days = {fact.d_date for fact in (selected if narrows_dates else video_facts)}
+
+    def growth(group, counter, days):
+        own = [f for f in video_facts if f.d_date in all_days and videos.get(f.video_id) == group]
+        totals = [(day, total(own, counter, day)) for day in sorted({f.d_date for f in own})]
+        steps = [(a, b) for (_, a), (day, b) in pairwise(totals) if day in days]
+        return sum(b - a for a, b in steps if None not in (a, b))
+
     counters = ("subscriber_count", "video_count", "view_count")
     for cell, facts in cells.items():
         days = {fact.d_date for fact in facts}
+        video_days = days if narrows_dates else all_days
+        dated = [fact for fact in video_facts if fact.d_date in video_days]
         steps = [(previous[fact], fact) for fact in facts if fact in previous]
         for group in set(videos.values()) or {()}:
-            seen = [f for f in video_facts if f.d_date in days and videos.get(f.video_id) == group]
+            seen = [fact for fact in dated if videos.get(fact.video_id) == group]
             if group and not seen:
                 continue
             first, last = (total(seen, "video_view_count", end(days)) for end in (min, max))
@@ -125,6 +151,8 @@ def cell_by_cell(star, page):
                 total(seen, "video_comment_count", max(days)),
                 *(sum(b[c] - a[c] for a, b in steps if None not in (a[c], b[c])) for c in counters),
                 per_video,
+                growth(group, "video_like_count", video_days),
+                growth(group, "video_comment_count", video_days),
             )
 
 
@@ -137,6 +165,7 @@ def cell_by_cell(star, page):
         Page(["playlist_title", "month"]),
         Page(["channel_id", "week"]),
         Page(["duration_group", "country", "year"]),
+        Page(["published_year", "quarter"], dates="quarter = 4", videos="published_year > 2019"),
         Page(["country"], videos="false"),
         Page(["month"], channels="false"),
     ],
@@ -146,6 +175,16 @@ def test_any_page_equals_its_cells_computed_one_by_one(odd_star, page):
     assert_rows(evaluate(odd_star, page), cell_by_cell(odd_star, page))
 
 
+@pytest.mark.parametrize("axes", [["channel_id", "playlist_id"], ["channel_id"], ["playlist_id"]])
+def test_no_join_is_keyed_on_the_period_alone(spark, odd_star, capsys, axes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        evaluate(odd_star, Page(axes)).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"SortMergeJoin \[period#\d+\]", capsys.readouterr().out)
+
+
 def test_an_unknown_axis_is_refused(odd_star):
     with pytest.raises(ValueError, match="colour"):
         evaluate(odd_star, Page(["colour"]))
@@ -155,7 +194,7 @@ def test_the_report_serves_all_its_pages(spark, odd_crawl, odd_star):
     report = dashboard_slices(spark, odd_crawl)
     for name, page in REPORT.items():
         cells = report.where(report.page == name)
-        shown = cells.select(*page.axes, "first_date", "last_date", *MEASURES)
+        shown = cells.select(*page.axes, "first_date", "last_date", *MEASURES, *VIDEO_GROWTH)
         assert_rows(shown, cell_by_cell(odd_star, page))
     columns, cards = run_sql(odd_crawl, LATEST_COUNTERS)
     assert rows_of(report.where("page = 'cards'").select(columns)) == cards

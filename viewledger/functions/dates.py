@@ -47,6 +47,12 @@ def week_start(date: Column | str) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def date_levels(date: Column | str, prefix: str = "") -> dict[str, Column]:
+    """A date's year, quarter, month and day as numbers, from the top of the hierarchy down."""
+    levels = {"year": F.year, "quarter": F.quarter, "month": F.month, "day": F.dayofmonth}
+    return {f"{prefix}{level}": part(date) for level, part in levels.items()}
+
+
 def calendar_attributes(date: Column | str) -> dict[str, Column]:
     """The levels of the year, quarter, month and day hierarchy, with their English labels."""
     return {

@@ -7,10 +7,15 @@ the day after one shows the growth of several days, and drops stay negative.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewledger.functions.dates import date_levels
+from viewledger.operators.joins import join_days
 from viewledger.plans.dashboard.measures import CHANNEL_GROWTH, sums, with_growth
 from viewledger.plans.staging.tables import open_staging
 from viewledger.plans.star import models
 
+_REACTIONS = {"like_total": "video_like_count", "comment_total": "video_comment_count"}
+_REACTION_GROWTH = {"like_per_day": "like_total", "comment_per_day": "comment_total"}
+
 
 def channel_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each channel's new views, subscribers and videos since its previous snapshot."""
@@ -40,10 +45,45 @@ def like_comment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Daily totals are subtracted, so a video that misses a date lowers that date's growth.
     """
-    totals = {"like_total": "video_like_count", "comment_total": "video_comment_count"}
-    growth = {"like_per_day": "like_total", "comment_per_day": "comment_total"}
-    daily = models.video_facts(open_staging(spark, data_dir)).groupBy("d_date").agg(*sums(totals))
-    return with_growth(daily, [], growth).drop("previous_date")
+    facts = models.video_facts(open_staging(spark, data_dir))
+    daily = facts.groupBy("d_date").agg(*sums(_REACTIONS))
+    return with_growth(daily, [], _REACTION_GROWTH).drop("previous_date")
+
+
+def publish_calendar_growth(
+    spark: SparkSession,
+    data_dir: str,
+    dates: str = "weekday(d_date) < 5",
+    videos: str = "duration_group <> '1. <=5m'",
+) -> DataFrame:
+    """Drill the daily growth of likes and comments down the calendar of the videos' publishing.
+
+    There is a series for all videos (`total`) and for those of each `year`, `quarter`, `month` and
+    `day`; undated videos form a null group at each level. `dates` and `videos` are SQL conditions
+    on the two dimensions, by default working days and videos of over five minutes. They apply
+    first, so growth is measured from one selected date to the next.
+    """
+    staging = open_staging(spark, data_dir)
+    levels = date_levels("video_published_at", "published_")
+    chosen = models.dated_videos(staging).withColumns(levels).where(videos)
+    days = models.snapshot_dates(staging).where(dates)
+    facts = join_days(models.video_facts(staging), days, "d_date", "left_semi")
+
+    names = ["total", *(level.removeprefix("published_") for level in levels)]
+    depth = sum(1 - F.grouping(level) for level in levels)
+    groupings = [["d_date", *list(levels)[:count]] for count in range(len(names))]
+    daily = (
+        facts.join(chosen, "video_id")
+        .groupingSets(groupings, *levels, "d_date")
+        .agg(
+            F.get(F.lit(names), depth).alias("level_name"),
+            F.count("*").alias("video_count"),
+            *sums(_REACTIONS),
+        )
+    )
+    grown = with_growth(daily, ["level_name", *levels], _REACTION_GROWTH)
+    measures = ["video_count", *_REACTIONS, *_REACTION_GROWTH]
+    return grown.select("level_name", *levels, "d_date", *measures)
 
 
 def video_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """The growth reports, in DuckDB SQL."""
 
-from viewledger.plans.shared_sql import CHANNEL_FACTS, VIDEO_FACTS
+from viewledger.plans.shared_sql import (
+    CHANNEL_FACTS,
+    DATES,
+    DURATION_GROUP,
+    LAST_UPLOADS,
+    LAST_VIDEO_FACTS,
+    VIDEO_FACTS,
+    utc_time,
+)
 
 
 def _change(column: str) -> str:
@@ -41,3 +49,25 @@ FROM (SELECT video_id, d_date, (d_date - lag(d_date) OVER by_date)::INT AS days_
       FROM {VIDEO_FACTS} WINDOW by_date AS (PARTITION BY video_id ORDER BY d_date))
 WINDOW last_week AS (PARTITION BY video_id ORDER BY d_date RANGE INTERVAL 6 DAYS PRECEDING)
 """
+
+PUBLISH_CALENDAR_GROWTH = f"""
+WITH videos AS (
+         SELECT video_id, {utc_time("video_published_at")} AS published
+         FROM {LAST_UPLOADS} JOIN {LAST_VIDEO_FACTS} USING (video_id)
+         WHERE {DURATION_GROUP} <> '1. <=5m'),
+     daily AS (
+         SELECT ['total', 'year', 'quarter', 'month', 'day'][depth + 1] AS level_name,
+                if(depth > 0, year(published), NULL)::INT AS published_year,
+                if(depth > 1, quarter(published), NULL)::INT AS published_quarter,
+                if(depth > 2, month(published), NULL)::INT AS published_month,
+                if(depth > 3, day(published), NULL)::INT AS published_day,
+                d_date, count(*) AS video_count, sum(video_like_count)::BIGINT AS like_total,
+                sum(video_comment_count)::BIGINT AS comment_total
+         FROM {VIDEO_FACTS} JOIN videos USING (video_id), range(5) AS levels (depth)
+         WHERE isodow(d_date) <= 5 AND d_date IN (SELECT d_date FROM {DATES}) GROUP BY ALL)
+SELECT *, {_change("like_total")} AS like_per_day, {_change("comment_total")} AS comment_per_day
+FROM daily
+WINDOW by_date AS (
+    PARTITION BY level_name, published_year, published_quarter, published_month, published_day
+    ORDER BY d_date)
+"""

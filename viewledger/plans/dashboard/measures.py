@@ -29,6 +29,8 @@ CHANNEL_GROWTH = {
     "subscriber_per_day": "subscriber_count",
     "video_per_day": "video_count",
 }
+# The growth of the two video cards from one date to the next.
+VIDEO_GROWTH = {"like_per_day": "count_like_latest", "comment_per_day": "count_comment_latest"}
 MEASURES = (
     *CHANNEL_LATEST,
     *VIDEO_LATEST,

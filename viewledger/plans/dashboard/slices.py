@@ -1,8 +1,9 @@
-"""All nine measures under any slicers and chart axes.
+"""All nine measures, and the growth of likes and comments, under any slicers and chart axes.
 
 The star's relationships decide what a choice reaches. Dates narrow both fact tables. Channels
 narrow the channel facts and, through them, the dates, but never which videos count. Videos narrow
-the video facts only.
+the video facts only. Where neither dates nor channels are chosen, all video facts count, even those
+of a day on which no channel was crawled.
 
 The two fact tables are therefore never joined. Each is reduced to its own side of the chart, and
 the sides meet in a *period*: a cell of the date axes, known by its first date.
@@ -11,15 +12,17 @@ the sides meet in a *period*: a cell of the date axes, known by its first date.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.arithmetic import gain, safe_divide
-from viewledger.operators.joins import hot_keys, join_days, salted_join, union_all
+from viewledger.functions.dates import date_levels
+from viewledger.operators.joins import grid_join, hot_keys, join_days, salted_join, union_all
 from viewledger.plans.dashboard.measures import (
     CHANNEL_GROWTH,
     CHANNEL_LATEST,
     MEASURES,
+    VIDEO_GROWTH,
     VIDEO_LATEST,
     VIDEO_TOTALS,
     sums,
@@ -31,12 +34,23 @@ from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import Warehouse
 
 _ENDS = ["first_date", "last_date"]
+_VALUES = [*_ENDS, *MEASURES, *VIDEO_GROWTH]
 _DATE_SETS_PER_TASK = 100
 
+# Each dimension's date, and the prefix under which its year, quarter, month and day are offered.
+_CALENDARS = {
+    "dim_channel": ("published_at", "launched_"),
+    "dim_date": ("d_date", ""),
+    "dim_video": ("video_published_at", "published_"),
+}
+
 
 @dataclass(frozen=True)
 class Page:
-    """A chart: the dimension columns on its axes, and a SQL condition on each sliced dimension."""
+    """A chart: the dimension columns on its axes, and a SQL condition on each sliced dimension.
+
+    Both may also use calendar levels, such as `quarter`, `published_month` or `launched_year`.
+    """
 
     axes: Sequence[str] = ()
     channels: str | None = None
@@ -78,14 +92,17 @@ def dashboard_slices(
 
     pages = map_concurrently(spark, serve, report)
     axes = dict.fromkeys(axis for page in report.values() for axis in page.axes)
-    return union_all(pages).select("page", *axes, *_ENDS, *MEASURES)
+    return union_all(pages).select("page", *axes, *_VALUES)
 
 
 def evaluate(star: Star, page: Page) -> DataFrame:
-    """One row per cell of a chart: its axes, its first and last date, and the nine measures.
+    """One row per cell of a chart: its axes, its first and last date, and the measures.
 
     The star's dimensions must have one row per key.
     """
+    star = dict(star) | {
+        name: star[name].withColumns(date_levels(*dated)) for name, dated in _CALENDARS.items()
+    }
     channel_axes = page.axes_of(star["dim_channel"])
     date_axes = page.axes_of(star["dim_date"])
     video_axes = page.axes_of(star["dim_video"])
@@ -94,13 +111,22 @@ def evaluate(star: Star, page: Page) -> DataFrame:
 
     channel_facts = _select_channel_facts(star, page)
     dates = channel_facts.select("d_date", "period").distinct()
-    video_facts = _select_video_facts(star, page, dates)
+    narrows_dates = bool(page.dates or page.channels or date_axes or channel_axes)
+    video_facts = _select_video_facts(star, page, dates, narrows_dates)
 
     channel_cells = _channel_cells(channel_facts, [*channel_axes, *date_axes])
     if channel_axes:
         channel_cells = materialize(channel_cells)
-    how = "inner" if video_axes else "left"
-    cells = channel_cells.join(_video_groups(video_facts), "period", how)
+    groups = _video_groups(video_facts, video_axes)
+    # A side without axes of its own has one row per period, so the calendar bounds it.
+    if not video_axes:
+        cells = join_days(channel_cells, groups, "period", "left")
+    elif not channel_axes:
+        cells = join_days(groups, channel_cells, "period")
+    else:
+        groups = materialize(groups)
+        cells = grid_join(channel_cells, groups, ["period"], channel_axes, ["video_group"])
+    cells = _with_video_totals(cells, F.col("dates") if narrows_dates else F.map_keys("totals"))
     if channel_axes:
         # A cell now has only the dates of its own channels, on which some videos may not appear.
         unseen = _unseen_videos(channel_cells, video_facts, dates)
@@ -108,7 +134,7 @@ def evaluate(star: Star, page: Page) -> DataFrame:
         cells = cells.withColumn("videos", F.col("videos") - F.coalesce("unseen", F.lit(0)))
     if video_axes:
         cells = cells.where(F.col("videos") > 0)
-    return _with_video_measures(cells, video_axes).select(*page.axes, *_ENDS, *MEASURES)
+    return _with_video_measures(cells, video_axes).select(*page.axes, *_VALUES)
 
 
 def _select_channel_facts(star: Star, page: Page) -> DataFrame:
@@ -122,13 +148,16 @@ def _select_channel_facts(star: Star, page: Page) -> DataFrame:
     return facts
 
 
-def _select_video_facts(star: Star, page: Page, dates: DataFrame) -> DataFrame:
-    """The video facts on `dates` that pass the slicer, each with its `video_group`.
+def _select_video_facts(star: Star, page: Page, dates: DataFrame, narrows_dates: bool) -> DataFrame:
+    """The video facts that pass the slicers, each with its `video_group`.
 
     That is a struct of the period and the video axes, so that null members compare equal.
     """
-    axes = page.axes_of(star["dim_video"])
-    facts = join_days(star["fact_video_detail"], dates, "d_date")
+    axes, facts = page.axes_of(star["dim_video"]), star["fact_video_detail"]
+    if narrows_dates:
+        facts = join_days(facts, dates, "d_date")
+    else:
+        facts = facts.withColumn("period", dates.agg(F.min("period")).scalar())
     if page.videos or axes:
         facts = facts.join(star["dim_video"], "video_id", "left").where(page.videos or "true")
     return facts.withColumn("video_group", F.struct("period", *axes))
@@ -148,18 +177,32 @@ def _channel_cells(facts: DataFrame, axes: list[str]) -> DataFrame:
     )
 
 
-def _video_groups(facts: DataFrame) -> DataFrame:
+def _video_groups(facts: DataFrame, axes: list[str]) -> DataFrame:
     """Each video group's number of `videos` in a period, and its `totals` as a map by date."""
     group = ["period", "video_group"]
-    daily = facts.groupBy(*group, "d_date").agg(F.struct(*sums(VIDEO_TOTALS)).alias("counters"))
-    by_date = F.map_from_entries(F.collect_list(F.struct("d_date", "counters"))).alias("totals")
+    daily = facts.groupBy(*group, *axes, "d_date").agg(*sums(VIDEO_TOTALS))
+    entry = F.struct("d_date", F.struct(*VIDEO_TOTALS, *VIDEO_GROWTH))
+    by_date = F.map_from_entries(F.collect_list(entry)).alias("totals")
     videos = facts.groupBy(*group).agg(F.countDistinct("video_id").alias("videos"))
-    return daily.groupBy(*group).agg(by_date).join(videos, group)
+    return with_growth(daily, axes, VIDEO_GROWTH).groupBy(*group).agg(by_date).join(videos, group)
+
+
+def _with_video_totals(cells: DataFrame, dates: Column) -> DataFrame:
+    """Reduce the `totals` of all dates to those at a cell's ends, and the growth on its `dates`."""
+    totals = F.col("totals")
+
+    def growth(name: str) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate(dates, zero, lambda total, day: total + F.zeroifnull(totals[day][name]))
+
+    ends = {"at_first": totals[F.col("first_date")], "at_last": totals[F.col("last_date")]}
+    grown = {name: F.zeroifnull(growth(name)) for name in VIDEO_GROWTH}
+    return cells.withColumns(ends | grown).drop("totals")
 
 
 def _with_video_measures(cells: DataFrame, axes: list[str]) -> DataFrame:
     """Add the video axes, and the three video measures from the totals at each cell's ends."""
-    first, last = (F.col("totals")[F.col(end)] for end in _ENDS)
+    first, last = F.col("at_first"), F.col("at_last")
     return cells.withColumns(
         {
             **{axis: F.col("video_group")[axis] for axis in axes},

@@ -154,6 +154,14 @@ def current_videos(staging: Staging) -> DataFrame:
     return videos.select(*_VIDEO_COLUMNS, duration_group("video_duration").alias("duration_group"))
 
 
+def dated_videos(staging: Staging) -> DataFrame:
+    """Each upload's publish date, last duration and `duration_group`, without its playlist."""
+    published = utc_date("video_published_at").alias("video_published_at")
+    videos = staging.table(ALL_VIDEOS).select("video_id", published)
+    timed = videos.join(current_durations(staging), "video_id", "left")
+    return timed.withColumn("duration_group", duration_group("video_duration"))
+
+
 def length_groups(staging: Staging) -> DataFrame:
     """The `duration_group` of each video with facts; null for those that the dimension lacks."""
     listed = upload_ids(staging).withColumn("listed", F.lit(True))
