@@ -1,13 +1,12 @@
-"""The ten tests that a rebuilt star has to pass."""
+"""The tests that a rebuilt star has to pass."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators import checks
 from viewledger.operators.joins import union_all
 
 logger = logging.getLogger(__name__)
@@ -19,59 +18,63 @@ class DataTestError(RuntimeError):
     """The star was stored, but fails some of its tests."""
 
 
-class DataTest(NamedTuple):
-    """A test of one column: `unique`, `not_null`, or `relationships` with its dimension."""
+class Key(NamedTuple):
+    """A column that has to pass the tests `unique` and `not_null`."""
 
     model: str
     column_name: str
-    test_name: str
 
 
-DATA_TESTS = (
-    *(DataTest(model, key, "unique") for key, model in DIMENSION_OF_KEY.items()),
-    *(DataTest(model, key, "not_null") for key, model in DIMENSION_OF_KEY.items()),
-    DataTest("fact_channel_overview", "d_date", "relationships"),
-    DataTest("fact_channel_overview", "channel_id", "relationships"),
-    DataTest("fact_video_detail", "d_date", "relationships"),
-    DataTest("fact_video_detail", "video_id", "relationships"),
-)
+class Link(NamedTuple):
+    """A column that has to pass the test `relationships`: its values are null or a parent's."""
 
+    model: str
+    column_name: str
+    parent: Key
 
-def _failures(star: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
-    """What a test finds, with the number of `failures` that each finding stands for."""
-    rows, column = star[test.model], test.column_name
-    match test.test_name:
-        case "unique":
-            return checks.repeated_values(rows, column).withColumn("failures", F.lit(1))
-        case "not_null":
-            return checks.null_rows(rows, column).withColumn("failures", F.lit(1))
-        case "relationships":
-            orphans = checks.orphan_values(rows, column, star[DIMENSION_OF_KEY[column]], column)
-            return orphans.withColumnRenamed("row_count", "failures")
-    raise ValueError(f"There is no test called {test.test_name}.")
+
+_KEYS = {column: Key(model, column) for column, model in DIMENSION_OF_KEY.items()}
+STAR_TESTS = (
+    *_KEYS.values(),
+    *(Link("fact_channel_overview", column, _KEYS[column]) for column in ("d_date", "channel_id")),
+    *(Link("fact_video_detail", column, _KEYS[column]) for column in ("d_date", "video_id")),
+)
 
 
-def run_data_tests(star: Mapping[str, DataFrame]) -> DataFrame:
+def run_data_tests(
+    star: Mapping[str, DataFrame], columns: Sequence[Key | Link] = STAR_TESTS
+) -> DataFrame:
     """One row per test: its `failures`, whether it `passed`, and the `model_rows` it looked at.
 
     A repeated key is one failure however often it occurs; the other tests count rows.
     """
-    counts = []
-    for test in DATA_TESTS:
-        labels = [F.lit(value).alias(name) for name, value in test._asdict().items()]
-        size = F.count("*").alias("model_rows")
-        counts.append(_failures(star, test).select(*labels, "failures"))
-        counts.append(star[test.model].agg(*labels, F.lit(0).alias("failures"), size))
-    tests = union_all(counts).groupBy(*DataTest._fields)
-    return tests.agg(
-        F.sum("failures").alias("failures"),
-        (F.sum("failures") == 0).alias("passed"),
-        F.sum("model_rows").alias("model_rows"),
-    )
+    results = union_all(_test_column(star, column) for column in columns)
+    passed = (F.col("failures") == 0).alias("passed")
+    return results.select("model", "column_name", "test_name", "failures", passed, "model_rows")
+
+
+def _test_column(star: Mapping[str, DataFrame], tested: Key | Link) -> DataFrame:
+    """All tests of a column, and its model's size, from one count of its values."""
+    value, rows = F.col("value"), F.col("count")
+    tally = star[tested.model].groupBy(F.col(tested.column_name).alias("value")).count()
+    if isinstance(tested, Key):
+        failures = {
+            "unique": F.when(value.isNotNull() & (rows > 1), 1),
+            "not_null": F.when(value.isNull(), rows),
+        }
+    else:
+        parents = star[tested.parent.model].select(tested.parent.column_name).toDF("parent")
+        tally = tally.join(parents.distinct(), value == F.col("parent"), "left")
+        failures = {"relationships": F.when(value.isNotNull() & F.isnull("parent"), rows)}
+
+    counts = {"model_rows": rows, **failures}
+    totals = tally.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()))
+    labels = {"model": F.lit(tested.model), "column_name": F.lit(tested.column_name)}
+    return totals.unpivot("model_rows", None, "test_name", "failures").withColumns(labels)
 
 
 def report_failures(results: DataFrame, strict: bool) -> None:
-    """Log the failed tests among the ten `results`. With `strict`, raise `DataTestError` too."""
+    """Log the failed tests among the `results`. With `strict`, raise `DataTestError` too."""
     failed = [
         f"{test.model}.{test.column_name} {test.test_name} ({test.failures})"
         for test in sorted(results.where(~F.col("passed")).collect())
