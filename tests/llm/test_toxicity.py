@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm.support import prose, table, with_clashing_columns
 from viewledger.llm.toxicity.chain import marginals
+from viewledger.llm.toxicity.model import _features, fit
 from viewledger.llm.toxicity.scoring import drop_toxic, score_toxicity, train_toxicity_model
+from viewledger.llm.words import Words
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["Grobnik", "blarg head", *(f"фыркач{ending}" for ending in "аеиоуыя")]
@@ -44,6 +46,14 @@ def test_held_out_documents_are_told_apart(spark, model):
     assert all((row.score >= 0.5) == (row.doc_id % 5 == 0) for row in scored)
 
 
+def test_a_stem_with_many_forms_in_all_texts_is_no_cue():
+    common = " ".join(f"common{ending}" for ending in "abcdefghijkl")
+    texts = [f"{document(n)[1]} {common}" for n in range(200)]
+    model = fit(texts, [n % 5 == 0 for n in range(200)], [1] * 200)
+    common_features = _features(Words([common], model.alphabet)).ravel()
+    assert len(model.tagger.features.find(common_features)[0]) == 0
+
+
 def test_spans_odd_rows_and_a_very_long_text(spark, model):
     tail = "😀 BLARG, head! kalo ФЫРКАЧЮ"
     rows = [(1, tail), (1, tail), (None, f"{prose(1, 60_000)} {tail}")]

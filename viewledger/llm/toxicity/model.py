@@ -167,7 +167,7 @@ def _find_cues(
     seen, in_toxic = HashIndex(hashes[counts > 1]), counts[counts > 1]
     in_all, all_features = in_toxic.copy(), counts.sum()
     for features in map(features_of, np.flatnonzero(~toxic)):
-        in_all[seen.find(features)[1]] += 1
+        np.add.at(in_all, seen.find(features)[1], 1)
         all_features += len(features)
 
     share, by_chance = in_toxic / (in_all + 1e-9), (counts.sum() + 1) / (all_features + 2)
