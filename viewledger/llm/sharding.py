@@ -15,7 +15,7 @@ from viewledger.sources.files import literal_rows
 from viewledger.sources.scratch import release
 
 MAX_SHARDS = 1024
-"""Bounds what is collected and broadcast in each pass: one count per pair of shards."""
+"""Bounds what is collected and broadcast in each pass: two counts per pair of shards."""
 
 _QUOTAS = "shard int, wanted int, quota long"
 
@@ -58,20 +58,20 @@ def assign_shards(
     labels = store(_deal(edges, shards))
     room = _room(labels, capacities)
 
-    idle_passes = 0
     for number in range(max_passes):
+        wishes = store(_wishes(edges, labels))
+        counts = _count_by(wishes, "is_hub", "shard", "wanted")
         # Hubs and their neighbours take turns; moving at once, they would only trade places.
-        wishes = store(_wishes(edges, labels, hubs_move=number % 2 == 1))
-        demand = {(row[0], row[1]): row[2] for row in _count_by(wishes, "shard", "wanted")}
-        quotas, room = move_quotas(demand, room)
-        if quotas:
-            moved = store(_move(labels, wishes, quotas))
-            release(labels)
-            labels = moved
-        release(wishes)
-        idle_passes = 0 if quotas else idle_passes + 1
-        if idle_passes == 2:
+        for hubs_move in (number % 2 == 1, number % 2 == 0):
+            demand = {(a, b): count for is_hub, a, b, count in counts if is_hub == hubs_move}
+            quotas, room = move_quotas(demand, room)
+            if quotas:
+                break
+        else:
             break
+        moved = store(_move(labels, wishes.where(F.col("is_hub") == hubs_move), quotas))
+        release(labels, wishes)
+        labels = moved
     release(edges)
     return _fill(nodes, labels, capacities, room)
 
@@ -117,15 +117,15 @@ def _deal(edges: DataFrame, shards: int) -> DataFrame:
     return with_offsets(linked, [], ["node"]).select("node", "is_hub", shard)
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, hubs_move: bool) -> DataFrame:
+def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The nodes that have more neighbours in a `wanted` shard than in their own, by `gain`."""
     theirs = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("wanted"))
     votes = edges.join(theirs, "neighbour").groupBy("node", "wanted").count()
     at_home = F.when(F.col("wanted") == F.col("shard"), F.col("count")).otherwise(0)
     best = F.max(F.struct("count", F.xxhash64("node", "wanted"), "wanted"))
     return (
-        votes.join(labels.where(F.col("is_hub") == hubs_move), "node")
-        .groupBy("node", "shard")
+        votes.join(labels, "node")
+        .groupBy("node", "is_hub", "shard")
         .agg(best["wanted"].alias("wanted"), (best["count"] - F.max(at_home)).alias("gain"))
         .where(F.col("gain") > 0)
     )

@@ -4,7 +4,7 @@ See Lafferty, McCallum and Pereira, "Conditional random fields", 2001. A word's
 and its first few letters, so that a stem carries over to forms that training never saw.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -162,9 +162,8 @@ def _find_cues(
         features = _features(Words([texts[text]], alphabet))
         return features[:, np.unique(features[0], return_index=True)[1]].ravel()
 
-    present = [np.empty(0, np.uint64), *map(features_of, np.flatnonzero(toxic))]
-    hashes, counts = np.unique(np.concatenate(present), return_counts=True)
-    seen, in_toxic = HashIndex(hashes[counts > 1]), counts[counts > 1]
+    hashes, counts = _tally(map(features_of, np.flatnonzero(toxic)))
+    seen, in_toxic = HashIndex(hashes[counts > 2]), counts[counts > 2]
     in_all, all_features = in_toxic.copy(), counts.sum()
     for features in map(features_of, np.flatnonzero(~toxic)):
         np.add.at(in_all, seen.find(features)[1], 1)
@@ -176,7 +175,8 @@ def _find_cues(
     is_cue = (share > (1 + by_chance) / 2) & (evidence >= _CUE_EVIDENCE)
     cues, trials = HashIndex(seen.hashes[is_cue]), in_all[is_cue] + _CUE_DOUBT
 
-    members = [cues.find(features)[1] for features in present]
+    members = [np.empty(0, int)]
+    members += [cues.find(features)[1] for features in map(features_of, np.flatnonzero(toxic))]
     text = np.repeat(range(len(members)), [len(each) for each in members])
     cue, strengths = np.concatenate(members), in_toxic[is_cue] / trials
     for _ in range(_CUE_PASSES):
@@ -185,6 +185,19 @@ def _find_cues(
     return cues, strengths
 
 
+def _tally(arrays: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in some arrays and their counts, without ever holding all the arrays."""
+    hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int32)
+    for chunk in chunked(arrays, len):
+        found, found_counts = np.unique(np.concatenate(chunk), return_counts=True)
+        places = np.searchsorted(hashes, found)
+        is_new = places == np.searchsorted(hashes, found, side="right")
+        counts[places[~is_new]] += found_counts[~is_new]
+        hashes = np.insert(hashes, places[is_new], found[is_new])
+        counts = np.insert(counts, places[is_new], found_counts[is_new])
+    return hashes, counts
+
+
 def _evidence(words: Words, chances: np.ndarray) -> np.ndarray:
     """For each text: a constant, and the logarithms of its toxic words and of its length.
 

@@ -1,6 +1,5 @@
 """The words of many texts at once, as arrays, with hashes of any stretch of them."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -49,13 +48,14 @@ class Words:
     """The words of some texts, which are laid end to end with a separator around each.
 
     `alphabet` gives for each code point the one that stands for it in a word, or 0 if it parts
-    words. Word `i` spans `starts[i]` up to `ends[i]` of `codes`. Text `t` begins at `origins[t]`
-    there, and has the words `firsts[t]` up to `firsts[t + 1]`.
+    words; those beyond its end stand for themselves. Word `i` spans `starts[i]` up to `ends[i]` of
+    `codes`. Text `t` begins at `origins[t]` there, and has words `firsts[t]` up to `firsts[t + 1]`.
     """
 
     def __init__(self, texts: Sequence[str], alphabet: np.ndarray):
-        joined = "\n".join(["", *texts, ""]).encode("utf-32-le")
-        self.codes = alphabet.take(np.frombuffer(joined, "<u4"))
+        points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
+        self.codes = alphabet.take(points, mode="clip")
+        np.copyto(self.codes, points, where=points >= len(alphabet))
         edges = np.flatnonzero(np.diff(self.codes != 0)) + 1
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.origins = np.cumsum([1, *(len(text) + 1 for text in texts)])
@@ -83,7 +83,5 @@ def unicode_alphabet() -> np.ndarray:
 
 
 def _alphabet(folded_below: int) -> np.ndarray:
-    alphabet = np.arange(sys.maxunicode + 1, dtype="<u4")
     characters = map(chr, range(folded_below))
-    alphabet[:folded_below] = [ord(each.lower()[0]) if each.isalnum() else 0 for each in characters]
-    return alphabet
+    return np.array([ord(each.lower()[0]) if each.isalnum() else 0 for each in characters], "<u4")
