@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 
 from viewledger.sources.scratch import materialize, release
 
+_PASSES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that the edges `a`, `b` link to another with a `component`.
 
     The label is some node of the component. In each pass, nodes that pick the same neighbour as
     their leader are merged. Picking by a fresh hash shrinks any graph by a constant factor, so
-    the number of passes is logarithmic even for one long chain. A node with many edges is
+    the number of passes is logarithmic even for one long chain. A hash is kept for a few passes,
+    in which stars and dense clusters collapse onto their least node. A node with many edges is
     aggregated before each shuffle, and adaptive execution splits its side of each join.
     """
     passes = []
     edges = _undirected(edges, "a", "b")
     while not edges.isEmpty():
-        leaders = materialize(_pick_leaders(edges, seed=len(passes)))
+        leaders = materialize(_pick_leaders(edges, seed=len(passes) // _PASSES_PER_HASH))
         passes.append(leaders)
         led = edges.join(leaders.toDF("a", "leader_a"), "a")
         led = led.join(leaders.toDF("b", "leader_b"), "b")
