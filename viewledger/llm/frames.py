@@ -32,6 +32,14 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that has one row per key, so that the other side need not be sorted.
+
+    Distinct keys spread evenly, so a task's hash table is no larger than its shuffle partition.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -62,8 +70,8 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the one column that `findings` has beside its document key, as `name`; else null."""
     key = free_name(docs, f"{name}_key")
     (finding,) = set(findings.columns) - set(DOCUMENT)
-    keyed = findings.select(F.struct(*DOCUMENT).alias(key), F.col(finding).alias(name))
-    return docs.withColumn(key, F.struct(*document_key())).join(keyed, key, "left").drop(key)
+    lookup = as_lookup(findings.select(F.struct(*DOCUMENT).alias(key), F.col(finding).alias(name)))
+    return docs.withColumn(key, F.struct(*document_key())).join(lookup, key, "left").drop(key)
 
 
 def row_key() -> Column:

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import DOCUMENT, store
+from viewledger.llm.frames import DOCUMENT, as_lookup, store
 from viewledger.sources.scratch import release
 
 _POSITION = ["fragment", "offset", "windows"]
@@ -47,14 +47,15 @@ def repeated_windows(fragments: DataFrame, length: int, seed_bytes: int) -> Data
     ranks = _rank_repeated(pairs)
     while shifts and not ranks.isEmpty():
         shift, *shifts = shifts
-        doubled = store(_pair_up(pairs.join(ranks, _PAIR), shift, _is_needed(shifts)))
+        doubled = store(_pair_up(pairs.join(as_lookup(ranks), _PAIR), shift, _is_needed(shifts)))
         release(pairs, ranks)
         pairs, ranks = doubled, _rank_repeated(doubled)
 
     place = F.struct(*DOCUMENT, (F.col("origin") + offset).alias("start")).alias("place")
-    ranked = store(pairs.join(ranks, _PAIR).join(fragments, "fragment").select("rank", place))
+    windows = pairs.join(as_lookup(ranks), _PAIR).join(as_lookup(fragments), "fragment")
+    ranked = store(windows.select("rank", place))
     release(fragments, pairs, ranks)
-    earliest = ranked.groupBy("rank").agg(F.min("place").alias("earliest"))
+    earliest = store(ranked.groupBy("rank").agg(F.min("place").alias("earliest")))
     return ranked.join(earliest, "rank").where(F.col("earliest") < F.col("place")).select("place.*")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from viewledger.llm.batches import CHUNK_SIZE, chunked, mix
 
-_SCHEMA = "anchor long, digest long, doc long, tie int, origin int, start int, end int"
+_SCHEMA = "anchor long, digest long, doc long, tie int, origin int, start int, windows int"
 _PLACE_MASK = np.uint64(2**24 - 1)
 
 type _Segment = tuple[bytes, int, int, int, int]
@@ -21,11 +21,16 @@ type _Segment = tuple[bytes, int, int, int, int]
 
 
 def cut_pieces(fragments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
-    """Each piece's hashes, `anchor` and `digest`, and its windows' starts, `start` up to `end`."""
+    """Each piece's hashes, `anchor` and `digest`, its `start` and its number of `windows`.
+
+    A run of pieces that all repeat earlier ones of the same text is one row, with the hashes of
+    the first. Text that repeats itself therefore sends a few rows to the shuffle, not one per turn.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments in chunked(_segments(batches, length), lambda segment: len(segment[0])):
-            yield _cut(segments, length, anchor_bytes)
+        chunks = chunked(_segments(batches, length), lambda segment: len(segment[0]))
+        pieces = (_cut(segments, length, anchor_bytes) for segments in chunks)
+        return map(pa.concat_batches, chunked(pieces, len))
 
     return fragments.select("data", "doc", "tie", "origin").mapInArrow(cut, _SCHEMA)
 
@@ -59,6 +64,12 @@ def _cut(segments: list[_Segment], length: int, anchor_bytes: int) -> pa.RecordB
     for step in range(0, 2 * length - anchor_bytes, anchor_bytes):
         digest = mix(digest) + hashes[np.minimum(first + step, last_substring)]
 
+    is_repeat = np.ones(len(digest), bool)
+    is_repeat[np.unique(digest + segment.view(np.uint64), return_index=True)[1]] = False
+    opens = ~(is_repeat & np.roll(is_repeat, 1))
+    first, end = first[opens], end[np.roll(opens, -1)]
+    digest, segment = digest[opens], segment[opens]
+
     shift = (np.array(starts) - bounds[:-1])[segment]
     return pa.record_batch(
         {
@@ -68,7 +79,7 @@ def _cut(segments: list[_Segment], length: int, anchor_bytes: int) -> pa.RecordB
             "tie": np.array(ties, np.int32)[segment],
             "origin": np.array(origins, np.int32)[segment],
             "start": (first + shift).astype(np.int32),
-            "end": (end + shift).astype(np.int32),
+            "windows": (end - first).astype(np.int32),
         }
     )
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import DOCUMENT, document_key, free_name, join_findings, store
+from viewledger.llm.frames import DOCUMENT, as_lookup, document_key, free_name, join_findings, store
 from viewledger.llm.spans import replace_spans
 from viewledger.llm.suffix_dedup.doubling import repeated_windows
 from viewledger.llm.suffix_dedup.pieces import cut_pieces
@@ -65,27 +65,32 @@ def _thin(fragments: DataFrame, length: int, anchor_bytes: int) -> tuple[DataFra
     Equal pieces are ranked once, through the earliest of them. That one needs no rank either if no
     different piece has its anchor, since its windows then start nowhere earlier.
     """
+    start, end = F.col("start"), F.col("end")
     # Cutting twice is cheaper than storing the pieces, nearly all of which occur once.
-    shared = store(_with_repeated_anchor(cut_pieces(fragments, length, anchor_bytes)))
+    shared = _with_repeated_anchor(cut_pieces(fragments, length, anchor_bytes))
+    pieces = shared.withColumn("end", start + F.col("windows"))
     earliest = F.min(F.struct(*DOCUMENT, "start", "end", "origin")).alias("piece")
-    firsts = store(shared.groupBy("anchor", "digest").agg(earliest).select("anchor", "piece.*"))
-    copies = store(_merged(shared.join(firsts, [*DOCUMENT, "start"], "left_anti"), DOCUMENT))
+    firsts = store(pieces.groupBy("anchor", "digest").agg(earliest).select("anchor", "piece.*"))
+    later = pieces.join(as_lookup(firsts), [*DOCUMENT, "start"], "left_anti")
+    copies = store(_merged(later, DOCUMENT))
 
-    contested = _listed(_merged(_with_repeated_anchor(firsts), _FRAGMENT), _FRAGMENT)
-    start, end = F.col("start"), F.col("end")
+    contested = _with_repeated_anchor(firsts)
+    release(shared, firsts)
     data = F.substring("data", start - F.col("origin") + 1, end - start + length - 1)
     thinned = store(
-        fragments.join(contested, _FRAGMENT)
+        fragments.join(as_lookup(_listed(_merged(contested, _FRAGMENT), _FRAGMENT)), _FRAGMENT)
         .select(*_FRAGMENT, "data", F.inline("spans"))
         .select(*DOCUMENT, start.alias("origin"), data.alias("data"))
     )
-    release(shared, firsts)
+    release(contested)
     return copies, thinned
 
 
 def _with_repeated_anchor(pieces: DataFrame) -> DataFrame:
-    repeated = pieces.groupBy("anchor").count().where(F.col("count") > 1)
-    return pieces.join(repeated, "anchor", "left_semi")
+    repeated = store(pieces.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"))
+    found = store(pieces.join(as_lookup(repeated), "anchor", "left_semi"))
+    release(repeated)
+    return found
 
 
 def _merged(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
