@@ -16,6 +16,7 @@ LAYOUTS = {
     "names": f"<body class='has-sidebar'><div class='cookieBanner'><p>{ASIDE}</p></div>"
     f"<div id=main>{ARTICLE}<div class='ad-slot'>{ASIDE}</div></div>"
     f"<div id='sidebar'><p>{ASIDE}</p></div>",
+    "one form": f"<form><div>{MENU}</div><main>{ARTICLE}</main><p>{ASIDE}</p></form>",
     "bare": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>All rights kept.</div>",
 }
 

@@ -4,7 +4,13 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
+from itertools import cycle
 
+import numpy as np
+import pytest
+
+from tests.llm import test_simhash, test_suffix_dedup
 from viewledger.llm import queries
 
 
@@ -60,3 +66,54 @@ def test_benchmark_overlap_finds_whole_items(spark, medium_crawl):
     for row in rows:
         assert row.contaminated or not any(item.text in texts[row.doc_id] for item in items)
         assert row.contaminated == (row.items_sha256 != sha256(""))
+
+
+def test_line_dedup_equals_an_unpruned_deletion_neighbourhood(spark, small_crawl):
+    seen, expected = set(), {}
+    for doc_id, text in sorted(documents(spark, small_crawl).items()):
+        kept = []
+        for line in text.split("\n"):
+            gaps = [(at, at + gone) for gone in (0, 1) for at in range(len(line) + 1 - gone)]
+            variants = {hash((line[:start], line[end:])) for start, end in gaps if line.strip()}
+            kept += [line] * seen.isdisjoint(variants)
+            seen |= variants
+        expected[doc_id] = "\n".join(kept)
+    result = queries.deduplicated_lines(spark, small_crawl)
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
+def test_near_duplicates_equal_brute_force(spark, small_crawl):
+    expected = test_simhash.brute_force(list(documents(spark, small_crawl).items()))
+    result = queries.near_duplicates(spark, small_crawl).collect()
+    assert sorted(result) == sorted((id, f"{bits:016x}", group) for id, bits, group in expected)
+
+
+def test_repeated_passages_equal_brute_force(spark, medium_crawl):
+    expected = test_suffix_dedup.brute_force(list(documents(spark, medium_crawl).items()), 100)
+    assert sorted(queries.repeated_passages(spark, medium_crawl).collect()) == sorted(
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    )
+
+
+def test_the_mix_follows_the_weights(spark, medium_crawl):
+    rows, taken = queries.source_mix(spark, medium_crawl).collect(), Counter()
+    for row in rows:
+        taken[row.source] += row.taken
+    weights = dict(zip(sorted(taken), cycle(queries.SOURCE_WEIGHTS)))
+    free = {row.source for row in rows if row.target < 3 * row.source_size}
+    assert np.ptp([taken[source] / weights[source] for source in free]) <= 1
+    assert taken.total() == pytest.approx(sum(row.size for row in rows), abs=len(taken) / 2)
+
+
+def test_neighbours_reach_their_recall(spark, large_crawl):
+    vectors = queries.read_table(spark, large_crawl, "embeddings").sort("vec_id").collect()
+    points = np.array([row.embedding for row in vectors])
+    result = queries.embedding_neighbours(spark, large_crawl)
+    found = set(result.select("query_id", "vec_id").collect())
+    true = {
+        (query, neighbour)
+        for query in range(0, len(points), 100)
+        for neighbour in np.argsort(np.linalg.norm(points - points[query], axis=1))[1:11]
+    }
+    assert len(found & true) >= 0.95 * len(true)

@@ -13,6 +13,7 @@ DOCUMENT = ["doc", "tie"]
 
 _LAST_ID = 2**63 - 1
 _LANES = 4096
+_COPIES_PER_ARRAY = 1 << 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,9 +34,9 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Mark a side of a join that has one row per key, so that the other side need not be sorted.
+    """Mark a side of a join that has few rows per key, so that the other side need not be sorted.
 
-    Distinct keys spread evenly, so a task's hash table is no larger than its shuffle partition.
+    Such keys spread evenly, so a task's hash table is no larger than its shuffle partition.
     """
     return rows.hint("shuffle_hash")
 
@@ -59,10 +60,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 def document_key() -> list[Column]:
     """What identifies and orders documents: `doc` and `tie`, neither of them null.
 
-    A null id comes after all others. Rows with the same id and text are one document, and
-    different texts under one id are ordered by their hash.
+    Rows without an id come after all others. Rows with the same id and text are one document, and
+    different texts under one id, or none, are ordered by their hash.
     """
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    stand_in = _LAST_ID - F.shiftrightunsigned(F.xxhash64("text"), 32)
+    doc = F.coalesce(F.col("doc_id").cast("long"), stand_in)
     return [doc.alias("doc"), F.hash("text").alias("tie")]
 
 
@@ -95,8 +97,12 @@ def join_rows(docs: DataFrame, uses: DataFrame) -> DataFrame:
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add `copy`, which counts from 0 among rows that are otherwise equal."""
-    copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy")
-    return rows.groupBy(*rows.columns).count().select(*rows.columns, copies)
+    # In two steps, so that no array grows with the number of copies.
+    last, first = F.col("count") - 1, F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY)))
+    copies = F.explode(F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, last)))
+    counted = rows.groupBy(*rows.columns).count().withColumn("first", firsts)
+    return counted.select(*rows.columns, copies.alias("copy"))
 
 
 def with_offsets(
@@ -126,4 +132,5 @@ def with_offsets(
         .select("lane", (F.sum("total").over(over_lanes) - F.col("total")).alias("offset"))
     )
     in_lane = F.sum(weight).over(Window.partitionBy("lane").orderBy(*identity)) - weight
-    return laned.join(starts, "lane").withColumn("offset", F.col("offset") + in_lane).drop("lane")
+    started = laned.join(as_lookup(starts), "lane")
+    return started.withColumn("offset", F.col("offset") + in_lane).drop("lane")

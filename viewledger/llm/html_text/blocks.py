@@ -148,7 +148,8 @@ class _BlockReader(HTMLParser):
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
         # An article's own header holds its headline, which is content, beside bylines and buttons.
         is_headline = tag == "h1" and parent.tag == "header" and parent.content > 0
-        inherited = self._open[-2].furniture if is_headline else parent.furniture
+        # Some sites wrap the whole page in a form, but `main` is content wherever it stands.
+        inherited = tag != "main" and (self._open[-2] if is_headline else parent).furniture
         content = {"article": 3, "main": 2}.get(tag, int(bool(names & _CONTENT_NAMES)))
         style = (attributes.get("style") or "").replace(" ", "")
         unseen = tag in _UNSEEN or "hidden" in attributes or "display:none" in style

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewledger.llm.batches import map_texts, mix
-from viewledger.llm.frames import free_name, join_rows, number_copies, row_key, store, with_offsets
+from viewledger.llm.frames import (
+    as_lookup,
+    free_name,
+    join_rows,
+    number_copies,
+    row_key,
+    store,
+    with_offsets,
+)
 from viewledger.operators.ranking import drop_copies
 from viewledger.sources.files import literal_rows
 
@@ -25,7 +33,7 @@ MAX_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SOURCES = "source string, source_no int, source_size long, target double"
-_SLOTS = "shard long, slot long, source_no int, epoch long, block long"
+_SLOTS = "shard long, slot long, source_no int, epoch long, block long, length long"
 _FEISTEL_ROUNDS = 6
 
 type Source = str | None
@@ -116,7 +124,7 @@ def mix_sources(
     pieces = (
         with_offsets(documents.where("size > 0"), ["source_no"], ["row", "copy"], size="size")
         .withColumn("block", F.explode(blocks))
-        .join(slots, ["source_no", "block"])
+        .join(as_lookup(slots), ["source_no", "block"])
         .where(low < high)
         .withColumns({"position": low - start, "first_word": low - offset, "n_words": high - low})
         .select("shard", "slot", "position", "epoch", "row", "copy", "first_word", "n_words")
@@ -205,7 +213,7 @@ def _draw_slots(
         for batch in batches:
             yield from map(draw, batch["id"].to_pylist())
 
-    return spark.range(shards).mapInArrow(draw_all, f"{_SLOTS}, length long")
+    return spark.range(shards).mapInArrow(draw_all, _SLOTS)
 
 
 def shard_counts(

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viewledger.llm.batches import CHUNK_SIZE, map_texts
-from viewledger.llm.frames import DOCUMENT, document_key, first_rows, free_name, row_key, store
+from viewledger.llm.frames import (
+    DOCUMENT,
+    as_lookup,
+    document_key,
+    first_rows,
+    free_name,
+    row_key,
+    store,
+)
 from viewledger.operators.graphs.components import connected_components
 from viewledger.sources.scratch import release
 
@@ -47,7 +55,7 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_bits, bucket_rows)
     firsts = members.select(F.struct("first.doc", "first.tie").alias(key)).distinct()
     keyed = docs.withColumn(key, F.struct(*document_key()))
-    return first_rows(keyed.join(firsts, key, "left_semi"), key, row_key()).drop(key)
+    return first_rows(keyed.join(as_lookup(firsts), key), key, row_key()).drop(key)
 
 
 def fingerprint(texts: Column | str, shingle_words: int = 4) -> Column:
