@@ -41,7 +41,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, shorten or drop documents so that each source gives its target of words."""
     mixed = mixed_documents(docs, weighted_mix(docs))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mixed
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
