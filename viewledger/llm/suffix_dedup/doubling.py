@@ -4,13 +4,18 @@ See Manber and Myers, "Suffix arrays", 1993, and Dementiev et al., "Better exter
 array construction", 2008.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.batches import mix
 from viewledger.llm.frames import DOCUMENT, as_lookup, store
 from viewledger.sources.scratch import release
 
@@ -22,9 +27,9 @@ def repeated_windows(fragments: DataFrame, length: int, seed_bytes: int) -> Data
     """The document and `start` of each window of `length` bytes that also starts earlier.
 
     A fragment is the `data` of a document from byte `origin` on, and holds at least one window.
-    Prefixes of up to `seed_bytes` stand for their own rank. Each pass sorts the pairs of ranks at
-    a position and one prefix further on, which ranks prefixes of twice the length. A suffix whose
-    prefix has become unique leaves. Passes end when none is left or the prefixes are windows.
+    A prefix of up to `seed_bytes` has its hash for a rank. Each pass sorts the positions by their
+    own rank and that one prefix further on, which ranks prefixes of twice the length. A suffix
+    whose prefix has become unique leaves. Passes end when none is left or the prefixes are windows.
     """
     lengths = [length, (length + 1) // 2]
     while lengths[-1] > seed_bytes:
@@ -40,21 +45,19 @@ def repeated_windows(fragments: DataFrame, length: int, seed_bytes: int) -> Data
         .where(_is_needed(shifts))
         .select(
             *_POSITION,
-            F.substring("data", offset + 1, seed).alias("first"),
-            F.substring("data", offset + shift + 1, seed).alias("second"),
+            F.xxhash64(F.substring("data", offset + 1, seed)).alias("first"),
+            F.xxhash64(F.substring("data", offset + shift + 1, seed)).alias("second"),
         )
     )
-    ranks = _rank_repeated(pairs)
-    while shifts and not ranks.isEmpty():
+    while shifts and not pairs.isEmpty():
         shift, *shifts = shifts
-        doubled = store(_pair_up(pairs.join(as_lookup(ranks), _PAIR), shift, _is_needed(shifts)))
-        release(pairs, ranks)
-        pairs, ranks = doubled, _rank_repeated(doubled)
+        doubled = store(_pair_up(_rerank(pairs), shift, _is_needed(shifts)))
+        release(pairs)
+        pairs = doubled
 
     place = F.struct(*DOCUMENT, (F.col("origin") + offset).alias("start")).alias("place")
-    windows = pairs.join(as_lookup(ranks), _PAIR).join(as_lookup(fragments), "fragment")
-    ranked = store(windows.select("rank", place))
-    release(fragments, pairs, ranks)
+    ranked = store(_rerank(pairs).join(as_lookup(fragments), "fragment").select("rank", place))
+    release(fragments, pairs)
     earliest = store(ranked.groupBy("rank").agg(F.min("place").alias("earliest")))
     return ranked.join(earliest, "rank").where(F.col("earliest") < F.col("place")).select("place.*")
 
@@ -68,14 +71,32 @@ def _is_needed(shifts: list[int]) -> Column:
     return reduce(or_, ((F.col("offset") - reach).between(0, last) for reach in sorted(reaches)))
 
 
-def _rank_repeated(pairs: DataFrame) -> DataFrame:
-    """Sort the pairs that occur more than once, and give each a `rank` that rises in that order.
+def _rerank(pairs: DataFrame) -> DataFrame:
+    """Sort positions by their pairs of ranks, give equal pairs one `rank`, and drop unique ones.
 
-    Equal pairs are counted before the shuffle, so a passage may occur any number of times. Ranks
-    depend on sampled range bounds, and are stored so that every reader sees the same ones.
+    Ranges are also cut within a pair, so a passage may occur any number of times.
     """
-    repeated = pairs.groupBy(*_PAIR).count().where(F.col("count") > 1).drop("count")
-    return store(repeated.sort(*_PAIR).withColumn("rank", F.monotonically_increasing_id()))
+    in_order = pairs.repartitionByRange(*_PAIR, "fragment").sortWithinPartitions(*_PAIR)
+    return in_order.mapInArrow(_rank_runs, "fragment long, offset int, windows int, rank long")
+
+
+def _rank_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the runs of equal pairs in a sorted partition.
+
+    A run at either end of a batch may go on in another batch or task. It is kept, and takes a
+    negative rank from its pair alone, on which all of its parts agree without having to meet.
+    """
+    numbered = TaskContext.get().partitionId() << 36
+    for batch in filter(len, batches):
+        first, second = (batch[name].to_numpy().view(np.uint64) for name in _PAIR)
+        opens = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))
+        run = np.cumsum(opens)
+        at_end = (run == 1) | (run == run[-1])
+        rank = numbered + run
+        rank[at_end] = mix(mix(first[at_end]) + second[at_end]).view(np.int64) | -(2**63)
+        numbered += run[-1]
+        is_unique = opens & np.roll(opens, -1) & ~at_end
+        yield batch.select(_POSITION).append_column("rank", pa.array(rank)).filter(~is_unique)
 
 
 def _pair_up(ranked: DataFrame, shift: int, is_needed: Column) -> DataFrame:
@@ -85,7 +106,9 @@ def _pair_up(ranked: DataFrame, shift: int, is_needed: Column) -> DataFrame:
         .withColumn("offset", F.col("offset") - F.col("is_second").cast("int") * shift)
         .where(is_needed)
     )
-    paired = sent.groupBy(*_POSITION).agg(
+    # A position's two ranks hardly ever start in one task, so none are paired before the shuffle.
+    positions = sent.repartition("fragment").groupBy(*_POSITION)
+    paired = positions.agg(
         F.max(F.when(~F.col("is_second"), F.col("rank"))).alias("first"),
         F.max(F.when(F.col("is_second"), F.col("rank"))).alias("second"),
     )
