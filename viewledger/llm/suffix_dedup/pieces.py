@@ -6,6 +6,7 @@ Equal windows have equal anchors, wherever they stand.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,15 @@ from viewledger.llm.batches import CHUNK_SIZE, chunked, mix
 _SCHEMA = "anchor long, digest long, doc long, tie int, origin int, start int, windows int"
 _PLACE_MASK = np.uint64(2**24 - 1)
 
-type _Segment = tuple[bytes, int, int, int, int]
-"""Some bytes, with the `doc`, `tie` and `origin` of their fragment and their own start."""
+
+class _Segment(NamedTuple):
+    """The bytes of a fragment from `start` on, with the fragment's key."""
+
+    data: bytes
+    doc: int
+    tie: int
+    origin: int
+    start: int
 
 
 def cut_pieces(fragments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
@@ -28,7 +36,7 @@ def cut_pieces(fragments: DataFrame, length: int, anchor_bytes: int) -> DataFram
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = chunked(_segments(batches, length), lambda segment: len(segment[0]))
+        chunks = chunked(_segments(batches, length), lambda segment: len(segment.data))
         pieces = (_cut(segments, length, anchor_bytes) for segments in chunks)
         return map(pa.concat_batches, chunked(pieces, len))
 
@@ -42,7 +50,8 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[_Segme
         for value, doc, tie, origin in zip(values, *(key.to_pylist() for key in keys), strict=True):
             data = value.as_py()
             for at in range(0, len(data) - length + 1, CHUNK_SIZE):
-                yield data[at : at + CHUNK_SIZE + length - 1], doc, tie, origin, origin + at
+                part = data[at : at + CHUNK_SIZE + length - 1]
+                yield _Segment(part, doc, tie, origin, origin + at)
 
 
 def _cut(segments: list[_Segment], length: int, anchor_bytes: int) -> pa.RecordBatch:
