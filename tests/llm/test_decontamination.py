@@ -51,6 +51,13 @@ def test_equals_brute_force_in_one_part_or_several(spark, broadcast_bytes):
     assert found == Counter((doc_id, *brute_force(text, items)) for doc_id, text in rows)
 
 
+def test_a_hash_collision_is_no_hit(spark):
+    # Complementary Thue-Morse words collide under any polynomial hash modulo 2**64.
+    word, other = ("".join(ab[n.bit_count() % 2] for n in range(4096)) for ab in ("ab", "ba"))
+    docs, benchmark = table(spark, [(1, word), (2, other)]), table(spark, [(1, word)], ITEMS)
+    assert [row.n_hit for row in find_contamination(docs, benchmark).collect()] == [1, 0]
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = table(spark, [(1, "what is two plus two")], ITEMS)
     rows = [(1, "😀 Quiz: What is two, plus TWO? Four."), (2, "what is two"), (3, None)]

@@ -3,7 +3,6 @@
 See Brown et al., "Language models are few-shot learners", 2020, appendix C.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -23,19 +22,21 @@ _HITS = f"struct<n_words: long, words: {_RANGES}, spans: {_RANGES}, item_ids: ar
 
 
 class _WindowSet(NamedTuple):
-    """The windows of some items."""
+    """The windows of some items, in arrays of about eight times the items' size."""
 
     alphabet: np.ndarray
     lengths: list[int]
     """The numbers of words that windows have."""
     index: tuple[np.ndarray, np.ndarray]
     """The arrays of a `HashIndex` of all windows."""
-    items: dict[str, set[str | None]]
-    """The ids of the items that have a window, by its words."""
+    places: np.ndarray
+    """In the order of their hashes, each window's item, and its start and end in that item."""
+    items: list[tuple[str | None, str]]
+    """Each item's id and normalised text."""
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 16 << 20
 ) -> DataFrame:
     """Mark every occurrence of `window_words` consecutive words of a benchmark item's `text`.
 
@@ -63,7 +64,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = 16 << 20
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds nothing."""
     name = free_name(docs, "hits")
@@ -110,20 +111,25 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | N
 
 
 def _window_set(items: list[tuple[str | None, str]], window_words: int) -> _WindowSet:
-    alphabet, lengths, owners = ascii_alphabet(), set(), defaultdict(set)
-    hashes = [np.empty(0, np.uint64)]
+    alphabet, lengths, normalised = ascii_alphabet(), set(), []
+    hashes, places = [np.empty(0, np.uint64)], [np.empty((0, 3), np.int32)]
     for chunk in chunked(items, lambda item: len(item[1])):
         words = Words([text for _, text in chunk], alphabet)
         window_hash = SpanHasher(words.hash(words.starts, words.ends))
+        spelled_at = np.append(0, np.cumsum(words.ends - words.starts + 1))
         for (item_id, _), first, end in zip(chunk, words.firsts, words.firsts[1:], strict=False):
             if length := int(min(window_words, end - first)):
                 starts = np.arange(first, end - length + 1)
+                span = [spelled_at[starts], spelled_at[starts + length] - 1] - spelled_at[first]
+                item = np.full(len(starts), len(normalised))
                 lengths.add(length)
                 hashes.append(window_hash(starts, starts + length))
-                for start in starts:
-                    owners[words.spell(start, start + length)].add(item_id)
-    index = HashIndex(np.unique(np.concatenate(hashes)))
-    return _WindowSet(alphabet, sorted(lengths), (index.hashes, index.slots), dict(owners))
+                places.append(np.column_stack([item, *span]).astype(np.int32))
+                normalised.append((item_id, words.spell(first, end)))
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes)
+    index, places = HashIndex(hashes[order]), np.concatenate(places)[order]
+    return _WindowSet(alphabet, sorted(lengths), (index.hashes, index.slots), places, normalised)
 
 
 def _scan(docs: DataFrame, windows: _WindowSet) -> Column:
@@ -153,11 +159,21 @@ def _hits(texts: list[str], windows: _WindowSet) -> list[dict]:
 def _occurrences(words: Words, windows: _WindowSet) -> Iterator[tuple[int, int, int, set]]:
     """The text, the range of words and the items of each verified occurrence of a window."""
     window_hash = SpanHasher(words.hash(words.starts, words.ends))
-    index = HashIndex(*windows.index)
+    index, verified = HashIndex(*windows.index), {}
     for length in windows.lengths:
-        starts, _ = index.find(window_hash(slice(None, -length), slice(length, None)))
-        for start, text in zip(starts.tolist(), words.text_of(starts).tolist(), strict=True):
+        starts, members = index.find(window_hash(slice(None, -length), slice(length, None)))
+        candidates = np.column_stack([starts, members, words.text_of(starts)])
+        for start, member, text in candidates.tolist():
             end = start + length
-            owners = windows.items.get(words.spell(start, end))
-            if owners and end <= words.firsts[text + 1]:
-                yield text, start, end, owners
+            if (window := words.spell(start, end)) not in verified:
+                verified[window] = _owners(window, member, windows)
+            if verified[window] and end <= words.firsts[text + 1]:
+                yield text, start, end, verified[window]
+
+
+def _owners(window: str, first_member: int, windows: _WindowSet) -> set[str | None]:
+    """The ids of the items that really have a window, among those that have its hash."""
+    hashes, items = windows.index[0], windows.items
+    members = slice(first_member, np.searchsorted(hashes, hashes[first_member], side="right"))
+    places = windows.places[members].tolist()
+    return {items[item][0] for item, start, end in places if items[item][1][start:end] == window}

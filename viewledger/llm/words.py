@@ -27,17 +27,18 @@ class SpanHasher:
 
 
 class HashIndex:
-    """A sorted set of hashes. A table of their leading bits answers most misses at once."""
+    """Sorted hashes. A table of their leading bits answers most misses at once."""
 
     def __init__(self, hashes: np.ndarray, slots: np.ndarray | None = None):
         self.hashes, self.slots = hashes, slots
-        self._shift = np.uint64(58 - len(hashes).bit_length())
+        slot_bits = max(len(hashes).bit_length() + 3, _TABLE_BITS)
+        self._shift = np.uint64(64 - slot_bits)
         if slots is None:
-            self.slots = np.zeros(64 << len(hashes).bit_length(), bool)
+            self.slots = np.zeros(1 << slot_bits, bool)
             self.slots[hashes >> self._shift] = True
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of those hashes that are in the set, and their places in the set."""
+        """The places of those hashes that are in the index, and their first places in it."""
         places = np.flatnonzero(self.slots.take((hashes >> self._shift).view(np.int64)))
         members = np.searchsorted(self.hashes, hashes[places])
         is_member = self.hashes.take(members, mode="clip") == hashes[places]
