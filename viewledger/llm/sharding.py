@@ -3,21 +3,18 @@
 See Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs", 2013.
 """
 
+import json
 from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from viewledger.llm.frames import join_rows, number_copies, row_key, store, with_offsets
-from viewledger.sources.files import literal_rows
 from viewledger.sources.scratch import release
 
 MAX_SHARDS = 1024
-"""Bounds what is collected and broadcast in each pass: two counts per pair of shards."""
-
-_QUOTAS = "shard int, wanted int, quota long"
+"""Bounds what is collected and handed out in each pass: two counts per pair of shards."""
 
 
 def shard_documents(
@@ -69,7 +66,7 @@ def assign_shards(
                 break
         else:
             break
-        moved = store(_move(labels, wishes.where(F.col("is_hub") == hubs_move), quotas))
+        moved = store(_move(labels, wishes.where(F.col("is_hub") == hubs_move), quotas, shards))
         release(labels, wishes)
         labels = moved
     release(edges)
@@ -131,13 +128,15 @@ def _wishes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _move(labels: DataFrame, wishes: DataFrame, quotas: dict[tuple[int, int], int]) -> DataFrame:
-    rows = [(*pair, quota) for pair, quota in quotas.items()]
-    allowed = literal_rows(labels.sparkSession, StructType.fromDDL(_QUOTAS), rows)
+def _move(
+    labels: DataFrame, wishes: DataFrame, quotas: dict[tuple[int, int], int], shards: int
+) -> DataFrame:
+    matrix = [[quotas.get((a, b), 0) for b in range(shards)] for a in range(shards)]
+    allowed = F.from_json(F.lit(json.dumps(matrix)), "array<array<long>>")
     queued = with_offsets(
         wishes.withColumn("loss", -F.col("gain")), ["shard", "wanted"], ["node"], first_by=["loss"]
     )
-    granted = queued.join(F.broadcast(allowed), ["shard", "wanted"]).where("offset < quota")
+    granted = queued.where(F.col("offset") < F.get(F.get(allowed, "shard"), "wanted"))
     moved = labels.join(granted.select("node", "wanted"), "node", "left")
     return moved.select("node", "is_hub", F.coalesce("wanted", "shard").alias("shard"))
 
