@@ -66,6 +66,11 @@ def write_crawl(folder, **tables):
     return str(folder)
 
 
+def read_crawl(folder):
+    """The rows of each table of a crawl folder."""
+    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
+
+
 def frame(spark, schema, rows):
     """A DataFrame from tuples."""
     return literal_rows(spark, StructType.fromDDL(schema), rows)

@@ -2,15 +2,14 @@
 
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
-    SCHEMAS,
     assert_matches_sql,
     assert_rows,
     landed,
     page,
+    read_crawl,
     sql_of,
     thread,
     utc,
@@ -30,7 +29,7 @@ from viewledger.streaming.snapshots import stream_lake_to_staging
 @pytest.fixture(scope="module")
 def first_delivery(odd_crawl, tmp_path_factory):
     """The odd crawl with all its pages, but without the rows that landed in its second half."""
-    tables = {name: pq.read_table(f"{odd_crawl}/{name}.parquet").to_pylist() for name in SCHEMAS}
+    tables = read_crawl(odd_crawl)
     for name in ENTITY_BY_NAME:
         tables[name] = [row for row in tables[name] if row["landed_at"] < utc("2024-12-30")]
     return write_crawl(tmp_path_factory.mktemp("first"), **tables)

@@ -11,13 +11,14 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     page,
+    read_crawl,
     rows_of,
     sql_of,
     thread,
     utc,
     write_crawl,
 )
-from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS
+from viewledger.entities import ALL_VIDEOS, VIDEO_COMMENTS, VIDEO_REPLIES
 from viewledger.plans.crawl.requests import video_request_batches
 from viewledger.plans.lake.backfill import backfill_lake
 from viewledger.plans.lake.quarantine import page_quarantine
@@ -156,6 +157,16 @@ def test_merging_the_same_entries_again_changes_nothing(spark, odd_crawl, wareho
         assert_matches_sql(merged, odd_crawl, sql_of(strategies.load_merge))
 
 
+@pytest.fixture(scope="module")
+def lagging_crawl(odd_crawl, tmp_path_factory):
+    """The odd crawl without its recent posts, so that the pages bring new ones everywhere."""
+    tables = read_crawl(odd_crawl)
+    for entity in (VIDEO_COMMENTS, VIDEO_REPLIES):
+        posts = tables[entity.name]
+        tables[entity.name] = [row for row in posts if row[entity.updated_at] < "2024-12-30"]
+    return write_crawl(tmp_path_factory.mktemp("lagging"), **tables)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "writes_before"),
     [
@@ -165,7 +176,7 @@ def test_merging_the_same_entries_again_changes_nothing(spark, odd_crawl, wareho
     ],
 )
 def test_a_job_of_several_runs_resumes_after_a_stop(
-    spark, odd_crawl, warehouse, job, table, writes_before
+    spark, lagging_crawl, warehouse, job, table, writes_before
 ):
     write, writes = StoredTable._write, count()
 
@@ -176,5 +187,5 @@ def test_a_job_of_several_runs_resumes_after_a_stop(
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "_write", write_or_stop)
-        job(spark, odd_crawl, warehouse.root)
-    assert_matches_sql(job(spark, odd_crawl, warehouse.root), odd_crawl, sql_of(job))
+        job(spark, lagging_crawl, warehouse.root)
+    assert_matches_sql(job(spark, lagging_crawl, warehouse.root), lagging_crawl, sql_of(job))

@@ -8,13 +8,13 @@ from viewledger.functions.casts import utc_time
 from viewledger.operators.joins import union_all
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import Lake
-from viewledger.sources.marks import is_after, look_up
+from viewledger.sources.marks import MARK_NAMES, is_after, look_up
 from viewledger.sources.warehouse import Warehouse, open_lake
 
 
 def _backlog(lake: Lake, checkpoints: DataFrame) -> DataFrame:
     """Every mark, stored or missing, with the lake's rows that lie after it."""
-    marks = look_up(checkpoints)
+    marks = look_up(checkpoints, [*MARK_NAMES, *map(lake.mark_name, ENTITIES)])
     waiting = []
     for entity in ENTITIES:
         clocks = {lake.mark_name(entity): F.col("landed_at")}
