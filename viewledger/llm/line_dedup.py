@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.frames import DOCUMENT, document_key, free_name, join_findings, store
+from viewledger.llm.frames import DOCUMENT, as_lookup, document_key, free_name, join_findings, store
 from viewledger.sources.scratch import release
 
 
@@ -65,10 +65,10 @@ def _line_numbers(places: DataFrame) -> DataFrame:
 def _suspects(docs: DataFrame, lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The first occurrence, with its text, of each line that shares a half with another line."""
     halves = store(_narrow(_open_gaps(lines, max_edits), _half).select("key", "line_id"))
-    wanted = _line_numbers(firsts.join(_shared(halves), "line_id", "left_semi"))
+    wanted = _line_numbers(firsts.join(_shared(halves).select("line_id").distinct(), "line_id"))
     texts = (
         docs.select(*document_key(), "text")
-        .join(wanted, DOCUMENT)
+        .join(as_lookup(wanted), DOCUMENT)
         .select(*DOCUMENT, "numbers", F.split("text", "\n").alias("lines"))
         .select(*DOCUMENT, "lines", F.explode("numbers").alias("line_no"))
         .select(_place(), F.get("lines", "line_no").alias("line"))
@@ -84,7 +84,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     stretches = store(_narrow(halves, F.sqrt))
     variants = store(_narrow(_shared(stretches), lambda _: F.lit(1)).select("key", "place", "tail"))
     release(stretches)
-    earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
+    earliest = store(variants.groupBy("key").agg(F.min("place").alias("earlier")))
     texts = lines.select("place", "line")
     candidates = (
         variants.join(earliest, "key")
@@ -142,7 +142,8 @@ def _narrow(gaps: DataFrame, width_of: Callable[[Column], Column]) -> DataFrame:
 def _shared(gaps: DataFrame) -> DataFrame:
     """The gaps whose key occurs in more than one distinct line."""
     differ = (F.min("line_id") != F.max("line_id")).alias("differ")
-    return gaps.join(gaps.groupBy("key").agg(differ).where("differ"), "key", "left_semi")
+    keys = store(gaps.groupBy("key").agg(differ).where("differ"))
+    return gaps.join(as_lookup(keys), "key", "left_semi")
 
 
 def _within_bound(max_edits: int) -> Column:
