@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import prose, table, with_clashing_columns
 from viewledger.llm.toxicity.chain import marginals
-from viewledger.llm.toxicity.model import _features, fit
+from viewledger.llm.toxicity.model import _features, fit, judge
 from viewledger.llm.toxicity.scoring import drop_toxic, score_toxicity, train_toxicity_model
 from viewledger.llm.words import Words
 
@@ -54,6 +54,15 @@ def test_a_stem_with_many_forms_in_all_texts_is_no_cue():
     assert len(model.tagger.features.find(common_features)[0]) == 0
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_clean():
+    rare = " ".join(f"{letter}rare" for letter in "bcdfghj")
+    copies = [f"{document(0)[1]} {rare} edition {n}" for n in range(60)]
+    texts = [document(n)[1] for n in range(300)] + copies
+    model = fit(texts, [n % 5 == 0 or n >= 300 for n in range(360)], [1] * 360)
+    ((score, spans),) = judge([f"{document(1)[1]} {rare} edition"], model)
+    assert score < 0.5 and spans == []
+
+
 def test_spans_odd_rows_and_a_very_long_text(spark, model):
     tail = "😀 BLARG, head! kalo ФЫРКАЧЮ"
     rows = [(1, tail), (1, tail), (None, f"{prose(1, 60_000)} {tail}")]

@@ -14,13 +14,15 @@ from viewledger.llm.toxicity.chain import marginals
 from viewledger.llm.words import HashIndex, Words, unicode_alphabet
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 16
 _CUE_EVIDENCE = 12.0
 """The log likelihood ratio by which a cue's preference for toxic texts must beat chance."""
 _CUE_DOUBT = 0.5
 """How many clean texts every cue is assumed to occur in, beyond those seen."""
-_CUE_PASSES = 15
-_CUE_STRENGTH = 0.25
-"""How likely its cues must be to make a text toxic for a token to be labelled toxic."""
+_CUE_PASSES = 5
+_CUE_STRENGTH = 0.5
+"""How strong its cues must be together for a token to be labelled toxic."""
 _CRF_STEPS = 1500
 _CRF_BATCH_CHARS = 1 << 14
 _LEARNING_RATE = 0.7
@@ -60,7 +62,8 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], importance: Sequence[float]
     alphabet, toxic = unicode_alphabet(), np.array(toxic, bool)
     batches = list(chunked(range(len(texts)), lambda text: len(texts[text]), _CRF_BATCH_CHARS))
     batch_texts = [[texts[text] for text in batch] for batch in batches]
-    cues, strengths = _find_cues(texts, toxic, alphabet)
+    originals = _without_near_copies(texts, alphabet)
+    cues, strengths = _find_cues([texts[text] for text in originals], toxic[originals], alphabet)
     labels = []
     for batch, chunk in zip(batches, batch_texts, strict=True):
         words = Words(chunk, alphabet)
@@ -148,13 +151,26 @@ def _marginals(chain: _Chain, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return marginals(_token_sums(chain, weights) + weights[-2], weights[-1], chain.opens_text)
 
 
+def _without_near_copies(texts: Sequence[str], alphabet: np.ndarray) -> list[int]:
+    """The texts of which most of a small sample of shingles is new. Copies are no new evidence."""
+    seen, originals = set(), []
+    for number, text in enumerate(texts):
+        words = Words([text], alphabet)
+        shingles = words.hash(words.starts[: 1 - _SHINGLE_WORDS], words.ends[_SHINGLE_WORDS - 1 :])
+        sketch = set(np.unique(shingles)[:_SKETCH_SIZE].tolist())
+        if 2 * len(sketch & seen) <= len(sketch):
+            originals.append(number)
+        seen |= sketch
+    return originals
+
+
 def _find_cues(
     texts: Sequence[str], toxic: np.ndarray, alphabet: np.ndarray
 ) -> tuple[HashIndex, np.ndarray]:
-    """The features that prefer toxic texts beyond chance, and how likely each makes a text toxic.
+    """The features that prefer toxic texts beyond chance, and their strengths; 1 is typical.
 
-    The chances are those of a noisy-or model, fitted by expectation maximisation. A feature that
-    only accompanies real cues, as the words of a much-copied text do, is explained away.
+    The cues of a toxic text share the blame for it, by expectation maximisation. A feature that
+    only accompanies real cues is left with next to none.
     """
 
     def features_of(text: int) -> np.ndarray:
@@ -180,9 +196,10 @@ def _find_cues(
     text = np.repeat(range(len(members)), [len(each) for each in members])
     cue, strengths = np.concatenate(members), in_toxic[is_cue] / trials
     for _ in range(_CUE_PASSES):
-        explained = 1 - 0.99 * np.exp(np.bincount(text, np.log1p(-strengths)[cue]))
-        strengths *= np.bincount(cue, 1 / explained[text], len(strengths)) / trials
-    return cues, strengths
+        blame = strengths[cue] / np.bincount(text, strengths[cue])[text]
+        strengths = np.bincount(cue, blame, len(strengths)) / trials
+    typical = (strengths[cue] ** 2).sum() / max(strengths[cue].sum(), 1e-9)
+    return cues, strengths / max(typical, 1e-9)
 
 
 def _tally(arrays: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
