@@ -47,7 +47,9 @@ def find_contamination(
 
     Adds `n_words`, `n_hit` (words inside any occurrence), `hit_spans` (code points, end exclusive)
     and `item_ids` (distinct, as sorted strings). Null and empty texts have no words. An item
-    without an id hits but is not listed. Rows are judged one by one, repeated or not.
+    without an id hits but is not listed. Rows are judged one by one and whole, repeated or not. An
+    empty table stays empty, an empty benchmark hits nothing, and other columns pass through unless
+    an added one has their name.
     """
     name = free_name(docs, "hits")
     scanned, hits = _with_hits(docs, name, benchmark, window_words, broadcast_bytes), F.col(name)

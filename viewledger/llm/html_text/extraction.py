@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
 
     Character references are decoded. White space and line breaks within a block become one space.
     Scripts, styles, comments and hidden elements make no blocks. A page that is null, empty or all
-    boilerplate gets an empty text. Rows are handled one by one, and nothing is shuffled.
+    boilerplate gets an empty text. Rows are handled one by one, repeated or not, and nothing is
+    shuffled. An empty table stays empty. Other columns pass through, but a `text` is replaced.
     """
 
     def main_text(html: str) -> str:

@@ -31,7 +31,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
 
     Adds `n_lines` and `removed_lines`, the numbers from 0 of the lines that went. A null text
     stays null and has no lines; a text that loses all lines becomes empty. Repeated rows get the
-    same result and do not remove each other. A null id counts as the last.
+    same result and do not remove each other. A null id counts as the last. An empty table stays
+    empty, and other columns pass through unless an added one has their name.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

@@ -62,7 +62,8 @@ def measure_corpus(docs: DataFrame) -> Corpus:
     """Count the words of every document and source.
 
     A null or empty text has none, and is never taken. Null is a source like any other. Repeated
-    rows and rows without an id each count as a document.
+    rows and rows without an id each count as a document, and a long text spans as many blocks as it
+    needs. Other columns, whatever their names, only tell rows apart. No rows give an empty mix.
     """
     size = map_texts("text", lambda texts: [len(text.encode().split()) for text in texts], "long")
     rows = docs.select(row_key().alias("row"), F.col("source").cast("string"), size.alias("size"))
@@ -142,7 +143,8 @@ def words_taken(plan: Mix) -> DataFrame:
 def mixed_documents(docs: DataFrame, plan: Mix) -> DataFrame:
     """The mix as rows of `docs`: one for each epoch that takes words of a document.
 
-    A text that is taken whole stays as it is. Any other is reduced to the words taken.
+    A text that is taken whole stays as it is. Any other is reduced to the words taken. All other
+    columns pass through unchanged.
     """
     parts, words = free_name(docs, "parts"), free_name(docs, "words")
     uses = plan.pieces.groupBy("row", "copy", "epoch").agg(

@@ -44,7 +44,8 @@ def nearest_neighbours(
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite value,
     take no part. A repeated id counts once, with its least vector. Vectors of different lengths are
-    never neighbours. A query with fewer than `k` candidates gets them all.
+    never neighbours. A query with fewer than `k` candidates gets them all, and so none from an
+    empty table. Other columns are ignored.
     """
     if min(k, projections, cell_rows, block_queries) < 1 or not 0 < confidence < 1:
         raise ValueError("confidence must lie between 0 and 1, and the sizes must be positive")

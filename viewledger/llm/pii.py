@@ -117,7 +117,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     listed in the order of `KINDS`, then by start.
 
     Null and empty texts have no spans. Rows are judged one by one, repeated or not, in time linear
-    in their length, and nothing is shuffled.
+    in their length, and nothing is shuffled. An empty table stays empty. Other columns pass
+    through, null or not, except that an earlier `pii_spans` is replaced.
     """
     automaton = ahocorasick.Automaton()
     for name, kind in KINDS.items():

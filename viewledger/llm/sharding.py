@@ -24,7 +24,9 @@ def shard_documents(
 
     Each such row is linked to one hub of its group, not to all others. A group that outgrows its
     shard fills it, and the rest stays spread. A null links nothing, while an empty text is a value
-    like any other. Every row gets a slot of its own, be it repeated or without an id.
+    like any other. Every row gets a slot of its own, be it repeated or without an id, and counts
+    as one however long its text. An empty table stays empty, and other columns pass through unless
+    an added one has their name.
     """
     digest = F.unhex(F.md5(F.col(link_by).cast("string")))
     rows = number_copies(docs.select(row_key().alias("row"), digest.alias("group")))

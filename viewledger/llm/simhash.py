@@ -42,6 +42,7 @@ def near_duplicate_groups(
 
     A null or blank text has fingerprint 0, which links like any other. Repeated rows each get
     their row. A null id belongs to its component but never names it. Other columns are ignored.
+    Texts are hashed whole, however long, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_bits, bucket_rows)
     return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -50,7 +51,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, bucket_rows: int = 4096
 ) -> DataFrame:
-    """One row, unchanged, of each of the `near_duplicate_groups`: that with the least id."""
+    """One row of each of the `near_duplicate_groups`, with all its columns, whatever their names.
+
+    It is the row with the least id. Rows that tie on that are told apart by a hash.
+    """
     key = free_name(docs, "document")
     members = _members(docs, shingle_words, max_bits, bucket_rows)
     firsts = members.select(F.struct("first.doc", "first.tie").alias(key)).distinct()

@@ -36,6 +36,8 @@ def remove_repeats(
     Adds `n_bytes`, `removed_spans` (maximal runs of bytes, end exclusive) and `kept`, the other
     bytes. These are binary, since a run may end within a character. A null text counts as empty.
     Repeated rows get the same result and do not remove each other. A null id counts as the last.
+    Long texts are worked on in parts. An empty table stays empty, and other columns pass through
+    unless an added one has their name.
     """
     if min_bytes < 2 or seed_bytes < 1 or not all(0 < share <= 1 for share in anchor_shares):
         raise ValueError("Need min_bytes >= 2, seed_bytes >= 1 and anchor shares in (0, 1]")

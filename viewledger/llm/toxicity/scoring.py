@@ -13,7 +13,7 @@ from viewledger.operators.ranking import drop_copies
 from viewledger.sources.files import literal_rows
 from viewledger.sources.scratch import release
 
-_VERDICT = "struct<score: double, toxic_spans: array<struct<start: int, end: int>>>"
+_RATING = "struct<score: double, toxic_spans: array<struct<start: int, end: int>>>"
 _SAMPLED = ["doc_id", "digest"]
 
 
@@ -56,15 +56,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that a text is toxic, and `toxic_spans`, the words that make it so.
 
     Spans count code points, with exclusive ends. A text without words, null included, scores 0.
-    Whole texts of any length are tagged, each row by itself, and nothing is shuffled.
+    Whole texts of any length are tagged, each row by itself, and nothing is shuffled. An empty
+    table stays empty, and other columns pass through unless an added one has their name.
     """
-    return with_fields(docs, _verdict(model))
+    return with_fields(docs, _rating(model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
     """The rows, unchanged, that `score_toxicity` scores below `toxic_from`."""
-    return docs.where(_verdict(model)["score"] < toxic_from)
+    return docs.where(_rating(model)["score"] < toxic_from)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    return map_texts("text", lambda texts: judge(texts, model), _VERDICT)
+def _rating(model: ToxicityModel) -> Column:
+    return map_texts("text", lambda texts: judge(texts, model), _RATING)
