@@ -21,7 +21,7 @@ from viewledger.jobs import all_jobs
 from viewledger.plans.lake.backfill import backfill_lake
 from viewledger.plans.quality.reconciliation import vanished_videos
 from viewledger.plans.refresh import refresh_warehouse
-from viewledger.plans.staging.ingest import ingest_video_details
+from viewledger.plans.staging.ingest import ingest_all_videos, ingest_video_details
 from viewledger.plans.staging.posts import ingest_posts_per_channel
 from viewledger.streaming.snapshots import stream_lake_to_staging
 
@@ -50,14 +50,19 @@ def test_a_backfill_accepts_earlier_crawls_later(spark, first_delivery, odd_craw
     assert_matches_sql(spans, odd_crawl, sql_of(backfill_lake))
 
 
-def test_after_a_backfill_lake_reports_see_both_sources(spark, tmp_path, warehouse):
+def test_after_a_backfill_lake_reports_see_both_sources(spark, tmp_path, warehouse, caplog):
     listed = {"contentDetails": {"videoId": "stays"}, "snippet": {"playlistId": "p"}}
     crawl = write_crawl(
         tmp_path / "crawl",
         all_videos=[landed("20250101", video_id=id, playlist_id="p") for id in ("stays", "goes")],
         api_pages=[page(1, "uploads", [listed], "2025-01-06T01:00")],
     )
+    ingest_all_videos(spark, crawl, warehouse.root)
+    vanished_videos(spark, warehouse.root)
+    assert "run backfill_lake" in caplog.text
+
     backfill_lake(spark, crawl, warehouse.root)
+    assert warehouse.awaiting_backfill() == []
     vanished = ("goes", "p", None, date(2025, 1, 1), date(2025, 1, 6), 1)
     assert_rows(vanished_videos(spark, warehouse.root), [vanished])
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from viewledger.entities import ENTITIES, Entity
 from viewledger.functions.dates import stamp_to_date
 from viewledger.functions.hashing import row_hash
-from viewledger.operators.joins import union_all, union_labelled
+from viewledger.operators.joins import union_labelled
 from viewledger.plans.lake.landing import land, land_pages
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import arrival_order, days_of
+from viewledger.sources.scratch import materialize
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -29,8 +30,11 @@ def backfill_lake(
     place = {"from_page": F.lit(False), "item_no": F.lit(0), "reply_no": F.lit(0)}
     delivered = [entity for entity in ENTITIES if crawl.has(entity.name)]
     if earlier := {entity: crawl.landed(entity).withColumns(place) for entity in delivered}:
-        days = days_of(union_all(rows.select("export_date") for rows in earlier.values()))
-        land(warehouse, earlier, days)
+        rows = union_labelled({entity.name: earlier[entity] for entity in earlier}, "table_name")
+        newest = F.max("landed_at").alias("last_updated")
+        days = materialize(rows.groupBy("table_name", "export_date").agg(newest))
+        land(warehouse, earlier, days_of(days))
+        warehouse.backfills.upsert(days)
     land_pages(warehouse, crawl.pages(), ENTITIES, marks={})
 
     sightings = {entity.name: _sightings(warehouse.landed(entity), entity) for entity in ENTITIES}

@@ -15,6 +15,7 @@ from viewledger.session import map_concurrently, run_concurrently
 from viewledger.sources.lake import LakeTable, arrival_order, days_of
 from viewledger.sources.marks import is_after
 from viewledger.sources.pages import flatten, parse_for
+from viewledger.sources.scratch import materialize, release
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -30,13 +31,15 @@ def missing_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> Dat
 
 def land(warehouse: Warehouse, offers: Mapping[Entity, DataFrame], days: Collection[str]) -> None:
     """Append what the lake lacks of each entity's rows, which lie on `days`, as landing now."""
-    lakes = {entity: warehouse.lake(entity) for entity in offers}
-    missing = {each: missing_rows(lakes[each], offers[each], days).persist() for each in offers}
-    try:
-        counts = map_concurrently(warehouse.spark, lambda rows: rows.count(), missing.values())
-        due = [entity for entity, count in zip(missing, counts, strict=True) if count]
-        if not due:
-            return
+    spark, lakes = warehouse.spark, {entity: warehouse.lake(entity) for entity in offers}
+    missing = {entity: missing_rows(lakes[entity], rows, days) for entity, rows in offers.items()}
+    stored = []
+    if warehouse.landings.current(list(days)):
+        # This may be a rerun, which must leave no trace. Storing what is missing tells, and
+        # spares computing it again for the write.
+        stored = map_concurrently(spark, materialize, missing.values())
+        missing = {entity: rows for entity, rows in zip(missing, stored) if not rows.isEmpty()}
+    if missing and days:
         landed_at = _landing_time(warehouse)
         # Noted first, so that the loads find the rows even if this run stops after the write.
         warehouse.landings.advance((day, landed_at) for day in days)
@@ -45,10 +48,8 @@ def land(warehouse: Warehouse, offers: Mapping[Entity, DataFrame], days: Collect
             stamped = missing[entity].withColumn("landed_at", F.lit(landed_at))
             lakes[entity].append(stamped.hint("rebalance", "export_date"))
 
-        map_concurrently(warehouse.spark, append, due)
-    finally:
-        for rows in missing.values():
-            rows.unpersist()
+        map_concurrently(spark, append, missing)
+    release(*stored)
 
 
 def land_pages(

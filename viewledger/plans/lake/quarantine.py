@@ -8,6 +8,7 @@ from viewledger.entities import Entity
 from viewledger.functions.casts import utc_time
 from viewledger.sources.crawl import PAGE_SCHEMA
 from viewledger.sources.pages import failed_pages
+from viewledger.sources.scratch import materialize, release
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import Warehouse
 
@@ -58,9 +59,7 @@ def quarantine_rows(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> No
 
 def set_aside(table: StoredTable, rejected: DataFrame, identity: list[str]) -> None:
     """Append what a quarantine lacks. Most runs reject nothing new, and then write nothing."""
-    new = rejected.dropDuplicates(identity).join(table.read(), identity, "left_anti").persist()
-    try:
-        if new.count():
-            table.append(new.hint("rebalance"))
-    finally:
-        new.unpersist()
+    new = materialize(rejected.dropDuplicates(identity).join(table.read(), identity, "left_anti"))
+    if not new.isEmpty():
+        table.append(new)
+    release(new)

@@ -63,8 +63,6 @@ class _Posts:
         """
         entity, reached = self.entity, self._newest(passing)
         edits = passing.agg(F.min(entity.updated_at), F.max(entity.updated_at)).first()
-        if edits[0] is None:
-            return
         staged = self.warehouse.staged(entity).where(F.col(entity.updated_at).between(*edits))
         offered = stage(passing, entity, "owner", "old_mark")
         added = _join_owners(offered.join(staged, list(entity.key), "left_anti"), reached, entity)
@@ -108,8 +106,9 @@ def ingest_posts_per_channel(
 def _run(warehouse: Warehouse, kinds: list[_Posts], pages: DataFrame, day: str) -> None:
     spark = warehouse.spark
     passing = dict(zip(kinds, map_concurrently(spark, lambda posts: posts.passing(pages), kinds)))
-    land(warehouse, {posts.entity: rows for posts, rows in passing.items()}, [day])
-    map_concurrently(spark, lambda posts: posts.load(passing[posts]), kinds)
+    due = [posts for posts in kinds if not passing[posts].isEmpty()]
+    land(warehouse, {posts.entity: passing[posts] for posts in due}, [day])
+    map_concurrently(spark, lambda posts: posts.load(passing[posts]), due)
     release(*passing.values())
 
 

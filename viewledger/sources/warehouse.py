@@ -1,5 +1,6 @@
 """The output folder: where each stored table of a deployment lies."""
 
+import logging
 import re
 from collections.abc import Sequence
 from datetime import datetime
@@ -18,10 +19,12 @@ from viewledger.entities import (
 from viewledger.sources.crawl import CrawlFolder, landed_schema
 from viewledger.sources.files import absolute, exists, glob
 from viewledger.sources.lake import LakeTable
-from viewledger.sources.marks import Marks, landed_after
+from viewledger.sources.marks import BEGINNING, Marks, landed_after
 from viewledger.sources.scratch import scratch_folder
 from viewledger.sources.tables import BucketedTable, StoredTable
 
+logger = logging.getLogger(__name__)
+
 LAKE, STAGING, MODELS = "lake", "staging", "dw"
 
 # What every staged row carries beside its values: its place in the order in which rows are loaded,
@@ -54,6 +57,8 @@ class Warehouse:
         self.marks = Marks(spark, f"{self.root}/control/marks")
         # For each crawl day, when rows were last landed on it.
         self.landings = Marks(spark, f"{self.root}/control/landings")
+        # For each table, up to which landing time the lake has the rows of earlier crawls.
+        self.backfills = Marks(spark, f"{self.root}/control/backfills")
 
     def lake(self, entity: Entity) -> LakeTable:
         """An entity's lake folder.
@@ -78,6 +83,12 @@ class Warehouse:
         """The name of the mark on the times at which rows landed in this warehouse's lake."""
         return f"{entity.staging_name}_lake"
 
+    def awaiting_backfill(self) -> list[str]:
+        """The tables for which staging has rows of earlier crawls that the lake has not got."""
+        names = list(ENTITY_BY_NAME)
+        staged, landed = self.marks.current(names), self.backfills.current(names)
+        return sorted(name for name in staged if staged[name] > landed.get(name, BEGINNING))
+
     def checkpoints(self) -> DataFrame:
         """How far the loads have got; empty before the first one."""
         return self.marks.table.read()
@@ -176,5 +187,8 @@ def _select_all(table: StoredTable) -> str:
 def open_lake(spark: SparkSession, folder: str) -> Warehouse | CrawlFolder:
     """The flat rows and checkpoints of a folder, which is either a warehouse or a crawl folder."""
     if exists(spark, f"{folder}/{LAKE}"):
-        return Warehouse(spark, folder)
+        warehouse = Warehouse(spark, folder)
+        if behind := warehouse.awaiting_backfill():
+            logger.warning("The lake lacks earlier crawls of %s; run backfill_lake.", behind)
+        return warehouse
     return CrawlFolder(spark, folder)
