@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -30,12 +31,25 @@ def corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [*rows, rows[2]], labels)
 
 
-def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, tmp_path):
+def text_shuffles(result, capsys):
+    """How often a plan shuffles the texts, if no table is small enough to be broadcast."""
+    settings = result.sparkSession.conf
+    settings.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result.explain("formatted")
+    finally:
+        settings.unset("spark.sql.autoBroadcastJoinThreshold")
+    return len(re.findall(r"\) Exchange\nInput.*\btext#", capsys.readouterr().out))
+
+
+def test_each_stage_takes_effect_and_keeps_the_columns(spark, corpus, tmp_path, capsys):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     schema, ids, words = docs.dtypes, {}, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == schema
-        stage(spark, docs, corpus).write.parquet(str(tmp_path / name))
+        result = stage(spark, docs, corpus)
+        assert text_shuffles(result, capsys) <= 1
+        result.write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         rows = docs.collect()
         assert {row[5:10] for row in rows} == {("mine",) * 5}

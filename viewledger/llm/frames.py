@@ -11,6 +11,11 @@ from viewledger.sources.scratch import materialize
 DOCUMENT = ["doc", "tie"]
 """The columns of `document_key`."""
 
+# Keys are cast to the nullable types in which they come back from Parquet. A cast within the join
+# would hide that the rows are already partitioned by the key, and shuffle all text a second time.
+DOCUMENT_KEY = "struct<doc: long, tie: int>"
+_ROW_KEY = "struct<doc_id: long, content: long>"
+
 _LAST_ID = 2**63 - 1
 _LANES = 4096
 _COPIES_PER_ARRAY = 1 << 16
@@ -78,7 +83,7 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
 
 def row_key() -> Column:
     """A struct that is equal for two rows of documents when all of their columns are."""
-    return F.struct("doc_id", F.xxhash64(F.to_json(F.struct("*"))).alias("content"))
+    return F.struct("doc_id", F.xxhash64(F.to_json(F.struct("*")))).cast(_ROW_KEY)
 
 
 def first_rows(docs: DataFrame, key: str, order: Column | str) -> DataFrame:

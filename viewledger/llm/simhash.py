@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from viewledger.llm.batches import CHUNK_SIZE, map_texts
 from viewledger.llm.frames import (
     DOCUMENT,
+    DOCUMENT_KEY,
     as_lookup,
     document_key,
     first_rows,
@@ -58,7 +59,7 @@ def drop_near_duplicates(
     key = free_name(docs, "document")
     members = _members(docs, shingle_words, max_bits, bucket_rows)
     firsts = members.select(F.struct("first.doc", "first.tie").alias(key)).distinct()
-    keyed = docs.withColumn(key, F.struct(*document_key()))
+    keyed = docs.withColumn(key, F.struct(*document_key()).cast(DOCUMENT_KEY))
     return first_rows(keyed.join(as_lookup(firsts), key), key, row_key()).drop(key)
 
 
