@@ -54,5 +54,9 @@ def test_quotas_swap_first_and_never_overfill():
     assert (quotas, room) == ({(0, 1): 3, (1, 0): 2}, [1, 0, 0])
 
 
+def test_quotas_reuse_the_room_that_a_move_frees():
+    assert move_quotas({(0, 1): 2, (1, 2): 2}, [0, 0, 2]) == ({(0, 1): 2, (1, 2): 2}, [2, 0, 0])
+
+
 def test_empty_table(spark):
     assert shard_documents(table(spark, []), 40).collect() == []

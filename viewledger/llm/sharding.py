@@ -16,6 +16,8 @@ from viewledger.sources.scratch import release
 MAX_SHARDS = 1024
 """Bounds what is collected and handed out in each pass: two counts per pair of shards."""
 
+_QUOTA_SWEEPS = 3
+
 
 def shard_documents(
     docs: DataFrame, shards: int, link_by: str = "text", max_passes: int = 8
@@ -80,15 +82,17 @@ def move_quotas(
 ) -> tuple[dict[tuple[int, int], int], list[int]]:
     """How many nodes may move from one shard to another, and the room left afterwards.
 
-    Opposite wishes are swapped, which needs no room. The others take what room there is.
+    Opposite wishes are swapped, which needs no room. The others take what room there is, and in
+    further sweeps the room that these moves leave behind.
     """
     quotas = Counter(demand) & Counter({pair[::-1]: count for pair, count in demand.items()})
     room = list(room)
-    for (source, target), count in sorted(demand.items()):
-        granted = min(count - quotas[source, target], room[target])
-        quotas[source, target] += granted
-        room[source] += granted
-        room[target] -= granted
+    for _ in range(_QUOTA_SWEEPS):
+        for (source, target), count in sorted(demand.items()):
+            granted = min(count - quotas[source, target], room[target])
+            quotas[source, target] += granted
+            room[source] += granted
+            room[target] -= granted
     return dict(+quotas), room
 
 
