@@ -97,7 +97,8 @@ def test_a_second_daily_run_changes_nothing(spark, odd_crawl, warehouse):
     added = set(Path(warehouse.root).rglob("*.parquet")) - files
     assert {file.relative_to(warehouse.root).parts[0] for file in added} == {"dw"}
     assert spark.sql("SELECT * FROM analytics.test_results").count() == 10
-    assert_rows(spark.table("analytics.dim_video"), rows_of(warehouse.model("dim_video").read()))
+    for name in ("dim_video", "fact_video_detail"):
+        assert_rows(spark.table(f"analytics.{name}"), rows_of(warehouse.model(name).read()))
 
 
 def test_a_later_crawl_of_a_day_adds_to_its_deltas(spark, tmp_path, warehouse):

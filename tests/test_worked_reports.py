@@ -170,3 +170,41 @@ def test_reconcile_reply_counts(report):
         ],
     )
     assert_rows(counts, [("v", 3, 3, 2, 2, 1, 1)])
+
+
+def test_the_comment_star_keeps_and_reports_an_orphan_reply(spark, tmp_path, warehouse):
+    noon = "2025-01-01T12:00:00Z"
+    comment = post("comment", noon, comment_id="m", channel_id="c", video_id="v")
+    replies = [
+        post("reply", noon, reply_comment_id=reply, comment_id_parrent=parent)
+        | {"reply_channel_id": "ann", "reply_author": name}
+        for reply, parent, name in [("r1", "m", "Old name"), ("r2", "lost", "New name")]
+    ]
+    crawl = write_crawl(tmp_path / "crawl", video_comments=[comment], video_replies=replies)
+    authors = all_jobs()["build_comment_star"](spark, crawl, warehouse.root)
+    ann = ("ann", "New name", None, False, 0, 2, 1, 1, 1, 0)
+    assert_rows(authors.drop("first_published", "last_published"), [ann])
+    facts = warehouse.model("fact_reply").read().select("reply_id", "channel_id", "video_id")
+    assert_rows(facts, [("r1", "c", "v"), ("r2", None, None)])
+    assert warehouse.model("fact_comment").read().count() == 1
+    failed = warehouse.model("comment_test_results").read().where("NOT passed")
+    assert_rows(failed, [("fact_reply", "comment_id", "relationships", 1, False, 2)])
+
+
+def test_calendar_growth_runs_from_one_selected_date_to_the_next(spark, tmp_path):
+    published = {"old": "2020-05-01T00:00:00Z", "new": "2024-11-30T23:59:59Z"}
+    crawl = write_crawl(
+        tmp_path,
+        channel_overview=[on(day, channel_id="c") for day in (1, 2, 3)],
+        all_videos=[on(3, video_id=id, video_published_at=at) for id, at in published.items()],
+        video_details=[
+            on(day, video_id=id, video_like_count=str(day**2))
+            for id in published
+            for day in (1, 2, 3)
+        ],
+    )
+    slicers = {"dates": "day(d_date) <> 2", "videos": "published_quarter = 4"}
+    growth = all_jobs()["publish_calendar_growth"](spark, crawl, **slicers)
+    months = growth.where("level_name = 'month'")
+    series = months.select("published_month", "d_date", "like_per_day")
+    assert_rows(series, [(11, jan(1), 0), (11, jan(3), 8)])
