@@ -85,7 +85,6 @@ def _with_hits(
     """Add a column with the hits of each part of the benchmark."""
     if min(window_words, broadcast_bytes) < 1:
         raise ValueError("window_words and broadcast_bytes must be positive")
-    name = free_name(docs, "hits")
     scanned = docs.withColumn(name, F.array().cast(f"array<{_HITS}>"))
     stored = []
     for number, items in enumerate(_parts(benchmark, broadcast_bytes)):
