@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 
 from tests.llm.support import table, with_clashing_columns
+from viewledger.llm import neighbours
 from viewledger.llm.neighbours import KdTree, chi_square_quantile, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<float>"
 
 
-@pytest.mark.parametrize("tiling", [{}, {"cell_rows": 700, "block_queries": 40}])
+@pytest.mark.parametrize(
+    "tiling", [{}, {"cell_rows": 700, "block_queries": 40}, {"cell_rows": 400, "max_depth": 1}]
+)
 def test_recall_against_brute_force(spark, tiling):
     points = np.random.default_rng(1).standard_normal((3000, 48)).astype("f4").astype(float)
     vectors = table(spark, enumerate(points.tolist()), VECTORS)
@@ -23,6 +26,42 @@ def test_recall_against_brute_force(spark, tiling):
     assert hits / len(found) >= 0.95
 
 
+def test_clustered_queries_visit_few_cells_and_copies_are_searched_once(spark, monkeypatch):
+    sizes, search_cells = [], neighbours._search_cells
+
+    def watched(visits, index, *settings):
+        sizes.append((visits.count(), index.count()))
+        return search_cells(visits, index, *settings)
+
+    monkeypatch.setattr(neighbours, "_search_cells", watched)
+    rng = np.random.default_rng(3)
+    centres = np.repeat(30 * rng.standard_normal((40, 32)), 100, axis=0)
+    points = (centres + rng.standard_normal(centres.shape)).astype("f4").astype(float)
+    points = np.concatenate([points, np.tile(points[1], (2000, 1))])
+    vectors = table(spark, enumerate(points.tolist()), VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id % 30 = 0"), vectors, cell_rows=100).collect()
+
+    def nearest(query):
+        order = np.argsort(np.linalg.norm(points - points[query], axis=1), kind="stable")
+        return order[order != query][:10]
+
+    expected = {(query, other) for query in range(0, 6000, 30) for other in nearest(query)}
+    pairs = {(row.query_id, row.vec_id) for row in found}
+    assert len(pairs) == len(found) == len(expected)
+    assert len(pairs & expected) / len(expected) >= 0.95
+    # The 200 queries have 64 regions to choose from.
+    assert sum(visits for visits, _ in sizes) < 200 * 8
+    assert {indexed for _, indexed in sizes} == {4000 + 10}
+
+
+def test_a_query_from_elsewhere_gets_all_of_too_few_candidates(spark):
+    vectors = table(spark, [(n, [float(n), 0.0]) for n in range(1, 6)], VECTORS)
+    query = table(spark, [(9, [-1.0, 0.0])], VECTORS)
+    found = nearest_neighbours(query, vectors, cell_rows=1).collect()
+    assert sorted(map(tuple, found)) == [(9, n, n, n + 1.0) for n in range(1, 6)]
+    assert nearest_neighbours(query, vectors.limit(0)).collect() == []
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     rows = [(n, [1.0, 2.0]) for n in range(10, 400)] + [(1, [4.0, 6.0]), (1, [4.0, 6.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]

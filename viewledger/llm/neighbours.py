@@ -4,25 +4,42 @@ See Sun et al., "SRS: solving c-approximate nearest neighbor queries in high dim
 space with a tiny index", 2014. A squared distance after `m` projections, divided by the true one,
 follows a chi-square law with `m` degrees of freedom. So once the projected neighbours of a query
 are far enough, anything nearer than the best so far has almost surely been seen.
+
+The kd-tree spans the cluster. Its upper levels cut the projected space into *regions*, by which
+Spark partitions the vectors, and its lower levels are built by the tasks that search them.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from viewledger.llm.frames import store
 from viewledger.operators.ranking import keep_first, top_n
+from viewledger.sources.scratch import release
 
-_TILE = ["dimensions", "cell", "block"]
+_CELL = ["dimensions", "region", "cell"]
+_TILE = [*_CELL, "block"]
+_SAMPLE_PER_REGION = 64
 _LEAF_POINTS = 64
 _FIRST_BATCH = 64
 _ROUNDING = 1e-9
 
 
+class _Search(NamedTuple):
+    """What every task needs to know of a search."""
+
+    k: int
+    projections: int
+    radius_factor: float
+    """How many times its true distance a neighbour may lie from a query after projection."""
+    seed: int
+
+
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
@@ -31,6 +48,7 @@ def nearest_neighbours(
     confidence: float = 0.97,
     cell_rows: int = 16_384,
     block_queries: int = 4096,
+    max_depth: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """Each query's `k` nearest vectors with another id: `query_id`, `rank`, `vec_id` and `score`.
@@ -38,30 +56,43 @@ def nearest_neighbours(
     Both tables have a `vec_id` and an `embedding`. The score is the exact Euclidean distance, and
     ties go to the smaller id. Each true neighbour is found with a chance of at least `confidence`.
 
-    All vectors are hashed by id into cells of about `cell_rows`, so copies of a vector spread out,
-    and each cell is indexed by a kd-tree. The queries search every cell, in blocks of about
-    `block_queries`. No task holds more than one cell and one block at a time.
+    There are at most 2 ** `max_depth` regions. Their borders are fitted on a sample of about 64
+    vectors each, and then all vectors are placed. A region of more than `cell_rows` is hashed into
+    several cells. A query first searches a cell of its own region, and then every other cell that
+    the chi-square test cannot rule out. A task holds one cell and about `block_queries` queries.
+    Equal vectors are searched through their `k + 1` least ids, as the others lose every tie.
 
     Rows without an id, and vectors that are null, empty or zero or hold a null or non-finite value,
     take no part. A repeated id counts once, with its least vector. Vectors of different lengths are
     never neighbours. A query with fewer than `k` candidates gets them all, and so none from an
     empty table. Other columns are ignored.
     """
-    if min(k, projections, cell_rows, block_queries) < 1 or not 0 < confidence < 1:
+    if min(k, projections, cell_rows, block_queries, max_depth) < 1 or not 0 < confidence < 1:
         raise ValueError("confidence must lie between 0 and 1, and the sizes must be positive")
-    queries, vectors = _usable(queries), _usable(vectors)
-    cells, blocks = vectors.count() // cell_rows + 1, queries.count() // block_queries + 1
-    radius_factor = math.sqrt(chi_square_quantile(confidence, projections))
-
-    def search(block: pa.Table, cell: pa.Table) -> pa.Table:
-        return _search_cell(block, cell, k, projections, radius_factor, seed)
-
-    found = (
-        _tiled(queries, "block", blocks, "cell", cells)
-        .groupBy(*_TILE)
-        .cogroup(_tiled(vectors, "cell", cells, "block", blocks).groupBy(*_TILE))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+    search = _Search(k, projections, math.sqrt(chi_square_quantile(confidence, projections)), seed)
+    vectors = store(top_n(_usable(vectors), ["embedding"], ["vec_id"], k + 1, "copy").drop("copy"))
+    region = _fit_regions(vectors, search, cell_rows, max_depth)
+    index = store(vectors.withColumn("region", region))
+    queries = store(_usable(queries).withColumn("region", region))
+    release(vectors)
+
+    boxes = store(_boxes(index, search, cell_rows))
+    cells = F.broadcast(boxes.select("region", "cells"))
+    own_cell = _hashed("cells")
+    index = index.join(cells, "region").withColumn("cell", own_cell)
+    unbounded = queries.withColumn("bound", F.lit(math.inf))
+    at_home = unbounded.join(cells, "region").withColumn("cell", own_cell)
+    near = store(_search_cells(at_home, index, search, block_queries))
+
+    bounded = _with_bounds(queries, near, k).withColumnRenamed("region", "home")
+    abroad = (
+        store(bounded.withColumn("regions", _regions_in_reach(boxes, search)))
+        .withColumn("region", F.explode("regions"))
+        .join(cells, "region")
+        .withColumn("cell", _each_below("cells"))
+        .where((F.col("region") != F.col("home")) | (F.col("cell") != own_cell))
     )
+    found = near.unionByName(_search_cells(abroad, index, search, block_queries))
     ranked = top_n(found, ["query_id"], ["score", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -127,36 +158,130 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = rows.where(is_finite & F.exists("embedding", lambda value: value != 0))
-    return store(keep_first(usable, ["vec_id"], ["embedding"]))
+    distinct = keep_first(usable, ["vec_id"], ["embedding"])
+    return distinct.withColumn("dimensions", F.array_size("embedding"))
+
+
+def _hashed(count: str) -> Column:
+    """A row's own part among `count`. Parts under different counts are independent."""
+    return F.pmod(F.xxhash64(F.lit(count), "vec_id"), F.col(count)).cast("int")
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _parts_of(rows: int) -> Column:
+    return F.ceil(F.count("*") / rows).cast("int")
+
+
+def _point(search: _Search) -> Column:
+    @F.arrow_udf("array<double>")
+    def point(embeddings: pa.Array) -> pa.Array:
+        return pa.array(list(_project(embeddings, search)), pa.list_(pa.float64()))
+
+    return point("embedding").alias("point")
+
+
+def _fit_regions(vectors: DataFrame, search: _Search, cell_rows: int, max_depth: int) -> Column:
+    """An embedding's region, by median splits of a sample. Node `n` has children 2n and 2n + 1."""
+    count = max(vectors.count(), 1)
+    depth = min((count // cell_rows).bit_length(), max_depth)
+    is_sampled = F.pmod(F.xxhash64("vec_id"), F.lit(count)) < _SAMPLE_PER_REGION << depth
+    sample = vectors.where(is_sampled).sort("vec_id").select(_point(search)).toArrow()["point"]
+    axes, medians = np.zeros(1 << depth, int), np.zeros(1 << depth)
+    pending = [(1, _matrix(sample.combine_chunks(), search.projections))]
+    while pending:
+        node, points = pending.pop()
+        if node < len(axes) and len(points):
+            axes[node] = points.var(axis=0).argmax()
+            medians[node] = np.median(points[:, axes[node]])
+            is_high = points[:, axes[node]] > medians[node]
+            pending += [(2 * node, points[~is_high]), (2 * node + 1, points[is_high])]
+
+    @F.arrow_udf("int")
+    def region(embeddings: pa.Array) -> pa.Array:
+        points = _project(embeddings, search)
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int32)
+        for _ in range(depth):
+            nodes = 2 * nodes + (points[rows, axes[nodes]] > medians[nodes])
+        return pa.array(nodes - len(axes))
+
+    return region("embedding")
 
 
-def _tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Hash each row into one part of its own side, and repeat it for every part of the other."""
-    return vectors.select(
-        "vec_id",
-        "embedding",
-        F.array_size("embedding").alias("dimensions"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
+def _boxes(index: DataFrame, search: _Search, cell_rows: int) -> DataFrame:
+    """Each region's number of `cells`, and the `low` and `high` corner around its points."""
+    axes = [F.col("point")[axis] for axis in range(search.projections)]
+    regions = index.select("region", _point(search)).groupBy("region")
+    return regions.agg(
+        _parts_of(cell_rows).alias("cells"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
     )
 
 
-def _search_cell(
-    block: pa.Table, cell: pa.Table, k: int, projections: int, radius_factor: float, seed: int
-) -> pa.Table:
+def _with_bounds(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add `bound`, which no neighbour's distance exceeds. It is infinite until `k` are found."""
+    bounds = found.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.max("score")).alias("bound")
+    )
+    return queries.join(bounds, "vec_id", "left").fillna(math.inf, ["bound"])
+
+
+def _regions_in_reach(boxes: DataFrame, search: _Search) -> Column:
+    """The regions whose box is near enough to a query to hold a vector within its `bound`."""
+    table = boxes.toArrow()
+    regions = table["region"].to_numpy()
+    lows = _matrix(table["low"].combine_chunks(), search.projections)
+    highs = _matrix(table["high"].combine_chunks(), search.projections)
+
+    @F.arrow_udf("array<int>")
+    def in_reach(embeddings: pa.Array, bounds: pa.Array) -> pa.Array:
+        reached = [
+            regions[_lengths(np.clip(point, lows, highs) - point) <= _radius(point, bound, search)]
+            for point, bound in zip(_project(embeddings, search), bounds.to_pylist(), strict=True)
+        ]
+        return pa.array(reached, pa.list_(pa.int32()))
+
+    return in_reach("embedding", "bound")
+
+
+def _search_cells(
+    visits: DataFrame, index: DataFrame, search: _Search, block_queries: int
+) -> DataFrame:
+    """The best of each cell for each query that visits it. Unvisited cells are not shuffled."""
+    blocks = store(visits.groupBy(*_CELL).agg(_parts_of(block_queries).alias("blocks")))
+
+    def tiles(rows: DataFrame, block: Column, *others: str) -> GroupedData:
+        tiled = rows.join(blocks, _CELL).withColumn("block", block)
+        return tiled.select(*_TILE, "vec_id", "embedding", *others).groupBy(*_TILE)
+
+    def search_tile(block: pa.Table, cell: pa.Table) -> pa.Table:
+        return _search_cell(block, cell, search)
+
+    paired = tiles(visits, _hashed("blocks"), "bound").cogroup(tiles(index, _each_below("blocks")))
+    return paired.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+
+
+def _search_cell(block: pa.Table, cell: pa.Table, search: _Search) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if block.num_rows and cell.num_rows:
-        (query_ids, queries), (ids, vectors) = _arrays(block), _arrays(cell)
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], projections))
-        tree = KdTree(vectors @ directions)
-        for query_id, query in zip(query_ids, queries, strict=True):
-            best_ids, scores, radius = np.empty(0, np.int64), np.empty(0), np.inf
-            for members, projected in tree.nearest_first(query @ directions):
+        # In order of id, so that a result does not depend on the shuffle's order.
+        ids, vectors, points = _arrays(cell.sort_by("vec_id"), search)
+        tree, bounds = KdTree(points), block["bound"].to_pylist()
+        for query_id, query, point, bound in zip(*_arrays(block, search), bounds, strict=True):
+            best_ids, scores = np.empty(0, np.int64), np.empty(0)
+            radius = _radius(point, bound, search)
+            for members, projected in tree.nearest_first(point):
                 members = members[(projected <= radius) & (ids[members] != query_id)]
                 exact = _lengths(vectors[members] - query)
-                best_ids, scores = _best(k, best_ids, scores, ids[members], exact)
-                if len(scores) == k:
-                    radius = radius_factor * scores[-1] + _ROUNDING * np.abs(query).max()
+                best_ids = np.append(best_ids, ids[members[exact <= bound]])
+                scores = np.append(scores, exact[exact <= bound])
+                best = np.lexsort((best_ids, scores))[: search.k]
+                best_ids, scores = best_ids[best], scores[best]
+                if len(scores) == search.k:
+                    bound, radius = scores[-1], _radius(point, scores[-1], search)
                 if projected[-1] > radius:
                     break
             found.append((np.full(len(scores), query_id), best_ids, scores))
@@ -164,21 +289,31 @@ def _search_cell(
     return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
 
-def _best(
-    k: int, ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` best of those so far, which are in order, and some new ones."""
-    competes = new_scores <= (scores[-1] if len(scores) == k else np.inf)
-    ids, scores = np.append(ids, new_ids[competes]), np.append(scores, new_scores[competes])
-    order = np.lexsort((ids, scores))[:k]
-    return ids[order], scores[order]
+def _radius(point: np.ndarray, bound: float, search: _Search) -> float:
+    """The chi-square test: how far from a query's point a vector within `bound` is looked for."""
+    return search.radius_factor * bound + _ROUNDING * np.abs(point).max()
+
+
+def _arrays(rows: pa.Table, search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids, vectors and projected points of some rows whose vectors are of one length."""
+    embeddings = rows["embedding"].combine_chunks()
+    vectors = _matrix(embeddings, len(embeddings[0]))
+    return rows["vec_id"].to_numpy(), vectors, _project(embeddings, search)
+
+
+def _project(embeddings: pa.Array, search: _Search) -> np.ndarray:
+    lengths = embeddings.value_lengths().to_numpy()
+    points = np.empty((len(lengths), search.projections))
+    for length in np.unique(lengths):
+        generator = np.random.default_rng(search.seed)
+        directions = generator.standard_normal((length, search.projections))
+        has_length = lengths == length
+        points[has_length] = _matrix(embeddings.filter(has_length), length) @ directions
+    return points
 
 
-def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors in order of id, so that a result does not depend on the shuffle's order."""
-    rows = rows.sort_by("vec_id")
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(rows.num_rows, -1)
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float64).reshape(-1, width)
 
 
 def _lengths(differences: np.ndarray) -> np.ndarray:
