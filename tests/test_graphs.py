@@ -48,6 +48,11 @@ def test_fewest_steps_through_chains_branches_and_cycles(spark):
         "fan": [(None, 0), *((0, n) for n in range(1, 60)), *((n, 60) for n in range(1, 60))],
         "tangle": [(None, 0), (None, 1), *(rng.choices(range(15), k=2) for _ in range(30))],
     }
+    for number in range(200):
+        chain = list(pairwise([None, *range(12)]))
+        back = [(b, a) for a, b in rng.sample(chain[1:], rng.randint(0, 11))]
+        stray = [rng.choices(range(14), k=2) for _ in range(rng.randint(0, 6))]
+        shapes[f"random {number}"] = [*rng.sample(chain, rng.randint(11, 12)), *back, *stray]
     links = [(name, *link) for name, shape in shapes.items() for link in shape]
     expected = [
         (name, node, steps)
@@ -72,6 +77,26 @@ def test_finished_groups_leave_the_loop(spark, monkeypatch):
     assert groups_by_pass == [{"short", "long"}, {"long"}, {"long"}]
 
 
+def test_chains_with_back_links_or_detours_take_few_passes(spark, monkeypatch):
+    passes, ways_in = [], paths._ways_in
+
+    def counted(ways, group):
+        passes.append(ways.count())
+        return ways_in(ways, group)
+
+    monkeypatch.setattr(paths, "_ways_in", counted)
+    chain = list(pairwise([None, *range(120)]))
+    shapes = {
+        "back links": [*chain, *((b, a) for a, b in chain[1:])],
+        "detours": [*chain, *((n, n + 3) for n in range(0, 117, 3))],
+    }
+    links = [(name, *link) for name, shape in shapes.items() for link in shape]
+    result = fewest_steps(frame(spark, "shape string, parent int, node int", links), ["shape"])
+    assert_rows(result.where("node = 119"), [("back links", 119, 120), ("detours", 119, 42)])
+    assert len(passes) <= 9
+    assert max(passes) <= len(links) + 2 * 120
+
+
 def test_page_rank_equals_the_power_iteration(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "EDGES_PER_SLICE", 100)
     monkeypatch.setattr(pagerank, "EDGES_PER_TASK", 100)

@@ -1,14 +1,15 @@
 """Distances from a start, in graphs that are mostly long chains.
 
 Following one link per pass would take as many passes as the longest chain has links. Instead the
-job keeps *ways*: a way says that `node` lies `steps` links after `parent`. If the parent has only
-one way in, the two ways are fused, which doubles the distance covered in each pass. A way is
-settled once its parent is null, the start.
+job keeps *ways*: a way says that `node` lies `steps` links after `parent`. It is *settled* once its
+parent is null, the start, and *open* until then. If the parent has only one open way in, not
+counting one back from the node itself, the two ways are fused. That doubles the distance covered
+in each pass, as cyclic reduction does for a tridiagonal system (Hockney, 1965).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import union_all
@@ -19,16 +20,18 @@ def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
     """The least `steps` from the start to each `node` that can be reached, within each group.
 
     A link leads from `parent` to `node`, and a null parent is the start. Links may branch, meet
-    again and form cycles. A chain of n links takes log n passes, and one more for each node on it
-    that several links lead to. A group leaves the loop as soon as it is finished, so a long one
-    does not make the others take part in its passes. Group columns must not be null.
+    again and form cycles. A chain of n links takes about log n passes, also if each link has one
+    back beside it. Where detours overlap without end, a pass may gain as little as one link.
+
+    A group is finished when a pass shortens none of its settled ways. It then leaves the loop, so
+    a long one does not make the others take part in its passes. Group columns must not be null.
     """
     ways = materialize(links.selectExpr(*group, "node", "parent", "1L AS steps").distinct())
     link_count, finished = ways.count(), []
     while True:
         # Stored, so that adaptive execution can split the join on a parent with many links.
         ways_in = materialize(_ways_in(ways, group))
-        # No shortest way is longer than all links together; this is what ends the cycles.
+        # No shortest way is longer than all links together; cycles would double without end.
         fused = materialize(_fuse(ways, ways_in, group).where(F.col("steps") <= link_count))
         release(ways_in)
         can_improve = ((F.count("parent") > 0) & F.some("improved")).alias("can_improve")
@@ -40,45 +43,48 @@ def fewest_steps(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _ways_in(ways: DataFrame, group: Sequence[str]) -> DataFrame:
-    """What each node, as a `parent`, hands on: an `ancestor` and the `lead_in` steps from it.
-
-    A node with several ways in hands on only its best settled one, if it has any. The number of
-    ways therefore never exceeds that of the links plus that of the nodes.
-    """
-    has_one_way = F.count("*") == 1
-    best_settled = F.min(F.when(F.col("parent").isNull(), F.col("steps")))
+    """What each node, as a `parent`, hands on: its `settled` steps, and two of its open ways."""
+    is_settled = F.col("parent").isNull()
+    open_way = F.when(~is_settled, F.struct("parent", "steps"))
     nodes = ways.groupBy(*group, "node").agg(
-        has_one_way.alias("has_one_way"),
-        F.when(has_one_way, F.min("parent")).alias("ancestor"),
-        F.when(has_one_way, F.min("steps")).otherwise(best_settled).alias("lead_in"),
+        F.min(F.when(is_settled, F.col("steps"))).alias("settled"),
+        F.count("parent").alias("open_ways"),
+        F.min(open_way).alias("one"),
+        F.max(open_way).alias("other"),
     )
     return nodes.withColumnRenamed("node", "parent")
 
 
 def _fuse(ways: DataFrame, ways_in: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One pass. A way whose parent has no way in finds no match, and so drops out."""
+    """One pass. A way whose parent has no way in finds no match, and so drops out.
+
+    An open way leaves at most one open way behind, so there are never more than there are links.
+    """
     is_settled = F.col("parent").isNull()
     unsettled = ways.where(~is_settled).join(ways_in, [*group, "parent"])
 
-    fused = F.struct(
-        F.col("ancestor").alias("parent"),
-        (F.col("steps") + F.col("lead_in")).alias("steps"),
-        F.lit(True).alias("is_new"),
-    )
-    # A parent with several ways in may yet find a shorter one, so the way from it is kept.
-    kept = F.struct(
-        "parent",
-        F.when(~F.col("has_one_way"), F.col("steps")).alias("steps"),
-        F.lit(False).alias("is_new"),
-    )
+    def offer(parent: Column, steps: Column) -> Column:
+        return F.struct(parent.alias("parent"), steps.alias("steps"), F.lit(True).alias("is_new"))
+
+    def leads_back(way: str) -> Column:
+        return F.col(way)["parent"].eqNullSafe(F.col("node"))
+
+    steps = F.col("steps")
+    lead_in = F.when(leads_back("one"), F.col("other")).otherwise(F.col("one"))
+    can_fuse = F.col("open_ways") <= 1 + (leads_back("one") | leads_back("other")).cast("int")
+    fused = F.when(can_fuse, offer(lead_in["parent"], steps + lead_in["steps"]))
+    # A parent with several open ways may yet find a shorter one, so the way from it is kept.
+    still_open = fused.otherwise(offer(F.col("parent"), steps))
+    from_start = offer(F.lit(None), steps + F.col("settled"))
     is_loop = F.col("parent").eqNullSafe(F.col("node"))
-    offers = unsettled.select(*group, "node", F.inline(F.array(fused, kept)))
+    offers = unsettled.select(*group, "node", F.inline(F.array(still_open, from_start)))
     offers = offers.where(F.col("steps").isNotNull() & ~is_loop)
     settled = ways.where(is_settled).withColumn("is_new", F.lit(False)).select(offers.columns)
 
     best, best_before = F.min("steps"), F.min(F.when(~F.col("is_new"), F.col("steps")))
+    improved = is_settled & ~best.eqNullSafe(best_before)
     return (
         offers.unionByName(settled)
         .groupBy(*group, "node", "parent")
-        .agg(best.alias("steps"), (~best.eqNullSafe(best_before)).alias("improved"))
+        .agg(best.alias("steps"), improved.alias("improved"))
     )
