@@ -143,3 +143,19 @@ def test_hubs_beyond_the_mask_are_not_expanded_where_they_cannot_reach_the_bar(s
     monkeypatch.setattr(overlap, "_further_partners", counted)
     assert_exact_overlaps(spark, members)
     assert [pairs.count() for pairs in found] == [0]
+
+
+def test_a_bar_from_the_narrowest_hub_spares_most_of_the_others(spark, monkeypatch):
+    rng, names = random.Random(1), [f"g{n}" for n in range(1000)]
+    members, asked, partners = defaultdict(set), [], overlap._hub_partners
+    for hub in range(40):
+        for name in rng.sample(names, 300):
+            members[name].add(f"hub {hub}")
+
+    def counted(seats, *others):
+        asked.append(seats.where("bit_count(kind) >= bar").count())
+        return partners(seats, *others)
+
+    monkeypatch.setattr(overlap, "_hub_partners", counted)
+    assert_exact_overlaps(spark, members)
+    assert sum(asked) < 40 * 300 / 2

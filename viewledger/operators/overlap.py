@@ -50,12 +50,18 @@ def top_overlaps(memberships: DataFrame, n: int) -> DataFrame:
     best = materialize(_closest(pairs, n))
     # Hubs alone understate a pair that also shares ordinary members. Such a pair is either among
     # the best with its true score, or rightly ranks behind all of them.
-    by_hubs = materialize(_hub_partners(profiles, best, len(hubs), n))
-    best = _closest(_best_scores(best.drop("rank_no").unionByName(by_hubs)), n)
+    seats = _seats(profiles, len(hubs))
+    delegates = materialize(_as_other(top_n(seats, ["hub", "kind"], ["group"], n + 1), "hub"))
+    # A group asks at its narrowest hub first. That is cheapest, and raises the bar for the others.
+    is_narrowest = F.bit_count("kind") == F.bit_count("hubs")
+    for turn in (is_narrowest, ~is_narrowest):
+        by_hubs = materialize(_hub_partners(_with_bars(seats.where(turn), best, n), delegates, n))
+        pairs = pairs.unionByName(by_hubs)
+        best = materialize(_closest(_best_scores(best.drop("rank_no").unionByName(by_hubs)), n))
     if len(hubs) < _MASK_BITS:
         return best
     further = materialize(memberships.where(bit == 0).join(wide, "member"))
-    return _closest(_with_further_hubs(pairs.unionByName(by_hubs), best, further, profiles, n), n)
+    return _closest(_with_further_hubs(pairs, best, further, profiles, n), n)
 
 
 def _best_scores(pairs: DataFrame) -> DataFrame:
@@ -99,23 +105,20 @@ def _ordinary_partners(memberships: DataFrame, profiles: DataFrame) -> DataFrame
     return _scored(counted, F.col("count")).select(both_ways, "shared", "jaccard")
 
 
-def _hub_partners(profiles: DataFrame, best: DataFrame, hub_count: int, n: int) -> DataFrame:
+def _hub_partners(seats: DataFrame, delegates: DataFrame, n: int) -> DataFrame:
     """Pairs that include every top partner with which a group shares only hubs.
 
     Look for such a partner at the narrowest hub that the two share. There, only the wider hubs
     matter, so groups with equal bits up to that hub are of one *kind*. Those of a kind rank by
-    name, so its first `n + 1` stand for it (one may be the asking group), and kinds are compared
-    instead of groups. The widest hub has one kind, the next at most two, and so on.
+    name, so its first `n + 1` are its `delegates` (one may be the asking group), and kinds are
+    compared instead of groups. The widest hub has one kind, the next at most two, and so on.
 
-    A partner also has to reach the *bar* that the last of the group's `best` so far sets. A group
-    does not even ask where its kind has too few hubs for that.
+    A partner also has to reach the group's `bar`. A group does not even ask at those of its
+    `seats` where its kind has too few hubs for that.
     """
-    barred = _with_bars(profiles, best, n)
-    asking = _seats(barred, hub_count).where(F.bit_count("kind") >= F.col("bar"))
+    asking = seats.where(F.bit_count("kind") >= F.col("bar"))
     kinds = asking.groupBy("hub", "kind").agg(F.min("bar").alias("lowest_bar"))
 
-    seats = _seats(profiles, hub_count)
-    delegates = _as_other(top_n(seats, ["hub", "kind"], ["group"], n + 1), "hub")
     varied = hot_keys(kinds, ["hub"], HUB_REACH)
     compared = salted_join(kinds, delegates, ["hub"], spread_by=["kind"], hot=varied)
     common = F.bit_count(F.col("kind").bitwiseAND(F.col("other_kind")))
