@@ -17,6 +17,15 @@ LAYOUTS = {
     f"<div id=main>{ARTICLE}<div class='ad-slot'>{ASIDE}</div></div>"
     f"<div id='sidebar'><p>{ASIDE}</p></div>",
     "one form": f"<form><div>{MENU}</div><main>{ARTICLE}</main><p>{ASIDE}</p></form>",
+    "form without main": f"<form><div class=menu>{MENU}</div><div id=content>{ARTICLE}</div>"
+    f"<div class=comments><p>{ASIDE}</p></div>",
+    "wrapper named after its sidebar": f"<nav>{MENU}</nav><div class='content-sidebar-wrap'>"
+    f"<article class='post comments-open'>{ARTICLE}</article><aside><p>{ASIDE}</p></aside></div>",
+    "nested headline": "<header class=main-header><h1>Site</h1></header><article><header>"
+    "<div class=post-header><div><h1>The headline</h1></div><p>By someone</p></div></header>"
+    f"{ARTICLE.partition('</h1>')[2]}</article>",
+    "long comments under a headline": f"<article>{ARTICLE}</article><div id=comments>"
+    f"<h1>Comments</h1>{f'<p>{ASIDE}</p>' * 20}</div>",
     "bare": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>All rights kept.</div>",
 }
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,12 +29,32 @@ _FURNITURE_NAMES = set(
 _CONTENT_NAMES = {"article", "content", "entry", "main", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_ARTICLE_WORDS = 40
+"""The fewest words, links aside, for which an element can be taken to wrap an article."""
+
+
+@dataclass
+class _Furniture:
+    """An element that is marked as a menu, an advert, a comment or the like, and what it holds."""
+
+    outer: "_Furniture | None"
+    heads_content: bool
+    """Whether it is the header of an article, rather than that of the page."""
+    may_wrap: bool
+    """Whether only a name marks it, or it is a form. Sites put both around whole pages."""
+    words: int = 0
+    has_headline: bool = False
+
+    def wraps(self, page_words: int) -> bool:
+        """Whether it holds the article in spite of its mark, as `content-sidebar-wrap` does."""
+        has_most = self.words >= max(_ARTICLE_WORDS, page_words / 2)
+        return self.may_wrap and self.has_headline and has_most
 
 
 class _Element(NamedTuple):
     tag: str
-    furniture: bool = False
-    """Whether it or an element around it is marked as a menu, an advert, a comment or the like."""
+    furniture: _Furniture | None = None
+    """The innermost furniture among it and the elements around it."""
     content: int = 0
     """The strongest mark of content on it or around it: a name 1, `main` 2, `article` 3."""
     unseen: bool = False
@@ -69,11 +90,18 @@ def page_blocks(html: str) -> list[tuple[str, Features]]:
     reader.feed(html)
     reader.close()
     blocks = reader.blocks
-    best = max((each.element.content for each in blocks if not each.element.furniture), default=0)
+    # Text in a `main` or an `article` shows where the content is, so no furniture can be a wrapper.
+    is_marked = any(each.element.content > 1 and not each.element.furniture for each in blocks)
+
+    def in_furniture(block: Block) -> bool:
+        furniture = block.element.furniture
+        return furniture is not None and (is_marked or not furniture.wraps(reader.words))
+
+    best = max((each.element.content for each in blocks if not in_furniture(each)), default=0)
     edge = Block("", 0, 0.0, _Element(""))
 
     def features(before: Block, block: Block, after: Block) -> Features:
-        tag, furniture, content, _ = block.element
+        tag, content = block.element.tag, block.element.content
         return Features(
             words=block.words,
             link_density=block.link_density,
@@ -83,7 +111,7 @@ def page_blocks(html: str) -> list[tuple[str, Features]]:
             link_density_after=after.link_density,
             is_heading=tag in {"h1", "h2", "h3", "h4", "h5", "h6"},
             is_paragraph=tag in {"p", "blockquote", "pre"},
-            markup_hint=-1 if furniture or content < best else min(best, 1),
+            markup_hint=-1 if in_furniture(block) or content < best else min(best, 1),
         )
 
     neighbourhoods = zip([edge, *blocks], blocks, [*blocks[1:], edge], strict=False)
@@ -94,6 +122,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.words = 0
         self._open, self._open_tags = [_Element("")], Counter()
         self._parts, self._linked_parts, self._in_link = [], [], False
 
@@ -122,8 +151,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
         closed = None
         while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
+            closed = self._close_innermost()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -138,6 +166,17 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        while len(self._open) > 1:
+            self._close_innermost()
+
+    def _close_innermost(self) -> str:
+        tag, furniture, *_ = self._open.pop()
+        self._open_tags[tag] -= 1
+        outer = self._open[-1].furniture
+        if furniture and outer and furniture.outer is outer:
+            outer.words += furniture.words
+            outer.has_headline |= furniture.has_headline
+        return tag
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent = self._open[-1]
@@ -146,19 +185,26 @@ class _BlockReader(HTMLParser):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         names = {tag, *(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels)))}
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
+        # `main` is content wherever it stands.
+        furniture = None if tag == "main" else parent.furniture
         # An article's own header holds its headline, which is content, beside bylines and buttons.
-        is_headline = tag == "h1" and parent.tag == "header" and parent.content > 0
-        # Some sites wrap the whole page in a form, but `main` is content wherever it stands.
-        inherited = tag != "main" and (self._open[-2] if is_headline else parent).furniture
+        while tag == "h1" and furniture and furniture.heads_content:
+            furniture = furniture.outer
+        if marks:
+            heads_content = marks == {"header"} and parent.content > 0
+            furniture = _Furniture(furniture, heads_content, tag == "form" or tag not in _FURNITURE)
         content = {"article": 3, "main": 2}.get(tag, int(bool(names & _CONTENT_NAMES)))
         style = (attributes.get("style") or "").replace(" ", "")
         unseen = tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-        return _Element(
-            tag, inherited or bool(marks), max(parent.content, content), parent.unseen or unseen
-        )
+        return _Element(tag, furniture, max(parent.content, content), parent.unseen or unseen)
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            density = min(len(" ".join(self._linked_parts).split()) / len(words), 1.0)
-            self.blocks.append(Block(" ".join(words), len(words), density, self._open[-1]))
+            element = self._open[-1]
+            linked = min(len(" ".join(self._linked_parts).split()), len(words))
+            self.blocks.append(Block(" ".join(words), len(words), linked / len(words), element))
+            self.words += len(words) - linked
+            if element.furniture:
+                element.furniture.words += len(words) - linked
+                element.furniture.has_headline |= element.tag == "h1"
         self._parts, self._linked_parts = [], []
