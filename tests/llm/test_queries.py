@@ -7,11 +7,12 @@ import zlib
 from collections import Counter
 from itertools import cycle
 
+import duckdb
 import numpy as np
 import pytest
 
 from tests.llm import test_simhash, test_suffix_dedup
-from viewledger.llm import queries
+from viewledger.llm import queries, queries_sql
 
 
 def documents(spark, folder):
@@ -68,6 +69,16 @@ def test_benchmark_overlap_finds_whole_items(spark, medium_crawl):
         assert row.contaminated == (row.items_sha256 != sha256(""))
 
 
+def test_benchmark_overlap_matches_its_sql(spark, medium_crawl):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{medium_crawl}/{name}.parquet'")
+        expected = connection.sql(queries_sql.BENCHMARK_OVERLAP)
+        result = queries.benchmark_overlap(spark, medium_crawl)
+        assert result.columns == expected.columns
+        assert sorted(result.collect()) == sorted(expected.fetchall())
+
+
 def test_line_dedup_equals_an_unpruned_deletion_neighbourhood(spark, small_crawl):
     seen, expected = set(), {}
     for doc_id, text in sorted(documents(spark, small_crawl).items()):
