@@ -1,5 +1,8 @@
 """Bringing the whole history into a warehouse's lake."""
 
+from functools import partial
+from itertools import compress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from viewledger.entities import ENTITIES, Entity
 from viewledger.functions.dates import stamp_to_date
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.joins import union_labelled
+from viewledger.operators.layout import can_write_in_place
 from viewledger.plans.lake.landing import land, land_pages
+from viewledger.session import map_concurrently
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import arrival_order, days_of
 from viewledger.sources.scratch import materialize
@@ -33,34 +38,35 @@ def backfill_lake(
         rows = union_labelled({entity.name: earlier[entity] for entity in earlier}, "table_name")
         newest = F.max("landed_at").alias("last_updated")
         days = materialize(rows.groupBy("table_name", "export_date").agg(newest))
-        land(warehouse, earlier, days_of(days))
+        fits = partial(can_write_in_place, partition_by="export_date")
+        in_place = list(compress(earlier, map_concurrently(spark, fits, earlier.values())))
+        land(warehouse, earlier, days_of(days), in_place)
         warehouse.backfills.upsert(days)
     land_pages(warehouse, crawl.pages(), ENTITIES, marks={})
 
     sightings = {entity.name: _sightings(warehouse.landed(entity), entity) for entity in ENTITIES}
-    daily = (
-        union_labelled(sightings, "table_name")
-        .groupBy("table_name", "row_id", "day")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("arrival.from_page").alias("crawled"),
-            F.max_by("row_hash", "arrival").alias("row_hash"),
-        )
-    )
-    return daily.groupBy("table_name", "row_id").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("crawled").alias("crawled_rows"),
-        F.count("*").alias("days_seen"),
-        F.min("day").alias("first_seen"),
-        F.max("day").alias("last_seen"),
-        F.max_by("row_hash", "day").alias("last_hash"),
-    )
+    return _spans(union_labelled(sightings, "table_name"))
 
 
 def _sightings(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(
         F.col(entity.id).alias("row_id"),
         stamp_to_date("export_date").alias("day"),
-        F.struct(*arrival_order(rows)).alias("arrival"),
-        row_hash(entity.staged_columns).alias("row_hash"),
+        *arrival_order(rows),
+        # As bytes, the hash takes half the room in the shuffle.
+        F.unhex(row_hash(entity.staged_columns)).alias("digest"),
+    )
+
+
+def _spans(sightings: DataFrame) -> DataFrame:
+    """One row per table and id, in one shuffle. The calendar bounds each id's set of days."""
+    day = F.col("day")
+    place = F.when(day.isNotNull(), F.struct(day, *arrival_order(sightings)))
+    return sightings.groupBy("table_name", "row_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if("from_page").alias("crawled_rows"),
+        (F.size(F.collect_set(day)) + F.bool_or(day.isNull()).cast("long")).alias("days_seen"),
+        F.min(day).alias("first_seen"),
+        F.max(day).alias("last_seen"),
+        F.lower(F.hex(F.max_by("digest", place))).alias("last_hash"),
     )

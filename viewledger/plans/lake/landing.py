@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewledger.entities import Entity
 from viewledger.functions.casts import utc_time
 from viewledger.operators.ranking import drop_copies
+from viewledger.operators.repeats import RepeatedKeys
 from viewledger.plans.lake.quarantine import quarantine_pages
 from viewledger.session import map_concurrently, run_concurrently
 from viewledger.sources.lake import LakeTable, arrival_order, days_of
@@ -19,20 +20,39 @@ from viewledger.sources.scratch import materialize, release
 from viewledger.sources.warehouse import Warehouse
 
 
-def missing_rows(lake: LakeTable, rows: DataFrame, days: Collection[str]) -> DataFrame:
+def missing_rows(
+    lake: LakeTable, rows: DataFrame, days: Collection[str], in_place: bool = False
+) -> DataFrame:
     """Those of `rows`, which lie on `days`, that the lake lacks, each once.
 
     A row is known by its place in the order of arrival. Appending these therefore completes a
     write that stopped halfway, and a second crawl of a day adds to the first.
-    """
-    identity = arrival_order(rows)
-    return drop_copies(rows, identity).join(lake.read(days), identity, "left_anti")
 
+    Only the rows that may be copies, or may be stored, are shuffled. With `in_place` they are then
+    gathered by day, for a caller who writes the result without another shuffle.
+    """
+    identity, stored = arrival_order(rows), lake.read(days)
+    repeats = RepeatedKeys(identity, rows, stored)
+    distinct = drop_copies(repeats.contested(rows), identity)
+    checked = distinct.join(repeats.contested(stored), identity, "left_anti")
+    return repeats.lone(rows).unionByName(_by_day(checked) if in_place else checked)
+
+
+def land(
+    warehouse: Warehouse,
+    offers: Mapping[Entity, DataFrame],
+    days: Collection[str],
+    in_place: Collection[Entity] = (),
+) -> None:
+    """Append what the lake lacks of each entity's rows, which lie on `days`, as landing now.
 
-def land(warehouse: Warehouse, offers: Mapping[Entity, DataFrame], days: Collection[str]) -> None:
-    """Append what the lake lacks of each entity's rows, which lie on `days`, as landing now."""
+    One shuffle gathers the rows by day, except for the entities that are landed `in_place`.
+    """
     spark, lakes = warehouse.spark, {entity: warehouse.lake(entity) for entity in offers}
-    missing = {entity: missing_rows(lakes[entity], rows, days) for entity, rows in offers.items()}
+    missing = {
+        entity: missing_rows(lakes[entity], rows, days, entity in in_place)
+        for entity, rows in offers.items()
+    }
     stored = []
     if warehouse.landings.current(list(days)):
         # This may be a rerun, which must leave no trace. Storing what is missing tells, and
@@ -46,7 +66,7 @@ def land(warehouse: Warehouse, offers: Mapping[Entity, DataFrame], days: Collect
 
         def append(entity: Entity) -> None:
             stamped = missing[entity].withColumn("landed_at", F.lit(landed_at))
-            lakes[entity].append(stamped.hint("rebalance", "export_date"))
+            lakes[entity].append(stamped if entity in in_place else _by_day(stamped))
 
         map_concurrently(spark, append, missing)
     release(*stored)
@@ -77,6 +97,10 @@ def as_lake_rows(flattened: DataFrame) -> DataFrame:
     return flattened.withColumnRenamed("page_id", "arrival_no").withColumn("from_page", F.lit(True))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "export_date")
+
+
 def _unknown_rows(parsed: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
     rows = as_lake_rows(flatten(parsed, entity))
     if mark := marks.get(entity.row_mark):
