@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, landed, sql_of, write_crawl
+from tests.support import assert_matches_sql, assert_rows, landed, sql_of, write_crawl, write_table
 from viewledger.entities import VIDEO_DETAILS
-from viewledger.operators import layout, ranking
+from viewledger.operators import layout, loads, ranking
 from viewledger.plans.lake.backfill import backfill_lake
+from viewledger.streaming.snapshots import stream_lake_to_staging
 
 DAYS = [f"2025010{day}" for day in range(1, 7)]
 
@@ -67,3 +68,24 @@ def test_scattered_rows_are_gathered_by_day(spark, tmp_path, warehouse, monkeypa
     assert_rows(spans.select("row_id", "row_count"), [(str(n), len(DAYS)) for n in range(5)])
     files = warehouse.lake(VIDEO_DETAILS).loose_files()
     assert {day: len(files[day]) for day in files} == dict.fromkeys(DAYS, 1)
+
+
+@pytest.mark.parametrize(("files_per_day", "gathered"), [(layout.FILES_PER_PARTITION, 3), (0, 4)])
+def test_a_stream_batch_shuffles_only_the_stored_rows_that_it_contests(
+    spark, tmp_path, warehouse, monkeypatch, ranked, rebalanced, files_per_day, gathered
+):
+    monkeypatch.setattr(layout, "FILES_PER_PARTITION", files_per_day)
+    joined = count_rows_into(monkeypatch, loads, "_against")
+    late, stored = snapshots([0], "late"), snapshots(range(50), "stored")
+    batch = [*late, *snapshots([1, 50], "outdated"), *snapshots([1, 50, 51], "new")]
+    for n, rows in enumerate([stored, batch]):
+        for counts in (ranked, joined, rebalanced):
+            counts.clear()
+        write_table(tmp_path / f"video_details.parquet/{n}.parquet", "video_details", rows)
+        staged = stream_lake_to_staging(spark, str(tmp_path), warehouse.root)
+
+    per_day = [sum(counts) / len(DAYS) for counts in (ranked, joined, rebalanced)]
+    assert per_day == [5, 5, gathered]
+    titles = dict.fromkeys(range(50), "stored") | dict.fromkeys([1, 50, 51], "new")
+    expected = [(str(n), day, title) for n, title in titles.items() for day in DAYS]
+    assert_rows(staged.select("video_id", "export_date", "video_title"), expected)

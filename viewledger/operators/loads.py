@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.history import versions_of_changes
 from viewledger.operators.joins import hot_keys, salted_join
+from viewledger.operators.layout import can_write_in_place
+from viewledger.operators.ranking import keep_last
+from viewledger.operators.repeats import RepeatedKeys
 from viewledger.sources.scratch import materialize, release
 from viewledger.sources.tables import StoredTable
 
@@ -48,13 +51,18 @@ def upsert(
     batch: DataFrame,
     key: Sequence[str],
     partitions: Collection[str] | None = None,
+    last_by: Sequence[str] = (),
 ) -> None:
     """Replace the stored rows of the batch's keys by the batch, nulls included.
 
-    Given the `partitions` that the batch lies in, no other partition is read or written.
+    Given the `partitions` that the batch lies in, no other partition is read or written. Given
+    `last_by`, only each key's last batch row in that order counts.
     """
-    kept = table.read(partitions).join(batch.select(*key), list(key), "left_anti")
-    _store(table, kept.unionByName(batch), partitions)
+
+    def settle(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return stored.join(offered.select(*key), list(key), "left_anti").unionByName(offered)
+
+    _store(table, batch, key, partitions, last_by, settle)
 
 
 def upsert_in_order(
@@ -63,16 +71,21 @@ def upsert_in_order(
     key: Sequence[str],
     order: str,
     partitions: Collection[str] | None = None,
+    last_by: Sequence[str] = (),
 ) -> None:
-    """Keep each key's row with the greatest `order`, be it stored or new; `batch` has a key once.
+    """Keep each key's row with the greatest `order`, be it stored or new.
 
+    `batch` has a key once, unless `last_by` tells which of its rows counts, as in `upsert`.
     The result does not depend on how rows are cut into batches, nor on the batches' order. Each
     side is compared with the other's keys and orders alone.
     """
-    stored = table.read(partitions)
-    kept = _against(stored, batch, key, order, _is_unknown_or_less, "left_anti")
-    winners = _against(batch, stored, key, order, operator.le, "left_anti")
-    _store(table, kept.unionByName(winners), partitions)
+
+    def settle(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        kept = _against(stored, offered, key, order, _is_unknown_or_less, "left_anti")
+        winners = _against(offered, stored, key, order, operator.le, "left_anti")
+        return kept.unionByName(winners)
+
+    _store(table, batch, key, partitions, last_by, settle)
 
 
 def append_in_order(
@@ -137,14 +150,38 @@ def _against(
     return rows.join(rivals, [*same_key, compare(F.col(order), F.col(f"_rival_{order}"))], how)
 
 
-def _store(table: StoredTable, rows: DataFrame, partitions: Collection[str] | None) -> None:
+def _store(
+    table: StoredTable,
+    batch: DataFrame,
+    key: Sequence[str],
+    partitions: Collection[str] | None,
+    last_by: Sequence[str],
+    settle: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Write `settle(stored rows, batch rows)`, which keeps any row that is alone with its key.
+
+    Within `partitions`, such rows are neither ranked nor joined. The stored ones already lie by
+    partition and are never shuffled; the new ones are only if they would make many small files.
+    """
+
+    def settled(stored: DataFrame, offered: DataFrame) -> DataFrame:
+        return settle(stored, keep_last(offered, key, last_by) if last_by else offered)
+
+    stored = table.read(partitions)
     if partitions is None:
-        table.replace(rows)
-    elif len(partitions) <= _FEW_PARTITIONS:
-        table.replace_partitions(rows)
+        table.replace(settled(stored, batch))
+        return
+    repeats = RepeatedKeys(key, stored, batch)
+    changed = settled(repeats.contested(stored), repeats.contested(batch))
+    new, column = repeats.lone(batch), table.partition_by
+    if len(partitions) <= _FEW_PARTITIONS:
+        rows = changed.unionByName(new)
+    elif can_write_in_place(batch, column):
+        rows = changed.hint("rebalance", column).unionByName(new)
     else:
-        # One more shuffle gives each partition few files, and still splits a large one over tasks.
-        table.replace_partitions(rows.hint("rebalance", table.partition_by))
+        # A shuffle gives each partition few files, and still splits a large one over tasks.
+        rows = changed.unionByName(new).hint("rebalance", column)
+    table.replace_partitions(repeats.lone(stored).unionByName(rows))
 
 
 def fingerprint(rows: DataFrame) -> str:

@@ -12,7 +12,7 @@ from viewledger.entities import Entity, LoadMode
 from viewledger.functions.dates import utc_day
 from viewledger.operators import loads
 from viewledger.plans.lake.quarantine import defect, quarantine_rows
-from viewledger.plans.staging.tables import stage_for_storing
+from viewledger.plans.staging.tables import STORED_ORDER, stage_for_storing
 from viewledger.session import map_concurrently
 from viewledger.sources.lake import Lake, arrival_order
 from viewledger.sources.marks import instant
@@ -110,7 +110,9 @@ def _write(table: StoredTable, batch: Batch, in_order: bool) -> None:
         load_history(table, batch.sound_rows, key, tracked)
         return
 
-    rows = stage_for_storing(batch.sound_rows, entity)
+    # The upsert reduces snapshots itself, and shuffles only the keys that repeat to do so.
+    by_day = entity.mode is LoadMode.SNAPSHOT
+    rows = stage_for_storing(batch.sound_rows, entity, reduce=not by_day)
     if entity.mode is LoadMode.APPEND:
         edits = None
         if entity.updated_at in key:
@@ -120,11 +122,11 @@ def _write(table: StoredTable, batch: Batch, in_order: bool) -> None:
         else:
             loads.append_missing(table, rows, key, within=edits)
     else:
-        days = batch.days if entity.mode is LoadMode.SNAPSHOT else None
+        days, last_by = (batch.days, STORED_ORDER) if by_day else (None, ())
         if in_order:
-            loads.upsert_in_order(table, rows, key, "arrival", days)
+            loads.upsert_in_order(table, rows, key, "arrival", days, last_by)
         else:
-            loads.upsert(table, rows, key, days)
+            loads.upsert(table, rows, key, days, last_by)
 
 
 def load_after_marks(

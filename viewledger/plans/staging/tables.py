@@ -14,6 +14,9 @@ from viewledger.sources.lake import Lake, arrival_order
 from viewledger.sources.tables import StoredTable
 from viewledger.sources.warehouse import BOOKKEEPING, STAGING, Warehouse, open_lake
 
+# The bookkeeping columns that order staged rows as `load_order` orders lake rows.
+STORED_ORDER = ("source_file", "arrival")
+
 
 def load_order(rows: DataFrame, entity: Entity) -> list[str]:
     """The columns that order an entity's lake rows as a load applies them."""
@@ -32,8 +35,11 @@ def stage(rows: DataFrame, entity: Entity, *carried: str) -> DataFrame:
     return as_staged(winners, entity.staged_columns, *carried)
 
 
-def stage_for_storing(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Like `stage`, with the bookkeeping by which later loads can tell which row comes first."""
+def stage_for_storing(rows: DataFrame, entity: Entity, reduce: bool = True) -> DataFrame:
+    """Like `stage`, with the bookkeeping by which later loads can tell which row comes first.
+
+    Without `reduce` all rows of a key stay, for the load to choose among by `STORED_ORDER`.
+    """
     order = load_order(rows, entity)
 
     def known(name: str) -> Column:
@@ -42,7 +48,11 @@ def stage_for_storing(rows: DataFrame, entity: Entity) -> DataFrame:
     fields = ("from_page", "export_date", "arrival_no", "item_no", "reply_no")
     values = {"arrival": F.struct(*map(known, fields)), "source_file": known("source_file")}
     kept = [values[name].cast(kind).alias(name) for name, kind in BOOKKEEPING.items()]
-    staged = stage(rows, entity, *(name for name in order if name != "export_date"))
+    carried = [name for name in order if name != "export_date"]
+    if reduce:
+        staged = stage(rows, entity, *carried)
+    else:
+        staged = as_staged(rows.dropna(subset=list(entity.key)), entity.staged_columns, *carried)
     return staged.select(*entity.staged_columns, "row_hash", *kept)
 
 
