@@ -1,6 +1,7 @@
 """Telling the rows that are alone with their key from all others."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
 from viewledger.operators import repeats
@@ -24,3 +25,20 @@ def test_a_key_repeats_across_frames_whatever_its_type(spark):
     for rows, own in ((narrow, 1), (wide, 3)):
         assert_rows(split.lone(rows), [(own,)])
         assert_rows(split.contested(rows), [(2,)])
+
+
+def test_rivals_count_only_against_the_frames(spark):
+    rows = frame(spark, "key long", [(1,), (2,), (3,), (3,)])
+    rivals = frame(spark, "key long", [(2,), (4,), (4,)])
+    with RepeatedKeys(["key"], rows, rivals=rivals).stored() as split:
+        assert_rows(split.lone(rows), [(1,)])
+        assert_rows(split.contested(rivals), [(2,)])
+
+
+def test_rows_outside_the_range_of_the_repeats_are_lone(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", 1)
+    inside, outside = [(key,) for key in range(200)] * 2, [(None,), (200,), (201,)]
+    rows = frame(spark, "key long", inside + outside)
+    split = RepeatedKeys(["key"], rows, within=F.col("key") < 200)
+    assert_rows(split.lone(rows), outside)
+    assert_rows(split.contested(rows), inside)

stream_pages_to_lake: find repeated pages once per batch

Symptom: Each batch went over its parsed pages four or five times per table and over the day's lake rows four times, then stored its new rows twice.
Evidence: Each of the seven tables built its own bitmap of repeated rows two or three times. On sf0.01 the run had read 8,108 rows with 76 cache scans and 101 exchanges when it was stopped, unfinished, at 1,511 MB in the main process.
Fix: Build one bitmap of repeated page ids per batch, within the batch's id range, and share it between the tables. It also shows when a batch is no replay, so its rows go straight to the lake. Rows of repeated pages are still compared one by one.
Effect: at 1 GB of input CPU 630 -> 449 s, shuffle 0.60 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 36.77 -> 19.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1288 -> 962 s, shuffle 3.47 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 219.88 -> 118.54 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 218 -> 185 MB; with hot keys, at 1 GB of input CPU 615 -> 429 s, shuffle 0.60 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 36.77 -> 19.82 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -4,12 +4,14 @@ Dropping copies or replacing stored rows changes nothing for such a row. Finding
 shuffle of the keys' hashes, which is a small part of the cost of shuffling whole rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.joins import union_all
+from viewledger.sources.scratch import materialize, release
 
 # The bitmap has at most this many words of 64 bits, which bounds its broadcast.
 BITMAP_WORDS = 2**20
@@ -21,16 +23,43 @@ class RepeatedKeys:
     `lone` and `contested` split each of those frames in two. No repeated key is ever missed, but
     a lone one counts as contested if it shares its bit: one in 70 does for a million repeats.
     The frames are computed again for each part, and must give the same rows every time.
+
+    A key of the frames also repeats if `rivals` has it; repeats among the rivals alone are ignored.
+    `within` is a condition on the key that every repeated one meets, such as a range. The scans
+    for keys and for contested rows then skip the files that lie outside it.
     """
 
-    def __init__(self, key: Sequence[str], *frames: DataFrame) -> None:
+    def __init__(
+        self,
+        key: Sequence[str],
+        *frames: DataFrame,
+        rivals: DataFrame | None = None,
+        within: Column | None = None,
+    ) -> None:
+        self._within = F.lit(True) if within is None else within
         keys = union_all(rows.select(*key) for rows in frames)
+        is_repeated = F.count("*") > 1
+        if rivals is not None:
+            keys = union_all([keys.withColumn("_own", F.lit(True)), rivals.select(*key)])
+            is_repeated &= F.bool_or("_own")
         # Equal values hash alike only if they have the same type.
-        self._hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
-        repeated = keys.groupBy(self._hash.alias("_hash")).count().where(F.col("count") > 1)
+        self._hash = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in key))
+        hashes = keys.where(self._within).groupBy(self._hash.alias("_hash"))
+        repeated = hashes.agg(is_repeated.alias("_repeated")).where("_repeated")
         word, bit = _place(F.col("_hash"))
         self._bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
 
+    @contextmanager
+    def stored(self) -> Iterator["RepeatedKeys"]:
+        """Find the keys once for all jobs within the block. Otherwise each finds them anew."""
+        planned = self._bitmap
+        self._bitmap = materialize(planned)
+        try:
+            yield self
+        finally:
+            release(self._bitmap)
+            self._bitmap = planned
+
     def lone(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is certain to occur nowhere else. They stay in their tasks."""
         return self._match(rows, "left_anti")
@@ -42,7 +71,7 @@ class RepeatedKeys:
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         word, bit = _place(self._hash)
         is_marked = [word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0]
-        return rows.join(F.broadcast(self._bitmap), is_marked, how)
+        return rows.join(F.broadcast(self._bitmap), [self._within, *is_marked], how)
 
 
 def _place(hashed: Column) -> tuple[Column, Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from viewledger.entities import Entity
 from viewledger.functions.casts import utc_time
+from viewledger.operators.joins import union_all
 from viewledger.operators.ranking import drop_copies
 from viewledger.operators.repeats import RepeatedKeys
 from viewledger.plans.lake.quarantine import quarantine_pages
@@ -21,7 +22,11 @@ from viewledger.sources.warehouse import Warehouse
 
 
 def missing_rows(
-    lake: LakeTable, rows: DataFrame, days: Collection[str], in_place: bool = False
+    lake: LakeTable,
+    rows: DataFrame,
+    days: Collection[str],
+    in_place: bool = False,
+    repeats: RepeatedKeys | None = None,
 ) -> DataFrame:
     """Those of `rows`, which lie on `days`, that the lake lacks, each once.
 
@@ -29,10 +34,11 @@ def missing_rows(
     write that stopped halfway, and a second crawl of a day adds to the first.
 
     Only the rows that may be copies, or may be stored, are shuffled. With `in_place` they are then
-    gathered by day, for a caller who writes the result without another shuffle.
+    gathered by day, for a caller who writes the result without another shuffle. A caller who
+    knows the `repeats` among these and the stored rows saves their scans by passing them.
     """
     identity, stored = arrival_order(rows), lake.read(days)
-    repeats = RepeatedKeys(identity, rows, stored)
+    repeats = repeats or RepeatedKeys(identity, rows, stored)
     distinct = drop_copies(repeats.contested(rows), identity)
     checked = distinct.join(repeats.contested(stored), identity, "left_anti")
     return repeats.lone(rows).unionByName(_by_day(checked) if in_place else checked)
@@ -43,18 +49,20 @@ def land(
     offers: Mapping[Entity, DataFrame],
     days: Collection[str],
     in_place: Collection[Entity] = (),
+    repeats: RepeatedKeys | None = None,
 ) -> None:
     """Append what the lake lacks of each entity's rows, which lie on `days`, as landing now.
 
     One shuffle gathers the rows by day, except for the entities that are landed `in_place`.
+    Any `repeats` that are passed must cover all the entities' rows, offered and stored.
     """
     spark, lakes = warehouse.spark, {entity: warehouse.lake(entity) for entity in offers}
     missing = {
-        entity: missing_rows(lakes[entity], rows, days, entity in in_place)
+        entity: missing_rows(lakes[entity], rows, days, entity in in_place, repeats)
         for entity, rows in offers.items()
     }
     stored = []
-    if warehouse.landings.current(list(days)):
+    if warehouse.landings.current(list(days)) and not _is_sure_to_add(offers, repeats):
         # This may be a rerun, which must leave no trace. Storing what is missing tells, and
         # spares computing it again for the write.
         stored = map_concurrently(spark, materialize, missing.values())
@@ -83,11 +91,13 @@ def land_pages(
     parsed = parse_for(pages, *tables).persist()
     try:
         offers = {entity: _unknown_rows(parsed, entity, marks) for entity in tables}
-        steps = [
-            partial(land, warehouse, offers, days_of(parsed)),
-            partial(quarantine_pages, warehouse, parsed),
-        ]
-        run_concurrently(warehouse.spark, steps)
+        days = days_of(parsed)
+        with _repeated_pages(warehouse, parsed, tables, days).stored() as repeats:
+            steps = [
+                partial(land, warehouse, offers, days, repeats=repeats),
+                partial(quarantine_pages, warehouse, parsed),
+            ]
+            run_concurrently(warehouse.spark, steps)
     finally:
         parsed.unpersist()
 
@@ -101,6 +111,24 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "export_date")
 
 
+def _repeated_pages(
+    warehouse: Warehouse, parsed: DataFrame, tables: Sequence[Entity], days: Collection[str]
+) -> RepeatedKeys:
+    """The pages that come twice or have rows in the lake. No row of any other page can repeat."""
+    offered = as_lake_rows(parsed)
+    lakes = (warehouse.lake(entity).read(days) for entity in tables)
+    landed = union_all(rows.where("from_page").select("arrival_no") for rows in lakes)
+    page = F.col("arrival_no")
+    first, last = offered.agg(F.min(page), F.max(page)).first()
+    in_range = page.between(first, last) | page.isNull()
+    return RepeatedKeys(["arrival_no"], offered, rivals=landed, within=in_range)
+
+
+def _is_sure_to_add(offers: Mapping[Entity, DataFrame], repeats: RepeatedKeys | None) -> bool:
+    """Whether some row is known not to be in the lake. The search ends at the first such row."""
+    return repeats is not None and any(not repeats.lone(rows).isEmpty() for rows in offers.values())
+
+
 def _unknown_rows(parsed: DataFrame, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
     rows = as_lake_rows(flatten(parsed, entity))
     if mark := marks.get(entity.row_mark):
