@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, page, rows_of, write_crawl
-from viewledger.entities import PLAYLIST, VIDEO_DETAILS
+from tests.support import assert_rows, landed, page, rows_of, thread, write_crawl
+from viewledger.entities import PLAYLIST, VIDEO_COMMENTS, VIDEO_DETAILS
 from viewledger.plans.lake import landing
-from viewledger.plans.lake.quarantine import page_quarantine
+from viewledger.plans.lake.quarantine import page_quarantine, row_quarantine
+from viewledger.plans.staging.ingest import ingest
 from viewledger.sources.crawl import CrawlFolder
 
+DAYS = [f"2025010{day}" for day in range(1, 7)]
+
 
 @pytest.fixture
 def scans_of(spark):
@@ -86,3 +89,33 @@ def test_a_page_delivered_again_adds_only_what_the_lake_lacks(warehouse, deliver
     stored = warehouse.landed(VIDEO_DETAILS).select("arrival_no", "video_id")
     assert_rows(stored, [(1, "a"), (1, None), (2, "b"), (None, "no page")])
     assert_rows(page_quarantine(warehouse).read().select("page_id"), [(2,)])
+
+
+def test_both_sources_are_staged_without_reading_staging_back(spark, tmp_path, warehouse, scans_of):
+    noon = "2025-01-01T12:00:00Z"
+    snapshots = [landed(day, video_id="a", video_title="earlier") for day in DAYS]
+    crawl = write_crawl(
+        tmp_path / "crawl",
+        video_details=[*snapshots, snapshots[0]],
+        playlist=[landed("20250109", playlist_id=id) for id in ("p", "q", None)],
+        video_comments=[landed("20250109", comment_id="c", comment_updated_at=noon)] * 2,
+        api_pages=[
+            videos(1, "a", None),
+            page(2, "playlists", [{"id": "p"}, {}]),
+            page(3, "comment_threads", [thread("c", noon), thread("d", noon), thread("e", None)]),
+        ],
+    )
+    tables = [VIDEO_DETAILS, PLAYLIST, VIDEO_COMMENTS]
+    scans = scans_of(ingest, CrawlFolder(spark, crawl), warehouse, tables)
+    assert not scans("analytics/staging/")
+    assert len(scans("video_details.parquet")) == 4
+
+    sources = {
+        VIDEO_DETAILS: [*[("a", False)] * 5, ("a", True)],
+        PLAYLIST: [("p", True), ("q", False)],
+        VIDEO_COMMENTS: [("c", False), ("d", True)],
+    }
+    for entity, expected in sources.items():
+        staged = warehouse.staging(entity).read()
+        assert_rows(staged.select(entity.id, "arrival.from_page"), expected)
+    assert [row_quarantine(warehouse, entity).read().count() for entity in tables] == [1, 2, 1]

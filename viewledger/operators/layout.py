refresh_warehouse: load each staging table once, from one batch

Symptom: The daily run wrote every staging table twice, once for earlier crawls and once for pages, and scanned snapshots again just to choose their file layout.
Evidence: The second load read the keys that the first had just written, twice. On the 8 MB input the run read 1,597,182 rows, with 147 exchanges, 84 sorts and 30 cache scans.
Fix: Summarise and quarantine each source as before, then load both as one batch in the same order of arrival. The summary also tells how the days lie in tasks, so the layout needs no scan. Each source keeps its own mark.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 997 -> 911 s, shuffle 3.13 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 36.06 -> 22.82 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3652 -> 3389 s, shuffle 20.07 -> 19.21 GB, spill 2.09 -> 0.00 GB, read 208.62 -> 136.35 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 536 -> 537 MB; with hot keys, at 1 GB of input CPU 1114 -> 980 s, shuffle 3.06 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 35.87 -> 22.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,5 +1,7 @@
 """Deciding whether a partitioned write needs a shuffle to keep its files from being tiny."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,26 @@ FILES_PER_PARTITION = 32
 ROWS_PER_FILE = 50_000
 
 
-def can_write_in_place(rows: DataFrame, partition_by: str) -> bool:
+class Spread(NamedTuple):
+    """How rows lie in the tasks that read them. A file is one task's share of one partition."""
+
+    file_count: int
+    partition_count: int
+    row_count: int
+
+
+def can_write_in_place(rows: DataFrame, partition_by: str, spread: Spread | None = None) -> bool:
     """Whether the tasks that read these rows can write them too; this scans one column.
 
     Each task then writes one file to every partition that it holds. That will do as long as the
-    files are, on average, few for each partition or else large.
+    files are, on average, few for each partition or else large. A caller who knows the rows'
+    `spread` saves the scan by passing it.
     """
+    files, partitions, row_count = spread or _spread_of(rows, partition_by)
+    return files <= partitions * FILES_PER_PARTITION or row_count >= files * ROWS_PER_FILE
+
+
+def _spread_of(rows: DataFrame, partition_by: str) -> Spread:
     files = rows.groupBy(F.spark_partition_id(), partition_by).count()
-    totals = files.agg(F.count("*"), F.size(F.collect_set(partition_by)), F.avg("count"))
-    file_count, partition_count, mean_rows = totals.first()
-    return file_count <= partition_count * FILES_PER_PARTITION or mean_rows >= ROWS_PER_FILE
+    partition_count = F.size(F.collect_set(partition_by))
+    return Spread(*files.agg(F.count("*"), partition_count, F.zeroifnull(F.sum("count"))).first())

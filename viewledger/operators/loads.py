@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.history import versions_of_changes
 from viewledger.operators.joins import hot_keys, salted_join
-from viewledger.operators.layout import can_write_in_place
+from viewledger.operators.layout import Spread, can_write_in_place
 from viewledger.operators.ranking import keep_last
 from viewledger.operators.repeats import RepeatedKeys
 from viewledger.sources.scratch import materialize, release
@@ -52,17 +52,19 @@ def upsert(
     key: Sequence[str],
     partitions: Collection[str] | None = None,
     last_by: Sequence[str] = (),
+    spread: Spread | None = None,
 ) -> None:
     """Replace the stored rows of the batch's keys by the batch, nulls included.
 
     Given the `partitions` that the batch lies in, no other partition is read or written. Given
-    `last_by`, only each key's last batch row in that order counts.
+    `last_by`, only each key's last batch row in that order counts. Given its `spread`, the batch
+    is not scanned to choose the layout of the files.
     """
 
     def settle(stored: DataFrame, offered: DataFrame) -> DataFrame:
         return stored.join(offered.select(*key), list(key), "left_anti").unionByName(offered)
 
-    _store(table, batch, key, partitions, last_by, settle)
+    _store(table, batch, key, partitions, last_by, spread, settle)
 
 
 def upsert_in_order(
@@ -72,6 +74,7 @@ def upsert_in_order(
     order: str,
     partitions: Collection[str] | None = None,
     last_by: Sequence[str] = (),
+    spread: Spread | None = None,
 ) -> None:
     """Keep each key's row with the greatest `order`, be it stored or new.
 
@@ -85,7 +88,7 @@ def upsert_in_order(
         winners = _against(offered, stored, key, order, operator.le, "left_anti")
         return kept.unionByName(winners)
 
-    _store(table, batch, key, partitions, last_by, settle)
+    _store(table, batch, key, partitions, last_by, spread, settle)
 
 
 def append_in_order(
@@ -156,6 +159,7 @@ def _store(
     key: Sequence[str],
     partitions: Collection[str] | None,
     last_by: Sequence[str],
+    spread: Spread | None,
     settle: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
     """Write `settle(stored rows, batch rows)`, which keeps any row that is alone with its key.
@@ -176,7 +180,7 @@ def _store(
     new, column = repeats.lone(batch), table.partition_by
     if len(partitions) <= _FEW_PARTITIONS:
         rows = changed.unionByName(new)
-    elif can_write_in_place(batch, column):
+    elif can_write_in_place(batch, column, spread):
         rows = changed.hint("rebalance", column).unionByName(new)
     else:
         # A shuffle gives each partition few files, and still splits a large one over tasks.

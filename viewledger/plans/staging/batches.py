@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from viewledger.entities import Entity, LoadMode
 from viewledger.functions.dates import utc_day
 from viewledger.operators import loads
+from viewledger.operators.joins import union_all
+from viewledger.operators.layout import Spread
 from viewledger.plans.lake.quarantine import defect, quarantine_rows
 from viewledger.plans.staging.tables import STORED_ORDER, stage_for_storing
 from viewledger.session import map_concurrently
@@ -27,11 +29,13 @@ class Batch:
     """Lake rows of one entity, and what one narrow scan tells about them.
 
     The edit times are text, as they are staged, and cover only the rows without a defect.
+    `file_count` estimates the pairs of a day and a task that reads it, and affects only the layout.
     """
 
     entity: Entity
     rows: DataFrame
     days: list[str]
+    file_count: int
     row_count: int
     rejected_count: int
     newest_landing: datetime | None
@@ -43,8 +47,9 @@ class Batch:
         """Scan the rows' keys and times."""
         is_sound = defect(entity).isNull()
         edited = F.when(is_sound, F.col(entity.updated_at)) if entity.updated_at else F.lit(None)
-        summary = rows.agg(
+        summary = rows.withColumn("_task", F.spark_partition_id()).agg(
             F.sort_array(F.collect_set("export_date")).alias("days"),
+            F.approx_count_distinct(F.xxhash64("_task", "export_date")).alias("file_count"),
             F.count("*").alias("row_count"),
             F.count_if(~is_sound).alias("rejected_count"),
             F.max(F.unix_micros("landed_at")).alias("newest_landing"),
@@ -57,6 +62,24 @@ class Batch:
         day = F.col("export_date")
         return cls(entity, rows.where(day.isin(found["days"]) | day.isNull()), **found)
 
+    def together_with(self, other: "Batch") -> "Batch":
+        """The sound rows of two sources as one batch, for a load in order."""
+        if not (self.row_count and other.row_count):
+            return self if self.row_count else other
+        both = (self, other)
+        return Batch(
+            self.entity,
+            union_all(batch.sound_rows for batch in both).fillna({"from_page": False}),
+            days=sorted({*self.days, *other.days}),
+            file_count=self.file_count + other.file_count,
+            row_count=sum(batch.row_count - batch.rejected_count for batch in both),
+            rejected_count=0,
+            # Each source's landing times have a clock of their own.
+            newest_landing=None,
+            first_edit=min((batch.first_edit for batch in both if batch.first_edit), default=None),
+            last_edit=max((batch.last_edit for batch in both if batch.last_edit), default=None),
+        )
+
     @property
     def sound_rows(self) -> DataFrame:
         """The rows that can be staged."""
@@ -82,24 +105,36 @@ def load_history(
     loads.merge_history(table, changes, key, tracked, ["landed_at", "arrival"])
 
 
+def screen_batch(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Batch:
+    """Scan lake rows and quarantine those with a defect. The others are yet to be loaded."""
+    batch = Batch.of(entity, rows)
+    if batch.rejected_count:
+        quarantine_rows(warehouse, entity, batch.rows)
+    logger.info(
+        "%s: %d rows read, %d rejected", entity.staging_name, batch.row_count, batch.rejected_count
+    )
+    return batch
+
+
 def load_batch(
-    warehouse: Warehouse, entity: Entity, rows: DataFrame, in_order: bool = False
+    warehouse: Warehouse,
+    entity: Entity,
+    rows: DataFrame,
+    in_order: bool = False,
+    along_with: Batch | None = None,
 ) -> Batch:
     """Load lake rows by the entity's mode, and quarantine those with a defect.
 
     The batch is applied after all stored rows. With `in_order`, each of its rows takes its place
     among them by `load_order`, so that it does not matter in which batch a row comes, or when.
+    It can then be loaded `along_with` the screened batch of another source, in the same write.
 
     The table is created if it is absent. Every mode is idempotent, so a batch may be loaded twice.
     """
-    batch, table = Batch.of(entity, rows), warehouse.staging(entity)
-    if batch.rejected_count:
-        quarantine_rows(warehouse, entity, batch.rows)
-    if batch.row_count or not table.exists():
-        _write(table, batch, in_order)
-    logger.info(
-        "%s: %d rows read, %d rejected", entity.staging_name, batch.row_count, batch.rejected_count
-    )
+    batch, table = screen_batch(warehouse, entity, rows), warehouse.staging(entity)
+    whole = batch.together_with(along_with) if along_with else batch
+    if whole.row_count or not table.exists():
+        _write(table, whole, in_order)
     return batch
 
 
@@ -123,10 +158,26 @@ def _write(table: StoredTable, batch: Batch, in_order: bool) -> None:
             loads.append_missing(table, rows, key, within=edits)
     else:
         days, last_by = (batch.days, STORED_ORDER) if by_day else (None, ())
+        spread = Spread(batch.file_count, len(batch.days), batch.row_count)
         if in_order:
-            loads.upsert_in_order(table, rows, key, "arrival", days, last_by)
+            loads.upsert_in_order(table, rows, key, "arrival", days, last_by, spread)
         else:
-            loads.upsert(table, rows, key, days, last_by)
+            loads.upsert(table, rows, key, days, last_by, spread)
+
+
+def _after_mark(lake: Lake, entity: Entity, marks: Mapping[str, datetime]) -> DataFrame:
+    return lake.landed(entity, marks.get(lake.mark_name(entity)))
+
+
+def screen_after_marks(
+    lake: Lake, warehouse: Warehouse, entities: Sequence[Entity], marks: Mapping[str, datetime]
+) -> list[Batch]:
+    """Screen, side by side, what landed after each entity's file mark."""
+
+    def screen(entity: Entity) -> Batch:
+        return screen_batch(warehouse, entity, _after_mark(lake, entity, marks))
+
+    return map_concurrently(warehouse.spark, screen, entities)
 
 
 def load_after_marks(
@@ -135,11 +186,16 @@ def load_after_marks(
     entities: Sequence[Entity],
     marks: Mapping[str, datetime],
     in_order: bool = False,
+    along_with: Sequence[Batch] = (),
 ) -> list[Batch]:
-    """Load, side by side, what landed after each entity's file mark. The marks are not moved."""
+    """Load, side by side, what landed after each entity's file mark. The marks are not moved.
+
+    `along_with` holds at most one screened batch per entity, which is loaded in the same write.
+    """
+    screened = {batch.entity: batch for batch in along_with}
 
     def load(entity: Entity) -> Batch:
-        rows = lake.landed(entity, marks.get(lake.mark_name(entity)))
-        return load_batch(warehouse, entity, rows, in_order)
+        rows = _after_mark(lake, entity, marks)
+        return load_batch(warehouse, entity, rows, in_order, screened.get(entity))
 
     return map_concurrently(warehouse.spark, load, entities)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger import entities
 from viewledger.entities import Entity
 from viewledger.plans.lake.landing import land_pages
-from viewledger.plans.staging.batches import load_after_marks
+from viewledger.plans.staging.batches import load_after_marks, screen_after_marks
 from viewledger.session import run_concurrently
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.warehouse import Warehouse
@@ -29,10 +29,13 @@ def ingest(crawl: CrawlFolder, warehouse: Warehouse, tables: Sequence[Entity]) -
     marks = _starting_marks(crawl, warehouse, tables)
     delivered = [entity for entity in tables if crawl.has(entity.name)]
 
-    load_earlier = partial(load_after_marks, crawl, warehouse, delivered, marks, in_order=True)
+    screen_earlier = partial(screen_after_marks, crawl, warehouse, delivered, marks)
     land = partial(land_pages, warehouse, crawl.pages(), tables, marks)
-    earlier, _ = run_concurrently(warehouse.spark, [load_earlier, land])
-    crawled = load_after_marks(warehouse, warehouse, tables, marks, in_order=True)
+    earlier, _ = run_concurrently(warehouse.spark, [screen_earlier, land])
+    # Both sources share one write, since a second one would have to read the first one back.
+    crawled = load_after_marks(
+        warehouse, warehouse, tables, marks, in_order=True, along_with=earlier
+    )
 
     reached = [batch.file_mark(crawl) for batch in earlier]
     reached += [batch.file_mark(warehouse) for batch in crawled]
