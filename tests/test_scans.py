@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, landed, page, rows_of, thread, write_crawl
+from tests.support import assert_rows, landed, page, rows_of, thread, utc, write_crawl, write_table
 from viewledger.entities import PLAYLIST, VIDEO_COMMENTS, VIDEO_DETAILS
+from viewledger.operators import layout
 from viewledger.plans.lake import landing
+from viewledger.plans.lake.backfill import backfill_lake
 from viewledger.plans.lake.quarantine import page_quarantine, row_quarantine
 from viewledger.plans.staging.ingest import ingest
 from viewledger.sources.crawl import CrawlFolder
@@ -119,3 +121,23 @@ def test_both_sources_are_staged_without_reading_staging_back(spark, tmp_path, w
         staged = warehouse.staging(entity).read()
         assert_rows(staged.select(entity.id, "arrival.from_page"), expected)
     assert [row_quarantine(warehouse, entity).read().count() for entity in tables] == [1, 2, 1]
+
+
+@pytest.mark.parametrize(("files_allowed", "files_written"), [(2, 2), (1, 1)])
+def test_a_backfill_chooses_its_layout_from_the_scan_for_its_days(
+    spark, tmp_path, warehouse, scans_of, monkeypatch, files_allowed, files_written
+):
+    monkeypatch.setattr(layout, "FILES_PER_PARTITION", files_allowed)
+    for name in ("api_pages", "playlist"):
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    copies = [landed("20250107", video_id="a")] * 2
+    for n, video_id in enumerate(["a", None]):
+        rows = [landed(day, video_id=video_id) for day in DAYS]
+        write_table(tmp_path / f"video_details.parquet/{n}.parquet", "video_details", rows + copies)
+
+    scans = scans_of(backfill_lake, spark, str(tmp_path), warehouse.root)
+    assert len(scans("video_details.parquet")) == 4
+    lake = warehouse.lake(VIDEO_DETAILS)
+    assert {len(lake.loose_files()[day]) for day in DAYS} == {files_written}
+    assert_rows(lake.read().groupBy("video_id").count(), [("a", 7), (None, 6)])
+    assert warehouse.backfills.current() == {"video_details": utc("2025-01-07")}

backfill_lake: choose the file layout from the scan for days

Symptom: A backfill read each table of earlier crawls five times.
Evidence: One scan listed the days, and then a job per table read the same column again to see how the days lie in tasks. On the 8 MB input the run read 1,625,843 rows and 313 MB in 148 stages.
Fix: Count each task's rows per day in the first scan, and decide every table's layout from those counts. The scans for keys, copies and other rows stay, since they spare shuffling whole rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1186 -> 1181 s, shuffle 2.02 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 37.92 -> 25.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 4639 -> 4364 s, shuffle 21.70 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 227.12 -> 151.68 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 477 -> 477 MB; with hot keys, at 1 GB of input CPU 1240 -> 1073 s, shuffle 2.02 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 37.65 -> 25.04 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -1,7 +1,6 @@
 """Bringing the whole history into a warehouse's lake."""
 
-from functools import partial
-from itertools import compress
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,11 @@ from viewledger.entities import ENTITIES, Entity
 from viewledger.functions.dates import stamp_to_date
 from viewledger.functions.hashing import row_hash
 from viewledger.operators.joins import union_labelled
-from viewledger.operators.layout import can_write_in_place
+from viewledger.operators.layout import Spread, can_write_in_place
 from viewledger.plans.lake.landing import land, land_pages
-from viewledger.session import map_concurrently
 from viewledger.sources.crawl import CrawlFolder
 from viewledger.sources.lake import arrival_order, days_of
-from viewledger.sources.scratch import materialize
+from viewledger.sources.scratch import materialize, release
 from viewledger.sources.warehouse import Warehouse
 
 
@@ -37,17 +35,29 @@ def backfill_lake(
     if earlier := {entity: crawl.landed(entity).withColumns(place) for entity in delivered}:
         rows = union_labelled({entity.name: earlier[entity] for entity in earlier}, "table_name")
         newest = F.max("landed_at").alias("last_updated")
-        days = materialize(rows.groupBy("table_name", "export_date").agg(newest))
-        fits = partial(can_write_in_place, partition_by="export_date")
-        in_place = list(compress(earlier, map_concurrently(spark, fits, earlier.values())))
-        land(warehouse, earlier, days_of(days), in_place)
-        warehouse.backfills.upsert(days)
+        by_task = rows.groupBy("table_name", "export_date", F.spark_partition_id().alias("task"))
+        shares = materialize(by_task.agg(newest, F.count("*").alias("row_count")))
+        land(warehouse, earlier, days_of(shares), _in_place(earlier, shares))
+        warehouse.backfills.upsert(shares)
+        release(shares)
     land_pages(warehouse, crawl.pages(), ENTITIES, marks={})
 
     sightings = {entity.name: _sightings(warehouse.landed(entity), entity) for entity in ENTITIES}
     return _spans(union_labelled(sightings, "table_name"))
 
 
+def _in_place(earlier: Mapping[Entity, DataFrame], shares: DataFrame) -> list[Entity]:
+    """The tables that need no shuffle to be written, going by each task's share of each day."""
+    days = F.size(F.collect_set("export_date"))
+    totals = shares.groupBy("table_name").agg(F.count("*"), days, F.sum("row_count"))
+    spreads = {name: Spread(*counts) for name, *counts in totals.collect()}
+    return [
+        entity
+        for entity, rows in earlier.items()
+        if can_write_in_place(rows, "export_date", spreads.get(entity.name, Spread(0, 0, 0)))
+    ]
+
+
 def _sightings(rows: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(
         F.col(entity.id).alias("row_id"),
